@@ -267,3 +267,17 @@ def retry_failed_records(spark, base, batch_id: int = DEFAULT_BATCH, now: str =
     return process.retry_failed_records(_t(spark, base, "raw_records"), _t(spark, base, "stage_files"),
                                         _t(spark, base, "doc_types"), _t(spark, base, "type_prompts"),
                                         batch_id, now, backend)
+
+
+def classify_documents(spark, base, backend=None):
+    return process.classify_documents(_t(spark, base, "stage_files"), _t(spark, base, "doc_types"), backend)
+
+
+def extract_fields(spark, base, backend=None):
+    return process.extract_fields(_t(spark, base, "stage_files"), _t(spark, base, "doc_types"),
+                                  _t(spark, base, "type_prompts"), backend)
+
+
+def validate_extractions(spark, base, backend=None):
+    return process.validate_extractions(_t(spark, base, "raw_records"), _t(spark, base, "doc_types"),
+                                        _t(spark, base, "type_prompts"), backend)

@@ -177,3 +177,68 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     from paperlane.sources.tables import SCHEMAS
 
     return spark.read.schema(SCHEMAS["raw_records"]).parquet(path).select(*RECORD_COLUMNS)
+
+
+def classify_documents(stage: DataFrame, doc_types: DataFrame, backend=None) -> DataFrame:
+    """Each readable stage file's label (registered, upper-cased) or NO_MATCH.
+
+    The classifier sees only the label list.  Files that cannot be read get
+    a NULL label and the reason in ``error``.
+    """
+    backend = backend or RuleBackend()
+    files = stage.select("file_name", "content").withColumn("error", _failure(backend))
+    readable = files.where(F.col("error").isNull()).drop("error")
+    if backend.needs_text:
+        readable = readable.select("file_name", document_text("content").alias("text"))
+    classified = backend.classify(readable, doc_types)
+    err = F.col("error") if "error" in classified.columns else F.lit(None).cast("string")
+    ok = classified.select("file_name", F.upper("answer").alias("document_type"), err.alias("error"))
+    bad = files.where(F.col("error").isNotNull()).select(
+        "file_name", F.lit(None).cast("string").alias("document_type"), "error")
+    return ok.unionByName(bad)
+
+
+def extract_fields(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, backend=None) -> DataFrame:
+    """Answers for every file routed to extraction, one request per file.
+
+    Returns ``file_name, document_type, field_count, extract_json`` where the
+    answers object holds exactly the spec's distinct field names.
+    """
+    backend = backend or RuleBackend()
+    files = stage.select("file_name", "content").where(_failure(backend).isNull())
+    if backend.needs_text:
+        files = files.select("file_name", document_text("content").alias("text"))
+    classified = backend.classify(files, doc_types).withColumn("document_type", F.upper("answer"))
+    specs = broadcast_if_small(extraction_specs(prompts).select(F.col("document_type").alias("spec_type"), "spec"))
+    routed = classified.join(specs, F.col("document_type") == F.col("spec_type")).where(
+        (F.col("document_type") != F.lit(NO_MATCH)) & (F.size("spec") > 0))
+    out = backend.extract(routed)
+    return out.select(
+        "file_name", "document_type", F.size("answers").cast("int").alias("field_count"),
+        F.to_json(F.struct(F.col("answers").alias("response"))).alias("extract_json"),
+    )
+
+
+def validate_extractions(records: DataFrame, doc_types: DataFrame, prompts: DataFrame, backend=None) -> DataFrame:
+    """Judge each file's newest extracted record against its type and fields.
+
+    Files whose newest record is NO_MATCH or has no requested fields are
+    skipped, as processing does.  Returns ``file_name, document_type, valid,
+    notes, validation_json``.
+    """
+    from paperlane.functions import json as J
+    from paperlane.operators.review import validation_context
+
+    backend = backend or RuleBackend()
+    ctx = validation_context(records, doc_types, prompts)
+    routed = ctx.where(F.col("fields").isNotNull() & (F.size("fields") > 0)
+                       & ~F.col("document_type").eqNullSafe(F.lit(NO_MATCH)))
+    routed = routed.withColumn("answers", F.coalesce(J.payload_object("extract_json"), F.create_map().cast(J.VMAP)))
+    judged = backend.validate(routed)
+    verdict = J.as_object(J.parse("verdict"))
+    return judged.select(
+        "file_name", "document_type",
+        F.try_variant_get(F.element_at(verdict, F.lit("valid")), "$", "boolean").alias("valid"),
+        J.item_text(F.element_at(verdict, F.lit("notes"))).alias("notes"),
+        F.col("verdict").alias("validation_json"),
+    )
