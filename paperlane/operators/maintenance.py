@@ -21,3 +21,16 @@ def rewrite_file_urls(records: DataFrame, root: str = "stage://docs") -> DataFra
         *[stage_uri(root, "file_name").alias(c) if c == "file_url" else F.col(c) for c in records.columns],
         F.col("file_url").alias("old_url"),
     )
+
+
+# Reference SQL (DuckDB, tables as views).
+COMPACT_RECORDS_SQL = """
+SELECT file_name, file_url, document_type, extract_json, validation_json, approved, approved_at,
+       created_at, batch_id, error, count(*) AS copies
+FROM raw_records GROUP BY ALL
+"""
+
+REWRITE_FILE_URLS_SQL = """
+SELECT file_name, batch_id, created_at, 'stage://docs/' || file_name AS file_url, file_url AS old_url
+FROM raw_records
+"""

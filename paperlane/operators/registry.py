@@ -280,3 +280,117 @@ def route_mix(records: DataFrame, prompts: DataFrame) -> DataFrame:
     )
     return joined.select("document_type", route.alias("route"), size.alias("spec_size"),
                          F.col("records").cast("bigint"), F.col("files").cast("bigint"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+_TW = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+
+TYPE_LABEL_LIST_SQL = """
+SELECT coalesce(string_agg(document_type, ', ' ORDER BY document_type), '') AS labels FROM doc_types
+"""
+
+EXTRACTION_SPECS_SQL = """
+SELECT document_type,
+       list({'field_name': field_name, 'retrieval_prompt': retrieval_prompt}
+            ORDER BY sort_order NULLS LAST, field_name NULLS LAST, retrieval_prompt NULLS LAST) AS spec,
+       list(field_name ORDER BY sort_order NULLS LAST, field_name NULLS LAST, retrieval_prompt NULLS LAST) AS fields,
+       CAST(count(*) AS INTEGER) AS field_count
+FROM type_prompts WHERE document_type IS NOT NULL GROUP BY document_type
+"""
+
+LIST_DOC_TYPES_SQL = """
+SELECT document_type, rank() OVER (ORDER BY document_type ASC NULLS LAST) AS position FROM doc_types
+"""
+
+LIST_PROMPTS_SQL = """
+SELECT field_name, retrieval_prompt, sort_order,
+       rank() OVER (ORDER BY sort_order NULLS LAST, field_name NULLS LAST, retrieval_prompt NULLS LAST) AS position
+FROM type_prompts WHERE document_type = 'PERMIT'
+"""
+
+TYPE_FILTER_OPTIONS_SQL = """
+WITH l AS (SELECT DISTINCT document_type AS label FROM doc_types WHERE document_type IS NOT NULL),
+o AS (
+  SELECT 1 AS position, 'All' AS label
+  UNION ALL SELECT 1 + row_number() OVER (ORDER BY label), label FROM l
+  UNION ALL SELECT (SELECT count(*) FROM l) + 2, 'NO_MATCH'
+            WHERE NOT EXISTS (SELECT 1 FROM l WHERE label = 'NO_MATCH'))
+SELECT CAST(position AS INTEGER) AS position, label FROM o
+"""
+
+DESCRIBE_DOC_TYPE_SQL = """
+WITH req(label) AS (VALUES ('PERMIT'), ('Receipt'), ('RECEIPT'), ('INVOICE'), ('CLAIM'), ('NEW_TYPE')),
+d AS (SELECT document_type, description FROM doc_types WHERE document_type IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY document_type ORDER BY created_at, description NULLS FIRST) = 1)
+SELECT r.label, coalesce(d.description, '') AS description FROM req r LEFT JOIN d ON d.document_type = r.label
+"""
+
+NORMALIZE_PROMPTS_SQL = f"""
+WITH r AS (
+  SELECT document_type, field_name AS f, retrieval_prompt AS p, sort_order,
+         coalesce((retrieval_prompt IS NULL OR retrieval_prompt = '') AND contains(field_name, ':'), false) AS do_split
+  FROM type_prompts WHERE document_type IS NOT NULL),
+s AS (
+  SELECT document_type,
+         {_TW.format("CASE WHEN do_split THEN split_part(f, ':', 1) ELSE f END")} AS field_name,
+         {_TW.format("CASE WHEN do_split THEN substr(f, strpos(f, ':') + 1) ELSE p END")} AS retrieval_prompt,
+         coalesce(CAST(trunc(sort_order) AS BIGINT), 0) AS sort_order
+  FROM r)
+SELECT * FROM s WHERE field_name IS NOT NULL AND field_name <> '' AND retrieval_prompt IS NOT NULL AND retrieval_prompt <> ''
+"""
+
+REGISTER_DOC_TYPES_SQL = """
+WITH f AS (
+  SELECT document_type, description, saved_at AS created_at FROM type_saves
+  QUALIFY row_number() OVER (PARTITION BY document_type ORDER BY saved_at, save_id) = 1)
+SELECT document_type, description, created_at FROM doc_types
+UNION ALL
+SELECT * FROM f WHERE document_type NOT IN (SELECT document_type FROM doc_types WHERE document_type IS NOT NULL)
+"""
+
+REGISTRY_AUDIT_SQL = f"""
+WITH k AS (SELECT document_type FROM doc_types UNION SELECT document_type FROM type_prompts),
+t AS (SELECT *, {_TW.format("field_name")} AS tw,
+             field_name IS NULL OR {_TW.format("field_name")} = '' AS blank FROM type_prompts),
+p AS (
+  SELECT document_type, count(*) AS prompt_rows,
+         count(*) FILTER (WHERE blank) AS blank_names,
+         count(*) FILTER (WHERE NOT blank) - count(DISTINCT CASE WHEN NOT blank THEN tw END) AS repeated_names,
+         count(*) FILTER (WHERE sort_order IS NULL) AS null_orders,
+         count(*) FILTER (WHERE retrieval_prompt IS NULL OR {_TW.format("retrieval_prompt")} = '') AS empty_prompts
+  FROM t GROUP BY document_type)
+SELECT k.document_type,
+       EXISTS (SELECT 1 FROM doc_types d WHERE d.document_type = k.document_type) AS registered,
+       coalesce(p.prompt_rows, 0) AS prompt_rows, coalesce(p.blank_names, 0) AS blank_names,
+       coalesce(p.repeated_names, 0) AS repeated_names, coalesce(p.null_orders, 0) AS null_orders,
+       coalesce(p.empty_prompts, 0) AS empty_prompts,
+       coalesce(k.document_type = upper({_TW.format("k.document_type")}), false) AS reachable
+FROM k LEFT JOIN p ON p.document_type IS NOT DISTINCT FROM k.document_type
+"""
+
+LABEL_REGISTRY_MISMATCH_SQL = f"""
+WITH l AS (SELECT document_type, count(*) AS records FROM raw_records GROUP BY document_type),
+ex AS (SELECT DISTINCT document_type AS lbl FROM doc_types WHERE document_type IS NOT NULL),
+nm AS (SELECT upper({_TW.format("document_type")}) AS norm, min(document_type) AS lbl
+       FROM doc_types WHERE document_type IS NOT NULL GROUP BY 1)
+SELECT l.document_type, l.records, coalesce(ex.lbl, nm.lbl) AS matched_label,
+       CASE WHEN ex.lbl IS NOT NULL THEN 'exact'
+            WHEN nm.lbl IS NOT NULL THEN 'case_or_space'
+            WHEN l.document_type = 'NO_MATCH' THEN 'no_match'
+            WHEN l.document_type IS NULL OR {_TW.format("l.document_type")} = '' THEN 'empty'
+            ELSE 'unknown' END AS kind
+FROM l LEFT JOIN ex ON ex.lbl = l.document_type
+       LEFT JOIN nm ON nm.norm = upper({_TW.format("l.document_type")})
+"""
+
+ROUTE_MIX_SQL = """
+WITH l AS (SELECT document_type, count(*) AS records, count(DISTINCT file_name) AS files
+           FROM raw_records GROUP BY document_type),
+s AS (SELECT document_type, count(*) AS n FROM type_prompts WHERE document_type IS NOT NULL GROUP BY 1)
+SELECT l.document_type,
+       CASE WHEN l.document_type = 'NO_MATCH' THEN 'no_match'
+            WHEN l.document_type IS NULL OR coalesce(s.n, 0) = 0 THEN 'no_prompts'
+            ELSE 'extract' END AS route,
+       coalesce(s.n, 0) AS spec_size, l.records, l.files
+FROM l LEFT JOIN s ON s.document_type = l.document_type
+"""

@@ -350,3 +350,141 @@ def approx_daily_distinct_files(records: DataFrame, rsd: float = 0.005) -> DataF
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("file_name", rsd).cast("double").alias("distinct_files"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the reports above return.
+_NEWEST = """newest AS (
+  SELECT * FROM raw_records
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1)"""
+
+APPROVAL_BACKLOG_BY_TYPE_SQL = f"""
+WITH {_NEWEST}
+SELECT document_type, count(*) AS files,
+       count(*) FILTER (WHERE approved) AS approved_files,
+       count(*) FILTER (WHERE approved IS NOT TRUE) AS pending_files,
+       min(created_at) FILTER (WHERE approved IS NOT TRUE) AS oldest_pending
+FROM newest GROUP BY document_type
+"""
+
+PROCESSING_VOLUME_DAILY_SQL = """
+SELECT CAST(created_at AS DATE) AS day, document_type, count(*) AS records,
+       count(DISTINCT file_name) AS files, count(error) AS errors,
+       count(*) FILTER (WHERE approved) AS approved
+FROM raw_records GROUP BY ALL
+"""
+
+REPROCESSED_FILES_SQL = """
+SELECT file_name, count(DISTINCT (batch_id, created_at)) AS runs,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at,
+       coalesce(list_sort(list(DISTINCT document_type) FILTER (WHERE document_type IS NOT NULL)), []) AS labels,
+       coalesce(len(list(DISTINCT document_type) FILTER (WHERE document_type IS NOT NULL)), 0) > 1 AS label_changed
+FROM raw_records GROUP BY file_name HAVING count(DISTINCT (batch_id, created_at)) >= 2
+"""
+
+UNPROCESSED_STAGE_FILES_SQL = """
+SELECT s.file_name,
+       CASE WHEN lower(regexp_extract(s.file_name, '\\.([^.]*)$', 1)) = 'pdf' THEN 'pdf'
+            WHEN lower(regexp_extract(s.file_name, '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image'
+            ELSE 'unknown' END AS kind,
+       s.length, s.modification_time
+FROM stage_files s WHERE NOT EXISTS (SELECT 1 FROM raw_records r WHERE r.file_name = s.file_name)
+"""
+
+ORPHAN_RECORDS_SQL = """
+SELECT file_name, count(*) AS records, max(created_at) AS last_created_at,
+       coalesce(bool_or(approved), false) AS any_approved
+FROM raw_records r
+WHERE NOT EXISTS (SELECT 1 FROM stage_files s WHERE s.file_name = r.file_name)
+GROUP BY file_name
+"""
+
+BATCH_RUN_REPORT_SQL = """
+SELECT batch_id, count(*) AS records, count(DISTINCT file_name) AS files, count(error) AS errors,
+       count(*) FILTER (WHERE document_type = 'NO_MATCH') AS no_match,
+       count(*) FILTER (WHERE CASE WHEN json_valid(extract_json)
+                                   THEN json_extract_string(extract_json, '$.warning') END = 'NO_PROMPTS_CONFIGURED') AS no_prompts,
+       count(*) FILTER (WHERE approved) AS approved,
+       min(created_at) AS started, max(created_at) AS finished
+FROM raw_records GROUP BY batch_id
+"""
+
+REVIEW_AGING_SQL = f"""
+WITH {_NEWEST},
+p AS (SELECT document_type, epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(created_at) AS age
+      FROM newest WHERE approved IS NOT TRUE)
+SELECT document_type,
+       CASE WHEN age < 86400000000 THEN '<1d' WHEN age < 7 * 86400000000 THEN '1-7d'
+            WHEN age < 30 * 86400000000 THEN '7-30d' ELSE '>30d' END AS bucket,
+       count(*) AS files
+FROM p GROUP BY ALL
+"""
+
+REVIEW_TURNAROUND_SQL = """
+WITH a AS (
+  SELECT document_type, (epoch_us(approved_at) - epoch_us(created_at)) / 3.6e9 AS hours,
+         approved_at IS NULL OR approved_at < created_at AS bad
+  FROM raw_records WHERE approved),
+g AS (
+  SELECT document_type, hours,
+         row_number() OVER (PARTITION BY document_type ORDER BY hours) AS rn,
+         count(*) OVER (PARTITION BY document_type) AS n
+  FROM a WHERE NOT bad),
+q AS (
+  SELECT document_type,
+         min(hours) FILTER (WHERE rn >= ceil(CAST(0.5 AS DECIMAL(12, 10)) * n)) AS p50_hours,
+         min(hours) FILTER (WHERE rn >= ceil(CAST(0.9 AS DECIMAL(12, 10)) * n)) AS p90_hours
+  FROM g GROUP BY document_type),
+s AS (
+  SELECT document_type, count(*) FILTER (WHERE NOT bad) AS approved,
+         max(hours) FILTER (WHERE NOT bad) AS max_hours, count(*) FILTER (WHERE bad) AS bad_times
+  FROM a GROUP BY document_type)
+SELECT s.document_type, s.approved, q.p50_hours, q.p90_hours, s.max_hours, s.bad_times
+FROM s LEFT JOIN q ON q.document_type IS NOT DISTINCT FROM s.document_type
+"""
+
+_PAYLOAD = """CASE WHEN json_valid(extract_json) AND json_type(extract_json) = 'OBJECT' THEN
+         CASE WHEN json_exists(extract_json, '$.response') THEN json_extract(extract_json, '$.response')
+              ELSE CAST(extract_json AS JSON) END END"""
+
+PERMIT_COST_BY_MONTH_SQL = f"""
+WITH n AS (
+  SELECT * FROM raw_records WHERE document_type = 'PERMIT'
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1),
+p AS (SELECT created_at, {_PAYLOAD} AS payload FROM n),
+c AS (
+  SELECT CAST(date_trunc('month', created_at) AS DATE) AS month,
+         CASE WHEN json_type(payload) = 'OBJECT'
+                   AND json_type(json_extract(payload, '$.estimated_cost')) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(payload, '$.estimated_cost') AS DOUBLE) END AS cost
+  FROM p)
+SELECT month, count(*) AS permits, count(cost) AS with_cost, sum(cost) AS total_cost,
+       sum(cost) / count(cost) AS avg_cost
+FROM c GROUP BY month
+"""
+
+VALIDATION_OUTCOME_COUNTS_SQL = """
+WITH v AS (
+  SELECT document_type, CAST(created_at AS DATE) AS day, validation_json AS t,
+         CASE WHEN json_valid(validation_json) THEN CAST(validation_json AS JSON) END AS j
+  FROM raw_records),
+r AS (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_exists(j, '$.response') THEN
+                   CASE WHEN json_type(json_extract(j, '$.response')) = 'VARCHAR'
+                        THEN CASE WHEN json_valid(json_extract_string(j, '$.response'))
+                                  THEN CAST(json_extract_string(j, '$.response') AS JSON) END
+                        ELSE json_extract(j, '$.response') END
+                 ELSE j END AS verdict
+  FROM v),
+o AS (
+  SELECT document_type, day,
+         CASE WHEN t IS NULL THEN 'missing'
+              WHEN json_type(j) = 'OBJECT' AND json_extract_string(j, '$.status') = 'skipped' THEN 'skipped'
+              WHEN json_type(verdict) = 'OBJECT'
+                   AND lower(json_extract_string(verdict, '$.valid')) IN ('true', 'yes', '1') THEN 'valid'
+              ELSE 'review' END AS o
+  FROM r)
+SELECT document_type, day, count(*) AS records,
+       count(*) FILTER (WHERE o = 'valid') AS valid, count(*) FILTER (WHERE o = 'review') AS review,
+       count(*) FILTER (WHERE o = 'skipped') AS skipped, count(*) FILTER (WHERE o = 'missing') AS missing
+FROM o GROUP BY ALL
+"""

@@ -55,3 +55,35 @@ def current_listing(events: DataFrame) -> DataFrame:
         "file_name", F.col("_last.length").alias("length"), F.col("_last.modification_time").alias("modification_time"))
 
 
+
+
+# Reference SQL (DuckDB, tables as views).
+_EVENTS = """ev AS (
+  SELECT DISTINCT ON (event_id) event_id, file_name, length, modification_time, seen_at,
+         upper(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS act
+  FROM stage_events)"""
+
+DOCUMENT_CHANGES_SQL = f"""
+WITH {_EVENTS}
+SELECT event_id, file_name, length, modification_time, seen_at,
+       EXISTS (SELECT 1 FROM ev m WHERE m.file_name = ev.file_name
+               AND (m.seen_at > ev.seen_at OR (m.seen_at = ev.seen_at AND m.event_id > ev.event_id))) AS superseded
+FROM ev WHERE act = 'INSERT'
+"""
+
+STAGE_CHURN_SQL = f"""
+WITH {_EVENTS},
+l AS (SELECT file_name, act, seen_at FROM ev
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY seen_at DESC, event_id DESC) = 1),
+c AS (SELECT file_name, count(*) FILTER (WHERE act = 'INSERT') AS inserts,
+             count(*) FILTER (WHERE act = 'DELETE') AS deletes FROM ev GROUP BY file_name)
+SELECT c.file_name, c.inserts, c.deletes, l.act AS last_action, l.seen_at AS last_seen_at,
+       l.act = 'INSERT' AS present
+FROM c JOIN l ON l.file_name = c.file_name
+"""
+
+STAGE_LISTING_SQL = f"""
+WITH {_EVENTS},
+l AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY seen_at DESC, event_id DESC) = 1)
+SELECT file_name, length, modification_time FROM l WHERE act = 'INSERT'
+"""

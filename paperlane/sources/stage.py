@@ -105,3 +105,46 @@ def document_pages(stage: DataFrame) -> DataFrame:
         "text",
         "error",
     )
+
+
+# Reference SQL (DuckDB, tables as views).
+_KIND = """CASE WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'pdf' THEN 'pdf'
+            WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image'
+            ELSE 'unknown' END"""
+
+SCAN_STAGE_SQL = f"""
+SELECT file_name, {_KIND} AS kind, 'stage://docs/' || file_name AS uri, length, modification_time
+FROM stage_files
+"""
+
+STAGE_KIND_MIX_SQL = f"""
+SELECT {_KIND} AS kind, count(*) AS files, sum(length) AS total_bytes,
+       count(*) FILTER (WHERE length = 0) AS empty_files, max(length) AS max_length
+FROM stage_files GROUP BY 1
+"""
+
+DOCUMENT_QUARANTINE_SQL = f"""
+SELECT file_name, reason, length FROM (
+  SELECT file_name, length,
+         CASE WHEN {_KIND} = 'unknown' THEN 'unsupported'
+              WHEN octet_length(content) = 0 THEN 'empty'
+              WHEN try(decode(content)) IS NULL THEN 'not_utf8' END AS reason
+  FROM stage_files)
+WHERE reason IS NOT NULL
+"""
+
+DOCUMENT_PAGES_SQL = f"""
+WITH f AS (
+  SELECT file_name,
+         CASE WHEN {_KIND} = 'unknown' THEN 'unsupported'
+              WHEN octet_length(content) = 0 THEN 'empty'
+              WHEN try(decode(content)) IS NULL THEN 'unreadable' END AS error,
+         try(decode(content)) AS text
+  FROM stage_files),
+p AS (SELECT file_name, string_split(text, chr(12)) AS pages FROM f WHERE error IS NULL)
+SELECT file_name, CAST(NULL AS INTEGER) AS page_no, CAST(NULL AS INTEGER) AS page_count,
+       CAST(NULL AS VARCHAR) AS text, error FROM f WHERE error IS NOT NULL
+UNION ALL
+SELECT file_name, CAST(generate_subscripts(pages, 1) AS INTEGER) AS page_no, CAST(len(pages) AS INTEGER) AS page_count,
+       unnest(pages) AS text, NULL AS error FROM p
+"""

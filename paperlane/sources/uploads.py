@@ -118,3 +118,45 @@ def duplicate_content_uploads(uploads: DataFrame) -> DataFrame:
     agg = rows.groupBy("content_sha256").agg(
         F.count(F.lit(1)).alias("uploads"), F.array_sort(F.collect_set("file_name")).alias("names"))
     return agg.where(F.size("names") >= 2)
+
+
+# Reference SQL (DuckDB, tables as views).
+_KIND = """CASE WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'pdf' THEN 'pdf'
+            WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image'
+            ELSE 'unknown' END"""
+
+INGEST_UPLOADS_SQL = f"""
+WITH s AS (SELECT *, {_KIND} AS kind FROM uploads),
+ok AS (SELECT * FROM s WHERE kind <> 'unknown' AND error IS NULL)
+SELECT file_name, upload_id, kind, CAST(octet_length(content) AS BIGINT) AS length, uploaded_at,
+       count(*) OVER (PARTITION BY file_name) AS versions
+FROM ok QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC, upload_id DESC) = 1
+"""
+
+UPLOAD_BATCH_SUMMARY_SQL = f"""
+WITH o AS (
+  SELECT batch_id, ({_KIND}) <> 'unknown' AND error IS NULL AS stored,
+         file_name || ': ' || coalesce(error, 'unsupported file type') AS entry
+  FROM uploads),
+a AS (
+  SELECT batch_id, count(*) FILTER (WHERE stored) AS stored, count(*) FILTER (WHERE NOT stored) AS failed,
+         coalesce(string_agg(entry, chr(10) ORDER BY entry) FILTER (WHERE NOT stored), '') AS errors
+  FROM o GROUP BY batch_id)
+SELECT batch_id, stored, failed, errors,
+       CASE WHEN stored > 0 AND failed = 0 THEN 'success' WHEN stored > 0 THEN 'partial' ELSE 'failed' END AS status
+FROM a
+"""
+
+UPLOAD_ERROR_REPORT_SQL = """
+SELECT CAST(date_trunc('month', uploaded_at) AS DATE) AS month,
+       coalesce(nullif(regexp_replace(error, '^\\s+|\\s+$', '', 'g'), ''), '(empty)') AS message,
+       count(*) AS failures, count(DISTINCT file_name) AS files,
+       min(uploaded_at) AS first_at, max(uploaded_at) AS last_at
+FROM uploads WHERE error IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_CONTENT_UPLOADS_SQL = """
+SELECT sha256(content) AS content_sha256, count(*) AS uploads, list_sort(list(DISTINCT file_name)) AS names
+FROM uploads WHERE error IS NULL AND octet_length(content) > 0
+GROUP BY 1 HAVING count(DISTINCT file_name) >= 2
+"""
