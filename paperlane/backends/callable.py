@@ -46,26 +46,38 @@ def _guarded(fn: Callable[[pd.DataFrame], pd.Series], retries: int) -> Callable[
     return call
 
 
-def _map_calls(df: DataFrame, inputs: list[str], fn, out_col: str, retries: int) -> DataFrame:
-    """Run ``fn`` over ``inputs`` columns; add ``out_col`` and ``<out_col>_error``."""
+def _map_calls(df: DataFrame, inputs: list[str], fn, out_col: str, retries: int, mask: F.Column) -> DataFrame:
+    """Run ``fn`` over the ``inputs`` of rows where ``mask`` holds; add
+    ``out_col`` and ``<out_col>_error`` (NULL on rows not sent)."""
     call = _guarded(fn, retries)
-    keep = df.columns
-    schema = df.select(*keep).schema.simpleString()[len("struct<"):-1]
+    prepared = df.withColumn("_send", F.coalesce(mask, F.lit(False)))
+    schema = prepared.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema},{out_col} string,{out_col}_error string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            answers, errors = call(batch[inputs])
             batch = batch.copy()
+            answers = [None] * len(batch)
+            errors = [None] * len(batch)
+            send = batch["_send"].to_numpy().nonzero()[0]
+            if len(send):
+                got, errs = call(batch.iloc[send][inputs].reset_index(drop=True))
+                for j, i in enumerate(send):
+                    answers[i], errors[i] = got[j], errs[j]
             batch[out_col] = answers
             batch[f"{out_col}_error"] = errors
             yield batch
 
-    return df.mapInPandas(run, out_schema)
+    return prepared.mapInPandas(run, out_schema).drop("_send")
 
 
 class CallableBackend:
-    """Backend over user functions; see the module docstring for contracts."""
+    """Backend over user functions; see the module docstring for contracts.
+
+    Each step is one ``mapInPandas`` pass over the plan's rows; only the rows
+    routed to a step reach the user's function, so documents that failed,
+    matched no type or have no questions never cost a call.
+    """
 
     needs_text = False
     expensive = True
@@ -74,31 +86,43 @@ class CallableBackend:
         self._classify, self._extract, self._validate = classify, extract, validate
         self.retries = retries
 
+    @staticmethod
+    def _merge_error(df: DataFrame, col: str) -> DataFrame:
+        err = F.coalesce(F.col("error"), F.col(col)) if "error" in df.columns else F.col(col)
+        return df.withColumn("error", err).drop(col)
+
     def classify(self, docs: DataFrame, doc_types: DataFrame) -> DataFrame:
         labels = doc_types.select(
             F.coalesce(F.array_join(F.array_sort(F.collect_list("document_type")), ", "), F.lit(""))).scalar()
         listed = docs.withColumn("labels", labels)
-        out = _map_calls(listed, ["file_name", "content", "labels"], self._classify, "answer", self.retries)
-        return out.drop("labels").withColumnRenamed("answer_error", "error")
+        out = _map_calls(listed, ["file_name", "content", "labels"], self._classify, "answer", self.retries,
+                         F.col("error").isNull())
+        return self._merge_error(out.drop("labels"), "answer_error")
 
     def extract(self, routed: DataFrame) -> DataFrame:
-        spec_json = F.to_json(F.col("spec"))
-        prepared = routed.withColumn("spec_json", spec_json)
-        out = _map_calls(prepared, ["file_name", "content", "spec_json"], self._extract, "_answers_json", self.retries)
+        prepared = routed.withColumn("spec_json", F.to_json(F.col("spec")))
+        out = _map_calls(prepared, ["file_name", "content", "spec_json"], self._extract, "_answers_json",
+                         self.retries, F.col("route") == "extract")
         payload = J.as_object(J.parse("_answers_json"))
-        failed = F.coalesce(F.col("_answers_json_error"),
-                            F.when(payload.isNull(), F.lit("extractor returned no JSON object")))
-        return out.withColumn("answers", payload).withColumn("error", failed).drop(
-            "spec_json", "_answers_json", "_answers_json_error")
+        sent = F.col("route") == "extract"
+        failed = F.when(sent, F.coalesce(F.col("_answers_json_error"),
+                                          F.when(payload.isNull(), F.lit("extractor returned no JSON object"))))
+        out = out.withColumn("answers", F.when(sent, payload)).withColumn("_x_error", failed)
+        return self._merge_error(out.drop("spec_json", "_answers_json", "_answers_json_error"), "_x_error")
 
     def validate(self, ctx: DataFrame) -> DataFrame:
-        prepared = ctx.withColumn("request", validation_request(ctx))
-        out = _map_calls(prepared, ["file_name", "request"], self._validate, "_verdict", self.retries)
+        # Arrow carries no VARIANT, so only the request text crosses to Python.
+        prepared = ctx.withColumn("request", validation_request(ctx)).withColumn(
+            "_sent", F.col("answers").isNotNull() & F.col("fields").isNotNull() & F.col("error").isNull()
+        ).drop("answers")
+        sent = F.col("_sent")
+        out = _map_calls(prepared, ["file_name", "request"], self._validate, "_verdict", self.retries, sent)
         obj = J.as_object(J.parse("_verdict"))
         valid_v = F.try_variant_get(F.element_at(obj, F.lit("valid")), "$", "boolean")
         notes_v = F.element_at(obj, F.lit("notes"))
         ok = valid_v.isNotNull() & notes_v.isNotNull() & ~F.is_variant_null(notes_v)
-        verdict = F.when(ok, F.to_json(F.struct(valid_v.alias("valid"), J.item_text(notes_v).alias("notes"))))
-        failed = F.coalesce(F.col("_verdict_error"), F.when(~ok | ok.isNull(), F.lit("validator returned no verdict")))
-        return out.withColumn("verdict", verdict).withColumn("error", failed).drop(
-            "request", "_verdict", "_verdict_error")
+        verdict = F.when(sent & ok, F.to_json(F.struct(valid_v.alias("valid"), J.item_text(notes_v).alias("notes"))))
+        failed = F.when(sent, F.coalesce(F.col("_verdict_error"),
+                                         F.when(~F.coalesce(ok, F.lit(False)), F.lit("validator returned no verdict"))))
+        out = out.withColumn("verdict", verdict).withColumn("_v_error", failed)
+        return self._merge_error(out.drop("request", "_verdict", "_verdict_error", "_sent"), "_v_error")

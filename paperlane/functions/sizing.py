@@ -20,3 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work every core when the input arrives in too few splits.
+
+    A table stored as a handful of large Parquet row groups scans as a
+    handful of tasks, and everything fused into those scan tasks (decoding,
+    regular expressions, JSON parsing) runs on that many cores.  Below the
+    cluster's default parallelism the rows are spread round-robin; at scale,
+    where a table has far more splits than cores, this is a no-op and adds
+    no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperlane.operators import edits, maintenance, registry, reports, review
 from paperlane.plans import process
+from paperlane.functions.sizing import spread
 from paperlane.session import apply_job_conf
 from paperlane.sources import changes, stage, uploads
 from paperlane.sources.tables import read_table
@@ -21,9 +22,14 @@ DEFAULT_NOW = "2027-01-01 00:00:00"
 DEFAULT_BATCH = 1_000_000
 
 
+# Tables whose rows carry heavy per-row work (document bytes, JSON text).
+SPREAD_TABLES = ("stage_files", "raw_records")
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     apply_job_conf(spark)
-    return read_table(spark, base, name)
+    df = read_table(spark, base, name)
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 # -- registry ---------------------------------------------------------------

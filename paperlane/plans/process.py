@@ -62,70 +62,52 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
     ``now`` is the processing time (``yyyy-MM-dd HH:mm:ss``); ``batch_id``
     identifies the run.  Files that cannot be read get a record with an
     ``error`` and NULL answers; the rest continue.
+
+    The plan is one linear pass over the stage: every step adds columns and
+    each backend step acts only on the rows routed to it, so no branch
+    re-reads the stage and no union re-runs classification.
     """
     backend = backend or RuleBackend()
     files = stage.select("file_name", "content").withColumn("error", _failure(backend))
-    failed = files.where(F.col("error").isNotNull()).select(
-        "file_name",
-        F.lit(None).cast("string").alias("document_type"),
-        F.lit(None).cast("string").alias("extract_json"),
-        F.lit(None).cast("string").alias("validation_json"),
-        "error",
-    )
-    readable = files.where(F.col("error").isNull()).drop("error")
     if backend.needs_text:
-        readable = readable.select("file_name", document_text("content").alias("text"))
+        files = files.select("file_name", "error",
+                             F.when(F.col("error").isNull(), document_text("content")).alias("text"))
 
-    classified = backend.classify(readable, doc_types)
-    if "error" not in classified.columns:
-        classified = classified.withColumn("error", F.lit(None).cast("string"))
-    classified = classified.withColumn("document_type", F.upper("answer")).drop("answer")
-    if backend.expensive:
-        # Model answers are materialised once so the branches below never call twice.
-        classified = classified.checkpoint()
+    classified = backend.classify(files, doc_types)
+    classified = classified.withColumn(
+        "document_type", F.when(F.col("error").isNull(), F.upper("answer"))).drop("answer")
 
     specs = broadcast_if_small(extraction_specs(prompts).select(
-        F.col("document_type").alias("spec_type"), "spec", "fields"))
+        F.col("document_type").alias("spec_type"), "spec",
+        F.filter("fields", lambda f: f.isNotNull()).alias("fields")))
     with_spec = classified.join(specs, F.col("document_type") == F.col("spec_type"), "left").drop("spec_type")
     is_no_match = F.coalesce(F.col("document_type") == F.lit(NO_MATCH), F.lit(False))
     no_spec = F.col("spec").isNull() | (F.size("spec") == 0)
-    route = F.when(is_no_match, "no_match").when(no_spec, "no_prompts").otherwise("extract")
-    routed = with_spec.withColumn("route", F.when(F.col("error").isNull(), route).otherwise("failed"))
-
-    class_failed = routed.where(F.col("route") == "failed").select(
-        "file_name", "document_type",
-        F.lit(None).cast("string").alias("extract_json"),
-        F.lit(None).cast("string").alias("validation_json"),
-        "error",
-    )
-    skipped = routed.where(F.col("route").isin("no_match", "no_prompts")).select(
-        "file_name", "document_type",
-        F.when(F.col("route") == "no_match", F.lit("{}")).otherwise(F.lit(NO_PROMPTS)).alias("extract_json"),
-        F.lit(SKIPPED_VERDICT).alias("validation_json"),
-        F.lit(None).cast("string").alias("error"),
+    route = (
+        F.when(F.col("error").isNotNull(), "failed")
+        .when(is_no_match, "no_match").when(no_spec, "no_prompts").otherwise("extract")
     )
+    routed = with_spec.withColumn("route", route)
 
-    to_extract = routed.where(F.col("route") == "extract").drop("route", "error")
-    extracted = backend.extract(to_extract)
-    if "error" not in extracted.columns:
-        extracted = extracted.withColumn("error", F.lit(None).cast("string"))
+    extracted = backend.extract(routed).drop("content", "text", "spec")
     extracted = extracted.withColumn(
-        "extract_json", F.when(F.col("answers").isNotNull(), F.to_json(F.struct(F.col("answers").alias("response")))))
+        "extract_json",
+        F.when(F.col("route") == "no_match", F.lit("{}"))
+        .when(F.col("route") == "no_prompts", F.lit(NO_PROMPTS))
+        .when(F.col("answers").isNotNull(), F.to_json(F.struct(F.col("answers").alias("response")))),
+    )
     if backend.expensive:
-        extracted = extracted.drop("answers").checkpoint()
-        descriptions = broadcast_if_small(resolved_descriptions(doc_types).withColumnRenamed("document_type", "desc_type"))
+        descriptions = broadcast_if_small(
+            resolved_descriptions(doc_types).withColumnRenamed("document_type", "desc_type"))
         extracted = extracted.join(descriptions, F.col("document_type") == F.col("desc_type"), "left").drop("desc_type")
-    extract_failed = extracted.where(F.col("error").isNotNull()).select(
-        "file_name", "document_type", "extract_json", F.lit(None).cast("string").alias("validation_json"), "error")
-    validated = backend.validate(
-        extracted.where(F.col("error").isNull()).drop("error")
-        .withColumn("fields", F.filter("fields", lambda f: f.isNotNull())))
-    if "error" not in validated.columns:
-        validated = validated.withColumn("error", F.lit(None).cast("string"))
-    validated = validated.select("file_name", "document_type", "extract_json",
-                                 F.col("verdict").alias("validation_json"), "error")
-
-    results = failed.unionByName(class_failed).unionByName(skipped).unionByName(extract_failed).unionByName(validated)
+
+    validated = backend.validate(extracted)
+    validation_json = (
+        F.when(F.col("route").isin("no_match", "no_prompts"), F.lit(SKIPPED_VERDICT))
+        .when(F.col("route") == "extract", F.col("verdict"))
+    )
+    results = validated.select("file_name", "document_type", "extract_json",
+                               validation_json.alias("validation_json"), "error")
     return conform_records(results, batch_id, now, root)
 
 
@@ -187,15 +169,12 @@ def classify_documents(stage: DataFrame, doc_types: DataFrame, backend=None) ->
     """
     backend = backend or RuleBackend()
     files = stage.select("file_name", "content").withColumn("error", _failure(backend))
-    readable = files.where(F.col("error").isNull()).drop("error")
     if backend.needs_text:
-        readable = readable.select("file_name", document_text("content").alias("text"))
-    classified = backend.classify(readable, doc_types)
-    err = F.col("error") if "error" in classified.columns else F.lit(None).cast("string")
-    ok = classified.select("file_name", F.upper("answer").alias("document_type"), err.alias("error"))
-    bad = files.where(F.col("error").isNotNull()).select(
-        "file_name", F.lit(None).cast("string").alias("document_type"), "error")
-    return ok.unionByName(bad)
+        files = files.select("file_name", "error",
+                             F.when(F.col("error").isNull(), document_text("content")).alias("text"))
+    classified = backend.classify(files, doc_types)
+    return classified.select("file_name", F.when(F.col("error").isNull(), F.upper("answer")).alias("document_type"),
+                             "error")
 
 
 def extract_fields(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, backend=None) -> DataFrame:
@@ -205,14 +184,16 @@ def extract_fields(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, b
     answers object holds exactly the spec's distinct field names.
     """
     backend = backend or RuleBackend()
-    files = stage.select("file_name", "content").where(_failure(backend).isNull())
+    files = stage.select("file_name", "content").withColumn("error", _failure(backend))
     if backend.needs_text:
-        files = files.select("file_name", document_text("content").alias("text"))
+        files = files.where(F.col("error").isNull()).select(
+            "file_name", "error", document_text("content").alias("text"))
     classified = backend.classify(files, doc_types).withColumn("document_type", F.upper("answer"))
     specs = broadcast_if_small(extraction_specs(prompts).select(F.col("document_type").alias("spec_type"), "spec"))
     routed = classified.join(specs, F.col("document_type") == F.col("spec_type")).where(
-        (F.col("document_type") != F.lit(NO_MATCH)) & (F.size("spec") > 0))
-    out = backend.extract(routed)
+        F.col("error").isNull() & (F.col("document_type") != F.lit(NO_MATCH)) & (F.size("spec") > 0)
+    ).withColumn("route", F.lit("extract"))
+    out = backend.extract(routed).where(F.col("error").isNull())
     return out.select(
         "file_name", "document_type", F.size("answers").cast("int").alias("field_count"),
         F.to_json(F.struct(F.col("answers").alias("response"))).alias("extract_json"),
@@ -233,7 +214,9 @@ def validate_extractions(records: DataFrame, doc_types: DataFrame, prompts: Data
     ctx = validation_context(records, doc_types, prompts)
     routed = ctx.where(F.col("fields").isNotNull() & (F.size("fields") > 0)
                        & ~F.col("document_type").eqNullSafe(F.lit(NO_MATCH)))
-    routed = routed.withColumn("answers", F.coalesce(J.payload_object("extract_json"), F.create_map().cast(J.VMAP)))
+    routed = routed.withColumn(
+        "answers", F.coalesce(J.payload_object("extract_json"), F.create_map().cast(J.VMAP))
+    ).withColumn("error", F.lit(None).cast("string"))
     judged = backend.validate(routed)
     verdict = J.as_object(J.parse("verdict"))
     return judged.select(
