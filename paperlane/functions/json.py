@@ -17,8 +17,15 @@ VARRAY = "array<variant>"
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(col_(text))
+    """JSON text to VARIANT; NULL when the text is NULL or not valid JSON.
+
+    ``try_parse_json`` alone accepts a valid prefix (``303 Main St`` reads
+    as 303), so the whole text is first checked by the JSON reader, which
+    skips over the value without building it.
+    """
+    t = col_(text)
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(whole.isNotNull(), F.try_parse_json(t))
 
 
 def as_object(v: Column) -> Column:
@@ -55,19 +62,49 @@ def item_text(v: Column) -> Column:
     return F.when(F.startswith(j, F.lit('"')), v.cast("string")).otherwise(j)
 
 
-def value_text(v: Column) -> Column:
+def raw_members(text: Column | str) -> Column:
+    """Top-level members of a JSON object as their JSON text (strings unquoted).
+
+    VARIANT stores ``146481.0`` as the decimal 146481 and prints it so; the
+    JSON reader keeps a number's written form (``146481.0``), which is the
+    "JSON form" users see.  NULL when the text is not a JSON object.
+    """
+    return F.from_json(col_(text), "map<string,string>")
+
+
+def payload_raw(text: Column | str) -> Column:
+    """``payload_object`` with each member as its JSON text (see ``raw_members``)."""
+    top = raw_members(text)
+    return F.when(F.map_contains_key(top, F.lit("response")),
+                  raw_members(F.element_at(top, F.lit("response")))).otherwise(top)
+
+
+def raw_of_text(text: Column) -> Column:
+    """JSON text of a JSON value written as text, in the reader's spelling."""
+    return F.element_at(raw_members(F.concat(F.lit('{"v":'), text, F.lit("}"))), F.lit("v"))
+
+
+def value_text(v: Column, raw: Column | None = None) -> Column:
     """Display text of an answer.
 
     Strings as they are, arrays as their items' texts joined with ', ',
-    other values in JSON form; JSON null and SQL NULL give NULL.
+    other values in JSON form; JSON null and SQL NULL give NULL.  ``raw``,
+    the member's JSON text from ``payload_raw``, keeps numbers as written.
     """
     j = F.to_json(v)
     items = F.try_variant_get(v, "$", VARRAY)
+    if raw is None:
+        joined = F.array_join(F.transform(items, item_text), ", ")
+        other = j
+    else:
+        raw_items = F.from_json(raw, "array<string>")
+        joined = F.array_join(F.transform(raw_items, lambda x: F.coalesce(x, F.lit("null"))), ", ")
+        other = F.coalesce(raw, j)
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
         .when(F.startswith(j, F.lit('"')), v.cast("string"))
-        .when(F.startswith(j, F.lit("[")), F.array_join(F.transform(items, item_text), ", "))
-        .otherwise(j)
+        .when(F.startswith(j, F.lit("[")), joined)
+        .otherwise(other)
     )
 
 

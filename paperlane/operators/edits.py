@@ -14,7 +14,7 @@ def cell_value(text: F.Column) -> F.Column:
     """A grid cell as JSON: parsed when it is JSON, else the text as a JSON
     string; NULL becomes JSON null."""
     return F.when(text.isNull(), F.parse_json(F.lit("null"))).otherwise(
-        F.coalesce(F.try_parse_json(text), text.cast("variant")))
+        F.coalesce(J.parse(text), text.cast("variant")))
 
 
 def edit_sessions(edits: DataFrame) -> DataFrame:
@@ -36,15 +36,19 @@ def edit_sessions(edits: DataFrame) -> DataFrame:
         F.max(F.struct("row_no", "edit_id", "value")).alias("_cell"),
         F.max(F.struct("edited_at", "edit_id", "file_name")).alias("_last"),
     )
-    entry = F.when(F.col("name").isNotNull(), F.struct(F.col("name").alias("k"), cell_value(F.col("_cell.value")).alias("v")))
+    named = F.col("name").isNotNull()
+    entry = F.when(named, F.struct(F.col("name").alias("k"), cell_value(F.col("_cell.value")).alias("v")))
+    raw_entry = F.when(named, F.struct(F.col("name").alias("k"), J.raw_of_text(F.col("_cell.value")).alias("v")))
     sessions = cells.groupBy("session_id").agg(
         F.max("_last").alias("_last"),
         F.collect_list(entry).alias("_entries"),
+        F.collect_list(raw_entry).alias("_raw_entries"),
     )
     return sessions.select(
         "session_id",
         F.col("_last.file_name").alias("file_name"),
         F.map_from_entries("_entries").alias("fields_map"),
+        F.map_from_entries("_raw_entries").alias("raw_map"),
         F.col("_last.edited_at").alias("edited_at"),
     )
 
@@ -143,10 +147,12 @@ def reviewer_correction_rates(records: DataFrame, edits: DataFrame) -> DataFrame
     matched = asof_latest(sessions, bases, "file_name", "edited_at", "created_at", "base").where(
         F.col("base").isNotNull())
     base_map = J.response_object(F.col("base.extract_json"))
-    pairs = matched.select(base_map.alias("_b"), F.explode("fields_map").alias("field_name", "_v")).where(
+    base_raw = J.raw_members(F.element_at(J.raw_members(F.col("base.extract_json")), F.lit("response")))
+    pairs = matched.select(base_map.alias("_b"), base_raw.alias("_br"), "raw_map",
+                           F.explode("fields_map").alias("field_name", "_v")).where(
         F.map_contains_key(F.col("_b"), F.col("field_name")))
-    mine = J.value_text(F.col("_v"))
-    theirs = J.value_text(F.element_at(F.col("_b"), F.col("field_name")))
+    mine = J.value_text(F.col("_v"), F.element_at(F.col("raw_map"), F.col("field_name")))
+    theirs = J.value_text(F.element_at(F.col("_b"), F.col("field_name")), F.element_at(F.col("_br"), F.col("field_name")))
     return pairs.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("compared"),
         F.count_if(~mine.eqNullSafe(theirs)).alias("changed"),

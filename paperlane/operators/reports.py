@@ -126,8 +126,10 @@ def field_fill_rates(records: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 def payload_cells(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Explode each record's payload into (field_name, value variant) rows."""
-    return df.select(*keep, F.explode(J.payload_object("extract_json")).alias("field_name", "_v"))
+    """Explode each record's payload into (field_name, value variant, raw text) rows."""
+    return df.select(*keep, J.payload_raw("extract_json").alias("_raw_map"),
+                     F.explode(J.payload_object("extract_json")).alias("field_name", "_v")).select(
+        *keep, "field_name", "_v", F.element_at(F.col("_raw_map"), F.col("field_name")).alias("_raw"))
 
 
 def field_value_top_k(records: DataFrame, k: int = 5, salt_buckets: int = 256) -> DataFrame:
@@ -136,7 +138,8 @@ def field_value_top_k(records: DataFrame, k: int = 5, salt_buckets: int = 256) -
         records.where(F.col("document_type").isNotNull())
         .select("file_name", "document_type", "extract_json", "created_at", "batch_id"))
     cells = payload_cells(newest, ["document_type"]).select(
-        "document_type", "field_name", J.value_text(F.col("_v")).alias("value")).where(F.col("value").isNotNull())
+        "document_type", "field_name", J.value_text(F.col("_v"), F.col("_raw")).alias("value")).where(
+        F.col("value").isNotNull())
     counts = cells.groupBy("document_type", "field_name", "value").agg(F.count(F.lit(1)).alias("count"))
     return top_k_per_group(counts, ["document_type", "field_name"], [F.col("count").desc(), F.col("value").asc()],
                            k, salt_buckets=salt_buckets, salt_of="value").select(
@@ -235,9 +238,12 @@ def stale_extractions(records: DataFrame, prompts: DataFrame) -> DataFrame:
     return out.where((F.size("missing_fields") > 0) | (F.size("extra_fields") > 0))
 
 
-def _as_text(v: F.Column) -> F.Column:
-    """Strings unquoted, other values in JSON form; missing or JSON null gives NULL."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), J.item_text(v))
+def _as_text(v: F.Column, raw: F.Column | None = None) -> F.Column:
+    """Strings unquoted, other values in JSON form (as written, given ``raw``);
+    missing or JSON null gives NULL."""
+    text = J.item_text(v) if raw is None else F.when(F.startswith(F.to_json(v), F.lit('"')), v.cast("string")).otherwise(
+        F.coalesce(raw, F.to_json(v)))
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), text)
 
 
 def _as_list(v: F.Column) -> F.Column:
@@ -275,19 +281,24 @@ def _as_bigint(v: F.Column) -> F.Column:
 def _approved_newest(records: DataFrame, doc_type: str) -> DataFrame:
     rows = records.where((F.col("document_type") == F.lit(doc_type)) & _approved()).select(
         "file_name", "approved_at", "extract_json", "created_at", "batch_id")
-    return newest_per_file(rows).withColumn("_p", J.payload_object("extract_json"))
+    return newest_per_file(rows).withColumn("_p", J.payload_object("extract_json")).withColumn(
+        "_raw", J.payload_raw("extract_json"))
 
 
 def _field(name: str) -> F.Column:
     return F.element_at(F.col("_p"), F.lit(name))
 
 
+def _raw(name: str) -> F.Column:
+    return F.element_at(F.col("_raw"), F.lit(name))
+
+
 def export_approved_permits(records: DataFrame) -> DataFrame:
     """Approved building permits as a typed table, one row per file."""
     newest = _approved_newest(records, "PERMIT")
     return newest.select(
         "file_name", "approved_at",
-        *[_as_text(_field(c)).alias(c) for c in ("applicant_name", "email", "project_address", "parcel_number")],
+        *[_as_text(_field(c), _raw(c)).alias(c) for c in ("applicant_name", "email", "project_address", "parcel_number")],
         _as_double(_field("estimated_cost")).alias("estimated_cost"),
         _as_list(_field("permit_types")).alias("permit_types"),
         _as_bool(_field("has_signature")).alias("has_signature"),
@@ -299,7 +310,8 @@ def export_approved_contractors(records: DataFrame) -> DataFrame:
     newest = _approved_newest(records, "CONTRACTOR")
     return newest.select(
         "file_name", "approved_at",
-        *[_as_text(_field(c)).alias(c) for c in ("business_name", "state", "zip", "insurance_provider", "policy_number")],
+        *[_as_text(_field(c), _raw(c)).alias(c)
+          for c in ("business_name", "state", "zip", "insurance_provider", "policy_number")],
         _as_bigint(_field("years_experience")).alias("years_experience"),
         _as_bool(_field("bonded")).alias("bonded"),
         _as_list(_field("license_types")).alias("license_types"),
@@ -328,7 +340,7 @@ def approx_distinct_field_values(records: DataFrame, rsd: float = 0.01) -> DataF
     """Estimated distinct answers per (type, field), HyperLogLog++ merged map-side."""
     cells = payload_cells(records.where(F.col("document_type").isNotNull()), ["document_type"])
     texts = cells.where(~F.is_variant_null("_v")).select("document_type", "field_name",
-                                                          J.value_text(F.col("_v")).alias("t"))
+                                                          J.value_text(F.col("_v"), F.col("_raw")).alias("t"))
     return texts.groupBy("document_type", "field_name").agg(
         F.approx_count_distinct("t", rsd).cast("double").alias("distinct_values"))
 

@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for NTZ timestamps, AQE for
 # runtime re-planning (partition coalescing, skew splits), and duplicate JSON
-# keys resolved last-wins, as a JSON parser in Python or DuckDB would.
+# keys resolved last-wins (in VARIANT values and in maps read from JSON).
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

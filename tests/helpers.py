@@ -42,12 +42,23 @@ def norm(v, json_cols=False):
     return v
 
 
+def _numbers_as_values(v):
+    """JSON compared as values: 3.0 and 3 are the same number."""
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    if isinstance(v, dict):
+        return {k: _numbers_as_values(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_numbers_as_values(x) for x in v]
+    return v
+
+
 def norm_row(row, json_idx=()):
     out = []
     for i, v in enumerate(row):
         if i in json_idx and v is not None:
             try:
-                v = json.dumps(json.loads(v), sort_keys=True)
+                v = json.dumps(_numbers_as_values(json.loads(v)), sort_keys=True)
             except ValueError:
                 pass
         out.append(norm(v))
