@@ -287,3 +287,87 @@ def extract_fields(spark, base, backend=None):
 def validate_extractions(spark, base, backend=None):
     return process.validate_extractions(_t(spark, base, "raw_records"), _t(spark, base, "doc_types"),
                                         _t(spark, base, "type_prompts"), backend)
+
+
+# -- jobs that persist their result -----------------------------------------------
+# Each reads the tables under ``base`` and publishes the next state of a table
+# under ``table_dir`` (see ``sources.store``), so readers switch atomically.
+
+def publish_configured_prompts(spark, base, table_dir):
+    """Write the prompt table after applying the editor's saves."""
+    from paperlane.sources.store import publish_table
+
+    return publish_table(registry.configure_prompts(_t(spark, base, "type_prompts"), _t(spark, base, "type_saves")),
+                         table_dir)
+
+
+def publish_registered_types(spark, base, table_dir):
+    """Write the type table after registering new labels; warn about labels
+    the upper-casing classifier can never match."""
+    import logging
+
+    from paperlane.sources.store import publish_table
+
+    doc_types = _t(spark, base, "doc_types")
+    updated = registry.register_doc_types(doc_types, _t(spark, base, "type_saves"))
+    odd = [r.document_type for r in registry.labels_not_upper(doc_types, updated).limit(20).collect()]
+    if odd:
+        logging.getLogger("paperlane").warning(
+            "new document types that are not upper case will never match a classifier answer: %s", odd)
+    return publish_table(updated, table_dir)
+
+
+def publish_approved_records(spark, base, table_dir):
+    """Write the records table after applying all reviewer edit sessions."""
+    from paperlane.sources.store import publish_table
+
+    return publish_table(edits.approve_edited_records(_t(spark, base, "raw_records"), _t(spark, base, "field_edits")),
+                         table_dir)
+
+
+def publish_rewritten_urls(spark, base, table_dir, root: str = "stage://docs"):
+    """Write the records table with stable stage locators."""
+    from paperlane.sources.store import publish_table
+
+    return publish_table(maintenance.rewrite_file_urls(_t(spark, base, "raw_records"), root).drop("old_url"), table_dir)
+
+
+def publish_compacted_records(spark, base, table_dir):
+    """Write the records table without exact repeated rows."""
+    from paperlane.sources.store import publish_table
+
+    return publish_table(maintenance.compact_records(_t(spark, base, "raw_records")).drop("copies"), table_dir)
+
+
+def store_uploads(spark, base, store_dir, outcomes_dir, current_store: str | None = None):
+    """Admit an upload round: write the document store (winners replace
+    earlier versions) and one outcome row per upload."""
+    from paperlane.sources.store import publish_table, read_published
+    from paperlane.sources.tables import SCHEMAS
+
+    ups = _t(spark, base, "uploads")
+    stored = (read_published(spark, current_store, SCHEMAS["stage_files"]) if current_store
+              else spark.createDataFrame([], SCHEMAS["stage_files"]))
+    store = publish_table(uploads.admitted_documents(stored, ups), store_dir)
+    outcomes = publish_table(uploads.upload_outcomes(ups), outcomes_dir)
+    return store, outcomes
+
+
+def quarantine_stage(spark, base, quarantine_dir, accepted_dir):
+    """Write quarantined stage files apart from the ones that can proceed."""
+    from paperlane.sources.store import publish_table
+
+    bad, good = stage.split_quarantine(_t(spark, base, "stage_files"))
+    return publish_table(bad, quarantine_dir), publish_table(good, accepted_dir)
+
+
+def process_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW,
+                       backend=None):
+    """Process every stage file and add the batch to the records table in one
+    write; rerunning a batch replaces it."""
+    process.append_records(process_documents(spark, base, batch_id, now, backend), records_dir)
+
+
+def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None):
+    """Reprocess failed or unverified files and append the fresh records."""
+    process.append_records(retry_failed_records(spark, base, batch_id, now, backend), records_dir)

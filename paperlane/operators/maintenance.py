@@ -34,3 +34,14 @@ REWRITE_FILE_URLS_SQL = """
 SELECT file_name, batch_id, created_at, 'stage://docs/' || file_name AS file_url, file_url AS old_url
 FROM raw_records
 """
+
+
+def compact_records_table(spark, table_dir: str) -> str:
+    """Replace a published records table by its compacted form, atomically for
+    readers; returns the new version's path.  Copies counts are dropped so
+    the table keeps its schema."""
+    from paperlane.sources.store import publish_table, read_published
+    from paperlane.sources.tables import SCHEMAS
+
+    records = read_published(spark, table_dir, SCHEMAS["raw_records"])
+    return publish_table(compact_records(records).drop("copies"), table_dir)
