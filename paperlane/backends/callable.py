@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlane.backends.rules import distinct_spec
 from paperlane.functions import json as J
 from paperlane.operators.review import validation_request
 
@@ -100,7 +101,7 @@ class CallableBackend:
         return self._merge_error(out.drop("labels"), "answer_error")
 
     def extract(self, routed: DataFrame) -> DataFrame:
-        prepared = routed.withColumn("spec_json", F.to_json(F.col("spec")))
+        prepared = routed.withColumn("spec_json", F.to_json(distinct_spec(F.col("spec"))))
         out = _map_calls(prepared, ["file_name", "content", "spec_json"], self._extract, "_answers_json",
                          self.retries, F.col("route") == "extract")
         payload = J.as_object(J.parse("_answers_json"))
