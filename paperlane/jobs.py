@@ -371,3 +371,17 @@ def process_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH,
 def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None):
     """Reprocess failed or unverified files and append the fresh records."""
     process.append_records(retry_failed_records(spark, base, batch_id, now, backend), records_dir)
+
+
+def classification_agreement(spark, base, backend=None):
+    from paperlane.plans import evaluation
+
+    return evaluation.classification_agreement(_t(spark, base, "stage_files"), _t(spark, base, "raw_records"),
+                                               _t(spark, base, "doc_types"), backend)
+
+
+def extraction_agreement(spark, base, backend=None):
+    from paperlane.plans import evaluation
+
+    return evaluation.extraction_agreement(_t(spark, base, "stage_files"), _t(spark, base, "raw_records"),
+                                           _t(spark, base, "doc_types"), _t(spark, base, "type_prompts"), backend)

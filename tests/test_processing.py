@@ -170,3 +170,21 @@ def test_model_failure_marks_only_its_row(spark, scratch_dir):
                                                      backend).collect()}
     assert "cannot read memo" in out["memo.PDF"].error
     assert out["permit_1.pdf"].error is None and out["permit_1.pdf"].document_type == "PERMIT"
+
+
+def test_agreement_with_reviewed_records(spark):
+    from paperlane.plans.evaluation import classification_agreement, extraction_agreement
+
+    doc_types, prompts = registry(spark)
+    rows = [  # made-up reviewed records for two of the files
+        ("permit_1.pdf", None, "PERMIT", '{"applicant_name": "Ann Lee", "email": "other@example.com"}', None,
+         True, T0, T0, 1, None),
+        ("memo.PDF", None, "PERMIT", "{}", None, True, T0, T0, 1, None),
+    ]
+    records = spark.createDataFrame(rows, SCHEMAS["raw_records"])
+    conf = {(r.reviewed_label, r.predicted_label): r.files
+            for r in classification_agreement(stage_df(spark), records, doc_types).collect()}
+    assert conf == {("PERMIT", "PERMIT"): 1, ("PERMIT", "NO_MATCH"): 1}
+    agree = {r.field_name: (r.compared, r.agreed) for r in extraction_agreement(
+        stage_df(spark), records, doc_types, prompts).collect()}
+    assert agree == {"applicant_name": (1, 1), "email": (1, 0)}
