@@ -183,6 +183,18 @@ def configure_prompts(prompts: DataFrame, saves: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(new_rows.select(*cols))
 
 
+def replace_prompts(prompts: DataFrame, types: list[str], new_rows: DataFrame) -> DataFrame:
+    """Replace all questions of the named types by ``new_rows``.
+
+    The types are given explicitly, so a type whose new set is empty is
+    cleared; other types keep their rows.
+    """
+    cols = ["document_type", "field_name", "retrieval_prompt", "sort_order", "created_at"]
+    kept = prompts.where(~F.coalesce(F.col("document_type").isin(*types), F.lit(False)))
+    added = new_rows.where(F.col("document_type").isin(*types))
+    return kept.select(*cols).unionByName(added.select(*cols))
+
+
 def register_doc_types(doc_types: DataFrame, saves: DataFrame) -> DataFrame:
     """Insert-only registration of the labels named by saves.
 

@@ -28,6 +28,20 @@ def document_changes(events: DataFrame) -> DataFrame:
                           superseded.alias("superseded"))
 
 
+def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The change feed between two listings of the stage: ``file_name, action``.
+
+    A file is identified by (file_name, length, modification_time); a new or
+    rewritten file is an INSERT, a removed or rewritten one a DELETE, so an
+    overwrite shows as DELETE plus INSERT.
+    """
+    key = ["file_name", "length", "modification_time"]
+    b, a = before.select(*key), after.select(*key)
+    inserts = a.join(b, key, "left_anti").select("file_name", F.lit("INSERT").alias("action"))
+    deletes = b.join(a, key, "left_anti").select("file_name", F.lit("DELETE").alias("action"))
+    return deletes.unionByName(inserts)
+
+
 def stage_churn(events: DataFrame) -> DataFrame:
     """Per file: inserts, deletes, the last action and whether it is present now."""
     ev = distinct_events(events, "event_id").withColumn("_action", normalized_action())

@@ -8,6 +8,8 @@ never carry ``content``, so Catalyst prunes the bytes from the scan.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +18,58 @@ from paperlane.functions.text import decode_utf8, file_kind, is_utf8, split_page
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    """The fully qualified form of a folder, as Spark writes it in ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    return p.getFileSystem(conf).makeQualified(p).toString().rstrip("/")
+
+
+def relative_names(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Add ``file_name``: ``path`` relative to ``root``."""
+    prefix = _qualified(spark, root) + "/"
+    alt = prefix.replace("file:/", "file:///", 1) if prefix.startswith("file:/") and not prefix.startswith("file:///") else prefix
+    name = F.when(F.startswith(F.col("path"), F.lit(prefix)), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)) \
+        .when(F.startswith(F.col("path"), F.lit(alt)), F.substring(F.col("path"), len(alt) + 1, 1 << 30))
+    return files.withColumn("file_name", name)
+
+
+def _empty_files(spark: SparkSession, root: str) -> list[tuple]:
+    """Zero-length files under ``root`` (metadata only), which the binary
+    file source leaves out; hidden names ('_' or '.') are skipped like it does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    it = base.getFileSystem(conf).listFiles(base, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0 and not st.getPath().getName().startswith(("_", ".")):
+            out.append((st.getPath().toString(), datetime.fromtimestamp(st.getModificationTime() / 1000, timezone.utc)
+                        .replace(tzinfo=None), 0, bytearray()))
+    return out
+
+
 def read_stage_folder(spark: SparkSession, root: str) -> DataFrame:
     """The stage table of a folder of files, names relative to ``root``.
 
-    Spark's binary file source skips names starting with '_' or '.', and
-    reads empty files; names come from ``path`` (not URL-encoded).
+    Spark's binary file source skips names starting with '_' or '.' and
+    empty files; empty files are added back from the folder listing, because
+    an empty upload must still be reported.  Names are taken from ``path``,
+    which is not URL-encoded.
     """
-    prefix = root.rstrip("/") + "/"
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    rel = F.substring_index(path, prefix.split(":", 1)[-1] if prefix.startswith("file:") else prefix, -1)
-    return df.select(
-        rel.alias("file_name"),
-        F.col("path"),
-        F.col("length"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        F.col("content"),
-    )
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
+    empties = spark.createDataFrame(_empty_files(spark, root),
+                                    "path string, modification_time timestamp_ntz, length bigint, content binary")
+    return relative_names(spark, df.unionByName(empties), root).select(
+        "file_name", "path", "length", "modification_time", "content")
+
+
+def fetch_documents(documents: DataFrame, names: DataFrame) -> DataFrame:
+    """The stage rows (with bytes) of the files named in ``names.file_name``."""
+    return documents.join(names.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def scan_stage(stage: DataFrame, root: str = "stage://docs") -> DataFrame:

@@ -196,3 +196,23 @@ def process_new_documents(spark, base, now: str = "2027-01-01 00:00:00"):
     out, ckpt = _prepare(spark, "process_new_documents")
     process_new_documents_run(spark, base, base, out, ckpt, now)
     return read_event_results(spark, out)
+
+
+def stream_stage_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Files added to a stage folder, as a stream of stage rows.
+
+    The file source remembers, in the query's checkpoint, which paths it has
+    seen; a path rewritten in place is not read again, so overwrites must come
+    through the change feed (``process_new_documents_run``).
+    """
+    from paperlane.sources.stage import relative_names
+
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary").option(
+        "recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(root)
+    return relative_names(spark, files, root).select(
+        "file_name", "path", "length",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "content")
