@@ -55,6 +55,18 @@ def label_array(doc_types: DataFrame) -> F.Column:
     ).scalar()
 
 
+def attach_specs(classified: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Add each label's ``spec`` and ordered ``fields``, keeping unmatched rows.
+
+    Labels match prompt types exactly; the registry side is one row per type
+    and is broadcast after its size is checked.
+    """
+    specs = broadcast_if_small(extraction_specs(prompts).select(
+        F.col("document_type").alias("spec_type"), "spec",
+        F.filter("fields", lambda f: f.isNotNull()).alias("fields")))
+    return classified.join(specs, F.col("document_type") == F.col("spec_type"), "left").drop("spec_type")
+
+
 def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, batch_id: int,
                       now: str, backend=None, root: str = DEFAULT_ROOT) -> DataFrame:
     """One record per stage file, as the records table stores it.
@@ -77,10 +89,7 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
     classified = classified.withColumn(
         "document_type", F.when(F.col("error").isNull(), F.upper("answer"))).drop("answer")
 
-    specs = broadcast_if_small(extraction_specs(prompts).select(
-        F.col("document_type").alias("spec_type"), "spec",
-        F.filter("fields", lambda f: f.isNotNull()).alias("fields")))
-    with_spec = classified.join(specs, F.col("document_type") == F.col("spec_type"), "left").drop("spec_type")
+    with_spec = attach_specs(classified, prompts)
     is_no_match = F.coalesce(F.col("document_type") == F.lit(NO_MATCH), F.lit(False))
     no_spec = F.col("spec").isNull() | (F.size("spec") == 0)
     route = (

@@ -188,3 +188,11 @@ def test_agreement_with_reviewed_records(spark):
     agree = {r.field_name: (r.compared, r.agreed) for r in extraction_agreement(
         stage_df(spark), records, doc_types, prompts).collect()}
     assert agree == {"applicant_name": (1, 1), "email": (1, 0)}
+
+
+def test_rule_plan_is_native_with_broadcast_registry(spark, sf0001):
+    plan = jobs.process_documents(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    for python_node in ("MapInPandas", "ArrowEvalPython", "BatchEvalPython"):
+        assert python_node not in plan
+    assert "Union" not in plan  # one linear pass over the stage
