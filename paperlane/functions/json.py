@@ -33,23 +33,35 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", VMAP)
 
 
-def payload_object(text: Column | str) -> Column:
-    """Answers of a stored extraction as ``map<string, variant>``.
+# Functions named ``*_of`` take an already parsed VARIANT.  Jobs parse a JSON
+# column once into a column of its own and derive everything from it: a
+# conditional expression repeats its input in each branch, and Spark would
+# parse the text again for every repetition.
+
+def payload_of(v: Column) -> Column:
+    """Answers of a parsed extraction as ``map<string, variant>``.
 
     The payload is the value of key ``response`` when the object has one,
-    else the object itself.  NULL when the text is not valid JSON, not an
-    object, or its payload is not an object.
+    else the object itself.  NULL when the value is not an object or its
+    payload is not an object.
     """
-    obj = as_object(parse(text))
-    return F.when(
-        F.map_contains_key(obj, F.lit("response")),
-        as_object(F.element_at(obj, F.lit("response"))),
-    ).otherwise(obj)
+    response = F.try_variant_get(v, "$.response", "variant")
+    return F.when(response.isNotNull(), as_object(response)).otherwise(as_object(v))
+
+
+def response_of(v: Column) -> Column:
+    """The ``response`` object of a parsed extraction; NULL when there is none."""
+    return as_object(F.try_variant_get(v, "$.response", "variant"))
+
+
+def payload_object(text: Column | str) -> Column:
+    """``payload_of`` for JSON text."""
+    return payload_of(parse(text))
 
 
 def response_object(text: Column | str) -> Column:
-    """The ``response`` object of a stored extraction; NULL when there is none."""
-    return as_object(F.element_at(as_object(parse(text)), F.lit("response")))
+    """``response_of`` for JSON text."""
+    return response_of(parse(text))
 
 
 def is_json_null(v: Column) -> Column:
@@ -118,15 +130,15 @@ def json_number(v: Column) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def coerce_object(text: Column | str) -> Column:
+def coerce_object(text: Column | str, parsed: Column | None = None) -> Column:
     """Coerce stored JSON text to an object, as the review screen does.
 
     NULL gives {}; an object stays; text that is not valid JSON gives
     {"raw": text}; any other JSON value v gives {"value": v}.  The result is
-    ``map<string, variant>``.
+    ``map<string, variant>``.  ``parsed`` is the text already parsed.
     """
     t = col_(text)
-    v = parse(t)
+    v = parse(t) if parsed is None else parsed
     obj = as_object(v)
     return (
         F.when(t.isNull(), F.create_map().cast(VMAP))
@@ -148,9 +160,9 @@ def coerce_variant(v: Column) -> Column:
     )
 
 
-def verdict_object(validation_text: Column | str) -> Column:
+def verdict_object(validation_text: Column | str, parsed: Column | None = None) -> Column:
     """The verdict object of a stored validation, unwrapping ``response``."""
-    outer = coerce_object(validation_text)
+    outer = coerce_object(validation_text, parsed)
     return F.when(
         F.map_contains_key(outer, F.lit("response")),
         coerce_variant(F.element_at(outer, F.lit("response"))),

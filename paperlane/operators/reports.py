@@ -37,11 +37,12 @@ def approval_backlog_by_type(records: DataFrame) -> DataFrame:
     )
 
 
-def validation_outcome(validation_json: str = "validation_json") -> F.Column:
-    """'missing', 'skipped', 'valid' or 'review' for a stored validation."""
-    top = J.as_object(J.parse(validation_json))
-    skipped = J.item_text(F.element_at(top, F.lit("status"))) == F.lit("skipped")
-    verdict = J.verdict_object(validation_json)
+def validation_outcome(validation_json: str = "validation_json", parsed: F.Column | None = None) -> F.Column:
+    """'missing', 'skipped', 'valid' or 'review' for a stored validation
+    (``parsed``: the text already parsed)."""
+    v = J.parse(validation_json) if parsed is None else parsed
+    skipped = J.item_text(F.try_variant_get(v, "$.status", "variant")) == F.lit("skipped")
+    verdict = J.verdict_object(validation_json, v)
     return (
         F.when(F.col(validation_json).isNull(), "missing")
         .when(F.coalesce(skipped, F.lit(False)), "skipped")
@@ -52,8 +53,10 @@ def validation_outcome(validation_json: str = "validation_json") -> F.Column:
 
 def validation_outcome_counts(records: DataFrame) -> DataFrame:
     """Validation outcomes per type and day; the four counts add up to records."""
-    out = records.select("document_type", F.to_date("created_at").alias("day"),
-                         validation_outcome().alias("_o"))
+    parsed = records.select("document_type", "created_at", "validation_json",
+                            J.parse("validation_json").alias("_vv"))
+    out = parsed.select("document_type", F.to_date("created_at").alias("day"),
+                        validation_outcome(parsed=F.col("_vv")).alias("_o"))
     return out.groupBy("document_type", "day").agg(
         F.count(F.lit(1)).alias("records"),
         *[F.count_if(F.col("_o") == k).alias(k) for k in ("valid", "review", "skipped", "missing")],
@@ -111,7 +114,8 @@ def field_fill_rates(records: DataFrame, prompts: DataFrame) -> DataFrame:
     candidates = records.select("file_name", "document_type", "extract_json", "created_at", "batch_id").join(
         fields.select("spec_type"), F.col("document_type") == F.col("spec_type"), "left_semi")
     newest = newest_per_file(candidates).join(fields, F.col("document_type") == F.col("spec_type"))
-    payload = F.coalesce(J.payload_object("extract_json"), F.create_map().cast(J.VMAP))
+    newest = newest.withColumn("_xv", J.parse("extract_json"))
+    payload = F.coalesce(J.payload_of(F.col("_xv")), F.create_map().cast(J.VMAP))
     cells = newest.select("document_type", payload.alias("_p"), F.explode("current_fields").alias("field_name"))
     v = F.element_at(F.col("_p"), F.col("field_name"))
     j = F.to_json(v)
@@ -127,8 +131,9 @@ def field_fill_rates(records: DataFrame, prompts: DataFrame) -> DataFrame:
 
 def payload_cells(df: DataFrame, keep: list[str]) -> DataFrame:
     """Explode each record's payload into (field_name, value variant, raw text) rows."""
-    return df.select(*keep, J.payload_raw("extract_json").alias("_raw_map"),
-                     F.explode(J.payload_object("extract_json")).alias("field_name", "_v")).select(
+    parsed = df.withColumn("_xv", J.parse("extract_json"))
+    return parsed.select(*keep, J.payload_raw("extract_json").alias("_raw_map"),
+                         F.explode(J.payload_of(F.col("_xv"))).alias("field_name", "_v")).select(
         *keep, "field_name", "_v", F.element_at(F.col("_raw_map"), F.col("field_name")).alias("_raw"))
 
 
@@ -212,7 +217,8 @@ def permit_cost_by_month(records: DataFrame, doc_type: str = "PERMIT") -> DataFr
     newest = newest_per_file(
         records.where(F.col("document_type") == F.lit(doc_type))
         .select("file_name", "extract_json", "created_at", "batch_id"))
-    cost = J.json_number(F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost")))
+    newest = newest.withColumn("_cost", F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost")))
+    cost = J.json_number(F.col("_cost"))
     monthly = newest.select(F.to_date(F.date_trunc("month", "created_at")).alias("month"), cost.alias("cost"))
     return monthly.groupBy("month").agg(
         F.count(F.lit(1)).alias("permits"),
@@ -225,6 +231,8 @@ def stale_extractions(records: DataFrame, prompts: DataFrame) -> DataFrame:
     """Files whose newest extraction's keys differ from the type's current fields."""
     extracted = records.where(J.response_object("extract_json").isNotNull()).select(
         "file_name", "document_type", "extract_json", "created_at", "batch_id")
+    # The newest record's answers are parsed again after the shuffle rather
+    # than shuffling a parsed map for every record.
     newest = newest_per_file(extracted)
     fields = broadcast_if_small(type_fields(prompts))
     joined = newest.join(fields, F.col("document_type") == F.col("spec_type"), "left")
@@ -281,8 +289,8 @@ def _as_bigint(v: F.Column) -> F.Column:
 def _approved_newest(records: DataFrame, doc_type: str) -> DataFrame:
     rows = records.where((F.col("document_type") == F.lit(doc_type)) & _approved()).select(
         "file_name", "approved_at", "extract_json", "created_at", "batch_id")
-    return newest_per_file(rows).withColumn("_p", J.payload_object("extract_json")).withColumn(
-        "_raw", J.payload_raw("extract_json"))
+    return newest_per_file(rows).withColumn("_xv", J.parse("extract_json")).withColumn(
+        "_p", J.payload_of(F.col("_xv"))).withColumn("_raw", J.payload_raw("extract_json"))
 
 
 def _field(name: str) -> F.Column:
@@ -322,8 +330,9 @@ def applicant_directory(records: DataFrame, doc_types: tuple[str, ...] = ("PERMI
     """Applicants of approved permits and contractor applications by normalised e-mail."""
     newest = newest_per_file(records.select("file_name", "document_type", "approved", "approved_at",
                                             "extract_json", "created_at", "batch_id"))
-    kept = newest.where(_approved() & F.col("document_type").isin(*doc_types))
-    p = J.payload_object("extract_json")
+    kept = newest.where(_approved() & F.col("document_type").isin(*doc_types)).withColumn(
+        "_p", J.payload_object("extract_json"))
+    p = F.col("_p")
     email = F.lower(trim_ws(_as_text(F.element_at(p, F.lit("email")))))
     name_v = F.element_at(p, F.lit("applicant_name"))
     name = F.when(F.startswith(F.to_json(name_v), F.lit('"')), trim_ws(name_v.cast("string")))
@@ -347,8 +356,9 @@ def approx_distinct_field_values(records: DataFrame, rsd: float = 0.01) -> DataF
 
 def approx_cost_quantiles(records: DataFrame, doc_type: str = "PERMIT", accuracy: int = 10_000) -> DataFrame:
     """Monthly p50, p90 and p99 of extracted costs from a mergeable quantile sketch."""
-    cost = J.json_number(F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost")))
-    rows = records.where(F.col("document_type") == F.lit(doc_type)).select(
+    cost = J.json_number(F.col("_cost"))
+    rows = records.where(F.col("document_type") == F.lit(doc_type)).withColumn(
+        "_cost", F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost"))).select(
         F.to_date(F.date_trunc("month", "created_at")).alias("month"), cost.alias("cost")).where(
         F.col("cost").isNotNull())
     q = F.percentile_approx("cost", [0.5, 0.9, 0.99], accuracy)
