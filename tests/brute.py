@@ -299,3 +299,65 @@ def reviewer_correction_rates(records, edits):
 def nearest_rank(values, q):
     vals = sorted(values)
     return vals[max(1, math.ceil(round(q * len(vals), 9))) - 1]
+
+
+def configure_prompts(prompts, saves):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    final = {}
+    for s in saves.sort_values(["saved_at", "save_id"]).itertuples():
+        v, ok = parse(s.payload)
+        if not ok or not isinstance(v, list):
+            continue
+        rows = []
+        for e in v:
+            if not isinstance(e, dict):
+                continue
+            name = e.get("field_name")
+            name = None if name is None else tw(item_text(name))
+            if name is None or name == "" or e.get("retrieval_prompt") is None:
+                continue
+            order = e.get("sort_order")
+            try:
+                order = None if order is None else int(Decimal(item_text(order)).quantize(Decimal(1), ROUND_HALF_UP))
+            except InvalidOperation:
+                order = None
+            rows.append((s.document_type, name, item_text(e["retrieval_prompt"]), order))
+        final[s.document_type] = rows
+    out = [(r.document_type, r.field_name, r.retrieval_prompt, r.sort_order)
+           for r in prompts.itertuples() if r.document_type not in final]
+    for rows in final.values():
+        out += rows
+    return out
+
+
+def approx_distinct_exact(records):
+    out = {}
+    for r in records[records.document_type.notna()].itertuples():
+        p = payload(r.extract_json)
+        if p is None:
+            continue
+        for k, v in p.items():
+            if v is None:
+                continue
+            out.setdefault((r.document_type, k), set()).add(value_text(v))
+    return {k: len(v) for k, v in out.items()}
+
+
+def validation_context(records, doc_types, prompts):
+    desc = {}
+    for r in doc_types.sort_values(["created_at", "description"], na_position="first").itertuples():
+        if r.document_type is not None and r.document_type not in desc:
+            desc[r.document_type] = r.description
+    fields = {}
+    p = prompts[prompts.document_type.notna()].copy()
+    for t, g in p.groupby("document_type"):
+        g = g.assign(_n=g.sort_order.isna()).sort_values(
+            ["_n", "sort_order", "field_name", "retrieval_prompt"], na_position="last",
+            key=lambda c: c.map(lambda x: x.encode() if isinstance(x, str) else x))
+        fields[t] = [f for f in g.field_name if f is not None]
+    out = []
+    for r in newest(records).itertuples():
+        out.append((r.file_name, r.document_type, desc.get(r.document_type), fields.get(r.document_type),
+                    r.extract_json))
+    return out

@@ -139,3 +139,37 @@ def test_approximate_aggregates_within_bounds(spark, scale):
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             exact_q = brute.nearest_rank(vals, q)
             assert abs(got[m][col] - exact_q) <= 0.02 * abs(exact_q)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_configure_prompts(spark, scale):
+    base = tables(scale)
+    want = brute.configure_prompts(brute.load(base, "type_prompts"), brute.load(base, "type_saves"))
+    same(jobs.configure_prompts(spark, base).collect(), want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approx_distinct_field_values_within_five_percent(spark, scale):
+    base = tables(scale)
+    exact = brute.approx_distinct_exact(brute.load(base, "raw_records"))
+    got = {(r.document_type, r.field_name): r.distinct_values
+           for r in jobs.approx_distinct_field_values(spark, base).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_validation_context_and_requests(spark, scale):
+    base = tables(scale)
+    want = brute.validation_context(brute.load(base, "raw_records"), brute.load(base, "doc_types"),
+                                    brute.load(base, "type_prompts"))
+    same(jobs.validation_context(spark, base).collect(), [w[:4] for w in want])
+    expected = []
+    for f, t, d, fields, x in want:
+        if t == "NO_MATCH" or fields is None:
+            continue
+        v, ok = brute.parse(x)
+        expected.append((f, json.dumps({"document_type": t, "description": d or "", "fields": fields,
+                                        "extracted": v if ok else None}, sort_keys=True)))
+    same(jobs.model_requests(spark, base).collect(), expected, json_idx=(1,))
