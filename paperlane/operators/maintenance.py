@@ -61,7 +61,7 @@ def rewrite_file_urls(records: DataFrame, root: str = "stage://docs") -> DataFra
     )
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected results stated as DuckDB SQL (tables as views).
 COMPACT_RECORDS_SQL = """
 SELECT file_name, file_url, document_type, extract_json, validation_json, approved, approved_at,
        created_at, batch_id, error, count(*) AS copies

@@ -294,7 +294,7 @@ def route_mix(records: DataFrame, prompts: DataFrame) -> DataFrame:
                          F.col("records").cast("bigint"), F.col("files").cast("bigint"))
 
 
-# Reference SQL (DuckDB, tables as views) stating what the queries above return.
+# Expected results stated as DuckDB SQL (tables as views) stating what the queries above return.
 _TW = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
 
 TYPE_LABEL_LIST_SQL = """

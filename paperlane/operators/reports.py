@@ -374,7 +374,7 @@ def approx_daily_distinct_files(records: DataFrame, rsd: float = 0.005) -> DataF
     )
 
 
-# Reference SQL (DuckDB, tables as views) stating what the reports above return.
+# Expected results stated as DuckDB SQL (tables as views) stating what the reports above return.
 _NEWEST = """newest AS (
   SELECT * FROM raw_records
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1)"""

@@ -1,7 +1,7 @@
 """A starter registry: building permit requests and contractor licence applications.
 
-Field names and their order are those of the original application's starter
-types; the questions are written for this library.
+Field names and their order are the starter forms' fixed layout;
+the questions are written for this library.
 """
 
 from __future__ import annotations

@@ -71,7 +71,7 @@ def current_listing(events: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected results stated as DuckDB SQL (tables as views).
 _EVENTS = """ev AS (
   SELECT DISTINCT ON (event_id) event_id, file_name, length, modification_time, seen_at,
          upper(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS act

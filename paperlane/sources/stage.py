@@ -140,7 +140,7 @@ def document_pages(stage: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected results stated as DuckDB SQL (tables as views).
 _KIND = """CASE WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'pdf' THEN 'pdf'
             WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image'
             ELSE 'unknown' END"""
