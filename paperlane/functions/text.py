@@ -64,11 +64,3 @@ def document_text(content: Column | str) -> Column:
     """Text fed to classification and extraction: pages joined in page order."""
     return F.array_join(split_pages(decode_utf8(content)), "\n")
 
-
-# SQL spellings of the helpers above, for DuckDB statements of expected results.
-SQL_TRIM_WS = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
-SQL_FILE_KIND = (
-    r"CASE WHEN lower(regexp_extract({0}, '\.([^.]*)$', 1)) = 'pdf' THEN 'pdf' "
-    r"WHEN lower(regexp_extract({0}, '\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image' "
-    r"ELSE 'unknown' END"
-)
