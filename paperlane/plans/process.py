@@ -86,6 +86,11 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
                              F.when(F.col("error").isNull(), document_text("content")).alias("text"))
 
     classified = backend.classify(files, doc_types)
+    if backend.expensive:
+        # Model answers are written to the checkpoint folder once, so a lost
+        # executor or a later re-evaluation never pays for the calls again.
+        answers = classified.select("file_name", "answer", "error").checkpoint()
+        classified = files.drop("error").join(answers, "file_name")
     classified = classified.withColumn(
         "document_type", F.when(F.col("error").isNull(), F.upper("answer"))).drop("answer")
 
@@ -99,6 +104,8 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
     routed = with_spec.withColumn("route", route)
 
     extracted = backend.extract(routed).drop("content", "text", "spec")
+    if backend.expensive:
+        extracted = extracted.checkpoint()
     extracted = extracted.withColumn(
         "extract_json",
         F.when(F.col("route") == "no_match", F.lit("{}"))
