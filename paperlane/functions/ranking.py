@@ -98,7 +98,15 @@ def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, quant
     in_band = joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
     w = Window.partitionBy("_g", "_qi").orderBy("_x")
     ranked = in_band.withColumn("_pos", F.row_number().over(w)).join(below, ["_g", "_qi"])
-    picked = ranked.where(F.col("_pos") + F.col("_below") == F.col("_target"))
+    picked = ranked.where(F.col("_pos") + F.col("_below") == F.col("_target")).select("_g", "_qi", "_x")
+    # The sketch's rank guarantee puts every answer inside its band.  Should a
+    # band ever miss, that (group, quantile) is ranked in full instead, so the
+    # result stays exact; normally this branch is empty.
+    missed = bands.select("_g", "_qi", "_target").join(picked, ["_g", "_qi"], "left_anti")
+    full_w = Window.partitionBy("_g", "_qi").orderBy("_x")
+    rescued = vals.join(missed, "_g").withColumn("_pos", F.row_number().over(full_w)).where(
+        F.col("_pos") == F.col("_target")).select("_g", "_qi", "_x")
+    picked = picked.unionByName(rescued)
     out = picked.groupBy("_g").agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_x"))).alias(n) for i, n in enumerate(names)]
     )

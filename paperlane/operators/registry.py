@@ -17,7 +17,7 @@ from paperlane.functions.text import trim_ws
 NO_MATCH = "NO_MATCH"
 
 
-def _spec_order_struct() -> F.Column:
+def spec_order_key() -> F.Column:
     """Sort key for prompt rows: order (NULL last), field, question (NULL last)."""
     return F.struct(
         F.col("sort_order").isNull().alias("o_null"),
@@ -43,7 +43,7 @@ def extraction_specs(prompts: DataFrame) -> DataFrame:
     question.  ``collect_list`` order is not defined, so the order is imposed
     with ``array_sort`` on a key struct that leads with NULL flags.
     """
-    ordered = F.array_sort(F.collect_list(_spec_order_struct()))
+    ordered = F.array_sort(F.collect_list(spec_order_key()))
     return (
         prompts.where(F.col("document_type").isNotNull())
         .groupBy("document_type")
