@@ -20,6 +20,9 @@ from paperlane.sources.tables import read_table
 
 DEFAULT_NOW = "2027-01-01 00:00:00"
 DEFAULT_BATCH = 1_000_000
+# Retries get their own run id by default, so appending them never replaces a
+# processing run that used the default id.
+DEFAULT_RETRY_BATCH = DEFAULT_BATCH + 1
 
 
 # Tables whose rows carry heavy per-row work (document bytes, JSON text).
@@ -269,7 +272,7 @@ def process_documents(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEF
                                      _t(spark, base, "type_prompts"), batch_id, now, backend)
 
 
-def retry_failed_records(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None):
+def retry_failed_records(spark, base, batch_id: int = DEFAULT_RETRY_BATCH, now: str = DEFAULT_NOW, backend=None):
     return process.retry_failed_records(_t(spark, base, "raw_records"), _t(spark, base, "stage_files"),
                                         _t(spark, base, "doc_types"), _t(spark, base, "type_prompts"),
                                         batch_id, now, backend)
@@ -368,7 +371,8 @@ def process_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH,
     process.append_records(process_documents(spark, base, batch_id, now, backend), records_dir)
 
 
-def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None):
+def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_RETRY_BATCH, now: str = DEFAULT_NOW,
+                     backend=None):
     """Reprocess failed or unverified files and append the fresh records."""
     process.append_records(retry_failed_records(spark, base, batch_id, now, backend), records_dir)
 
