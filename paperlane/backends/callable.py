@@ -14,6 +14,7 @@ row with an error.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,9 +26,12 @@ from paperlane.functions import json as J
 from paperlane.operators.review import validation_request
 
 
-def _guarded(fn: Callable[[pd.DataFrame], pd.Series], retries: int) -> Callable[[pd.DataFrame], tuple[list, list]]:
+def _guarded(fn: Callable[[pd.DataFrame], pd.Series], retries: int,
+             backoff: float = 0.0) -> Callable[[pd.DataFrame], tuple[list, list]]:
     def call(batch: pd.DataFrame) -> tuple[list, list]:
-        for _ in range(retries + 1):
+        for attempt in range(retries + 1):
+            if attempt and backoff:
+                time.sleep(backoff * 2 ** (attempt - 1))
             try:
                 out = list(fn(batch))
                 if len(out) != len(batch):
@@ -47,10 +51,11 @@ def _guarded(fn: Callable[[pd.DataFrame], pd.Series], retries: int) -> Callable[
     return call
 
 
-def _map_calls(df: DataFrame, inputs: list[str], fn, out_col: str, retries: int, mask: F.Column) -> DataFrame:
+def _map_calls(df: DataFrame, inputs: list[str], fn, out_col: str, retries: int, mask: F.Column,
+               backoff: float = 0.0) -> DataFrame:
     """Run ``fn`` over the ``inputs`` of rows where ``mask`` holds; add
     ``out_col`` and ``<out_col>_error`` (NULL on rows not sent)."""
-    call = _guarded(fn, retries)
+    call = _guarded(fn, retries, backoff)
     prepared = df.withColumn("_send", F.coalesce(mask, F.lit(False)))
     schema = prepared.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema},{out_col} string,{out_col}_error string"
@@ -83,9 +88,24 @@ class CallableBackend:
     needs_text = False
     expensive = True
 
-    def __init__(self, classify=None, extract=None, validate=None, retries: int = 1):
+    def __init__(self, classify=None, extract=None, validate=None, retries: int = 1,
+                 backoff_seconds: float = 0.0, batch_rows: int | None = None):
+        """``retries`` re-sends a failed batch after ``backoff_seconds``,
+        doubling each time, before falling back to one row at a time.
+        ``batch_rows`` bounds the rows per call (documents are held whole in
+        memory); it sets the session's Arrow batch size when the plan is built.
+        A function that needs a client (a connection, a model) should create
+        it once per Python worker, for example in a module-level cache.
+        """
         self._classify, self._extract, self._validate = classify, extract, validate
         self.retries = retries
+        self.backoff = backoff_seconds
+        self.batch_rows = batch_rows
+
+    def _calls(self, df: DataFrame, inputs, fn, out_col, mask) -> DataFrame:
+        if self.batch_rows:
+            df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(self.batch_rows))
+        return _map_calls(df, inputs, fn, out_col, self.retries, mask, self.backoff)
 
     @staticmethod
     def _merge_error(df: DataFrame, col: str) -> DataFrame:
@@ -96,14 +116,14 @@ class CallableBackend:
         labels = doc_types.select(
             F.coalesce(F.array_join(F.array_sort(F.collect_list("document_type")), ", "), F.lit(""))).scalar()
         listed = docs.withColumn("labels", labels)
-        out = _map_calls(listed, ["file_name", "content", "labels"], self._classify, "answer", self.retries,
-                         F.col("error").isNull())
+        out = self._calls(listed, ["file_name", "content", "labels"], self._classify, "answer",
+                          F.col("error").isNull())
         return self._merge_error(out.drop("labels"), "answer_error")
 
     def extract(self, routed: DataFrame) -> DataFrame:
         prepared = routed.withColumn("spec_json", F.to_json(distinct_spec(F.col("spec"))))
-        out = _map_calls(prepared, ["file_name", "content", "spec_json"], self._extract, "_answers_json",
-                         self.retries, F.col("route") == "extract")
+        out = self._calls(prepared, ["file_name", "content", "spec_json"], self._extract, "_answers_json",
+                          F.col("route") == "extract")
         payload = J.as_object(J.parse("_answers_json"))
         sent = F.col("route") == "extract"
         failed = F.when(sent, F.coalesce(F.col("_answers_json_error"),
@@ -117,7 +137,7 @@ class CallableBackend:
             "_sent", F.col("answers").isNotNull() & F.col("fields").isNotNull() & F.col("error").isNull()
         ).drop("answers")
         sent = F.col("_sent")
-        out = _map_calls(prepared, ["file_name", "request"], self._validate, "_verdict", self.retries, sent)
+        out = self._calls(prepared, ["file_name", "request"], self._validate, "_verdict", sent)
         obj = J.as_object(J.parse("_verdict"))
         valid_v = F.try_variant_get(F.element_at(obj, F.lit("valid")), "$", "boolean")
         notes_v = F.element_at(obj, F.lit("notes"))
