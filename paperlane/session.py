@@ -55,14 +55,18 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster names a shared folder
-    there).  When the setting is missing -- a local run or a test -- a fresh
-    folder is made and registered as the session's checkpoint folder.
+    there).  When the setting is missing in a local run or a test, a fresh
+    folder is made and registered as the session's checkpoint folder; on a
+    cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            # A folder on this machine is invisible to executors elsewhere.
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
