@@ -48,13 +48,6 @@ def _failure(backend) -> F.Column:
     return reason
 
 
-def label_array(doc_types: DataFrame) -> F.Column:
-    """Sorted distinct registered labels, as an uncorrelated scalar subquery."""
-    return doc_types.select(
-        F.array_sort(F.array_distinct(F.collect_list("document_type")))
-    ).scalar()
-
-
 def attach_specs(classified: DataFrame, prompts: DataFrame) -> DataFrame:
     """Add each label's ``spec`` and ordered ``fields``, keeping unmatched rows.
 
