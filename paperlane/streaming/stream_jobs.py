@@ -216,3 +216,33 @@ def stream_stage_folder(spark: SparkSession, root: str, files_per_batch: int | N
     return relative_names(spark, files, root).select(
         "file_name", "path", "length",
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "content")
+
+
+def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_dir: str, checkpoint: str,
+                             now: str, files_per_batch: int | None = None, batch_base: int = 0,
+                             backend=None, uri_root: str = DEFAULT_ROOT) -> str:
+    """Process files as they land in a stage folder; one drain.
+
+    The file source hands each micro-batch the new files with their bytes, so
+    nothing rescans the stage.  Records are written per micro-batch under
+    ``batch_base`` + epoch with overwrite, so a replay replaces its batch.
+    Files rewritten in place are not seen again; route overwrites through the
+    change feed (``process_new_documents_run``).  Returns the run's summary.
+    """
+    files = stream_stage_folder(spark, root, files_per_batch)
+    counts: list[int] = []
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        n = batch.count()
+        if n:
+            doc_types = read_table(spark, tables, "doc_types")
+            prompts = read_table(spark, tables, "type_prompts")
+            records = process_documents(batch, doc_types, prompts, batch_base + epoch_id, now, backend, uri_root)
+            (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out_dir}/records"))
+        batch.unpersist()
+        counts.append(n)
+
+    run_to_completion(files.writeStream.foreachBatch(handle), checkpoint)
+    return f"OK (processed {sum(counts)} file(s))"

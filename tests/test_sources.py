@@ -91,3 +91,21 @@ def test_seed_registry_and_replace(spark):
     cleared = registry.replace_prompts(prompts, ["PERMIT"], empty)
     assert cleared.where(F.col("document_type") == "PERMIT").count() == 0
     assert cleared.where(F.col("document_type") == "CONTRACTOR").count() == 23
+
+
+def test_stage_folder_processing_stream(spark, sf0001, scratch_dir):
+    from paperlane.plans.process import read_records
+    from paperlane.streaming.stream_jobs import process_stage_folder_run
+
+    root, out, ckpt = (os.path.join(scratch_dir, d) for d in ("stage", "out", "ckpt"))
+    # Made-up forms that land in two waves.
+    write_files(root, [("a/permit_1.pdf", b"Application for Building Permit\nApplicant name: Ann Lee\n"),
+                       ("memo.pdf", b"Memo\n")])
+    first = process_stage_folder_run(spark, root, sf0001, out, ckpt, "2026-06-01 00:00:00")
+    write_files(root, [("b/contractor_2.pdf", b"Contractor License Application\nCity: Springfield\n")])
+    second = process_stage_folder_run(spark, root, sf0001, out, ckpt, "2026-06-02 00:00:00")
+    third = process_stage_folder_run(spark, root, sf0001, out, ckpt, "2026-06-03 00:00:00")
+    assert (first, second, third) == ("OK (processed 2 file(s))", "OK (processed 1 file(s))",
+                                      "OK (processed 0 file(s))")
+    got = {r.file_name: r.document_type for r in read_records(spark, os.path.join(out, "records")).collect()}
+    assert got == {"a/permit_1.pdf": "PERMIT", "memo.pdf": "NO_MATCH", "b/contractor_2.pdf": "CONTRACTOR"}
