@@ -151,7 +151,7 @@ FROM stage_files
 """
 
 STAGE_KIND_MIX_SQL = f"""
-SELECT {_KIND} AS kind, count(*) AS files, sum(length) AS total_bytes,
+SELECT {_KIND} AS kind, count(*) AS files, CAST(sum(length) AS BIGINT) AS total_bytes,
        count(*) FILTER (WHERE length = 0) AS empty_files, max(length) AS max_length
 FROM stage_files GROUP BY 1
 """
