@@ -181,3 +181,31 @@ UNION ALL
 SELECT file_name, CAST(generate_subscripts(pages, 1) AS INTEGER) AS page_no, CAST(len(pages) AS INTEGER) AS page_count,
        unnest(pages) AS text, NULL AS error FROM p
 """
+
+
+# Layout for large stages read by name: rows are partitioned by a hash of
+# the file name, so fetching a few named files reads only their partitions.
+NAME_BUCKET = "name_bucket"
+DEFAULT_NAME_BUCKETS = 1024
+
+
+def name_bucket(name: str | F.Column = "file_name", buckets: int = DEFAULT_NAME_BUCKETS) -> F.Column:
+    col = F.col(name) if isinstance(name, str) else name
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def write_bucketed_stage(stage: DataFrame, path: str, buckets: int = DEFAULT_NAME_BUCKETS) -> None:
+    """Write the stage table partitioned by the hash bucket of its file names."""
+    stage.withColumn(NAME_BUCKET, name_bucket("file_name", buckets)).repartition(NAME_BUCKET).write.mode(
+        "errorifexists").partitionBy(NAME_BUCKET).parquet(path)
+
+
+def fetch_from_bucketed(stage: DataFrame, names: DataFrame, buckets: int = DEFAULT_NAME_BUCKETS) -> DataFrame:
+    """Rows of a bucketed stage for the named files, reading only their buckets.
+
+    The bucket ids of the names -- at most ``buckets`` small integers -- become
+    a partition filter, so the scan skips every other partition.
+    """
+    ids = sorted(r[0] for r in names.select(name_bucket("file_name", buckets)).distinct().collect())
+    return stage.where(F.col(NAME_BUCKET).isin(ids)).drop(NAME_BUCKET).join(
+        names.select("file_name").distinct(), "file_name", "left_semi")

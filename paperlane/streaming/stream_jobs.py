@@ -16,6 +16,7 @@ from paperlane.functions.text import file_kind
 from paperlane.plans.process import process_documents, DEFAULT_ROOT, conform_records
 from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources.changes import normalized_action
+from paperlane.sources.stage import DEFAULT_NAME_BUCKETS, fetch_from_bucketed
 from paperlane.sources.tables import RECORD_COLUMNS, read_table, stream_table
 from paperlane.sources.uploads import UNSUPPORTED, finish_batch_summary
 from paperlane.streaming.sinks import changelog_writer, epoch_path, latest_by_key, run_to_completion
@@ -104,7 +105,8 @@ def read_ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def process_new_documents_run(spark: SparkSession, source: str, tables: str, out_dir: str, checkpoint: str,
                               now: str, files_per_batch: int | None = None, batch_base: int = 0,
-                              root: str = DEFAULT_ROOT, backend=None) -> str:
+                              root: str = DEFAULT_ROOT, backend=None, bucketed_stage: str | None = None,
+                              stage_buckets: int = DEFAULT_NAME_BUCKETS) -> str:
     """Process every INSERT event of the change feed exactly once; one drain.
 
     Events are de-duplicated by id in streaming state, so a replayed event
@@ -112,6 +114,10 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
     with the batch plan, and writes records and per-event results under its
     own ``batch_id`` (``batch_base`` + epoch) with overwrite, so a replayed
     micro-batch replaces its output.  Returns the run's summary text.
+
+    The files' bytes come from ``stage_files`` under ``tables``, or, when
+    ``bucketed_stage`` names a stage written by ``write_bucketed_stage``,
+    from only the name buckets the micro-batch touches.
     """
     events = stream_table(spark, source, "stage_events", files_per_batch)
     inserts = events.where(normalized_action() == "INSERT").select("event_id", "file_name").dropDuplicates(["event_id"])
@@ -122,10 +128,13 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
         batch = batch.persist()
         n = batch.count()
         if n:
-            stage = read_table(spark, tables, "stage_files")
             doc_types = read_table(spark, tables, "doc_types")
             prompts = read_table(spark, tables, "type_prompts")
             names = batch.select("file_name").distinct()
+            if bucketed_stage:
+                stage = fetch_from_bucketed(spark.read.parquet(bucketed_stage), names, stage_buckets)
+            else:
+                stage = read_table(spark, tables, "stage_files")
             found = stage.join(names, "file_name", "left_semi")
             records = process_documents(found, doc_types, prompts, batch_id, now, backend, root)
             missing = names.join(stage.select("file_name"), "file_name", "left_anti").select(

@@ -100,3 +100,27 @@ def test_volume_and_backlog_streams_match_batch(spark, sf001, scratch_dir):
     got = sorted(S.read_review_backlog(spark, bl_out).collect(), key=lambda r: (r.document_type or "", r.files))
     want = sorted(backlog.collect(), key=lambda r: (r.document_type or "", r.files))
     assert got == want
+
+
+def test_process_new_documents_from_bucketed_stage(spark, sf001, scratch_dir):
+    from paperlane.sources.stage import fetch_from_bucketed, write_bucketed_stage
+
+    bucketed = os.path.join(scratch_dir, "stage")
+    write_bucketed_stage(jobs._t(spark, sf001, "stage_files"), bucketed, buckets=32)
+    names = spark.createDataFrame([("permit_b99a.pdf",), ("no such file",)], "file_name string")
+    fetched = fetch_from_bucketed(spark.read.parquet(bucketed), names, 32)
+    import re
+
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[name_bucket#\d+ IN \(\d+(,\d+)?\)\]", plan)
+    assert [r.file_name for r in fetched.collect()] == ["permit_b99a.pdf"]
+
+    results = {}
+    for layout in ("table", "bucketed"):
+        landing, out, ckpt = (os.path.join(scratch_dir, layout, d) for d in ("landing", "out", "ckpt"))
+        land(sf001, "stage_events", landing, 2, 0, 2)
+        S.process_new_documents_run(spark, landing, sf001, out, ckpt, "2026-12-01 00:00:00",
+                                    bucketed_stage=bucketed if layout == "bucketed" else None, stage_buckets=32)
+        results[layout] = sorted(tuple(r) for r in S.read_event_results(spark, out).select(
+            "event_id", "file_name", "found", "document_type").collect())
+    assert results["table"] == results["bucketed"]
