@@ -1,18 +1,21 @@
 """Process documents into records: classify, route, extract, validate, append.
 
-One logical plan per batch of files::
-
-    stage -> quarantine check -> classify -> attach spec -> route
-          -> no_match    : {}                       -> verdict skipped
-          -> no_prompts  : {"warning": ...}         -> verdict skipped
-          -> extract     : {"response": {...}}      -> validate
-          -> union -> records (one row per file) -> one write
-
-The registry (labels, specs, descriptions) is read once per plan and is small,
-so it is broadcast after a size check.  Document bytes are decoded once and
-dropped before any shuffle.  Only rows routed to ``extract`` reach the
-extractor and the validator: the branches are filtered and unioned rather
-than guarded with ``when``, which would evaluate a model call on every row.
+One linear plan per batch of files; each step adds columns to every row::
+
+    stage -> failure check -> classify -> attach spec -> route
+          route failed     : error kept, answers and verdict NULL
+          route no_match   : {}                    , verdict skipped
+          route no_prompts : {"warning": ...}      , verdict skipped
+          route extract    : {"response": {...}}   , verdict from the validator
+          -> records (one row per file) -> one write
+
+The registry (labels, specs, descriptions) is small and is broadcast after a
+size check, or read as scalar subqueries.  Document bytes are decoded once
+and dropped after extraction, before anything is shuffled.  Each backend
+step acts only on the rows routed to it: the rule backend's expressions
+yield NULL elsewhere, and the model backend sends only those rows to the
+model.  Model answers are checkpointed, so no call is ever repeated by a
+re-evaluation of the plan.
 """
 
 from __future__ import annotations
