@@ -22,19 +22,63 @@ def changelog_writer(out_dir: str):
     return write
 
 
+SNAPSHOT = "_snapshot"  # hidden from readers of the changelog folder
+
+
+def _snapshot_dir(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/{SNAPSHOT}"
+
+
+def _has_snapshot(spark: SparkSession, out_dir: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(f"{_snapshot_dir(out_dir)}/_CURRENT")
+    return p.getFileSystem(conf).exists(p)
+
+
+def _changelog(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Snapshot rows plus the epochs written after it."""
+    log = spark.read.schema(f"{schema}, epoch bigint").parquet(out_dir)
+    if not _has_snapshot(spark, out_dir):
+        return log
+    from paperlane.sources.store import read_published
+
+    snap = read_published(spark, _snapshot_dir(out_dir), f"{schema}, epoch bigint")
+    upto = snap.agg(F.max("epoch")).first()[0]
+    newer = log if upto is None else log.where(F.col("epoch") > F.lit(upto))  # prunes epoch folders
+    return snap.unionByName(newer)
+
+
 def latest_by_key(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The newest version of each key across a changelog written by
     ``changelog_writer`` from an update-mode aggregation.
 
     Keys of an aggregation are few per epoch relative to the input, and the
-    max over (epoch, row) merges map-side.
+    max over (epoch, row) merges map-side.  After ``compact_changelog`` only
+    the snapshot and later epochs are read.
     """
-    log = spark.read.schema(f"{schema}, epoch bigint").parquet(out_dir)
+    log = _changelog(spark, out_dir, schema)
     others = [c for c in log.columns if c not in keys and c != "epoch"]
     latest = log.groupBy(*keys).agg(F.max(F.struct("epoch", *others)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
+def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> str:
+    """Fold the changelog into a snapshot of the newest row per key.
+
+    Later reads take the snapshot and only the epochs after it, so read cost
+    stops growing with the stream's age; the epoch folders themselves stay
+    until a retention policy removes them.
+    """
+    from paperlane.sources.store import publish_table
+
+    log = _changelog(spark, out_dir, schema)
+    others = [c for c in log.columns if c not in keys and c != "epoch"]
+    latest = log.groupBy(*keys).agg(F.max(F.struct("epoch", *others)).alias("_v"))
+    snapshot = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others], F.col("_v.epoch").alias("epoch"))
+    return publish_table(snapshot, _snapshot_dir(out_dir))
+
+
 def run_to_completion(query_builder, checkpoint: str, trigger: str = "availableNow"):
     """Start a stream writer with a checkpoint and wait until it drains.
 

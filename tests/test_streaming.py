@@ -124,3 +124,20 @@ def test_process_new_documents_from_bucketed_stage(spark, sf001, scratch_dir):
         results[layout] = sorted(tuple(r) for r in S.read_event_results(spark, out).select(
             "event_id", "file_name", "found", "document_type").collect())
     assert results["table"] == results["bucketed"]
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, scratch_dir):
+    from paperlane.streaming.sinks import compact_changelog
+
+    landing, out, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ckpt"))
+    land(sf001, "stage_events", landing, 4, 0, 2)
+    S.stage_listing_run(spark, landing, out, ckpt, files_per_batch=1)
+    schema = ("file_name string, last struct<seen_at:timestamp_ntz,event_id:bigint,action:string,"
+              "length:bigint,modification_time:timestamp_ntz>")
+    compact_changelog(spark, out, ["file_name"], schema)
+    land(sf001, "stage_events", landing, 4, 2, 4)
+    S.stage_listing_run(spark, landing, out, ckpt, files_per_batch=1)
+    compact_changelog(spark, out, ["file_name"], schema)
+    land(sf001, "stage_events", landing, 4, 0, 1, replay_of=3)
+    S.stage_listing_run(spark, landing, out, ckpt, files_per_batch=1)
+    compare(S.read_stage_listing(spark, out), duck(sf001), changes.STAGE_LISTING_SQL)
