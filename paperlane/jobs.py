@@ -343,7 +343,7 @@ def publish_compacted_records(spark, base, table_dir):
 
 
 def store_uploads(spark, base, store_dir, outcomes_dir, current_store: str | None = None):
-    """Admit an upload round: write the document store (winners replace
+    """Admit a batch of uploads: write the document store (winners replace
     earlier versions) and one outcome row per upload."""
     from paperlane.sources.store import publish_table, read_published
     from paperlane.sources.tables import SCHEMAS
