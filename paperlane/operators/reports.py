@@ -254,12 +254,17 @@ def _as_text(v: F.Column, raw: F.Column | None = None) -> F.Column:
     return F.when(v.isNotNull() & ~F.is_variant_null(v), text)
 
 
-def _as_list(v: F.Column) -> F.Column:
-    """A JSON array as its items' texts, or text split at commas (trimmed, empties dropped)."""
+def _as_list(v: F.Column, raw: F.Column | None = None) -> F.Column:
+    """A JSON array as its items' texts (numbers as written, given ``raw``), or
+    text split at commas (trimmed, empties dropped)."""
     items = F.try_variant_get(v, "$", J.VARRAY)
     j = F.to_json(v)
     split = F.filter(F.transform(F.split(v.cast("string"), ","), lambda x: trim_ws(x)), lambda x: x != "")
-    return F.when(items.isNotNull(), F.transform(items, J.item_text)).when(F.startswith(j, F.lit('"')), split)
+    texts = F.transform(items, J.item_text)
+    if raw is not None:
+        texts = F.coalesce(F.transform(F.from_json(raw, "array<string>"), lambda x: F.coalesce(x, F.lit("null"))),
+                           texts)
+    return F.when(items.isNotNull(), texts).when(F.startswith(j, F.lit('"')), split)
 
 
 def _as_bool(v: F.Column) -> F.Column:
@@ -308,7 +313,7 @@ def export_approved_permits(records: DataFrame) -> DataFrame:
         "file_name", "approved_at",
         *[_as_text(_field(c), _raw(c)).alias(c) for c in ("applicant_name", "email", "project_address", "parcel_number")],
         _as_double(_field("estimated_cost")).alias("estimated_cost"),
-        _as_list(_field("permit_types")).alias("permit_types"),
+        _as_list(_field("permit_types"), _raw("permit_types")).alias("permit_types"),
         _as_bool(_field("has_signature")).alias("has_signature"),
     )
 
@@ -322,7 +327,7 @@ def export_approved_contractors(records: DataFrame) -> DataFrame:
           for c in ("business_name", "state", "zip", "insurance_provider", "policy_number")],
         _as_bigint(_field("years_experience")).alias("years_experience"),
         _as_bool(_field("bonded")).alias("bonded"),
-        _as_list(_field("license_types")).alias("license_types"),
+        _as_list(_field("license_types"), _raw("license_types")).alias("license_types"),
     )
 
 
