@@ -255,3 +255,19 @@ def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_di
 
     run_to_completion(files.writeStream.foreachBatch(handle), checkpoint)
     return f"OK (processed {sum(counts)} file(s))"
+
+
+# Expected final results stated as DuckDB SQL (tables as views): a stream
+# drained over the whole table equals these batch statements.
+STREAM_PROCESSING_VOLUME_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, document_type, count(*) AS records, count(error) AS errors
+FROM raw_records GROUP BY ALL
+"""
+
+STREAM_REVIEW_BACKLOG_SQL = """
+WITH newest AS (
+  SELECT * FROM raw_records
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1)
+SELECT document_type, count(*) AS files, count(*) FILTER (WHERE approved IS NOT TRUE) AS pending
+FROM newest GROUP BY document_type
+"""
