@@ -64,22 +64,33 @@ def attach_specs(classified: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, batch_id: int,
-                      now: str, backend=None, root: str = DEFAULT_ROOT) -> DataFrame:
+                      now: str, backend=None, root: str = DEFAULT_ROOT, decoder=None) -> DataFrame:
     """One record per stage file, as the records table stores it.
 
     ``now`` is the processing time (``yyyy-MM-dd HH:mm:ss``); ``batch_id``
     identifies the run.  Files that cannot be read get a record with an
-    ``error`` and NULL answers; the rest continue.
+    ``error`` and NULL answers; the rest continue.  A text backend reads
+    UTF-8 files natively; with ``decoder`` (see ``sources.stage.decoded_pages``)
+    every supported file's text comes from the decoder instead.
 
     The plan is one linear pass over the stage: every step adds columns and
     each backend step acts only on the rows routed to it, so no branch
     re-reads the stage and no union re-runs classification.
     """
     backend = backend or RuleBackend()
-    files = stage.select("file_name", "content").withColumn("error", _failure(backend))
-    if backend.needs_text:
-        files = files.select("file_name", "error",
-                             F.when(F.col("error").isNull(), document_text("content")).alias("text"))
+    if backend.needs_text and decoder is not None:
+        from paperlane.sources.stage import decoded_pages
+
+        files = decoded_pages(stage, decoder).select(
+            "file_name", F.when(F.col("error") == "unsupported", ERRORS["unsupported"])
+            .when(F.col("error") == "empty", ERRORS["empty"])
+            .when(F.col("error").isNotNull(), "decoder could not read the file").alias("error"),
+            F.array_join("pages", "\n").alias("text"))
+    else:
+        files = stage.select("file_name", "content").withColumn("error", _failure(backend))
+        if backend.needs_text:
+            files = files.select("file_name", "error",
+                                 F.when(F.col("error").isNull(), document_text("content")).alias("text"))
 
     classified = backend.classify(files, doc_types)
     if backend.expensive:

@@ -209,3 +209,55 @@ def fetch_from_bucketed(stage: DataFrame, names: DataFrame, buckets: int = DEFAU
     ids = sorted(r[0] for r in names.select(name_bucket("file_name", buckets)).distinct().collect())
     return stage.where(F.col(NAME_BUCKET).isin(ids)).drop(NAME_BUCKET).join(
         names.select("file_name").distinct(), "file_name", "left_semi")
+
+
+def decoded_pages(stage: DataFrame, decoder, batch_rows: int | None = None) -> DataFrame:
+    """Pages of every stage file through a caller-supplied decoder.
+
+    ``decoder(content: bytes, kind: str) -> list[str]`` turns a file's bytes
+    into page texts (a PDF text extractor, an OCR engine, ...).  It runs in
+    Arrow-batched ``mapInPandas`` calls on the executors, only for files of a
+    supported kind with bytes; a file it cannot read gets ``error``
+    'unreadable' and the rest continue.  Returns ``file_name, pages, error``.
+    """
+    import pandas as pd
+
+    if batch_rows:
+        stage.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    kind = file_kind("file_name")
+    rows = stage.select(
+        "file_name", kind.alias("kind"),
+        F.when(kind == "unknown", "unsupported").when(F.octet_length("content") == 0, "empty").alias("error"),
+        "content",
+    )
+
+    def run(batches):
+        for batch in batches:
+            pages, errors = [], []
+            for kind_, content, error in zip(batch["kind"], batch["content"], batch["error"]):
+                if error is not None:
+                    pages.append(None)
+                    errors.append(error)
+                    continue
+                try:
+                    pages.append([str(p) for p in decoder(bytes(content), kind_)])
+                    errors.append(None)
+                except Exception:  # a file the decoder cannot read is reported, not fatal
+                    pages.append(None)
+                    errors.append("unreadable")
+            yield pd.DataFrame({"file_name": batch["file_name"], "pages": pages, "error": errors})
+
+    return rows.mapInPandas(run, "file_name string, pages array<string>, error string")
+
+
+def document_pages_decoded(stage: DataFrame, decoder, batch_rows: int | None = None) -> DataFrame:
+    """``document_pages`` with page texts from ``decoder`` (see ``decoded_pages``)."""
+    pages = decoded_pages(stage, decoder, batch_rows)
+    return pages.select(
+        "file_name", "error", F.size("pages").alias("_n"), F.posexplode_outer("pages").alias("_pos", "text"),
+    ).select(
+        "file_name",
+        F.when(F.col("error").isNull(), F.col("_pos") + 1).cast("int").alias("page_no"),
+        F.when(F.col("error").isNull(), F.col("_n")).cast("int").alias("page_count"),
+        "text", "error",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 
@@ -109,3 +110,35 @@ def test_stage_folder_processing_stream(spark, sf0001, scratch_dir):
                                       "OK (processed 0 file(s))")
     got = {r.file_name: r.document_type for r in read_records(spark, os.path.join(out, "records")).collect()}
     assert got == {"a/permit_1.pdf": "PERMIT", "memo.pdf": "NO_MATCH", "b/contractor_2.pdf": "CONTRACTOR"}
+
+
+def latin1_decoder(content: bytes, kind: str) -> list[str]:
+    """A stand-in decoder for the tests: Latin-1 text split at form feeds;
+    bytes that look like an image are refused."""
+    if content.startswith(b"\xff\xd8"):
+        raise ValueError("image without text")
+    return content.decode("latin-1").split("\f")
+
+
+def test_pages_and_processing_through_a_decoder(spark):
+    from paperlane.sources.stage import document_pages_decoded
+
+    # Made-up files: a Latin-1 permit form that is not valid UTF-8, and an image.
+    files = [("latin.pdf", "Application for Building Permit\nApplicant name: Zoë Ortiz\fpage two".encode("latin-1")),
+             ("photo.png", b"\xff\xd8\xff\xe0binary"), ("empty.pdf", b""), ("notes.docx", b"x")]
+    stage_rows = spark.createDataFrame([(n, "x", len(c), T0, bytearray(c)) for n, c in files], SCHEMAS["stage_files"])
+    native = {r.file_name: r.error for r in stage.document_pages(stage_rows).collect()}
+    assert native["latin.pdf"] == "unreadable"
+    pages = sorted((r.file_name, r.page_no, r.page_count, r.text, r.error)
+                   for r in document_pages_decoded(stage_rows, latin1_decoder).collect())
+    assert pages == [("empty.pdf", None, None, None, "empty"),
+                     ("latin.pdf", 1, 2, "Application for Building Permit\nApplicant name: Zoë Ortiz", None),
+                     ("latin.pdf", 2, 2, "page two", None),
+                     ("notes.docx", None, None, None, "unsupported"),
+                     ("photo.png", None, None, None, "unreadable")]
+    doc_types, prompts = small_registry(spark)
+    out = {r.file_name: r for r in process_documents(stage_rows, doc_types, prompts, 1, "2026-05-01 00:00:00",
+                                                     decoder=latin1_decoder).collect()}
+    assert out["latin.pdf"].document_type == "PERMIT"
+    assert json.loads(out["latin.pdf"].extract_json)["response"]["applicant_name"] == "Zoë Ortiz"
+    assert out["photo.png"].error and out["notes.docx"].error and out["empty.pdf"].error
