@@ -267,9 +267,10 @@ def stage_churn(spark, base):
 
 # -- processing ---------------------------------------------------------------
 
-def process_documents(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None):
+def process_documents(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None,
+                      decoder=None):
     return process.process_documents(_t(spark, base, "stage_files"), _t(spark, base, "doc_types"),
-                                     _t(spark, base, "type_prompts"), batch_id, now, backend)
+                                     _t(spark, base, "type_prompts"), batch_id, now, backend, decoder=decoder)
 
 
 def retry_failed_records(spark, base, batch_id: int = DEFAULT_RETRY_BATCH, now: str = DEFAULT_NOW, backend=None):
@@ -365,10 +366,10 @@ def quarantine_stage(spark, base, quarantine_dir, accepted_dir):
 
 
 def process_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW,
-                       backend=None):
+                       backend=None, decoder=None):
     """Process every stage file and add the batch to the records table in one
     write; rerunning a batch replaces it."""
-    process.append_records(process_documents(spark, base, batch_id, now, backend), records_dir)
+    process.append_records(process_documents(spark, base, batch_id, now, backend, decoder), records_dir)
 
 
 def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_RETRY_BATCH, now: str = DEFAULT_NOW,
