@@ -515,3 +515,100 @@ SELECT document_type, day, count(*) AS records,
        count(*) FILTER (WHERE o = 'skipped') AS skipped, count(*) FILTER (WHERE o = 'missing') AS missing
 FROM o GROUP BY ALL
 """
+
+_PAYLOAD_OF_EXTRACT = """CASE WHEN json_valid(extract_json) AND json_type(extract_json) = 'OBJECT' THEN
+           CASE WHEN json_exists(extract_json, '$.response') THEN
+                CASE WHEN json_type(json_extract(extract_json, '$.response')) = 'OBJECT'
+                     THEN json_extract(extract_json, '$.response') END
+                ELSE CAST(extract_json AS JSON) END END"""
+
+FIELD_FILL_RATES_SQL = f"""
+WITH f AS (SELECT DISTINCT document_type, field_name FROM type_prompts
+           WHERE document_type IS NOT NULL AND field_name IS NOT NULL),
+n AS (SELECT * FROM raw_records WHERE document_type IN (SELECT document_type FROM f)
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1),
+p AS (SELECT document_type, {_PAYLOAD_OF_EXTRACT} AS payload FROM n),
+c AS (SELECT p.document_type, f.field_name,
+             list_contains(coalesce(json_keys(p.payload), []), f.field_name) AS has,
+             json_extract(p.payload, '$."' || f.field_name || '"') AS v
+      FROM p JOIN f ON f.document_type = p.document_type)
+SELECT document_type, field_name, count(*) AS records,
+       count(*) FILTER (WHERE has AND json_type(v) <> 'NULL'
+                        AND NOT (json_type(v) = 'VARCHAR' AND regexp_replace(v ->> '$', '^\\s+|\\s+$', '', 'g') = '')
+                        AND NOT (json_type(v) = 'ARRAY' AND json_array_length(v) = 0)) AS filled,
+       count(*) FILTER (WHERE has AND json_type(v) <> 'NULL'
+                        AND NOT (json_type(v) = 'VARCHAR' AND regexp_replace(v ->> '$', '^\\s+|\\s+$', '', 'g') = '')
+                        AND NOT (json_type(v) = 'ARRAY' AND json_array_length(v) = 0)) / count(*) AS fill_rate
+FROM c GROUP BY document_type, field_name
+"""
+
+STALE_EXTRACTIONS_SQL = """
+WITH f AS (SELECT document_type, list(DISTINCT field_name) AS fields FROM type_prompts
+           WHERE document_type IS NOT NULL AND field_name IS NOT NULL GROUP BY document_type),
+r AS (SELECT * FROM raw_records
+      WHERE CASE WHEN json_valid(extract_json) AND json_type(extract_json) = 'OBJECT'
+                 THEN coalesce(json_type(json_extract(extract_json, '$.response')) = 'OBJECT', false) ELSE false END),
+n AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1),
+k AS (SELECT n.file_name, n.document_type, json_keys(json_extract(n.extract_json, '$.response')) AS keys,
+             coalesce(f.fields, []) AS fields
+      FROM n LEFT JOIN f ON f.document_type = n.document_type)
+SELECT file_name, document_type,
+       list_sort(list_filter(fields, lambda x: NOT list_contains(keys, x))) AS missing_fields,
+       list_sort(list_filter(keys, lambda x: NOT list_contains(fields, x))) AS extra_fields
+FROM k
+WHERE len(list_filter(fields, lambda x: NOT list_contains(keys, x))) > 0
+   OR len(list_filter(keys, lambda x: NOT list_contains(fields, x))) > 0
+"""
+
+
+def _sql_text(v: str) -> str:
+    return (f"CASE WHEN {v} IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+            f"WHEN json_type({v}) = 'VARCHAR' THEN {v} ->> '$' ELSE CAST({v} AS VARCHAR) END")
+
+
+def _sql_list(v: str) -> str:
+    return (f"CASE WHEN json_type({v}) = 'ARRAY' THEN list_transform(CAST({v} AS JSON[]), lambda x: "
+            f"CASE WHEN json_type(x) = 'VARCHAR' THEN x ->> '$' ELSE CAST(x AS VARCHAR) END) "
+            f"WHEN json_type({v}) = 'VARCHAR' THEN list_filter(list_transform(string_split({v} ->> '$', ','), "
+            f"lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') END")
+
+
+def _sql_bool(v: str) -> str:
+    return (f"CASE WHEN json_type({v}) = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) "
+            f"WHEN json_type({v}) = 'VARCHAR' THEN CASE lower(regexp_replace({v} ->> '$', '^\\s+|\\s+$', '', 'g')) "
+            f"WHEN 'true' THEN true WHEN 'false' THEN false END END")
+
+
+def _export_sql(doc_type: str, columns: list[tuple[str, str]]) -> str:
+    shapes = {"text": _sql_text, "list": _sql_list, "bool": _sql_bool}
+    parts = []
+    for name, shape in columns:
+        v = f"json_extract(payload, '$.{name}')"
+        if shape == "double":
+            t = f"regexp_replace({v} ->> '$', '^\\s+|\\s+$', '', 'g')"
+            expr = (f"CASE WHEN json_type({v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) "
+                    f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                    f"THEN CAST({t} AS DOUBLE) END")
+        elif shape == "bigint":
+            t = f"regexp_replace({v} ->> '$', '^\\s+|\\s+$', '', 'g')"
+            expr = (f"CASE WHEN json_type({v}) IN ('UBIGINT', 'BIGINT') THEN CAST({v} AS BIGINT) "
+                    f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({t}, '[+-]?[0-9]+') "
+                    f"THEN CAST({t} AS BIGINT) END")
+        else:
+            expr = shapes[shape](v)
+        parts.append(f"{expr} AS {name}")
+    return f"""
+WITH n AS (SELECT * FROM raw_records WHERE document_type = '{doc_type}' AND approved
+           QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1),
+p AS (SELECT file_name, approved_at, {_PAYLOAD_OF_EXTRACT} AS payload FROM n)
+SELECT file_name, approved_at, {", ".join(parts)} FROM p
+"""
+
+
+EXPORT_APPROVED_PERMITS_SQL = _export_sql("PERMIT", [
+    ("applicant_name", "text"), ("email", "text"), ("project_address", "text"), ("parcel_number", "text"),
+    ("estimated_cost", "double"), ("permit_types", "list"), ("has_signature", "bool")])
+
+EXPORT_APPROVED_CONTRACTORS_SQL = _export_sql("CONTRACTOR", [
+    ("business_name", "text"), ("state", "text"), ("zip", "text"), ("insurance_provider", "text"),
+    ("policy_number", "text"), ("years_experience", "bigint"), ("bonded", "bool"), ("license_types", "list")])
