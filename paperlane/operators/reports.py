@@ -612,3 +612,19 @@ EXPORT_APPROVED_PERMITS_SQL = _export_sql("PERMIT", [
 EXPORT_APPROVED_CONTRACTORS_SQL = _export_sql("CONTRACTOR", [
     ("business_name", "text"), ("state", "text"), ("zip", "text"), ("insurance_provider", "text"),
     ("policy_number", "text"), ("years_experience", "bigint"), ("bonded", "bool"), ("license_types", "list")])
+
+APPLICANT_DIRECTORY_SQL = f"""
+WITH n AS (SELECT * FROM raw_records
+           QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1),
+k AS (SELECT approved_at, {_PAYLOAD_OF_EXTRACT} AS payload FROM n
+      WHERE approved AND document_type IN ('PERMIT', 'CONTRACTOR')),
+e AS (SELECT approved_at,
+             lower(regexp_replace({_sql_text("json_extract(payload, '$.email')")}, '^\\s+|\\s+$', '', 'g')) AS email,
+             CASE WHEN json_type(json_extract(payload, '$.applicant_name')) = 'VARCHAR'
+                  THEN nullif(regexp_replace(json_extract(payload, '$.applicant_name') ->> '$', '^\\s+|\\s+$', '', 'g'), '')
+             END AS name
+      FROM k)
+SELECT email, coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS names,
+       count(*) AS files, max(approved_at) AS last_approved_at
+FROM e WHERE contains(email, '@') GROUP BY email
+"""
