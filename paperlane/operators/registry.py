@@ -406,3 +406,24 @@ SELECT l.document_type,
        coalesce(s.n, 0) AS spec_size, l.records, l.files
 FROM l LEFT JOIN s ON s.document_type = l.document_type
 """
+
+_SQL_TEXT = "CASE WHEN json_type({0}) = 'VARCHAR' THEN {0} ->> '$' WHEN json_type({0}) = 'NULL' THEN NULL ELSE CAST({0} AS VARCHAR) END"
+
+CONFIGURE_PROMPTS_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY' THEN CAST(payload AS JSON) END AS arr
+           FROM type_saves),
+last AS (SELECT document_type, arr FROM s WHERE arr IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY document_type ORDER BY saved_at DESC, save_id DESC) = 1),
+e AS (SELECT document_type, unnest(CAST(arr AS JSON[])) AS item FROM last),
+r AS (SELECT document_type,
+             {_TW.format(_SQL_TEXT.format("json_extract(item, '$.field_name')"))} AS field_name,
+             {_SQL_TEXT.format("json_extract(item, '$.retrieval_prompt')")} AS retrieval_prompt,
+             CAST(round(TRY_CAST({_SQL_TEXT.format("json_extract(item, '$.sort_order')")} AS DECIMAL(38, 9)), 0)
+                  AS DECIMAL(38, 0)) AS sort_order
+      FROM e WHERE json_type(item) = 'OBJECT')
+SELECT document_type, field_name, retrieval_prompt, sort_order FROM r
+WHERE field_name IS NOT NULL AND field_name <> '' AND retrieval_prompt IS NOT NULL
+UNION ALL
+SELECT document_type, field_name, retrieval_prompt, sort_order FROM type_prompts
+WHERE document_type IS NULL OR document_type NOT IN (SELECT document_type FROM last)
+"""
