@@ -47,12 +47,18 @@ def edit_sessions(edits: DataFrame) -> DataFrame:
     return sessions.select(
         "session_id",
         F.col("_last.file_name").alias("file_name"),
-        F.map_from_entries("_entries").alias("fields_map"),
-        F.map_from_entries("_raw_entries").alias("raw_map"),
+        F.map_from_entries(_by_key("_entries")).alias("fields_map"),
+        F.map_from_entries(_by_key("_raw_entries")).alias("raw_map"),
         F.col("_last.edited_at").alias("edited_at"),
     )
 
 
+def _by_key(entries: str) -> F.Column:
+    """Entries sorted by key, so the object's text does not depend on the
+    order in which the shuffle delivered its rows."""
+    return F.array_sort(entries, lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0))
+
+
 def edit_sessions_to_approvals(edits: DataFrame) -> DataFrame:
     """Each session's grid as one flat approved JSON object."""
     return edit_sessions(edits).select(
