@@ -28,6 +28,7 @@ from paperlane.functions.records import newest_per_file
 from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.text import document_text, file_kind, is_utf8, stage_uri
 from paperlane.operators.registry import NO_MATCH, extraction_specs, resolved_descriptions
+from paperlane.session import work_root
 from paperlane.sources.tables import RECORD_COLUMNS
 
 SKIPPED_VERDICT = '{"status":"skipped","reason":"no document type or prompts"}'
@@ -96,6 +97,7 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
     if backend.expensive:
         # Model answers are written to the checkpoint folder once, so a lost
         # executor or a later re-evaluation never pays for the calls again.
+        work_root(stage.sparkSession)  # the shared checkpoint folder must be known
         answers = classified.select("file_name", "answer", "error").checkpoint()
         classified = files.drop("error").join(answers, "file_name")
     classified = classified.withColumn(
