@@ -49,7 +49,8 @@ def test_registry_writes_are_idempotent(spark, sf001):
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     names = ["approval_backlog_by_type", "field_value_top_k", "review_queue", "reviewer_correction_rates",
-             "review_turnaround", "edit_sessions_to_approvals", "document_changes"]
+             "review_turnaround", "edit_sessions_to_approvals", "document_changes", "process_documents",
+             "approve_edited_records", "response_fields"]
     before = {n: sorted((norm_row(tuple(r)) for r in getattr(jobs, n)(spark, sf001).collect()), key=repr)
               for n in names}
     old = spark.conf.get("spark.sql.shuffle.partitions")
