@@ -17,6 +17,7 @@ from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.text import file_kind, trim_ws
 from paperlane.operators.registry import NO_MATCH
 
+
 def _approved() -> F.Column:
     return F.col("approved") == F.lit(True)
 
