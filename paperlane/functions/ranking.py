@@ -58,9 +58,9 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
 
 
 def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, quantiles: dict[str, float],
-                             accuracy: int = 10_000) -> DataFrame:
+                             accuracy: int = 10_000, extra: dict[str, Column] | None = None) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest value with at
-    least ``q * n`` values at or below it.
+    least ``q * n`` values at or below it (NULL values are ignored).
 
     An exact percentile needs the sorted values, which for a hot group means
     one task holding them all.  Instead a mergeable sketch
@@ -68,19 +68,27 @@ def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, quant
     answer in a narrow value band; only rows inside the bands are ranked, and
     the count of rows below each band supplies the offset.  Rows per band are
     about ``6 n / accuracy``, so the exact step stays small.
+
+    ``extra`` aggregates (name -> aggregate Column over ``df``) are computed
+    in the same first pass.  One row per group of ``df``; percentiles are
+    NULL for a group without values.  The input is read three times: the
+    sketch pass, the pass that counts rows below each band, and the ranking
+    of band rows.
     """
-    # Group keys travel as one struct so that a NULL group joins to itself.
-    vals = df.where(F.col(value).isNotNull()).select(F.struct(*groups).alias("_g"), F.col(value).alias("_x"))
+    extra = extra or {}
     margin = 3.0 / accuracy
     names = list(quantiles)
     lo_q = [max(0.0, quantiles[n] - margin) for n in names]
     hi_q = [min(1.0, quantiles[n] + margin) for n in names]
-    stats = vals.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"),
+    # Group keys travel as one struct so that a NULL group joins to itself.
+    keyed = df.withColumn("_g", F.struct(*groups)).withColumn("_x", F.col(value))
+    stats = keyed.groupBy("_g").agg(
+        F.count("_x").alias("_n"),
         F.percentile_approx("_x", lo_q, accuracy).alias("_lo"),
         F.percentile_approx("_x", hi_q, accuracy).alias("_hi"),
         F.min("_x").alias("_min"),
         F.max("_x").alias("_max"),
+        *[agg.alias(name) for name, agg in extra.items()],
     )
     rows = [
         F.struct(F.lit(i).alias("qi"), F.lit(quantiles[n]).cast("decimal(12,10)").alias("q"),
@@ -88,26 +96,32 @@ def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, quant
                  (F.col("_max") if hi_q[i] >= 1.0 else F.get(F.col("_hi"), i)).alias("hi"))
         for i, n in enumerate(names)
     ]
-    bands = stats.select("_g", "_n", F.explode(F.array(*rows)).alias("_b")).select(
+    # Bands: one row per group and quantile, bounded by the number of groups.
+    bands = stats.where(F.col("_n") > 0).select("_g", "_n", F.explode(F.array(*rows)).alias("_b")).select(
         "_g", F.col("_b.qi").alias("_qi"), F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"),
         F.greatest(F.lit(1), F.ceil(F.col("_n").cast("decimal(38,0)") * F.col("_b.q"))).cast("bigint").alias("_target"),
     )
-    # Bands: one row per group and quantile, bounded by the number of groups.
+    vals = keyed.where(F.col("_x").isNotNull()).select("_g", "_x")
     joined = vals.join(bands, "_g")
     below = joined.groupBy("_g", "_qi").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
     in_band = joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
     w = Window.partitionBy("_g", "_qi").orderBy("_x")
     ranked = in_band.withColumn("_pos", F.row_number().over(w)).join(below, ["_g", "_qi"])
     picked = ranked.where(F.col("_pos") + F.col("_below") == F.col("_target")).select("_g", "_qi", "_x")
-    # The sketch's rank guarantee puts every answer inside its band.  Should a
-    # band ever miss, that (group, quantile) is ranked in full instead, so the
-    # result stays exact; normally this branch is empty.
+    # One row per group and quantile: small, kept so the check below and the
+    # result share one computation.
+    picked = picked.persist()
     missed = bands.select("_g", "_qi", "_target").join(picked, ["_g", "_qi"], "left_anti")
-    full_w = Window.partitionBy("_g", "_qi").orderBy("_x")
-    rescued = vals.join(missed, "_g").withColumn("_pos", F.row_number().over(full_w)).where(
-        F.col("_pos") == F.col("_target")).select("_g", "_qi", "_x")
-    picked = picked.unionByName(rescued)
-    out = picked.groupBy("_g").agg(
+    if missed.limit(1).count():
+        # The sketch's rank guarantee puts every answer inside its band; should
+        # one ever miss, its (group, quantile) is ranked in full so the result
+        # stays exact.
+        full_w = Window.partitionBy("_g", "_qi").orderBy("_x")
+        rescued = vals.join(missed, "_g").withColumn("_pos", F.row_number().over(full_w)).where(
+            F.col("_pos") == F.col("_target")).select("_g", "_qi", "_x")
+        picked = picked.unionByName(rescued)
+    values = picked.groupBy("_g").agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_x"))).alias(n) for i, n in enumerate(names)]
     )
-    return out.select(*[F.col(f"_g.{g}").alias(g) for g in groups], *names)
+    out = stats.select("_g", *extra).join(values, "_g", "left")
+    return out.select(*[F.col(f"_g.{g}").alias(g) for g in groups], *extra, *names)

@@ -153,22 +153,21 @@ def field_value_top_k(records: DataFrame, k: int = 5, salt_buckets: int = 256) -
 
 
 def review_turnaround(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Hours from processing to approval per type, with exact nearest-rank percentiles."""
-    approved = records.where(_approved()).select(
-        "document_type", "created_at", "approved_at",
-        (F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("approved_at")) / F.lit(3.6e9)).alias("hours"),
-    )
+    """Hours from processing to approval per type, with exact nearest-rank percentiles.
+
+    Rows without an approval time or approved before processing are counted
+    as ``bad_times`` and left out of the rest; counts, maximum and the
+    percentile sketch come from one pass.
+    """
     bad = F.col("approved_at").isNull() | (F.col("approved_at") < F.col("created_at"))
-    good_hours = F.when(~bad, F.col("hours"))
-    summary = approved.groupBy("document_type").agg(
-        F.count_if(~bad).alias("approved"),
-        F.max(good_hours).alias("max_hours"),
-        F.count_if(bad).alias("bad_times"),
-    )
-    pct = nearest_rank_percentiles(approved.where(~bad), ["document_type"], "hours",
-                                   {"p50_hours": 0.5, "p90_hours": 0.9}, accuracy)
-    return summary.join(pct, summary["document_type"].eqNullSafe(pct["document_type"]), "left").select(
-        summary["document_type"], "approved", "p50_hours", "p90_hours", "max_hours", "bad_times")
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("approved_at")) / F.lit(3.6e9)
+    approved = records.where(_approved()).select(
+        "document_type", bad.alias("_bad"), F.when(~bad, hours).alias("hours"))
+    out = nearest_rank_percentiles(
+        approved, ["document_type"], "hours", {"p50_hours": 0.5, "p90_hours": 0.9}, accuracy,
+        extra={"approved": F.count_if(~F.col("_bad")), "max_hours": F.max("hours"),
+               "bad_times": F.count_if(F.col("_bad"))})
+    return out.select("document_type", "approved", "p50_hours", "p90_hours", "max_hours", "bad_times")
 
 
 def processing_volume_daily(records: DataFrame) -> DataFrame:

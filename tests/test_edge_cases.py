@@ -175,3 +175,24 @@ def test_nearest_rank_percentiles_exact(spark):
         vals = sorted(x for k, x in rows if k == g)
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             assert got[g][col] == vals[max(1, math.ceil(round(q * len(vals), 9))) - 1]
+
+
+def test_nearest_rank_stays_exact_when_a_band_misses(spark, monkeypatch):
+    import math
+
+    from paperlane.functions import ranking
+
+    real = ranking.F.percentile_approx
+
+    def wrong_band(col, percentage, accuracy):  # bands far below every value
+        return F.array(*[F.lit(-1e12) for _ in percentage])
+
+    monkeypatch.setattr(ranking.F, "percentile_approx", wrong_band)
+    rows = [("a", float(i)) for i in range(1, 101)] + [("b", 5.0), ("b", 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r for r in ranking.nearest_rank_percentiles(df, ["g"], "x", {"p50": 0.5, "p90": 0.9}).collect()}
+    monkeypatch.setattr(ranking.F, "percentile_approx", real)
+    for g in ("a", "b"):
+        vals = sorted(x for k, x in rows if k == g)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            assert got[g][col] == vals[max(1, math.ceil(round(q * len(vals), 9))) - 1]
