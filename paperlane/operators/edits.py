@@ -131,8 +131,10 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
         F.last("_best", ignorenulls=True).over(
             Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
-    # At equal times the left row sorts first, so only strictly earlier right rows precede it.
-    w = Window.partitionBy("_k", "_b").orderBy("_ts", "_side").rowsBetween(Window.unboundedPreceding, -1)
+    # At equal times the left row sorts first, so only strictly earlier right
+    # rows precede it; right rows at one time are ordered by their payload,
+    # so the largest payload is the one taken.
+    w = Window.partitionBy("_k", "_b").orderBy("_ts", "_side", "_pay").rowsBetween(Window.unboundedPreceding, -1)
     marked = timeline.withColumn("_in_bucket", F.last(right_point, ignorenulls=True).over(w))
     lefts = marked.where(F.col("_side") == 0).join(carry, ["_k", "_b"], "left")
     best = F.coalesce(F.col("_in_bucket"), F.col("_prior"))
@@ -146,10 +148,10 @@ def reviewer_correction_rates(records: DataFrame, edits: DataFrame) -> DataFrame
     session's last edit that holds a ``response`` object.
     """
     sessions = edit_sessions(edits)
+    # At equal creation times the larger batch wins, as for "newest" everywhere:
+    # the payload struct leads with (created_at, batch_id).
     bases = records.where(J.response_object("extract_json").isNotNull()).select(
         "file_name", "created_at", F.struct("created_at", "batch_id", "extract_json").alias("base"))
-    # Equal creation times: the larger batch wins, as for "newest" everywhere.
-    bases = bases.groupBy("file_name", "created_at").agg(F.max("base").alias("base"))
     matched = asof_latest(sessions, bases, "file_name", "edited_at", "created_at", "base").where(
         F.col("base").isNotNull())
     base_map = J.response_object(F.col("base.extract_json"))
