@@ -169,6 +169,24 @@ def verdict_object(validation_text: Column | str, parsed: Column | None = None)
     ).otherwise(outer)
 
 
+def with_verdict(df, text: str, parsed: str, out: str = "_verdict"):
+    """Add ``out``: the verdict object of JSON column ``text`` (parsed in
+    column ``parsed``), built in two projections.
+
+    Each step is a column of its own that the next one uses several times,
+    so Spark keeps the steps apart instead of inlining one large expression
+    (whose generated code would exceed the JVM method size and fall back to
+    interpretation).
+    """
+    outer = coerce_object(text, F.col(parsed))
+    step = df.withColumn("_outer", outer)
+    unwrapped = F.when(
+        F.map_contains_key(F.col("_outer"), F.lit("response")),
+        coerce_variant(F.element_at(F.col("_outer"), F.lit("response"))),
+    ).otherwise(F.col("_outer"))
+    return step.withColumn(out, unwrapped).drop("_outer")
+
+
 def verdict_is_valid(verdict: Column) -> Column:
     """True when ``valid``, as text and lower-cased, is 'true', 'yes' or '1'."""
     valid = F.element_at(verdict, F.lit("valid"))

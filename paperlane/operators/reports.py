@@ -38,12 +38,13 @@ def approval_backlog_by_type(records: DataFrame) -> DataFrame:
     )
 
 
-def validation_outcome(validation_json: str = "validation_json", parsed: F.Column | None = None) -> F.Column:
+def validation_outcome(validation_json: str = "validation_json", parsed: F.Column | None = None,
+                       verdict: F.Column | None = None) -> F.Column:
     """'missing', 'skipped', 'valid' or 'review' for a stored validation
-    (``parsed``: the text already parsed)."""
+    (``parsed``: the text already parsed; ``verdict``: its verdict object)."""
     v = J.parse(validation_json) if parsed is None else parsed
     skipped = J.item_text(F.try_variant_get(v, "$.status", "variant")) == F.lit("skipped")
-    verdict = J.verdict_object(validation_json, v)
+    verdict = J.verdict_object(validation_json, v) if verdict is None else verdict
     return (
         F.when(F.col(validation_json).isNull(), "missing")
         .when(F.coalesce(skipped, F.lit(False)), "skipped")
@@ -56,8 +57,9 @@ def validation_outcome_counts(records: DataFrame) -> DataFrame:
     """Validation outcomes per type and day; the four counts add up to records."""
     parsed = records.select("document_type", "created_at", "validation_json",
                             J.parse("validation_json").alias("_vv"))
+    parsed = J.with_verdict(parsed, "validation_json", "_vv")
     out = parsed.select("document_type", F.to_date("created_at").alias("day"),
-                        validation_outcome(parsed=F.col("_vv")).alias("_o"))
+                        validation_outcome(parsed=F.col("_vv"), verdict=F.col("_verdict")).alias("_o"))
     return out.groupBy("document_type", "day").agg(
         F.count(F.lit(1)).alias("records"),
         *[F.count_if(F.col("_o") == k).alias(k) for k in ("valid", "review", "skipped", "missing")],
