@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paperlane.functions import json as J
 from paperlane.functions.sizing import broadcast_if_small
+from paperlane.functions.sql_fragments import JSON_TEXT, TRIM_WS
 from paperlane.functions.text import trim_ws
 
 NO_MATCH = "NO_MATCH"
@@ -295,7 +296,7 @@ def route_mix(records: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 # Expected results stated as DuckDB SQL (tables as views) stating what the queries above return.
-_TW = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+_TW = TRIM_WS
 
 TYPE_LABEL_LIST_SQL = """
 SELECT coalesce(string_agg(document_type, ', ' ORDER BY document_type), '') AS labels FROM doc_types
@@ -407,7 +408,7 @@ SELECT l.document_type,
 FROM l LEFT JOIN s ON s.document_type = l.document_type
 """
 
-_SQL_TEXT = "CASE WHEN json_type({0}) = 'VARCHAR' THEN {0} ->> '$' WHEN json_type({0}) = 'NULL' THEN NULL ELSE CAST({0} AS VARCHAR) END"
+_SQL_TEXT = JSON_TEXT
 
 CONFIGURE_PROMPTS_SQL = f"""
 WITH s AS (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY' THEN CAST(payload AS JSON) END AS arr

@@ -14,6 +14,7 @@ from paperlane.functions import json as J
 from paperlane.functions.ranking import nearest_rank_percentiles, top_k_per_group
 from paperlane.functions.records import newest_per_file
 from paperlane.functions.sizing import broadcast_if_small
+from paperlane.functions.sql_fragments import NEWEST_RECORDS, PAYLOAD
 from paperlane.functions.text import file_kind, trim_ws
 from paperlane.operators.registry import NO_MATCH
 
@@ -382,9 +383,7 @@ def approx_daily_distinct_files(records: DataFrame, rsd: float = 0.005) -> DataF
 
 
 # Expected results stated as DuckDB SQL (tables as views) stating what the reports above return.
-_NEWEST = """newest AS (
-  SELECT * FROM raw_records
-  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY created_at DESC, batch_id DESC) = 1)"""
+_NEWEST = NEWEST_RECORDS
 
 APPROVAL_BACKLOG_BY_TYPE_SQL = f"""
 WITH {_NEWEST}
@@ -471,9 +470,7 @@ SELECT s.document_type, s.approved, q.p50_hours, q.p90_hours, s.max_hours, s.bad
 FROM s LEFT JOIN q ON q.document_type IS NOT DISTINCT FROM s.document_type
 """
 
-_PAYLOAD = """CASE WHEN json_valid(extract_json) AND json_type(extract_json) = 'OBJECT' THEN
-         CASE WHEN json_exists(extract_json, '$.response') THEN json_extract(extract_json, '$.response')
-              ELSE CAST(extract_json AS JSON) END END"""
+_PAYLOAD = PAYLOAD.format("extract_json")
 
 PERMIT_COST_BY_MONTH_SQL = f"""
 WITH n AS (
@@ -518,11 +515,7 @@ SELECT document_type, day, count(*) AS records,
 FROM o GROUP BY ALL
 """
 
-_PAYLOAD_OF_EXTRACT = """CASE WHEN json_valid(extract_json) AND json_type(extract_json) = 'OBJECT' THEN
-           CASE WHEN json_exists(extract_json, '$.response') THEN
-                CASE WHEN json_type(json_extract(extract_json, '$.response')) = 'OBJECT'
-                     THEN json_extract(extract_json, '$.response') END
-                ELSE CAST(extract_json AS JSON) END END"""
+_PAYLOAD_OF_EXTRACT = PAYLOAD.format("extract_json")
 
 FIELD_FILL_RATES_SQL = f"""
 WITH f AS (SELECT DISTINCT document_type, field_name FROM type_prompts

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlane.functions.sql_fragments import FILE_KIND
 from paperlane.functions.text import decode_utf8, file_kind, is_utf8, split_pages, stage_uri
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -141,9 +142,7 @@ def document_pages(stage: DataFrame) -> DataFrame:
 
 
 # Expected results stated as DuckDB SQL (tables as views).
-_KIND = """CASE WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'pdf' THEN 'pdf'
-            WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image'
-            ELSE 'unknown' END"""
+_KIND = FILE_KIND.format("file_name")
 
 SCAN_STAGE_SQL = f"""
 SELECT file_name, {_KIND} AS kind, 'stage://docs/' || file_name AS uri, length, modification_time

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlane.functions.sql_fragments import FILE_KIND
 from paperlane.functions.text import file_kind, trim_ws
 
 UNSUPPORTED = "unsupported file type"
@@ -121,9 +122,7 @@ def duplicate_content_uploads(uploads: DataFrame) -> DataFrame:
 
 
 # Expected results stated as DuckDB SQL (tables as views).
-_KIND = """CASE WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'pdf' THEN 'pdf'
-            WHEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('png', 'jpg', 'jpeg') THEN 'image'
-            ELSE 'unknown' END"""
+_KIND = FILE_KIND.format("file_name")
 
 INGEST_UPLOADS_SQL = f"""
 WITH s AS (SELECT *, {_KIND} AS kind FROM uploads),

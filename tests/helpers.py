@@ -65,6 +65,30 @@ def norm_row(row, json_idx=()):
     return tuple(out)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by floating-point summation order."""
+    missing, extra = Counter(missing), Counter(extra)
+    for m in list(missing.elements()):
+        for e in list(extra.elements()):
+            if _close(m, e):
+                missing[m] -= 1
+                extra[e] -= 1
+                if not missing[m]:
+                    del missing[m]
+                if not extra[e]:
+                    del extra[e]
+                break
+    return missing, extra
+
+
 def duck(base: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -84,6 +108,7 @@ def compare(spark_df, con, sql: str, json_cols: tuple[str, ...] = ()):
     got = Counter(norm_row(tuple(r), idx) for r in spark_df.collect())
     missing = want - got
     extra = got - want
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
