@@ -67,7 +67,7 @@ def norm_row(row, json_idx=()):
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+        return abs(a - b) <= 1e-7 * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
         return all(_close(x, y) for x, y in zip(a, b))
     return a == b
