@@ -223,10 +223,12 @@ def permit_cost_by_month(records: DataFrame, doc_type: str = "PERMIT") -> DataFr
     newest = newest.withColumn("_cost", F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost")))
     cost = J.json_number(F.col("_cost"))
     monthly = newest.select(F.to_date(F.date_trunc("month", "created_at")).alias("month"), cost.alias("cost"))
+    # Summed as decimals: the total does not depend on the order in which
+    # partitions are combined.
     return monthly.groupBy("month").agg(
         F.count(F.lit(1)).alias("permits"),
         F.count("cost").alias("with_cost"),
-        F.sum("cost").alias("total_cost"),
+        F.sum(F.col("cost").cast("decimal(38,10)")).cast("double").alias("total_cost"),
     ).withColumn("avg_cost", F.col("total_cost") / F.col("with_cost"))
 
 
