@@ -79,21 +79,32 @@ def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str], schema
     return publish_table(snapshot, _snapshot_dir(out_dir))
 
 
-def run_to_completion(query_builder, checkpoint: str, trigger: str = "availableNow"):
+def run_to_completion(query_builder, checkpoint: str, trigger: str = "availableNow",
+                      state_partitions: int | None = None):
     """Start a stream writer with a checkpoint and wait until it drains.
 
     ``availableNow`` processes everything present and stops, which is how a
     scheduled run resumes from its checkpoint; ``trigger`` may also be a
     processing-time interval such as ``"5 minutes"`` for a long-running job.
+    ``state_partitions`` sets how many partitions a new query's state is
+    split into (fixed in the checkpoint at the first run); by default it is
+    the session's shuffle partitions, at most four per core.
     """
+    spark = SparkSession.getActiveSession()
     writer = query_builder.option("checkpointLocation", checkpoint)
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions is None:
+        state_partitions = min(int(before), 4 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, before)
     if trigger == "availableNow":
         query.awaitTermination()
     return query
-
-
