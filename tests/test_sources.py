@@ -142,3 +142,14 @@ def test_pages_and_processing_through_a_decoder(spark):
     assert out["latin.pdf"].document_type == "PERMIT"
     assert json.loads(out["latin.pdf"].extract_json)["response"]["applicant_name"] == "Zoë Ortiz"
     assert out["photo.png"].error and out["notes.docx"].error and out["empty.pdf"].error
+
+
+def test_listings_never_read_file_bytes(spark, sf001):
+    import re
+
+    from paperlane import jobs
+
+    for fn in (jobs.scan_stage, jobs.stage_kind_mix, jobs.unprocessed_stage_files):
+        plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+        assert schemas and all("content" not in s for s in schemas), (fn.__name__, schemas)
