@@ -64,3 +64,18 @@ def document_text(content: Column | str) -> Column:
     """Text fed to classification and extraction: pages joined in page order."""
     return F.array_join(split_pages(decode_utf8(content)), "\n")
 
+
+
+def month_start(ts: Column | str) -> Column:
+    """First day of the month of a timestamp without time zone, as a date."""
+    return F.trunc(F.to_date(col_(ts)), "month")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A timestamp without time zone truncated to the hour.
+
+    Built from its fields, so the result never depends on the session's
+    time zone (``date_trunc`` goes through a zoned timestamp).
+    """
+    c = col_(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

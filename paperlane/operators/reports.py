@@ -15,7 +15,7 @@ from paperlane.functions.ranking import nearest_rank_percentiles, top_k_per_grou
 from paperlane.functions.records import newest_per_file
 from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.sql_fragments import NEWEST_RECORDS, PAYLOAD
-from paperlane.functions.text import file_kind, trim_ws
+from paperlane.functions.text import file_kind, month_start, trim_ws
 from paperlane.operators.registry import NO_MATCH
 
 
@@ -222,7 +222,7 @@ def permit_cost_by_month(records: DataFrame, doc_type: str = "PERMIT") -> DataFr
         .select("file_name", "extract_json", "created_at", "batch_id"))
     newest = newest.withColumn("_cost", F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost")))
     cost = J.json_number(F.col("_cost"))
-    monthly = newest.select(F.to_date(F.date_trunc("month", "created_at")).alias("month"), cost.alias("cost"))
+    monthly = newest.select(month_start("created_at").alias("month"), cost.alias("cost"))
     # Summed as decimals: the total does not depend on the order in which
     # partitions are combined.
     return monthly.groupBy("month").agg(
@@ -369,7 +369,7 @@ def approx_cost_quantiles(records: DataFrame, doc_type: str = "PERMIT", accuracy
     cost = J.json_number(F.col("_cost"))
     rows = records.where(F.col("document_type") == F.lit(doc_type)).withColumn(
         "_cost", F.element_at(J.payload_object("extract_json"), F.lit("estimated_cost"))).select(
-        F.to_date(F.date_trunc("month", "created_at")).alias("month"), cost.alias("cost")).where(
+        month_start("created_at").alias("month"), cost.alias("cost")).where(
         F.col("cost").isNotNull())
     q = F.percentile_approx("cost", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlane.functions.sql_fragments import FILE_KIND
-from paperlane.functions.text import file_kind, trim_ws
+from paperlane.functions.text import file_kind, month_start, trim_ws
 
 UNSUPPORTED = "unsupported file type"
 
@@ -98,7 +98,7 @@ def upload_error_report(uploads: DataFrame) -> DataFrame:
     """Failed uploads per month and message."""
     msg = F.coalesce(F.nullif(trim_ws("error"), F.lit("")), F.lit("(empty)"))
     rows = uploads.where(F.col("error").isNotNull()).select(
-        F.to_date(F.date_trunc("month", "uploaded_at")).alias("month"), msg.alias("message"),
+        month_start("uploaded_at").alias("month"), msg.alias("message"),
         "file_name", "uploaded_at")
     return rows.groupBy("month", "message").agg(
         F.count(F.lit(1)).alias("failures"),

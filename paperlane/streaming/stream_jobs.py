@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlane.functions.text import file_kind
+from paperlane.functions.text import file_kind, hour_start
 from paperlane.plans.process import process_documents, DEFAULT_ROOT, conform_records
 from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources.changes import normalized_action
@@ -51,7 +51,7 @@ def processing_volume_run(spark: SparkSession, source: str, out_dir: str, checkp
                           files_per_batch: int | None = None, trigger: str = "availableNow"):
     """Records and failures per hour and type, late rows included."""
     records = stream_table(spark, source, "raw_records", files_per_batch)
-    counts = records.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "document_type").agg(
+    counts = records.groupBy(hour_start("created_at").alias("hour"), "document_type").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("error").isNotNull()).alias("errors"))
     return run_to_completion(
         counts.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)

@@ -153,3 +153,10 @@ def test_listings_never_read_file_bytes(spark, sf001):
         plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
         assert schemas and all("content" not in s for s in schemas), (fn.__name__, schemas)
+
+
+def test_review_filters_reach_the_scan(spark, sf001):
+    from paperlane import jobs
+
+    plan = jobs.review_queue(spark, sf001, "PERMIT", "Not Approved")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(document_type,PERMIT)" in plan and "EqualTo(approved,false)" in plan
