@@ -156,7 +156,12 @@ def test_listings_never_read_file_bytes(spark, sf001):
 
 
 def test_review_filters_reach_the_scan(spark, sf001):
+    import re
+
     from paperlane import jobs
 
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = jobs.review_queue(spark, sf001, "PERMIT", "Not Approved")._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(document_type,PERMIT)" in plan and "EqualTo(approved,false)" in plan
+    pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", plan))
+    assert "EqualTo(document_type,PERMIT)" in pushed
+    assert "EqualTo(approved,false)" in pushed or "Not(EqualTo(approved,true))" in pushed
