@@ -172,6 +172,10 @@ def processing_volume_daily(spark, base):
     return reports.processing_volume_daily(_t(spark, base, "raw_records"))
 
 
+def approval_throughput_daily(spark, base):
+    return reports.approval_throughput_daily(_t(spark, base, "raw_records"))
+
+
 def batch_run_report(spark, base):
     return reports.batch_run_report(_t(spark, base, "raw_records"))
 

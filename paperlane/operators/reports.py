@@ -189,6 +189,15 @@ def is_no_prompts_warning(extract_json: str = "extract_json") -> F.Column:
                       F.lit(False))
 
 
+def approval_throughput_daily(records: DataFrame) -> DataFrame:
+    """Approvals per day of approval and type: approved records and files."""
+    approved = records.where(_approved() & F.col("approved_at").isNotNull())
+    return approved.groupBy(F.to_date("approved_at").alias("day"), "document_type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("file_name").alias("files"),
+    )
+
+
 def batch_run_report(records: DataFrame) -> DataFrame:
     """Per processing run: rows, files, failures, routes, time span and approvals."""
     return records.groupBy("batch_id").agg(
@@ -428,6 +437,11 @@ WHERE NOT EXISTS (SELECT 1 FROM stage_files s WHERE s.file_name = r.file_name)
 GROUP BY file_name
 """
 
+APPROVAL_THROUGHPUT_DAILY_SQL = """
+SELECT CAST(approved_at AS DATE) AS day, document_type, count(*) AS records, count(DISTINCT file_name) AS files
+FROM raw_records WHERE approved AND approved_at IS NOT NULL GROUP BY ALL
+"""
+
 BATCH_RUN_REPORT_SQL = """
 SELECT batch_id, count(*) AS records, count(DISTINCT file_name) AS files, count(error) AS errors,
        count(*) FILTER (WHERE document_type = 'NO_MATCH') AS no_match,
