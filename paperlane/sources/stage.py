@@ -8,17 +8,12 @@ never carry ``content``, so Catalyst prunes the bytes from the scan.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlane.functions.sql_fragments import FILE_KIND
 from paperlane.functions.text import decode_utf8, file_kind, is_utf8, split_pages, stage_uri
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
 def _qualified(spark: SparkSession, root: str) -> str:
     """The fully qualified form of a folder, as Spark writes it in ``path``."""
     jvm = spark.sparkContext._jvm
@@ -47,8 +42,7 @@ def _empty_files(spark: SparkSession, root: str) -> list[tuple]:
     while it.hasNext():
         st = it.next()
         if st.getLen() == 0 and not st.getPath().getName().startswith(("_", ".")):
-            out.append((st.getPath().toString(), datetime.fromtimestamp(st.getModificationTime() / 1000, timezone.utc)
-                        .replace(tzinfo=None), 0, bytearray()))
+            out.append((st.getPath().toString(), st.getModificationTime(), 0, bytearray()))
     return out
 
 
@@ -62,8 +56,10 @@ def read_stage_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
         "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
+    # Both branches turn the file time into a wall-clock time the same way.
     empties = spark.createDataFrame(_empty_files(spark, root),
-                                    "path string, modification_time timestamp_ntz, length bigint, content binary")
+                                    "path string, mtime_ms bigint, length bigint, content binary").select(
+        "path", F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modification_time"), "length", "content")
     return relative_names(spark, df.unionByName(empties), root).select(
         "file_name", "path", "length", "modification_time", "content")
 
