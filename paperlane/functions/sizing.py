@@ -22,17 +22,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+# Above this size a table is left as it is: a round-robin shuffle of it would
+# cost more than the idle cores it recovers.
+SPREAD_MAX_BYTES = 8 << 30
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # statistics unavailable: treat as large
+        return SPREAD_MAX_BYTES + 1
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     """Give CPU-heavy work every core when the input arrives in too few splits.
 
     A table stored as a handful of large Parquet row groups scans as a
     handful of tasks, and everything fused into those scan tasks (decoding,
-    regular expressions, JSON parsing) runs on that many cores.  Below the
-    cluster's default parallelism the rows are spread round-robin; at scale,
-    where a table has far more splits than cores, this is a no-op and adds
-    no shuffle.
+    regular expressions, JSON parsing) runs on that many cores.  When a
+    table of at most ``max_bytes`` has fewer splits than the cluster's
+    default parallelism, its rows are spread round-robin.  A large table
+    already has far more splits than cores, so at scale this adds no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target and _size_in_bytes(df) <= max_bytes:
         return df.repartition(target)
     return df
