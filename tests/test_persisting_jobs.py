@@ -52,3 +52,26 @@ def test_process_and_retry_append(spark, sf0001, scratch_dir):
     n_stage = jobs._t(spark, sf0001, "stage_files").count()
     assert records.where("batch_id = 5").count() == n_stage
     assert records.where("batch_id = 6").count() == jobs.retry_failed_records(spark, sf0001).count()
+
+
+def test_compact_records_table_in_place(spark, sf0001, scratch_dir):
+    from paperlane.operators.maintenance import compact_records_table
+    from paperlane.sources.store import publish_table
+    from paperlane.sources.tables import read_table
+
+    table = os.path.join(scratch_dir, "records")
+    records = read_table(spark, sf0001, "raw_records")
+    first = publish_table(records.unionByName(records), table)  # every row twice
+    second = compact_records_table(spark, table)
+    assert current_version(spark, table) == second != first
+    assert read_published(spark, table).count() == records.distinct().count()
+    assert spark.read.parquet(first).count() == 2 * records.count()  # readers of the old version keep it
+
+
+def test_classification_request_lists_labels(spark, sf0001):
+    from paperlane.operators.review import classification_request
+
+    doc_types = jobs._t(spark, sf0001, "doc_types")
+    text = spark.range(1).select(classification_request(doc_types).alias("q")).first().q
+    labels = sorted(r.document_type for r in doc_types.collect() if r.document_type is not None)
+    assert ", ".join(labels) in text and "NO_MATCH" in text
