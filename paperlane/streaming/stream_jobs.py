@@ -106,7 +106,8 @@ def read_ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def process_new_documents_run(spark: SparkSession, source: str, tables: str, out_dir: str, checkpoint: str,
                               now: str, files_per_batch: int | None = None, batch_base: int = 0,
                               root: str = DEFAULT_ROOT, backend=None, bucketed_stage: str | None = None,
-                              stage_buckets: int = DEFAULT_NAME_BUCKETS, replay_window: str | None = None) -> str:
+                              stage_buckets: int = DEFAULT_NAME_BUCKETS, replay_window: str | None = None,
+                              trigger: str = "availableNow"):
     """Process every INSERT event of the change feed exactly once; one drain.
 
     Events are de-duplicated by id in streaming state, so a replayed event
@@ -124,6 +125,10 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
     ``"7 days"``) bounds that state instead: ids are forgotten once the
     feed's ``seen_at`` has moved that far past them, and only replays within
     the window are guaranteed to be dropped.
+
+    With ``trigger="availableNow"`` (a scheduled run) the call drains what is
+    there and returns the summary; with an interval such as ``"5 minutes"``
+    it returns the running query.
     """
     events = stream_table(spark, source, "stage_events", files_per_batch)
     inserts = events.where(normalized_action() == "INSERT").select("event_id", "file_name", "seen_at")
@@ -172,7 +177,9 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
         batch.unpersist()
         counts.append(n)
 
-    run_to_completion(inserts.writeStream.foreachBatch(handle), checkpoint)
+    query = run_to_completion(inserts.writeStream.foreachBatch(handle), checkpoint, trigger)
+    if trigger != "availableNow":
+        return query
     return f"OK (processed {sum(counts)} file(s))"
 
 
@@ -242,7 +249,7 @@ def stream_stage_folder(spark: SparkSession, root: str, files_per_batch: int | N
 
 def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_dir: str, checkpoint: str,
                              now: str, files_per_batch: int | None = None, batch_base: int = 0,
-                             backend=None, uri_root: str = DEFAULT_ROOT) -> str:
+                             backend=None, uri_root: str = DEFAULT_ROOT, trigger: str = "availableNow"):
     """Process files as they land in a stage folder; one drain.
 
     The file source hands each micro-batch the new files with their bytes, so
@@ -266,7 +273,9 @@ def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_di
         batch.unpersist()
         counts.append(n)
 
-    run_to_completion(files.writeStream.foreachBatch(handle), checkpoint)
+    query = run_to_completion(files.writeStream.foreachBatch(handle), checkpoint, trigger)
+    if trigger != "availableNow":
+        return query
     return f"OK (processed {sum(counts)} file(s))"
 
 

@@ -150,3 +150,16 @@ def test_process_new_documents_with_a_replay_window(spark, sf001, scratch_dir):
     inserts = events.assign(a=events.action.str.strip().str.upper())
     inserts = inserts[inserts.a == "INSERT"].drop_duplicates("event_id")
     assert sorted(r.event_id for r in S.read_event_results(spark, out).collect()) == sorted(inserts.event_id)
+
+
+def test_process_new_documents_on_a_schedule(spark, sf001, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ckpt"))
+    events = land(sf001, "stage_events", landing, 2, 0, 2).to_pandas()
+    query = S.process_new_documents_run(spark, landing, sf001, out, ckpt, "2026-12-01 00:00:00", trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    inserts = events.assign(a=events.action.str.strip().str.upper())
+    inserts = inserts[inserts.a == "INSERT"].drop_duplicates("event_id")
+    assert sorted(r.event_id for r in S.read_event_results(spark, out).collect()) == sorted(inserts.event_id)
