@@ -163,16 +163,24 @@ def retry_failed_records(records: DataFrame, stage: DataFrame, doc_types: DataFr
     return process_documents(retry_candidates(records, stage), doc_types, prompts, batch_id, now, backend, root)
 
 
-def append_records(records: DataFrame, path: str) -> None:
+def append_records(records: DataFrame, path: str, files_per_batch: int | None = None,
+                   cluster_by_name: bool = True) -> None:
     """Add a batch to the records table in one write.
 
     The table is partitioned by ``batch_id`` and written with dynamic
     partition overwrite, so rerunning a batch replaces it instead of adding
-    rows, and other batches are untouched.
+    rows, and other batches are untouched.  ``files_per_batch`` spreads a
+    batch over that many files by a hash of the file name (never one task
+    per batch); ``cluster_by_name`` sorts rows by file name inside each file
+    so Parquet statistics let lookups by name skip row groups.
     """
+    out = records.select(*RECORD_COLUMNS)
+    if files_per_batch:
+        out = out.repartition(files_per_batch, "batch_id", F.pmod(F.xxhash64("file_name"), F.lit(files_per_batch)))
+    if cluster_by_name:
+        out = out.sortWithinPartitions("batch_id", "file_name")
     (
-        records.select(*RECORD_COLUMNS)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)

@@ -196,3 +196,15 @@ def test_rule_plan_is_native_with_broadcast_registry(spark, sf0001):
     for python_node in ("MapInPandas", "ArrowEvalPython", "BatchEvalPython"):
         assert python_node not in plan
     assert "Union" not in plan  # one linear pass over the stage
+
+
+def test_append_spreads_and_clusters_a_batch(spark, scratch_dir):
+    import glob
+
+    doc_types, prompts = registry(spark)
+    path = os.path.join(scratch_dir, "records")
+    append_records(process_documents(stage_df(spark), doc_types, prompts, 9, "2026-05-01 10:00:00"), path,
+                   files_per_batch=3)
+    files = glob.glob(os.path.join(path, "batch_id=9", "*.parquet"))
+    assert 1 <= len(files) <= 3
+    assert read_records(spark, path).count() == len(FILES)
