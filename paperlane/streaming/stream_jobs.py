@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlane.functions.text import file_kind, hour_start
-from paperlane.plans.process import process_documents, DEFAULT_ROOT, conform_records
+from paperlane.plans.process import DEFAULT_ROOT, append_records, conform_records, process_documents
 from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources.changes import normalized_action
 from paperlane.sources.stage import DEFAULT_NAME_BUCKETS, fetch_from_bucketed
-from paperlane.sources.tables import RECORD_COLUMNS, read_table, stream_table
+from paperlane.sources.tables import read_table, stream_table
 from paperlane.sources.uploads import UNSUPPORTED, finish_batch_summary
 from paperlane.streaming.sinks import changelog_writer, epoch_path, latest_by_key, run_to_completion
 
@@ -163,8 +163,7 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
                 F.lit("file not found on stage").alias("error"),
             )
             records = records.unionByName(conform_records(missing, batch_id, now, root)).persist()
-            (records.select(*RECORD_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out_dir}/records"))
+            append_records(records, f"{out_dir}/records")
             on_stage = stage.select("file_name").join(names, "file_name", "left_semi").withColumn("found", F.lit(True))
             results = (
                 batch.join(on_stage, "file_name", "left")
@@ -268,8 +267,7 @@ def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_di
             doc_types = read_table(spark, tables, "doc_types")
             prompts = read_table(spark, tables, "type_prompts")
             records = process_documents(batch, doc_types, prompts, batch_base + epoch_id, now, backend, uri_root)
-            (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out_dir}/records"))
+            append_records(records, f"{out_dir}/records")
         batch.unpersist()
         counts.append(n)
 
