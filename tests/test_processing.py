@@ -208,3 +208,27 @@ def test_append_spreads_and_clusters_a_batch(spark, scratch_dir):
     files = glob.glob(os.path.join(path, "batch_id=9", "*.parquet"))
     assert 1 <= len(files) <= 3
     assert read_records(spark, path).count() == len(FILES)
+
+
+def test_model_backend_retries_a_failed_batch(spark, scratch_dir):
+    log_dir = os.path.join(scratch_dir, "attempts")
+
+    def flaky_classify(df: pd.DataFrame) -> pd.Series:
+        # Made-up transient failure: the first call for a batch fails, the retry succeeds.
+        _logger(log_dir, "classify")(list(df.file_name))
+        marker = os.path.join(log_dir, "failed-once-" + "-".join(sorted(df.file_name)).replace("/", "_"))
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            raise TimeoutError("model busy")
+        return pd.Series(["PERMIT"] * len(df))
+
+    doc_types, prompts = registry(spark)
+    backend = CallableBackend(flaky_classify, lambda df: pd.Series(["{}"] * len(df)),
+                              lambda df: pd.Series(['{"valid": true, "notes": ""}'] * len(df)),
+                              retries=1, backoff_seconds=0.01, batch_rows=2)
+    try:
+        out = process_documents(stage_df(spark), doc_types, prompts, 4, "2026-05-01 10:00:00", backend).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert all(r.error is None for r in out if r.file_name in ("permit_1.pdf", "memo.PDF", "invoice.jpg", "photo.png"))
+    assert {r.document_type for r in out if r.error is None} == {"PERMIT"}
