@@ -91,6 +91,13 @@ def approve_records(records: DataFrame, approvals: DataFrame) -> DataFrame:
     return out
 
 
+def approve_files(records: DataFrame, approvals: DataFrame, now: str) -> DataFrame:
+    """Approve files with given objects (``file_name, approved_json``) stamped
+    ``now``; a name given twice keeps its largest object text."""
+    one = approvals.groupBy("file_name").agg(F.max("approved_json").alias("approved_json"))
+    return approve_records(records, one.withColumn("approved_at", F.lit(now).cast("timestamp_ntz")))
+
+
 def approve_edited_records(records: DataFrame, edits: DataFrame) -> DataFrame:
     """Next state of the records table after applying all edit sessions.
 

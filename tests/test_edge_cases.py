@@ -196,3 +196,15 @@ def test_nearest_rank_stays_exact_when_a_band_misses(spark, monkeypatch):
         vals = sorted(x for k, x in rows if k == g)
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             assert got[g][col] == vals[max(1, math.ceil(round(q * len(vals), 9))) - 1]
+
+
+def test_approve_files_with_a_fixed_clock(spark):
+    recs = _records(spark, [dict(file_name="a", extract_json='{"response": {}}', validation_json='{"valid": true}'),
+                            dict(file_name="a", batch_id=1), dict(file_name="b")])
+    approvals = spark.createDataFrame([("a", '{"x": 1}'), ("zzz", '{"y": 2}')], "file_name string, approved_json string")
+    out = edits.approve_files(recs, approvals, "2024-01-01 00:00:00").collect()
+    a_rows = [r for r in out if r.file_name == "a"]
+    assert len(a_rows) == 2 and all(r.approved and r.extract_json == '{"x": 1}' for r in a_rows)
+    assert all(r.approved_at == datetime(2024, 1, 1) for r in a_rows)
+    assert [r.validation_json for r in a_rows if r.batch_id == 0] == ['{"valid": true}']
+    assert [r.approved for r in out if r.file_name == "b"] == [False]
