@@ -44,7 +44,11 @@ def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SP
     default parallelism, its rows are spread round-robin.  A large table
     already has far more splits than cores, so at scale this adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target and _size_in_bytes(df) <= max_bytes:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without direct access to the plan's partitions
+        return df
+    if splits < target and _size_in_bytes(df) <= max_bytes:
         return df.repartition(target)
     return df
