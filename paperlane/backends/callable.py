@@ -85,8 +85,8 @@ class CallableBackend:
     matched no type or have no questions never cost a call.
     """
 
-    needs_text = False
-    expensive = True
+    needs_text = False  # the user's functions receive the file bytes
+    expensive = True  # answers are checkpointed so no call is repeated
 
     def __init__(self, classify=None, extract=None, validate=None, retries: int = 1,
                  backoff_seconds: float = 0.0, batch_rows: int | None = None):
