@@ -116,3 +116,17 @@ def test_normalize_prompts_matches_definition(spark, rows):
             want.append(("T", f, p, 0 if o is None else o))
     got = sorted(tuple(r) for r in registry.normalize_prompts(df).collect())
     assert got == sorted(want)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=72 * 60), st.integers(min_value=0, max_value=3)),
+                min_size=1, max_size=40))
+def test_queue_position_matches_definition(spark, rows):
+    from paperlane.functions.ranking import descending_position
+
+    stamped = [(T0 + timedelta(minutes=m), b) for m, b in rows]
+    df = spark.createDataFrame(stamped, "created_at timestamp_ntz, batch_id bigint")
+    got = sorted((r.created_at, r.batch_id, r.position)
+                 for r in descending_position(df, "created_at", "batch_id").collect())
+    want = sorted((t, b, 1 + sum(1 for t2, b2 in stamped if t2 > t or (t2 == t and b2 > b))) for t, b in stamped)
+    assert got == want
