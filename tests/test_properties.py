@@ -130,3 +130,22 @@ def test_queue_position_matches_definition(spark, rows):
                  for r in descending_position(df, "created_at", "batch_id").collect())
     want = sorted((t, b, 1 + sum(1 for t2, b2 in stamped if t2 > t or (t2 == t and b2 > b))) for t, b in stamped)
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.integers(min_value=0, max_value=5 * 24 * 60),
+                          st.sampled_from(["s", "r"])), min_size=1, max_size=40))
+def test_asof_latest_matches_definition(spark, rows):
+    from paperlane.operators.edits import asof_latest
+
+    lefts = [(f, T0 + timedelta(minutes=m), i) for i, (f, m, side) in enumerate(rows) if side == "s"]
+    rights = [(f, T0 + timedelta(minutes=m), i) for i, (f, m, side) in enumerate(rows) if side == "r"]
+    if not lefts:
+        return
+    ldf = spark.createDataFrame(lefts, "k string, t timestamp_ntz, id int")
+    rdf = spark.createDataFrame(rights or [("none", T0, -1)], "k string, t timestamp_ntz, id int").select(
+        "k", F.col("t").alias("rt"), F.struct(F.col("t"), F.col("id")).alias("pay"))
+    got = {r.id: (None if r.pay is None else r.pay.id) for r in asof_latest(ldf, rdf, "k", "t", "rt", "pay").collect()}
+    for f, t, i in lefts:
+        before = [(rt, rid) for rf, rt, rid in rights if rf == f and rt < t]
+        assert got[i] == (max(before)[1] if before else None)
