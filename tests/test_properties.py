@@ -149,3 +149,19 @@ def test_asof_latest_matches_definition(spark, rows):
     for f, t, i in lefts:
         before = [(rt, rid) for rf, rt, rid in rights if rf == f and rt < t]
         assert got[i] == (max(before)[1] if before else None)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.text(alphabet="xyzXé", min_size=1, max_size=3),
+                          st.integers(min_value=1, max_value=4)), min_size=1, max_size=50, unique_by=lambda r: (r[0], r[1])))
+def test_top_k_matches_definition(spark, rows):
+    from paperlane.functions.ranking import top_k_per_group
+
+    df = spark.createDataFrame(rows, "g string, value string, count long")
+    got = sorted((r.g, r["rank"], r.value, r["count"]) for r in top_k_per_group(
+        df, ["g"], [F.col("count").desc(), F.col("value").asc()], 3, salt_buckets=4, salt_of="value").collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1].encode()))
+        want += [(g, i + 1, v, c) for i, (_, v, c) in enumerate(ordered[:3])]
+    assert got == sorted(want)
