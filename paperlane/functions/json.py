@@ -84,11 +84,22 @@ def raw_members(text: Column | str) -> Column:
     return F.from_json(col_(text), "map<string,string>")
 
 
+# Numbers whose written form VARIANT does not keep: a fraction ending in 0,
+# an exponent, or a long run of digits.  Only texts with one need the reader.
+_RESPELLED_NUMBER = r"[0-9]\.[0-9]*0(?![0-9])|[0-9][eE][-+]?[0-9]|[0-9][0-9.]{15,}"
+
+
 def payload_raw(text: Column | str) -> Column:
-    """``payload_object`` with each member as its JSON text (see ``raw_members``)."""
-    top = raw_members(text)
-    return F.when(F.map_contains_key(top, F.lit("response")),
-                  raw_members(F.element_at(top, F.lit("response")))).otherwise(top)
+    """``payload_object`` with each member as its JSON text (see ``raw_members``).
+
+    NULL when no number in the text is spelled in a way VARIANT would
+    change; the VARIANT spelling is then exact and the second parse is saved.
+    """
+    t = col_(text)
+    top = raw_members(t)
+    members = F.when(F.map_contains_key(top, F.lit("response")),
+                     raw_members(F.element_at(top, F.lit("response")))).otherwise(top)
+    return F.when(t.rlike(_RESPELLED_NUMBER), members)
 
 
 def raw_of_text(text: Column) -> Column:
@@ -105,12 +116,12 @@ def value_text(v: Column, raw: Column | None = None) -> Column:
     """
     j = F.to_json(v)
     items = F.try_variant_get(v, "$", VARRAY)
-    if raw is None:
-        joined = F.array_join(F.transform(items, item_text), ", ")
-        other = j
-    else:
+    joined = F.array_join(F.transform(items, item_text), ", ")
+    other = j
+    if raw is not None:
         raw_items = F.from_json(raw, "array<string>")
-        joined = F.array_join(F.transform(raw_items, lambda x: F.coalesce(x, F.lit("null"))), ", ")
+        joined = F.coalesce(F.array_join(F.transform(raw_items, lambda x: F.coalesce(x, F.lit("null"))), ", "),
+                            joined)
         other = F.coalesce(raw, j)
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
