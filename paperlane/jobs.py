@@ -38,22 +38,27 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 # -- registry ---------------------------------------------------------------
 
 def type_label_list(spark, base):
+    """Every registered label, sorted by bytes and joined by ', '."""
     return registry.type_label_list(_t(spark, base, "doc_types"))
 
 
 def extraction_specs(spark, base):
+    """Per label, its ordered (field, question) pairs, field names and count."""
     return registry.extraction_specs(_t(spark, base, "type_prompts"))
 
 
 def list_doc_types(spark, base):
+    """Labels for pickers with their ascending position."""
     return registry.list_doc_types(_t(spark, base, "doc_types"))
 
 
 def list_prompts(spark, base, document_type: str = "PERMIT"):
+    """One type's questions in display order, with their position."""
     return registry.list_prompts(_t(spark, base, "type_prompts"), document_type)
 
 
 def type_filter_options(spark, base):
+    """Review-screen filter choices: All, sorted labels, then NO_MATCH."""
     return registry.type_filter_options(_t(spark, base, "doc_types"))
 
 
@@ -61,59 +66,72 @@ DESCRIBE_LABELS = ("PERMIT", "Receipt", "RECEIPT", "INVOICE", "CLAIM", "NEW_TYPE
 
 
 def describe_doc_type(spark, base, labels: tuple[str, ...] = DESCRIBE_LABELS):
+    """Description of requested labels; '' when unknown."""
     requested = spark.createDataFrame([(label,) for label in labels], "label string")
     return registry.describe_doc_type(_t(spark, base, "doc_types"), requested)
 
 
 def normalize_prompts(spark, base):
+    """Prompt-editor grid rows cleaned before saving."""
     return registry.normalize_prompts(_t(spark, base, "type_prompts"))
 
 
 def configure_prompts(spark, base):
+    """The prompt registry after applying the type editor's saves."""
     return registry.configure_prompts(_t(spark, base, "type_prompts"), _t(spark, base, "type_saves")).select(
         "document_type", "field_name", "retrieval_prompt", "sort_order")
 
 
 def register_doc_types(spark, base):
+    """The type registry after insert-only registration of saved labels."""
     return registry.register_doc_types(_t(spark, base, "doc_types"), _t(spark, base, "type_saves"))
 
 
 def registry_audit(spark, base):
+    """Per label, registry problems that silently break extraction."""
     return registry.registry_audit(_t(spark, base, "doc_types"), _t(spark, base, "type_prompts"))
 
 
 def label_registry_mismatch(spark, base):
+    """Stored labels against the registry: exact, case or spacing slip, NO_MATCH, empty, unknown."""
     return registry.label_registry_mismatch(_t(spark, base, "raw_records"), _t(spark, base, "doc_types"))
 
 
 def route_mix(spark, base):
+    """How stored labels route against the current prompt registry."""
     return registry.route_mix(_t(spark, base, "raw_records"), _t(spark, base, "type_prompts"))
 
 
 # -- review -------------------------------------------------------------------
 
 def review_queue(spark, base, doc_type: str = "PERMIT", approval: str = "Not Approved"):
+    """Filtered records, newest first, with their queue position."""
     return review.review_queue(_t(spark, base, "raw_records"), doc_type, approval)
 
 
 def record_detail(spark, base, doc_type: str = "All", approval: str = "All"):
+    """For every file of the filtered queue, its newest matching record."""
     return review.record_detail(_t(spark, base, "raw_records"), doc_type, approval)
 
 
 def review_card(spark, base):
+    """Each file's newest record as a card: badge, approval, minute, verdict, notes."""
     return review.review_card(_t(spark, base, "raw_records"))
 
 
 def response_fields(spark, base):
+    """Each file's newest answers as sorted (field, value) grid rows."""
     return review.response_fields(_t(spark, base, "raw_records"))
 
 
 def validation_context(spark, base):
+    """What the validator sees for each file's newest record."""
     return review.validation_context(_t(spark, base, "raw_records"), _t(spark, base, "doc_types"),
                                      _t(spark, base, "type_prompts")).drop("extract_json")
 
 
 def model_requests(spark, base):
+    """The validator's JSON request for each file whose newest record was extracted."""
     return review.model_requests(_t(spark, base, "raw_records"), _t(spark, base, "doc_types"),
                                  _t(spark, base, "type_prompts")).select("file_name", "request")
 
@@ -121,108 +139,133 @@ def model_requests(spark, base):
 # -- edits and approvals ------------------------------------------------------
 
 def edit_sessions_to_approvals(spark, base):
+    """Each reviewer session's grid as one flat approved object."""
     return edits.edit_sessions_to_approvals(_t(spark, base, "field_edits"))
 
 
 def approve_edited_records(spark, base):
+    """The records table after applying all edit sessions."""
     out = edits.approve_edited_records(_t(spark, base, "raw_records"), _t(spark, base, "field_edits"))
     return out.select("file_name", "batch_id", "created_at", "document_type", "extract_json", "validation_json",
                       "approved", "approved_at", "error")
 
 
 def reviewer_correction_rates(spark, base):
+    """Per field, how often reviewers changed the extracted answer."""
     return edits.reviewer_correction_rates(_t(spark, base, "raw_records"), _t(spark, base, "field_edits"))
 
 
 # -- reports ------------------------------------------------------------------
 
 def approval_backlog_by_type(spark, base):
+    """Files awaiting approval per type and the age of the oldest one."""
     return reports.approval_backlog_by_type(_t(spark, base, "raw_records"))
 
 
 def validation_outcome_counts(spark, base):
+    """Valid, review, skipped and missing verdicts per type and day."""
     return reports.validation_outcome_counts(_t(spark, base, "raw_records"))
 
 
 def reprocessed_files(spark, base):
+    """Files processed more than once and whether their label changed."""
     return reports.reprocessed_files(_t(spark, base, "raw_records"))
 
 
 def unprocessed_stage_files(spark, base):
+    """Stage files that no record mentions."""
     return reports.unprocessed_stage_files(_t(spark, base, "stage_files"), _t(spark, base, "raw_records"))
 
 
 def orphan_records(spark, base):
+    """Files with records that are no longer on the stage."""
     return reports.orphan_records(_t(spark, base, "raw_records"), _t(spark, base, "stage_files"))
 
 
 def field_fill_rates(spark, base):
+    """How often each requested field was filled by a file's newest extraction."""
     return reports.field_fill_rates(_t(spark, base, "raw_records"), _t(spark, base, "type_prompts"))
 
 
 def field_value_top_k(spark, base, k: int = 5):
+    """The five most frequent answers of each field of each type."""
     return reports.field_value_top_k(_t(spark, base, "raw_records"), k)
 
 
 def review_turnaround(spark, base):
+    """Hours from processing to approval per type, with exact percentiles."""
     return reports.review_turnaround(_t(spark, base, "raw_records"))
 
 
 def processing_volume_daily(spark, base):
+    """Records, distinct files, failures and approvals per day and type."""
     return reports.processing_volume_daily(_t(spark, base, "raw_records"))
 
 
 def approval_throughput_daily(spark, base):
+    """Approved records and files per day of approval and type."""
     return reports.approval_throughput_daily(_t(spark, base, "raw_records"))
 
 
 def batch_run_report(spark, base):
+    """Per processing run: rows, files, failures, routes, time span and approvals."""
     return reports.batch_run_report(_t(spark, base, "raw_records"))
 
 
 def review_aging(spark, base, as_of: str = "2027-01-01 00:00:00"):
+    """Pending files per type bucketed by how long they have waited."""
     return reports.review_aging(_t(spark, base, "raw_records"), as_of)
 
 
 def permit_cost_by_month(spark, base):
+    """Total and average estimated permit cost per month."""
     return reports.permit_cost_by_month(_t(spark, base, "raw_records"))
 
 
 def stale_extractions(spark, base):
+    """Files whose newest extraction no longer matches the type's current fields."""
     return reports.stale_extractions(_t(spark, base, "raw_records"), _t(spark, base, "type_prompts"))
 
 
 def export_approved_permits(spark, base):
+    """Approved building permits as a typed table."""
     return reports.export_approved_permits(_t(spark, base, "raw_records"))
 
 
 def export_approved_contractors(spark, base):
+    """Approved contractor licence applications as a typed table."""
     return reports.export_approved_contractors(_t(spark, base, "raw_records"))
 
 
 def applicant_directory(spark, base):
+    """Applicants of approved permits and applications by normalised e-mail."""
     return reports.applicant_directory(_t(spark, base, "raw_records"))
 
 
 def approx_distinct_field_values(spark, base):
+    """Estimated distinct answers per type and field (HyperLogLog++)."""
     return reports.approx_distinct_field_values(_t(spark, base, "raw_records"))
 
 
 def approx_cost_quantiles(spark, base):
+    """Monthly p50, p90 and p99 of extracted permit costs (quantile sketch)."""
     return reports.approx_cost_quantiles(_t(spark, base, "raw_records"))
 
 
 def approx_daily_distinct_files(spark, base):
+    """Records and estimated distinct files per day."""
     return reports.approx_daily_distinct_files(_t(spark, base, "raw_records"))
 
 
 # -- maintenance --------------------------------------------------------------
 
 def compact_records(spark, base):
+    """Each distinct record once, with its number of copies."""
     return maintenance.compact_records(_t(spark, base, "raw_records"))
 
 
 def rewrite_file_urls(spark, base, root: str = "stage://docs"):
+    """Records with expiring signed links replaced by stable stage locators."""
     return maintenance.rewrite_file_urls(_t(spark, base, "raw_records"), root).select(
         "file_name", "batch_id", "created_at", "file_url", "old_url")
 
@@ -230,42 +273,52 @@ def rewrite_file_urls(spark, base, root: str = "stage://docs"):
 # -- stage, uploads, change feed ----------------------------------------------
 
 def scan_stage(spark, base, root: str = "stage://docs"):
+    """The stage listing: name, kind, stable locator, size and time; no bytes."""
     return stage.scan_stage(_t(spark, base, "stage_files"), root)
 
 
 def stage_kind_mix(spark, base):
+    """Per file kind: files, bytes, empty files and the largest size."""
     return stage.stage_kind_mix(_t(spark, base, "stage_files"))
 
 
 def document_quarantine(spark, base):
+    """Stage files that cannot feed extraction, with the reason."""
     return stage.document_quarantine(_t(spark, base, "stage_files"))
 
 
 def document_pages(spark, base):
+    """Every stage file as numbered pages of text, split at form feeds."""
     return stage.document_pages(_t(spark, base, "stage_files"))
 
 
 def ingest_uploads(spark, base):
+    """Per file name, the winning stored upload and how many versions arrived."""
     return uploads.ingest_uploads(_t(spark, base, "uploads"))
 
 
 def upload_batch_summary(spark, base):
+    """Per upload click: stored and failed counts, sorted error lines, status."""
     return uploads.upload_batch_summary(_t(spark, base, "uploads"))
 
 
 def upload_error_report(spark, base):
+    """Failed uploads per month and message."""
     return uploads.upload_error_report(_t(spark, base, "uploads"))
 
 
 def duplicate_content_uploads(spark, base):
+    """Identical contents uploaded under two or more names."""
     return uploads.duplicate_content_uploads(_t(spark, base, "uploads"))
 
 
 def document_changes(spark, base):
+    """Inserted files to process from the change feed, marked when a later change superseded them."""
     return changes.document_changes(_t(spark, base, "stage_events"))
 
 
 def stage_churn(spark, base):
+    """Per file: inserts, deletes, the last action and whether it is present now."""
     return changes.stage_churn(_t(spark, base, "stage_events"))
 
 
@@ -278,21 +331,25 @@ def process_documents(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEF
 
 
 def retry_failed_records(spark, base, batch_id: int = DEFAULT_RETRY_BATCH, now: str = DEFAULT_NOW, backend=None):
+    """Fresh records for stage files whose newest record failed or has no verdict."""
     return process.retry_failed_records(_t(spark, base, "raw_records"), _t(spark, base, "stage_files"),
                                         _t(spark, base, "doc_types"), _t(spark, base, "type_prompts"),
                                         batch_id, now, backend)
 
 
 def classify_documents(spark, base, backend=None):
+    """Each stage file's label (registered, upper-cased) or NO_MATCH."""
     return process.classify_documents(_t(spark, base, "stage_files"), _t(spark, base, "doc_types"), backend)
 
 
 def extract_fields(spark, base, backend=None):
+    """Answers for every file routed to extraction, one request per file."""
     return process.extract_fields(_t(spark, base, "stage_files"), _t(spark, base, "doc_types"),
                                   _t(spark, base, "type_prompts"), backend)
 
 
 def validate_extractions(spark, base, backend=None):
+    """Each file's newest extraction judged against its type and requested fields."""
     return process.validate_extractions(_t(spark, base, "raw_records"), _t(spark, base, "doc_types"),
                                         _t(spark, base, "type_prompts"), backend)
 
@@ -383,6 +440,7 @@ def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_RETRY_BAT
 
 
 def classification_agreement(spark, base, backend=None):
+    """Reviewed label against the backend's label, as confusion counts."""
     from paperlane.plans import evaluation
 
     return evaluation.classification_agreement(_t(spark, base, "stage_files"), _t(spark, base, "raw_records"),
@@ -390,6 +448,7 @@ def classification_agreement(spark, base, backend=None):
 
 
 def extraction_agreement(spark, base, backend=None):
+    """Per type and field, how often the backend's answer equals the approved one."""
     from paperlane.plans import evaluation
 
     return evaluation.extraction_agreement(_t(spark, base, "stage_files"), _t(spark, base, "raw_records"),

@@ -197,30 +197,35 @@ def _prepare(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_stage_listing(spark, base):
+    """The current stage listing, maintained from the change feed as a stream."""
     out, ckpt = _prepare(spark, "stream_stage_listing")
     stage_listing_run(spark, base, out, ckpt)
     return read_stage_listing(spark, out)
 
 
 def stream_processing_volume(spark, base):
+    """Records and failures per hour and type, kept current."""
     out, ckpt = _prepare(spark, "stream_processing_volume")
     processing_volume_run(spark, base, out, ckpt)
     return read_processing_volume(spark, out)
 
 
 def stream_review_backlog(spark, base):
+    """Files and pending files per type by newest record, kept current."""
     out, ckpt = _prepare(spark, "stream_review_backlog")
     review_backlog_run(spark, base, out, ckpt)
     return read_review_backlog(spark, out)
 
 
 def stream_ingest_summary(spark, base):
+    """The per-click upload summary, kept current as uploads stream in."""
     out, ckpt = _prepare(spark, "stream_ingest_summary")
     ingest_summary_run(spark, base, out, ckpt)
     return read_ingest_summary(spark, out)
 
 
 def process_new_documents(spark, base, now: str = "2027-01-01 00:00:00"):
+    """Each INSERT event of the change feed processed exactly once, as a restartable stream."""
     out, ckpt = _prepare(spark, "process_new_documents")
     process_new_documents_run(spark, base, base, out, ckpt, now)
     return read_event_results(spark, out)
