@@ -326,6 +326,7 @@ def stage_churn(spark, base):
 
 def process_documents(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None,
                       decoder=None):
+    """One record per stage file: type, answers, verdict, locator, run id, error."""
     return process.process_documents(_t(spark, base, "stage_files"), _t(spark, base, "doc_types"),
                                      _t(spark, base, "type_prompts"), batch_id, now, backend, decoder=decoder)
 
