@@ -66,7 +66,7 @@ def find_lines(chunk: bytescan.Chunk, word_starts: np.ndarray) -> Lines:
     data = chunk.data
     starts = np.union1d(chunk.offsets[:-1], np.flatnonzero(data == 0x0A) + 1)
     starts = starts[starts < len(data)]
-    following = np.append(starts[1:], len(data))
+    following = np.append(starts, len(data))[1:]
     ends = following - (data[following - 1] == 0x0A)
     words = np.diff(np.searchsorted(word_starts, np.append(starts, len(data))))
     return Lines(starts, ends, np.searchsorted(starts, chunk.offsets), words)
