@@ -249,7 +249,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Characters of which a window covers only some bytes go as a whole.
     """
     joined = _with_places(docs, docs.columns)
-    at = docs.columns.index("text")
+    names = docs.columns
+    at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +260,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer(texts[i].encode(), dtype=np.uint8)
                 texts[i] = data[~covered(len(data), places[int(i)].as_py())].tobytes().decode(errors="ignore")
             columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return joined.mapInArrow(run, docs.schema)
 
