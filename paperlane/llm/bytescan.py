@@ -91,9 +91,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def raw_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like span_hash, but only the leading bits are spread evenly."""
+    return (prefix[ends] - prefix[starts]) * _power_table(_INVERSE, len(prefix))[starts]
+
+
 def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of data[start:end], equal for equal bytes wherever they stand."""
-    return mix((prefix[ends] - prefix[starts]) * _power_table(_INVERSE, len(prefix))[starts])
+    return mix(raw_hash(prefix, starts, ends))
 
 
 def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperlane.llm import bytescan
+from paperlane.llm import bytescan, keyfilter
 from paperlane.llm.components import connected, local_components
 from paperlane.llm.texts import read_table
 from paperlane.llm.work import stored
@@ -220,7 +220,14 @@ def confirmed_edges(docs: DataFrame, rows: DataFrame, families: DataFrame, near:
     sized = members.groupBy("family").agg(F.when(F.sum("n_shingles") <= near.family_shingles, 1).otherwise(blocks).cast("int").alias("blocks"))
     members = stored(members.join(sized, "family").select("row_key", "set_key", "family", "blocks"))
 
-    texts = docs.select(_row_key().alias("row_key"), "text").join(members, "row_key")
+    wanted = keyfilter.build(members, "row_key")
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keyfilter.passes(wanted, batch.column(0).to_numpy().view(np.uint64))))
+
+    texts = docs.select(_row_key().alias("row_key"), "text").mapInArrow(pick, "row_key long, text string")
+    texts = texts.join(members.hint("merge"), "row_key")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,7 +281,7 @@ def drop_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> Da
     marked = docs.withColumn("row_key", _row_key()) if "row_key" not in docs.columns else None
     if marked is None:
         raise ValueError("the column name row_key is reserved")
-    return marked.join(kept, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    return marked.join(kept.hint("merge"), "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,13 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperlane.llm import bytescan
+from paperlane.llm import bytescan, keyfilter
 from paperlane.llm.texts import read_table
 from paperlane.llm.work import stored
 
 WINDOW = 200
 ANCHOR = 64
-FILTER_BITS = 26
 GROUP_PASSAGES = 40_000
 
 
@@ -44,7 +43,7 @@ def passages(chunk: bytescan.Chunk, prefix: np.ndarray) -> tuple[np.ndarray, np.
     if size < WINDOW:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
     at = np.arange(size - ANCHOR + 1)
-    hashes = bytescan.span_hash(prefix, at, at + ANCHOR)
+    hashes = bytescan.raw_hash(prefix, at, at + ANCHOR)
     # The low bits hold the position from the end, so that of equal hashes the last one is the smallest.
     low = np.uint64((1 << max(22, size.bit_length())) - 1)
     keys = (hashes & ~low) | (low - at.astype(np.uint64))
@@ -63,7 +62,7 @@ def passages(chunk: bytescan.Chunk, prefix: np.ndarray) -> tuple[np.ndarray, np.
     new = np.ones(len(starts), dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
     first = np.flatnonzero(new)
-    return starts[first], np.diff(np.append(first, len(starts))), hashes[anchors[first]], rows[first]
+    return starts[first], np.diff(np.append(first, len(starts))), bytescan.mix(hashes[anchors[first]]), rows[first]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -96,24 +95,6 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _filter(values: DataFrame, name: str) -> np.ndarray:
-    """A bit for every value's leading FILTER_BITS bits: 8 MB at most, however many values there are.
-
-    It lets through all given values, and others now and then; later joins are exact.
-    """
-    word = F.shiftrightunsigned(name, 64 - FILTER_BITS + 6)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({name}, {64 - FILTER_BITS}) & 63 as int))")
-    words = values.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(1 << FILTER_BITS - 6, dtype=np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint64)
-
-
-def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    lead = values >> np.uint64(64 - FILTER_BITS)
-    return (bits[(lead >> np.uint64(6)).astype(np.int64)] >> (lead & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def repeated_windows(data: np.ndarray, first: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """For passages stored end to end, which windows (by start) occur more than once in their group."""
     counts = np.diff(first) - WINDOW + 1
@@ -160,21 +141,21 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     each that is not 0 if the window is repeated, or is null if all are.
     """
     counted = _scan(docs, "anchor long", lambda data, at, start, size, anchor, whole, key: [_signed(anchor)])
-    often = _filter(stored(counted.groupBy("anchor").count().where("count > 1").select("anchor")), "anchor")
+    often = keyfilter.build(stored(counted.groupBy("anchor").count().where("count > 1").select("anchor")), "anchor")
 
     def shared(data, at, start, size, anchor, whole, key):
-        use = _passes(often, anchor)
+        use = keyfilter.passes(often, anchor)
         return [_signed(x[use]) for x in (whole, anchor, _place(key, start))]
 
     known = _scan(docs, "passage long, anchor long, place long", shared).groupBy("passage")
     known = stored(known.agg(F.count(F.lit(1)).alias("copies"), F.min("anchor").alias("anchor"), F.min("place").alias("place")))
     mixed = stored(known.groupBy("anchor").count().where("count > 1"))
-    examples = _filter(known.join(mixed.select("anchor"), "anchor", "left_semi").select("place"), "place")
+    examples = keyfilter.build(known.join(mixed.select("anchor"), "anchor", "left_semi").select("place"), "place")
     # An anchor with very many different passages has them dealt into parts of which every two meet.
     hot = {row["anchor"]: -(-2 * row["count"] // GROUP_PASSAGES) for row in mixed.where(F.col("count") > GROUP_PASSAGES).collect()}
 
     def brought(data, at, start, size, anchor, whole, key):
-        use = np.flatnonzero(_passes(often, anchor) & _passes(examples, _place(key, start)))
+        use = np.flatnonzero(keyfilter.passes(often, anchor) & keyfilter.passes(examples, _place(key, start)))
         parts, rows = [anchor[use].view(np.int64)], [use]
         if hot:
             split = np.isin(parts[0], list(hot))
@@ -197,7 +178,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     repeated = stored(settled.union(partly.join(known.where("copies = 1").select("passage"), "passage", "left_semi")))
 
     def placed(data, at, start, size, anchor, whole, key):
-        use = _passes(often, anchor)
+        use = keyfilter.passes(often, anchor)
         return [_signed(whole[use]), pa.array(key[use]), pa.array(start[use].astype(np.int32)), pa.array(size[use].astype(np.int32))]
 
     found = _scan(docs, "passage long, row_key long, start int, size int", placed).join(repeated, "passage")
