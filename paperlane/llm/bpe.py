@@ -204,7 +204,7 @@ class Encoder:
         widths = np.maximum(2, 1 << np.ceil(np.log2(sizes)).astype(np.int64))
         parts = []
         for width in np.unique(widths):
-            for group in np.array_split(own := np.flatnonzero(widths == width), -(-len(own) * int(width) // (1 << 19))):
+            for group in np.array_split(own := np.flatnonzero(widths == width), -(-len(own) * int(width) // (1 << 16))):
                 ids = self._merge_equal(data, starts[group], sizes[group], int(width))
                 lengths[group] = (ids >= 0).sum(axis=1)
                 parts.append((group, ids[ids >= 0]))

@@ -9,7 +9,7 @@ hashed into 2**BITS slots.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from paperlane.llm import bytescan
 from paperlane.llm.texts import filter_texts, held_out, labelled_sample, map_texts, read_table
 
 BITS = 24
-TRAINING_ROWS = 24_000
+TRAINING_ROWS = 16_000
 THRESHOLD = 0.5
 
 
@@ -68,12 +68,12 @@ def features(chunk: bytescan.Chunk) -> list[tuple[np.ndarray, np.ndarray]]:
 def fit(
     texts: list[str],
     labels: np.ndarray,
-    alpha: float = 0.5,
+    alpha: float = 1.0,
     beta: float = 1.0,
-    l1: float = 1.0,
+    l1: float = 2.0,
     l2: float = 0.1,
     epochs: int = 3,
-    min_texts: int = 4,
+    min_texts: int = 8,
 ) -> ToxicityModel:
     """Train on texts labelled 0 or 1. Without any text every score is 0; with one class only, near that class.
 
@@ -82,21 +82,26 @@ def fit(
     """
     if not len(texts):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0, np.float32), -30.0)
-    seen = np.zeros(1 << BITS, dtype=np.int32)
+    column = pa.array(texts, pa.large_string())
+
+    def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for chunk in bytescan.chunks(column):
+            parts = features(chunk)
+            for row in range(len(chunk)):
+                yield np.unique(np.concatenate([slots[first[row] : first[row + 1]] for slots, first in parts]), return_counts=True)
+
+    # Two passes, so that only features that are used are held in memory.
+    number = np.zeros(1 << BITS, dtype=np.int32)
+    for slots, _ in counted():
+        number[slots] += 1
+    used = np.flatnonzero(number >= min_texts)
+    number[:] = -1
+    number[used] = np.arange(len(used))
     examples = []
-    for chunk in bytescan.chunks(pa.array(texts, pa.large_string())):
-        parts = features(chunk)
-        for row in range(len(chunk)):
-            slots = np.concatenate([slots[first[row] : first[row + 1]] for slots, first in parts])
-            slots, counts = np.unique(slots.astype(np.int32), return_counts=True)
-            seen[slots] += 1
-            examples.append((slots, counts.astype(np.int32)))
-    used = np.flatnonzero(seen >= min_texts)
-    seen[:] = -1
-    seen[used] = np.arange(len(used))
-    for i, (slots, counts) in enumerate(examples):
-        at = seen[slots]
-        examples[i] = at[at >= 0], counts[at >= 0]
+    for slots, counts in counted():
+        at = number[slots]
+        examples.append((at[at >= 0], counts[at >= 0].astype(np.int32)))
+    del number
 
     z, n = np.zeros(len(used)), np.zeros(len(used))
     rate = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3))
