@@ -46,7 +46,7 @@ def _guarded(fn: Callable[[pd.DataFrame], pd.Series], retries: int,
                 errors.append(None)
             except Exception as exc:
                 answers.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}")
         return answers, errors
     return call
 

@@ -20,12 +20,13 @@ def parse(text: Column | str) -> Column:
     """JSON text to VARIANT; NULL when the text is NULL or not valid JSON.
 
     ``try_parse_json`` alone accepts a valid prefix (``303 Main St`` reads
-    as 303), so the whole text is first checked by the JSON reader, which
-    skips over the value without building it.
+    as 303), so the text is first read as the first of two members of an
+    object: unless exactly those two come back, it holds something else than
+    one value.
     """
     t = col_(text)
-    whole = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    return F.when(whole.isNotNull(), F.try_parse_json(t))
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit(',"end of value":0}')))
+    return F.when(keys == F.array(F.lit("v"), F.lit("end of value")), F.try_parse_json(t))
 
 
 def as_object(v: Column) -> Column:

@@ -9,6 +9,8 @@ persist it.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlane.operators import edits, maintenance, registry, reports, review
@@ -376,7 +378,7 @@ def publish_registered_types(spark, base, table_dir):
 
     doc_types = _t(spark, base, "doc_types")
     updated = registry.register_doc_types(doc_types, _t(spark, base, "type_saves"))
-    odd = [r.document_type for r in registry.labels_not_upper(doc_types, updated).limit(20).collect()]
+    odd = [r.document_type for r in registry.labels_not_upper(doc_types, updated).collect()]
     if odd:
         logging.getLogger("paperlane").warning(
             "new document types that are not upper case will never match a classifier answer: %s", odd)
@@ -434,9 +436,14 @@ def process_and_append(spark, base, records_dir, batch_id: int = DEFAULT_BATCH,
     process.append_records(process_documents(spark, base, batch_id, now, backend, decoder), records_dir)
 
 
-def retry_and_append(spark, base, records_dir, batch_id: int = DEFAULT_RETRY_BATCH, now: str = DEFAULT_NOW,
+def retry_and_append(spark, base, records_dir, batch_id: int | None = None, now: str = DEFAULT_NOW,
                      backend=None):
-    """Reprocess failed or unverified files and append the fresh records."""
+    """Reprocess failed or unverified files and append the fresh records.
+
+    Without a run id the call gets a new one, so that it never replaces an
+    earlier run's records; repeat a call with its id to replace its records.
+    """
+    batch_id = time.time_ns() // 1000 if batch_id is None else batch_id
     process.append_records(retry_failed_records(spark, base, batch_id, now, backend), records_dir)
 
 

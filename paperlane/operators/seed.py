@@ -1,76 +1,16 @@
-"""A starter registry: building permit requests and contractor licence applications.
-
-Field names and their order are the starter forms' fixed layout;
-the questions are written for this library.
-"""
+"""A first registry for a new installation, copied from another one's tables."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlane.sources.tables import SCHEMAS
-
-# (label, description) of the starter types.
-SEED_TYPES = [
-    ("PERMIT", "Building permit request"),
-    ("CONTRACTOR", "Contractor license application"),
-]
-
-# Starter questions: (label, field_name, question, sort_order).  The cue words
-# "as an array of strings", "as a number", "true/false" and "YES/NO" select the
-# answer's shape.
-SEED_PROMPTS = [
-    ("PERMIT", "applicant_name", "Name of the applicant", 1),
-    ("PERMIT", "company_name", "Company applying, if any", 2),
-    ("PERMIT", "phone", "Applicant phone number", 3),
-    ("PERMIT", "email", "Applicant e-mail address", 4),
-    ("PERMIT", "project_address", "Address of the work site", 5),
-    ("PERMIT", "parcel_number", "Parcel number of the site", 6),
-    ("PERMIT", "permit_types", "Permit kinds that are ticked, as an array of strings", 7),
-    ("PERMIT", "work_description", "Description of the work", 8),
-    ("PERMIT", "estimated_cost", "Estimated cost of the work as a number", 9),
-    ("PERMIT", "contractor_license", "Licence number of the contractor", 10),
-    ("PERMIT", "owner_name", "Name of the property owner", 11),
-    ("PERMIT", "affirmation", "Is the statement of correctness affirmed, true/false", 12),
-    ("PERMIT", "has_signature", "Is the request signed, true/false", 13),
-    ("PERMIT", "signed_date", "Date of signature", 14),
-    ("PERMIT", "approved_by", "Official who approved the permit", 15),
-    ("PERMIT", "has_seal", "Is an official seal shown, YES/NO", 16),
-    ("CONTRACTOR", "applicant_name", "Name of the applicant", 1),
-    ("CONTRACTOR", "business_name", "Business name", 2),
-    ("CONTRACTOR", "business_address", "Business street address", 3),
-    ("CONTRACTOR", "city", "Business city", 4),
-    ("CONTRACTOR", "state", "Business state", 5),
-    ("CONTRACTOR", "zip", "Business postal code", 6),
-    ("CONTRACTOR", "phone", "Business phone number", 7),
-    ("CONTRACTOR", "email", "Business e-mail address", 8),
-    ("CONTRACTOR", "license_types", "Licence classes requested, as an array of strings", 9),
-    ("CONTRACTOR", "fein_ssn", "Employer or social security number", 10),
-    ("CONTRACTOR", "insurance_provider", "Liability insurer", 11),
-    ("CONTRACTOR", "policy_number", "Insurance policy number", 12),
-    ("CONTRACTOR", "wc_yes", "Is workers compensation carried, true/false", 13),
-    ("CONTRACTOR", "bonded", "Is the contractor bonded, true/false", 14),
-    ("CONTRACTOR", "years_experience", "Years of experience as a number", 15),
-    ("CONTRACTOR", "reference_1", "First reference, name and phone", 16),
-    ("CONTRACTOR", "reference_2", "Second reference, name and phone", 17),
-    ("CONTRACTOR", "reference_3", "Third reference, name and phone", 18),
-    ("CONTRACTOR", "affirmation", "Is the statement of correctness affirmed, true/false", 19),
-    ("CONTRACTOR", "has_signature", "Is the application signed, true/false", 20),
-    ("CONTRACTOR", "signed_date", "Date of signature", 21),
-    ("CONTRACTOR", "approved_by", "Official who approved the application", 22),
-    ("CONTRACTOR", "approved_date", "Date on the approval stamp", 23),
-]
-
 
-def seed_registry(spark: SparkSession, now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """The starter ``doc_types`` and ``type_prompts`` tables."""
-    now = now or datetime.now()
-    doc_types = spark.createDataFrame([(t, d, now) for t, d in SEED_TYPES], SCHEMAS["doc_types"])
-    prompts = spark.createDataFrame(
-        [(t, f, q, o, now) for t, f, q, o in SEED_PROMPTS],
-        "document_type string, field_name string, retrieval_prompt string, sort_order int, created_at timestamp_ntz",
-    ).withColumn("sort_order", F.col("sort_order").cast("decimal(38,0)"))
-    return doc_types, prompts
+def seed_registry(doc_types: DataFrame, prompts: DataFrame, labels: list[str] | None = None,
+                  now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The given types (all, or those in ``labels``) and their questions, created ``now``."""
+    created = F.lit(now or datetime.now()).cast("timestamp_ntz")
+    chosen = [table if labels is None else table.where(F.col("document_type").isin(labels)) for table in (doc_types, prompts)]
+    return tuple(table.withColumn("created_at", created) for table in chosen)

@@ -56,12 +56,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the Parquet files of table ``name`` in ``folder`` as a stream.
+    """Read table ``name`` in ``folder`` as a stream.
 
-    New files named ``name.parquet`` or ``name-*.parquet`` landing in the folder
-    become new micro-batches; ``files_per_batch`` bounds each micro-batch.
+    A table stored as a folder of part files is read from there. Otherwise the
+    files named ``name.parquet`` or ``name-*.parquet`` landing in ``folder``
+    are its parts. New files become new micro-batches; ``files_per_batch``
+    bounds each micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder.rstrip("/"))
+    own = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if own.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).isDirectory(own):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(folder.rstrip("/"))

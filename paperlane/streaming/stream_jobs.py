@@ -106,7 +106,7 @@ def read_ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def process_new_documents_run(spark: SparkSession, source: str, tables: str, out_dir: str, checkpoint: str,
                               now: str, files_per_batch: int | None = None, batch_base: int = 0,
                               root: str = DEFAULT_ROOT, backend=None, bucketed_stage: str | None = None,
-                              stage_buckets: int = DEFAULT_NAME_BUCKETS, replay_window: str | None = None,
+                              stage_buckets: int = DEFAULT_NAME_BUCKETS,
                               trigger: str = "availableNow"):
     """Process every INSERT event of the change feed exactly once; one drain.
 
@@ -120,11 +120,8 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
     ``bucketed_stage`` names a stage written by ``write_bucketed_stage``,
     from only the name buckets the micro-batch touches.
 
-    By default every event id ever seen is kept in state, so a replay is
-    dropped however late it comes.  ``replay_window`` (for example
-    ``"7 days"``) bounds that state instead: ids are forgotten once the
-    feed's ``seen_at`` has moved that far past them, and only replays within
-    the window are guaranteed to be dropped.
+    Every event id ever seen is kept in state, so a replay is dropped however
+    late it comes, and a first event is processed however late it comes.
 
     With ``trigger="availableNow"`` (a scheduled run) the call drains what is
     there and returns the summary; with an interval such as ``"5 minutes"``
@@ -132,12 +129,7 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
     """
     events = stream_table(spark, source, "stage_events", files_per_batch)
     inserts = events.where(normalized_action() == "INSERT").select("event_id", "file_name", "seen_at")
-    if replay_window:
-        # Watermarks need a zoned timestamp; the zone cannot change a relative delay.
-        inserts = (inserts.withColumn("_event_time", F.col("seen_at").cast("timestamp"))
-                   .withWatermark("_event_time", replay_window).dropDuplicatesWithinWatermark(["event_id"]))
-    else:
-        inserts = inserts.dropDuplicates(["event_id"])
+    inserts = inserts.dropDuplicates(["event_id"])
     inserts = inserts.select("event_id", "file_name")
     counts: list[int] = []
 

@@ -208,3 +208,20 @@ def test_approve_files_with_a_fixed_clock(spark):
     assert all(r.approved_at == datetime(2024, 1, 1) for r in a_rows)
     assert [r.validation_json for r in a_rows if r.batch_id == 0] == ['{"valid": true}']
     assert [r.approved for r in out if r.file_name == "b"] == [False]
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    from paperlane.functions import json as J
+
+    texts = ['{"a":1}}', '{"a":1},"b":2', "12 }", "[1]}", '{"a":1}', " 12 ", "null", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(J.parse("t").isNotNull().alias("valid")).collect()
+    assert [r.valid for r in rows] == [False] * 4 + [True] * 3 + [False]
+
+
+def test_a_very_long_label_is_answered(spark):
+    from paperlane.backends.rules import RuleBackend
+
+    label = "x" * 130
+    text = spark.createDataFrame([(f"Title\n{label}: yes indeed\n",)], "text string")
+    pairs = text.select(RuleBackend._pairs(F.col("text")).alias("p")).first().p
+    assert [(p.k, p.v) for p in pairs] == [(label, "yes indeed")]

@@ -85,9 +85,12 @@ def test_conform_table_defaults(spark):
 
 
 def test_seed_registry_and_replace(spark):
-    doc_types, prompts = seed.seed_registry(spark, T0)
+    known = spark.createDataFrame([(t, "", T0) for t in ("PERMIT", "CONTRACTOR", "MEMO")], SCHEMAS["doc_types"])
+    rows = [(t, f"field_{i}", "?", None, T0) for t in ("PERMIT", "CONTRACTOR", "MEMO") for i in range(23)]
+    doc_types, prompts = seed.seed_registry(known, spark.createDataFrame(rows, SCHEMAS["type_prompts"]),
+                                            ["PERMIT", "CONTRACTOR"], T0)
     counts = {r.document_type: r["count"] for r in prompts.groupBy("document_type").count().collect()}
-    assert counts == {"PERMIT": 16, "CONTRACTOR": 23} and doc_types.count() == 2
+    assert counts == {"PERMIT": 23, "CONTRACTOR": 23} and doc_types.count() == 2
     empty = spark.createDataFrame([], SCHEMAS["type_prompts"])
     cleared = registry.replace_prompts(prompts, ["PERMIT"], empty)
     assert cleared.where(F.col("document_type") == "PERMIT").count() == 0

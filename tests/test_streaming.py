@@ -143,13 +143,13 @@ def test_compacted_changelog_reads_the_same(spark, sf001, scratch_dir):
     compare(S.read_stage_listing(spark, out), duck(sf001), changes.STAGE_LISTING_SQL)
 
 
-def test_process_new_documents_with_a_replay_window(spark, sf001, scratch_dir):
-    landing, out, ckpt = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ckpt"))
-    events = land(sf001, "stage_events", landing, 2, 0, 2, replay_of=1).to_pandas()
-    S.process_new_documents_run(spark, landing, sf001, out, ckpt, "2026-12-01 00:00:00", replay_window="3650 days")
-    inserts = events.assign(a=events.action.str.strip().str.upper())
-    inserts = inserts[inserts.a == "INSERT"].drop_duplicates("event_id")
-    assert sorted(r.event_id for r in S.read_event_results(spark, out).collect()) == sorted(inserts.event_id)
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
+    for name in ("stage_events", "raw_records"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(scratch_dir, f"{name}.parquet"))
+    for job in (S.stream_stage_listing, S.stream_review_backlog):
+        folders, files = (sorted(map(str, job(spark, base).collect())) for base in (scratch_dir, sf0001))
+        assert folders == files and files
 
 
 def test_process_new_documents_on_a_schedule(spark, sf001, scratch_dir):
