@@ -96,11 +96,14 @@ def fit_curve(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, ste
 
 
 def fit(texts: list[str], labels: np.ndarray) -> QualityModel:
-    """Build the dictionaries from every other text and fit the curve on the rest.
+    """Build the dictionaries from every other text of each kind and fit the curve on the rest.
 
     Without labelled texts of both kinds the score is the share of good ones (0 without any).
     """
-    built, curved = np.arange(len(texts)) % 2 == 0, np.arange(len(texts)) % 2 == 1
+    built = np.zeros(len(texts), dtype=bool)
+    for kind in (0, 1):
+        built[np.flatnonzero(labels == kind)[::2]] = True
+    curved = ~built
     chosen = [[t for t, y, use in zip(texts, labels, built, strict=True) if use and y == kind and t] for kind in (1, 0)]
     good, bad = map(dictionary, chosen)
     if not good or not bad or len(set(labels[curved])) < 2:
