@@ -15,27 +15,21 @@ def descending_position(df: DataFrame, ts: str, tie: str, bucket_unit: str = "ho
     """Add ``position`` = 1 + rows strictly newer (later ``ts``, or equal ``ts``
     and larger ``tie``) -- a global descending rank, ties sharing a position.
 
-    Rows are cut into time buckets; one small table of per-bucket counts gives
-    each bucket its offset, and rows are ranked within their bucket only.
-    The bucket table has one row per ``bucket_unit`` of the time span, so it
-    is bounded by the span, not by the row count.
+    Rows with one ``ts`` and ``tie`` share a position, so only their counts are
+    ranked: first combined map-side, then cut into time buckets, each with an
+    offset from the rows of later buckets.  The positions are joined back, where
+    Spark may split a time that very many rows share over several tasks.
     """
-    bucket = F.date_trunc(bucket_unit, F.col(ts))
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(F.col(ts).desc(), F.col(tie).desc())
-    return (
-        with_bucket.join(offsets, "_bucket")
-        .withColumn("position", (F.rank().over(within) + F.col("_before")).cast("bigint"))
-        .drop("_bucket", "_before")
-    )
+    key = F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"))
+    counts = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_bucket", F.struct(F.date_trunc(bucket_unit, F.col("_key.ts")).alias("start")))
+    newer_first = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("_bucket").agg(F.sum("_n").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_bucket").orderBy(F.col("_key").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    positions = counts.join(offsets, "_bucket").select(
+        "_key", (1 + F.col("_before") + F.coalesce(F.sum("_n").over(within), F.lit(0))).cast("bigint").alias("position"))
+    return df.withColumn("_key", key).join(positions, "_key").drop("_key")
 
 
 def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int,

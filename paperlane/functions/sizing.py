@@ -22,33 +22,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -
     return df
 
 
-# Above this size a table is left as it is: a round-robin shuffle of it would
-# cost more than the idle cores it recovers.
-SPREAD_MAX_BYTES = 8 << 30
+INPUT_PARTITIONS = "paperlane.inputPartitions"
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # statistics unavailable: treat as large
-        return SPREAD_MAX_BYTES + 1
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy work more tasks than the input has splits, where asked for.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Give CPU-heavy work every core when the input arrives in too few splits.
-
-    A table stored as a handful of large Parquet row groups scans as a
-    handful of tasks, and everything fused into those scan tasks (decoding,
-    regular expressions, JSON parsing) runs on that many cores.  When a
-    table of at most ``max_bytes`` has fewer splits than the cluster's
-    default parallelism, its rows are spread round-robin.  A large table
-    already has far more splits than cores, so at scale this adds no shuffle.
+    A table stored as a handful of large Parquet row groups scans as a handful
+    of tasks, and everything fused into them (decoding, regular expressions,
+    JSON parsing) runs on that many cores.  ``partitions``, or the session
+    setting ``paperlane.inputPartitions``, deals the rows out to that many
+    tasks; without either the table is read as it is.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without direct access to the plan's partitions
-        return df
-    if splits < target and _size_in_bytes(df) <= max_bytes:
-        return df.repartition(target)
-    return df
+    target = partitions or df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(target)) if target else df

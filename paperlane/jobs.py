@@ -14,9 +14,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlane.operators import edits, maintenance, registry, reports, review
-from paperlane.plans import process
+from paperlane.plans import intake, process
 from paperlane.functions.sizing import spread
-from paperlane.session import apply_job_conf
+from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources import changes, stage, uploads
 from paperlane.sources.tables import read_table
 
@@ -357,6 +357,45 @@ def validate_extractions(spark, base, backend=None):
                                         _t(spark, base, "type_prompts"), backend)
 
 
+def process_unprocessed_files(spark, base, file_names: list[str] | None = None, now: str = DEFAULT_NOW,
+                              batch_id: int | None = None, backend=None):
+    """Records for the stage files that have none yet, or for the files of the given names."""
+    records, files = _t(spark, base, "raw_records"), _t(spark, base, "stage_files")
+    batch_id = intake.next_batch_id(records) if batch_id is None else batch_id
+    return process.process_documents(intake.files_to_process(files, records, file_names), _t(spark, base, "doc_types"),
+                                     _t(spark, base, "type_prompts"), batch_id, now, backend)
+
+
+def process_uploads(spark, base, now: str = DEFAULT_NOW, backend=None):
+    """Records for the files of each upload click, made from the bytes it sent."""
+    return intake.process_uploads(_t(spark, base, "uploads"), _t(spark, base, "doc_types"),
+                                  _t(spark, base, "type_prompts"), now, backend)
+
+
+def reprocess_after_type_changes(spark, base, now: str = DEFAULT_NOW, backend=None):
+    """Fresh records for the unapproved files that changed questions or new types affect."""
+    names = ("type_saves", "doc_types", "type_prompts", "raw_records", "stage_files")
+    return intake.reprocess_after_type_changes(*(_t(spark, base, name) for name in names), now, backend)
+
+
+def record_question_versions(spark, base):
+    """For every record, the saved version of its type's questions that was in force."""
+    return registry.record_question_versions(_t(spark, base, "raw_records"), _t(spark, base, "type_saves"))
+
+
+def run_intake_cycle(spark, base, records_dir: str | None = None, now: str = DEFAULT_NOW, backend=None):
+    """Process, retry and approve on one records table, then report each file's state.
+
+    With ``records_dir`` the cycle goes on with the records table there;
+    without it, it starts a new one from the stored records.
+    """
+    if records_dir is None:
+        records_dir = fresh_dir(spark, "records")
+        process.append_records(_t(spark, base, "raw_records"), records_dir)
+    names = ("stage_files", "doc_types", "type_prompts", "field_edits")
+    return intake.run_intake_cycle(spark, records_dir, *(_t(spark, base, name) for name in names), now, backend)
+
+
 # -- jobs that persist their result -----------------------------------------------
 # Each reads the tables under ``base`` and publishes the next state of a table
 # under ``table_dir`` (see ``sources.store``), so readers switch atomically.

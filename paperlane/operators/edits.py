@@ -98,17 +98,20 @@ def approve_files(records: DataFrame, approvals: DataFrame, now: str) -> DataFra
     return approve_records(records, one.withColumn("approved_at", F.lit(now).cast("timestamp_ntz")))
 
 
-def approve_edited_records(records: DataFrame, edits: DataFrame) -> DataFrame:
-    """Next state of the records table after applying all edit sessions.
+def last_approvals(edits: DataFrame) -> DataFrame:
+    """Each file's approval by its last edit session: file_name, approved_json, approved_at.
 
     Sessions apply in order of their latest edit (ties by session id), so the
     last session of a file wins: that is a max per file, combined map-side.
     """
-    sessions = edit_sessions_to_approvals(edits)
-    last = sessions.groupBy("file_name").agg(
+    return edit_sessions_to_approvals(edits).groupBy("file_name").agg(
         F.max(F.struct("edited_at", "session_id", "approved_json")).alias("_s")
     ).select("file_name", F.col("_s.approved_json").alias("approved_json"), F.col("_s.edited_at").alias("approved_at"))
-    return approve_records(records, last)
+
+
+def approve_edited_records(records: DataFrame, edits: DataFrame) -> DataFrame:
+    """Next state of the records table after applying all edit sessions."""
+    return approve_records(records, last_approvals(edits))
 
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,

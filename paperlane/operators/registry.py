@@ -164,6 +164,11 @@ def payload_prompt_rows(saves: DataFrame) -> DataFrame:
     )
 
 
+def valid_saves(saves: DataFrame) -> DataFrame:
+    """Saves that took effect: those whose payload is a JSON array, even an empty one."""
+    return saves.where(F.try_variant_get(J.parse("payload"), "$", J.VARRAY).isNotNull())
+
+
 def configure_prompts(prompts: DataFrame, saves: DataFrame) -> DataFrame:
     """Apply the type editor's saves to the prompt registry.
 
@@ -172,7 +177,7 @@ def configure_prompts(prompts: DataFrame, saves: DataFrame) -> DataFrame:
     or non-array payload changes nothing.  Types never validly saved keep
     their rows as they are.
     """
-    valid = saves.where(F.try_variant_get(J.parse("payload"), "$", J.VARRAY).isNotNull())
+    valid = valid_saves(saves)
     last = (
         valid.groupBy("document_type")
         .agg(F.max(_save_order()).alias("_last"))
@@ -213,6 +218,33 @@ def register_doc_types(doc_types: DataFrame, saves: DataFrame) -> DataFrame:
     return doc_types.select("document_type", "description", "created_at").unionByName(added)
 
 
+def record_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
+    """For every record, the save of its type's questions in force when it was processed.
+
+    ``newer_saves`` counts the type's saves since then.  Saves are summed up per
+    type and hour: what held when the hour began, and the few saves made within
+    it.  A record needs only the summary of its own hour, so records and saves
+    are never paired with each other.
+    """
+    made = valid_saves(saves).select(
+        "document_type", F.date_trunc("hour", "saved_at").alias("_hour"), F.struct("saved_at", "save_id").alias("_save"))
+    hours = records.where(F.col("document_type").isNotNull()).select(
+        "document_type", F.date_trunc("hour", "created_at").alias("_hour")).distinct()
+    by_hour = made.unionByName(hours, allowMissingColumns=True).groupBy("document_type", "_hour").agg(
+        F.collect_list("_save").alias("_made"), F.max("_save").alias("_last"))
+    earlier = Window.partitionBy("document_type").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("document_type").orderBy("_hour").rowsBetween(1, Window.unboundedFollowing)
+    summary = by_hour.select(
+        "document_type", "_hour", "_made", F.max("_last").over(earlier).alias("_before"),
+        F.coalesce(F.sum(F.size("_made")).over(later), F.lit(0)).alias("_after"))
+    joined = records.withColumn("_hour", F.date_trunc("hour", "created_at")).join(summary, ["document_type", "_hour"], "left")
+    in_force = F.filter("_made", lambda save: save["saved_at"] <= F.col("created_at"))
+    save = F.coalesce(F.array_max(in_force), F.col("_before"))
+    newer = F.col("_after") + F.size("_made") - F.size(in_force)
+    return joined.select("file_name", "batch_id", "created_at", "document_type", save["save_id"].alias("save_id"),
+                         save["saved_at"].alias("saved_at"), F.coalesce(newer, F.lit(0)).cast("bigint").alias("newer_saves"))
+
+
 def labels_not_upper(doc_types: DataFrame, updated: DataFrame) -> DataFrame:
     """Newly registered labels that are not upper case: the classifier's
     upper-cased answer can never find their questions."""
@@ -428,3 +460,17 @@ UNION ALL
 SELECT document_type, field_name, retrieval_prompt, sort_order FROM type_prompts
 WHERE document_type IS NULL OR document_type NOT IN (SELECT document_type FROM last)
 """
+
+RECORD_QUESTION_VERSIONS_SQL = """
+WITH v AS (
+  SELECT document_type AS saved_type, saved_at, save_id FROM type_saves
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' ELSE false END),
+d AS (SELECT DISTINCT document_type, created_at FROM raw_records),
+m AS (
+  SELECT document_type, created_at,
+         max({'saved_at': saved_at, 'save_id': save_id}) FILTER (WHERE saved_at <= created_at) AS s,
+         count(*) FILTER (WHERE saved_at > created_at) AS newer_saves
+  FROM d LEFT JOIN v ON saved_type = document_type GROUP BY ALL)
+SELECT r.file_name, r.batch_id, r.created_at, r.document_type, m.s.save_id AS save_id, m.s.saved_at AS saved_at, newer_saves
+FROM raw_records r JOIN m ON r.created_at = m.created_at AND r.document_type IS NOT DISTINCT FROM m.document_type
+"""

@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlane.backends.rules import RuleBackend
-from paperlane.functions.records import newest_per_file
 from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.text import document_text, file_kind, is_utf8, stage_uri
 from paperlane.operators.registry import NO_MATCH, extraction_specs, resolved_descriptions
-from paperlane.session import work_root
+from paperlane.session import fresh_dir, work_root
 from paperlane.sources.tables import RECORD_COLUMNS
 
 SKIPPED_VERDICT = '{"status":"skipped","reason":"no document type or prompts"}'
@@ -150,11 +149,31 @@ def conform_records(results: DataFrame, batch_id: int, now: str, root: str = DEF
     ).select(*RECORD_COLUMNS)
 
 
+def failed_files(records: DataFrame) -> DataFrame:
+    """Every file with a record, and whether its newest one failed or never got a verdict.
+
+    Where several records are newest, one failure among them is enough.
+    """
+    failed = F.col("error").isNotNull() | F.col("validation_json").isNull()
+    return records.groupBy("file_name").agg(F.max(F.struct("created_at", "batch_id", failed.alias("failed"))).alias("_newest")).select(
+        "file_name", F.col("_newest.failed").alias("failed"))
+
+
+def pick_files(stage: DataFrame, names: DataFrame) -> DataFrame:
+    """The stage files of the given names.
+
+    The names are written to the shared work folder first.  Spark then knows
+    how many bytes they take, and can send them to the files instead of
+    shuffling the files' contents.
+    """
+    path = fresh_dir(stage.sparkSession, "names")
+    names.select("file_name").distinct().write.parquet(path)
+    return stage.join(stage.sparkSession.read.schema("file_name string").parquet(path), "file_name", "left_semi")
+
+
 def retry_candidates(records: DataFrame, stage: DataFrame) -> DataFrame:
     """Stage files whose newest record failed or never got a verdict."""
-    newest = newest_per_file(records.select("file_name", "created_at", "batch_id", "error", "validation_json"))
-    todo = newest.where(F.col("error").isNotNull() | F.col("validation_json").isNull()).select("file_name")
-    return stage.join(todo, "file_name", "left_semi")
+    return pick_files(stage, failed_files(records).where("failed"))
 
 
 def retry_failed_records(records: DataFrame, stage: DataFrame, doc_types: DataFrame, prompts: DataFrame,
