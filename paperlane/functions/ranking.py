@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlane.session import work_root
+
+SPLITS = 64
+"""Tasks that may share the values of one group."""
+
 
 def descending_position(df: DataFrame, ts: str, tie: str, bucket_unit: str = "hour") -> DataFrame:
     """Add ``position`` = 1 + rows strictly newer (later ``ts``, or equal ``ts``
@@ -95,24 +100,33 @@ def nearest_rank_percentiles(df: DataFrame, groups: list[str], value: str, quant
         "_g", F.col("_b.qi").alias("_qi"), F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"),
         F.greatest(F.lit(1), F.ceil(F.col("_n").cast("decimal(38,0)") * F.col("_b.q"))).cast("bigint").alias("_target"),
     )
-    vals = keyed.where(F.col("_x").isNotNull()).select("_g", "_x")
-    joined = vals.join(bands, "_g")
-    below = joined.groupBy("_g", "_qi").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
+    # Equal values count as one row; a group's rows are dealt over SPLITS tasks
+    # by value, each with its own copy of the group's bands.
+    vals = keyed.where(F.col("_x").isNotNull()).groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_split", F.pmod(F.xxhash64("_x"), F.lit(SPLITS)).cast("int"))
+    split_bands = bands.withColumn("_split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    joined = vals.join(split_bands, ["_g", "_split"])
+    below = joined.groupBy("_g", "_qi").agg(
+        F.sum(F.when(F.col("_x") < F.col("_lo"), F.col("_c")).otherwise(0)).alias("_below"))
     in_band = joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-    w = Window.partitionBy("_g", "_qi").orderBy("_x")
-    ranked = in_band.withColumn("_pos", F.row_number().over(w)).join(below, ["_g", "_qi"])
-    picked = ranked.where(F.col("_pos") + F.col("_below") == F.col("_target")).select("_g", "_qi", "_x")
-    # One row per group and quantile: small, kept so the check below and the
-    # result share one computation.
-    picked = picked.persist()
+    up_to = F.sum("_c").over(Window.partitionBy("_g", "_qi").orderBy("_x"))
+
+    def reached(before: Column | int) -> Column:
+        """Whether a value's places, after ``before`` smaller values outside the band, hold the wanted one."""
+        last = F.col("_up_to") + before
+        return (last >= F.col("_target")) & (last - F.col("_c") < F.col("_target"))
+
+    ranked = in_band.withColumn("_up_to", up_to).join(below, ["_g", "_qi"])
+    # One row per group and quantile, written once: the check below and the
+    # result share it.
+    work_root(df.sparkSession)
+    picked = ranked.where(reached(F.col("_below"))).select("_g", "_qi", "_x").checkpoint()
     missed = bands.select("_g", "_qi", "_target").join(picked, ["_g", "_qi"], "left_anti")
     if missed.limit(1).count():
         # The sketch's rank guarantee puts every answer inside its band; should
         # one ever miss, its (group, quantile) is ranked in full so the result
         # stays exact.
-        full_w = Window.partitionBy("_g", "_qi").orderBy("_x")
-        rescued = vals.join(missed, "_g").withColumn("_pos", F.row_number().over(full_w)).where(
-            F.col("_pos") == F.col("_target")).select("_g", "_qi", "_x")
+        rescued = vals.join(missed, "_g").withColumn("_up_to", up_to).where(reached(0)).select("_g", "_qi", "_x")
         picked = picked.unionByName(rescued)
     values = picked.groupBy("_g").agg(
         *[F.max(F.when(F.col("_qi") == i, F.col("_x"))).alias(n) for i, n in enumerate(names)]

@@ -1,26 +1,8 @@
-"""Broadcast only what is proven small."""
+"""How many tasks share the work on an input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Registry-derived tables (types, prompts, specs) are small by design; this is
-# the proof we demand before shipping one to every executor.
-REGISTRY_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = REGISTRY_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join when ``df`` has at most ``max_rows`` rows.
-
-    The count runs on the (small) registry side only.  Beyond the bound the
-    plain DataFrame is returned and Spark falls back to a shuffled join, which
-    AQE may still turn into a broadcast from runtime statistics.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 INPUT_PARTITIONS = "paperlane.inputPartitions"
 

@@ -28,7 +28,7 @@ DEFAULT_RETRY_BATCH = DEFAULT_BATCH + 1
 
 
 # Tables whose rows carry heavy per-row work (document bytes, JSON text).
-SPREAD_TABLES = ("stage_files", "raw_records")
+SPREAD_TABLES = ("stage_files", "raw_records", "reviewed_files", "reviewed_records")
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -495,8 +495,8 @@ def classification_agreement(spark, base, backend=None):
 
 
 def extraction_agreement(spark, base, backend=None):
-    """Per type and field, how often the backend's answer equals the approved one."""
+    """Per type and field of the reviewed archive, how often the backend's answer equals the approved one."""
     from paperlane.plans import evaluation
 
-    return evaluation.extraction_agreement(_t(spark, base, "stage_files"), _t(spark, base, "raw_records"),
+    return evaluation.extraction_agreement(_t(spark, base, "reviewed_files"), _t(spark, base, "reviewed_records"),
                                            _t(spark, base, "doc_types"), _t(spark, base, "type_prompts"), backend)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paperlane.functions import json as J
 from paperlane.functions.records import distinct_events
 from paperlane.functions.text import trim_ws
+from paperlane.session import work_root
 
 
 def cell_value(text: F.Column) -> F.Column:
@@ -158,14 +159,18 @@ def reviewer_correction_rates(records: DataFrame, edits: DataFrame) -> DataFrame
     session's last edit that holds a ``response`` object.
     """
     sessions = edit_sessions(edits)
-    # At equal creation times the larger batch wins, as for "newest" everywhere:
-    # the payload struct leads with (created_at, batch_id).
-    bases = records.where(J.response_object("extract_json").isNotNull()).select(
-        "file_name", "created_at", F.struct("created_at", "batch_id", "extract_json").alias("base"))
-    matched = asof_latest(sessions, bases, "file_name", "edited_at", "created_at", "base").where(
-        F.col("base").isNotNull())
-    base_map = J.response_object(F.col("base.extract_json"))
-    base_raw = J.raw_members(F.element_at(J.raw_members(F.col("base.extract_json")), F.lit("response")))
+    responses = records.where(J.response_object("extract_json").isNotNull())
+    # At equal creation times the larger batch wins, as for "newest" everywhere.
+    # Only the records' keys enter the timelines; they are written once, as the
+    # timelines are read twice, and the answers are fetched for the found keys.
+    work_root(records.sparkSession)
+    base = F.struct("created_at", "batch_id").alias("base")
+    keys = responses.select("file_name", "created_at", base).checkpoint()
+    found = asof_latest(sessions, keys, "file_name", "edited_at", "created_at", "base")
+    answers = responses.groupBy("file_name", base).agg(F.max("extract_json").alias("base_json"))
+    matched = found.join(answers, ["file_name", "base"])
+    base_map = J.response_object(F.col("base_json"))
+    base_raw = J.raw_members(F.element_at(J.raw_members(F.col("base_json")), F.lit("response")))
     pairs = matched.select(base_map.alias("_b"), base_raw.alias("_br"), "raw_map",
                            F.explode("fields_map").alias("field_name", "_v")).where(
         F.map_contains_key(F.col("_b"), F.col("field_name")))

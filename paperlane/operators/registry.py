@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlane.functions import json as J
-from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.sql_fragments import JSON_TEXT, TRIM_WS
 from paperlane.functions.text import trim_ws
 
@@ -106,7 +105,7 @@ def resolved_descriptions(doc_types: DataFrame) -> DataFrame:
 
 def describe_doc_type(doc_types: DataFrame, labels: DataFrame) -> DataFrame:
     """Description of each requested label (column ``label``); '' when unknown or NULL."""
-    desc = broadcast_if_small(resolved_descriptions(doc_types))
+    desc = resolved_descriptions(doc_types)
     return labels.join(desc, labels["label"] == desc["document_type"], "left").select(
         labels["label"], F.coalesce(desc["description"], F.lit("")).alias("description")
     )
@@ -294,8 +293,8 @@ def label_registry_mismatch(records: DataFrame, doc_types: DataFrame) -> DataFra
         F.min("document_type").alias("norm_label"))
     dt = F.col("document_type")
     joined = (
-        per_label.join(broadcast_if_small(exact), dt == F.col("exact_label"), "left")
-        .join(broadcast_if_small(norm), F.upper(trim_ws(dt)) == F.col("norm"), "left")
+        per_label.join(exact, dt == F.col("exact_label"), "left")
+        .join(norm, F.upper(trim_ws(dt)) == F.col("norm"), "left")
     )
     kind = (
         F.when(F.col("exact_label").isNotNull(), "exact")
@@ -316,7 +315,7 @@ def route_mix(records: DataFrame, prompts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_distinct("file_name").alias("files"))
     sizes = prompts.where(F.col("document_type").isNotNull()).groupBy(
         F.col("document_type").alias("p_type")).agg(F.count(F.lit(1)).alias("spec_size"))
-    joined = per_label.join(broadcast_if_small(sizes), F.col("document_type") == F.col("p_type"), "left")
+    joined = per_label.join(sizes, F.col("document_type") == F.col("p_type"), "left")
     size = F.coalesce(F.col("spec_size"), F.lit(0)).cast("bigint")
     route = (
         F.when(F.col("document_type") == F.lit(NO_MATCH), "no_match")

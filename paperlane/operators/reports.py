@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from paperlane.functions import json as J
 from paperlane.functions.ranking import nearest_rank_percentiles, top_k_per_group
 from paperlane.functions.records import newest_per_file
-from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.sql_fragments import NEWEST_RECORDS, PAYLOAD
 from paperlane.functions.text import file_kind, month_start, trim_ws
 from paperlane.operators.registry import NO_MATCH
@@ -114,7 +113,7 @@ def type_fields(prompts: DataFrame) -> DataFrame:
 
 def field_fill_rates(records: DataFrame, prompts: DataFrame) -> DataFrame:
     """How often each requested field was filled by a file's newest extraction."""
-    fields = broadcast_if_small(type_fields(prompts))
+    fields = type_fields(prompts)
     candidates = records.select("file_name", "document_type", "extract_json", "created_at", "batch_id").join(
         fields.select("spec_type"), F.col("document_type") == F.col("spec_type"), "left_semi")
     newest = newest_per_file(candidates).join(fields, F.col("document_type") == F.col("spec_type"))
@@ -246,7 +245,7 @@ def stale_extractions(records: DataFrame, prompts: DataFrame) -> DataFrame:
     # The newest record's answers are parsed again after the shuffle rather
     # than shuffling a parsed map for every record.
     newest = newest_per_file(extracted)
-    fields = broadcast_if_small(type_fields(prompts))
+    fields = type_fields(prompts)
     joined = newest.join(fields, F.col("document_type") == F.col("spec_type"), "left")
     keys = F.map_keys(J.response_object("extract_json"))
     current = F.coalesce(F.col("current_fields"), F.array().cast("array<string>"))

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlane.backends.rules import RuleBackend
-from paperlane.functions.sizing import broadcast_if_small
 from paperlane.functions.text import document_text, file_kind, is_utf8, stage_uri
 from paperlane.operators.registry import NO_MATCH, extraction_specs, resolved_descriptions
 from paperlane.session import fresh_dir, work_root
@@ -57,9 +56,9 @@ def attach_specs(classified: DataFrame, prompts: DataFrame) -> DataFrame:
     Labels match prompt types exactly; the registry side is one row per type
     and is broadcast after its size is checked.
     """
-    specs = broadcast_if_small(extraction_specs(prompts).select(
+    specs = extraction_specs(prompts).select(
         F.col("document_type").alias("spec_type"), "spec",
-        F.filter("fields", lambda f: f.isNotNull()).alias("fields")))
+        F.filter("fields", lambda f: f.isNotNull()).alias("fields"))
     return classified.join(specs, F.col("document_type") == F.col("spec_type"), "left").drop("spec_type")
 
 
@@ -121,8 +120,7 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
         .when(F.col("answers").isNotNull(), F.to_json(F.struct(F.col("answers").alias("response")))),
     )
     if backend.expensive:
-        descriptions = broadcast_if_small(
-            resolved_descriptions(doc_types).withColumnRenamed("document_type", "desc_type"))
+        descriptions = resolved_descriptions(doc_types).withColumnRenamed("document_type", "desc_type")
         extracted = extracted.join(descriptions, F.col("document_type") == F.col("desc_type"), "left").drop("desc_type")
 
     validated = backend.validate(extracted)
@@ -241,7 +239,7 @@ def extract_fields(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, b
         files = files.where(F.col("error").isNull()).select(
             "file_name", "error", document_text("content").alias("text"))
     classified = backend.classify(files, doc_types).withColumn("document_type", F.upper("answer"))
-    specs = broadcast_if_small(extraction_specs(prompts).select(F.col("document_type").alias("spec_type"), "spec"))
+    specs = extraction_specs(prompts).select(F.col("document_type").alias("spec_type"), "spec")
     routed = classified.join(specs, F.col("document_type") == F.col("spec_type")).where(
         F.col("error").isNull() & (F.col("document_type") != F.lit(NO_MATCH)) & (F.size("spec") > 0)
     ).withColumn("route", F.lit("extract"))

@@ -39,6 +39,9 @@ SCHEMAS = {
         "value string, edited_at timestamp_ntz"
     ),
 }
+# The archive of files whose records people have checked against their text.
+SCHEMAS["reviewed_files"] = SCHEMAS["stage_files"]
+SCHEMAS["reviewed_records"] = "record_id bigint, " + SCHEMAS["raw_records"]
 
 RECORD_COLUMNS = [
     "file_name", "file_url", "document_type", "extract_json", "validation_json",
