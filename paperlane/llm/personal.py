@@ -24,7 +24,11 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 USER_INFO = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-IDENTIFIER = re.compile(r"(?: ?(?:no|nr|number|id)\b\.?)?[ :#=]{1,3}((?=[A-Z0-9 -]*[0-9]{4})[A-Z0-9]+(?:[ -]?[A-Z0-9]{2,})*)", re.I)
+CUE_END = re.compile(r"(?: ?(?:no|nr|number|id)\b\.?)?[ :#=]{1,3}", re.I)
+GROUP = re.compile(r"[ -]?(?![0-9]+(?:st|nd|rd|th)\b)([A-Z0-9]+)", re.I | re.A)
+SERIES = re.compile(r"[A-Z]{1,2}[ -][0-9]{5}")
+IBAN_START = re.compile(r"[A-Z]{2}[0-9]{2}", re.I | re.A)
+LONGEST_ACCOUNT = 34
 DIGITS = frozenset("0123456789")
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
@@ -87,10 +91,41 @@ def _login(scan: _Scan, at: int) -> None:
         scan.take(4, start, found.end(), True)
 
 
+def is_iban(written: str) -> bool:
+    """Whether letters and digits without separators have the form and the check digits of an IBAN."""
+    if len(written) < 15 or not IBAN_START.match(written):
+        return False
+    return int("".join(str(int(c, 36)) for c in written[4:] + written[:4])) % 97 == 1
+
+
 def _account(scan: _Scan, after: int) -> None:
-    found = IDENTIFIER.match(scan.text, after)
-    if found and found.start(1) >= scan.ends[5]:
-        scan.take(5, found.start(1), found.end(1), 6 <= len(found[1].replace(" ", "").replace("-", "")) <= 34)
+    """Take the groups with digits after a cue, up to the first ordinary word.
+
+    Groups of letters belong to the number only as a series before it, as the
+    bank code of an IBAN, or where an IBAN's check digits need them.
+    """
+    cue = CUE_END.match(scan.text, after)
+    if not cue or cue.end() < scan.ends[5]:
+        return
+    start = at = end = cue.end()
+    held, plain = "", True
+    while (found := GROUP.match(scan.text, at)) and len(held) + len(found[1]) <= LONGEST_ACCOUNT:
+        group = found[1]
+        if plain and (group.isalpha() or (held and len(group) == 1)):
+            series = not held and SERIES.match(scan.text, at)
+            bank = len(held) == len(group) == 4 and IBAN_START.match(held) and held.isupper() == group.isupper()
+            plain = bool(series or bank)
+            if not plain and (is_iban(held) or not IBAN_START.match(held)):
+                break
+        held, at = held + group, found.end()
+        if plain and not group.isalpha():
+            end = at
+        elif not plain and is_iban(held):
+            end = at
+            break
+    number = scan.text[start:end]
+    if len(number.replace(" ", "").replace("-", "")) >= 6 and re.search("[0-9]{4}", number):
+        scan.take(5, start, end, True)
 
 
 def finder() -> Callable[[str], list[Span]]:

@@ -43,5 +43,22 @@ def test_redaction(spark):
     assert out == {0: "Write to <EMAIL> or <PHONE>.", 1: "IBAN: <ACCOUNT>, see <LOGIN>/x", 2: None, 3: "nothing here"}
 
 
+def test_account_numbers_inside_sentences():
+    find = personal.finder()
+    for text, expected in {
+        "IBAN DE02120300000000202051 was used for the payment": "IBAN <ACCOUNT> was used for the payment",
+        "Her IBAN is below. IBAN: GB82 WEST 1234 5698 7654 32 belongs to the shop": "Her IBAN is below. IBAN: <ACCOUNT> belongs to the shop",
+        "pay to iban nl91 abna 0417 1643 00 before noon": "pay to iban <ACCOUNT> before noon",
+        "IBAN MT84 MALT 0110 0001 2345 MTLC AST0 01S is Maltese": "IBAN <ACCOUNT> is Maltese",
+        "IBAN GB00 WEST 1234 5698 7654 32 has wrong check digits": "IBAN <ACCOUNT> has wrong check digits",
+        "account no. 12345678 2nd reminder": "account no. <ACCOUNT> 2nd reminder",
+        "passport C 1234567 expired": "passport <ACCOUNT> expired",
+        "account holders should read the 2019 report": "account holders should read the 2019 report",
+        "the account 2019 was closed": "the account 2019 was closed",
+        "account 1234 5678 " + "1111 " * 9 + "in a table": "account <ACCOUNT> 1111 1111 1111 in a table",
+    }.items():
+        assert personal.redact(text, [span for span in find(text) if span[1] == 5]) == expected
+
+
 def test_empty_table(spark):
     assert personal.find_in_texts(documents(spark, [])).count() == 0
