@@ -134,13 +134,13 @@ def finder() -> Callable[[str], list[Span]]:
     for anchor, parser in (("@", _email), ("+", _phone), ("://", _login), *((digit, _digit) for digit in "0123456789")):
         anchors.add_word(anchor, (parser, len(anchor) - 1))
     for cue in CUES:
-        for written in (cue, cue.upper(), cue.capitalize()):
-            anchors.add_word(written, (_account, -1))
+        anchors.add_word(cue, (_account, -1))
     anchors.make_automaton()
 
     def find(text: str) -> list[Span]:
         scan = _Scan(text, [0] * len(KINDS), [])
-        for end, (parser, back) in anchors.iter(text):
+        # Only ASCII letters are lowered, as others could change the length and so the offsets.
+        for end, (parser, back) in anchors.iter(text.encode().lower().decode()):
             parser(scan, end - back)
         return sorted(scan.spans)
 

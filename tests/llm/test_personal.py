@@ -60,5 +60,12 @@ def test_account_numbers_inside_sentences():
         assert personal.redact(text, [span for span in find(text) if span[1] == 5]) == expected
 
 
+def test_cues_in_any_spelling():
+    find = personal.finder()
+    for cue in ("Social Security number", "SOCIAL Security", "social security", "Iban", "iBAN", "PassPort no.", "\u0130\u0130 SSN"):
+        text = f"{cue}: 123-45-6789 is made up"
+        assert personal.redact(text, find(text)) == f"{cue}: <ACCOUNT> is made up"
+
+
 def test_empty_table(spark):
     assert personal.find_in_texts(documents(spark, [])).count() == 0
