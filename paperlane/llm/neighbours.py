@@ -9,7 +9,9 @@ until enough candidates are found; those are scored exactly.
 
 The rows are dealt at random into blocks of bounded size, each with a forest of
 its own, and the queries meet every block. A vector that occurs many times is
-thereby spread over the blocks like any other rows.
+thereby spread over the blocks like any other rows. A forest holds each vector
+of its block once, so copies do not crowd out other candidates; the rows of the
+chosen vectors are looked up afterwards.
 """
 
 from __future__ import annotations
@@ -81,6 +83,40 @@ def search(queries: np.ndarray, vectors: np.ndarray, forest: Forest) -> list[np.
     return candidates
 
 
+@dataclass(frozen=True)
+class Distinct:
+    """A block's different vectors; those of `vectors[i]` are the rows `rows[first[i]:first[i + 1]]`, smallest id first."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    rows: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Distinct:
+        order = np.argsort(ids, kind="stable")
+        ids, vectors = ids[order], vectors[order] + 0.0  # makes -0.0 and 0.0 the same bytes
+        _, example, group = np.unique(vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        rows = np.argsort(group, kind="stable")
+        return cls(ids, vectors[example], rows, np.searchsorted(group[rows], np.arange(len(example) + 1)))
+
+    def best(self, query_id: int, query: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the `count` best rows among the candidate vectors, without the query's own."""
+        scores = self.vectors[candidates] @ query
+        own = np.searchsorted(self.ids, query_id, side="right") - np.searchsorted(self.ids, query_id)
+        enough = count + own
+        if len(scores) > enough:
+            near = scores >= np.partition(scores, -enough)[-enough]
+            candidates, scores = candidates[near], scores[near]
+        sizes = np.minimum(self.first[candidates + 1] - self.first[candidates], enough)
+        at = np.arange(sizes.sum()) + np.repeat(self.first[candidates] - np.cumsum(sizes) + sizes, sizes)
+        ids, scores = self.ids[self.rows[at]], np.repeat(scores, sizes)
+        others = ids != query_id
+        ids, scores = ids[others], scores[others]
+        best = np.lexsort((ids, -scores))[:count]
+        return ids[best], scores[best]
+
+
 def _matrix(column: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
 
@@ -115,15 +151,13 @@ def nearest(vectors: DataFrame, queries: Column, count: int = NEIGHBOURS, forest
     def best_of_block(asked: pa.Table, held: pa.Table) -> pa.Table:
         out: dict[str, list[np.ndarray]] = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
         if len(asked) and len(held):
-            query_ids, ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-            wanted, data = _matrix(asked["vector"], dimensions), _matrix(held["vector"], dimensions)
-            for query_id, query, candidates in zip(query_ids, wanted, search(wanted, data, forest), strict=True):
-                candidates = candidates[ids[candidates] != query_id]
-                scores = data[candidates] @ query
-                best = np.lexsort((ids[candidates], -scores))[:count]
-                out["query_id"].append(np.full(len(best), query_id))
-                out["vec_id"].append(ids[candidates[best]])
-                out["score"].append(scores[best])
+            query_ids, wanted = asked["vec_id"].to_numpy(), _matrix(asked["vector"], dimensions)
+            data = Distinct.of(held["vec_id"].to_numpy(), _matrix(held["vector"], dimensions))
+            for query_id, query, candidates in zip(query_ids, wanted, search(wanted, data.vectors, forest), strict=True):
+                ids, scores = data.best(query_id, query, candidates, count)
+                out["query_id"].append(np.full(len(ids), query_id))
+                out["vec_id"].append(ids)
+                out["score"].append(scores)
         return pa.table({name: np.concatenate(parts) for name, parts in out.items()})
 
     asked = dealt(rows.where(queries).dropDuplicates(["vec_id"]), "query_block", "row_block")

@@ -36,6 +36,29 @@ def test_recall_over_blocks(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_copies_leave_room_for_other_neighbours(spark):
+    rng = np.random.default_rng(8)
+    topics = rng.normal(size=(40, 64))
+    data = topics[np.arange(15_000) % 40] + 0.65 * rng.normal(size=(15_000, 64))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    data[1::3] = data[0]  # one vector of the first topic holds a third of the rows
+    ids = np.arange(len(data))
+    queries = ids[(ids % 40 == 0) & (ids % 3 != 1)]
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, data, strict=True)], "vec_id long, embedding array<double>")
+    hits = dict.fromkeys(queries.tolist(), 0)
+    worst = {query: exact(ids, data, query, 20)[-1][1] - 1e-9 for query in hits}
+    for row in neighbours.nearest(table, F.col("vec_id").isin(list(hits)), 20).collect():
+        hits[row["query_id"]] += row["score"] >= worst[row["query_id"]]
+    assert min(hits.values()) >= 18
+
+
+def test_copies_in_order_of_id(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [2.0, -0.0], [2.0, 0.0], [2.0, 5.0]]
+    table = spark.createDataFrame([(i, vectors[i % 5]) for i in range(50)], "vec_id long, embedding array<double>")
+    out = neighbours.nearest(table, F.col("vec_id") == 0, 7).orderBy("rank").collect()
+    assert [r["vec_id"] for r in out] == [2, 3, 4, 7, 8, 9, 12]
+
+
 def test_few_rows_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5, 9.0])], "vec_id long, embedding array<float>")
     out = neighbours.nearest(table, F.col("vec_id") == 0, 20).orderBy("rank").collect()
