@@ -1,8 +1,10 @@
 """Line-first cleaning of web text.
 
-Each line is judged on its own: by punctuation and symbols, by whether it reads
-like navigation, and by boilerplate phrases. Lines that fail are removed, and a
-document that loses too large a share of its words this way is rejected.
+Each line is judged by punctuation and symbols, by whether it reads like
+navigation, and by boilerplate phrases. Lines without end punctuation are judged
+together with their neighbours, which tell a menu from a heading. Lines that
+fail are removed, and a document that loses too large a share of its words this
+way is rejected.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from paperlane.llm import bytescan
 from paperlane.llm.texts import map_texts, read_table
 
 SYMBOLS = b"#*$%&|<>"
-LINE_END = b".!?:;,\"')]}\x9d\x99\xbb\x82\x81\xa6"  # last bytes of closing marks, also of typographic ones
-SEPARATORS = b"|>\xbb"  # between the entries of a menu
+LINE_END = [mark.encode() for mark in ".!?:;,\"')]}”’»…。！？؟।۔"]
+SEPARATORS = b"|>"  # between the entries of a menu, like the closing guillemet
 # Phrases of notices and page furniture, in lower case.
 BOILERPLATE = (
     "all rights reserved", "terms of service", "terms of use", "privacy policy", "cookie policy", "use cookies",
@@ -39,6 +41,9 @@ class LineRules:
     exclamation_share: float = 0.25
     menu_separators: int = 3
     menu_words: int = 3
+    menu_lines: int = 3
+    menu_entry_bytes: int = 48
+    heading_words: int = 10
     boilerplate_words: int = 25
     max_lost_share: float = 0.5
 
@@ -49,7 +54,7 @@ def _is_in(characters: bytes) -> np.ndarray:
     return table
 
 
-IS_SYMBOL, IS_END, IS_SEPARATOR = map(_is_in, (SYMBOLS, LINE_END, SEPARATORS))
+IS_SYMBOL, IS_SEPARATOR, IS_STOP = map(_is_in, (SYMBOLS, SEPARATORS, b".!?"))
 
 
 @dataclass(frozen=True)
@@ -77,16 +82,67 @@ def _counts(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return total[ends] - total[starts]
 
 
+def _stands_at(mark: bytes, data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the character whose last byte is at `last` is `mark`."""
+    return np.logical_and.reduce([data[np.maximum(last - k, 0)] == byte for k, byte in enumerate(reversed(mark))])
+
+
+def _goes_on(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a text can go on in the middle of a sentence at `at`: with a letter that is not a capital."""
+    lead, second = data[at], data[np.minimum(at + 1, len(data) - 1)]
+    capital = ((lead == 0xC3) & (second < 0x9F)) | ((lead == 0xCE) & (second < 0xAC)) | ((lead == 0xD0) & (second < 0xB0))
+    mark = (lead == 0xC2) | (lead == 0xE2)  # quotation marks, dashes and bullets
+    return ((lead >= 0x61) & (lead <= 0x7A)) | ((lead >= 0x80) & ~capital & ~mark)
+
+
+def unfinished_lines(chunk: bytescan.Chunk, lines: Lines, rules: LineRules) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines have no end punctuation, and which of these are menu entries or fragments of prose.
+
+    Several very short ones in a row are a menu; fewer are headings. One longer
+    than a heading is a fragment, unless it holds the end of a sentence or goes
+    on in the line below, as in text wrapped at a fixed width.
+    """
+    data, unended, failed = chunk.data, *np.zeros((2, len(lines.words)), dtype=bool)
+    held = np.flatnonzero(lines.words > 0)
+    if not len(held):
+        return unended, failed
+    inside = np.flatnonzero(bytescan.IS_WORD_BYTE[data])
+    begin = inside[np.searchsorted(inside, lines.starts[held])]
+    last = inside[np.searchsorted(inside, lines.ends[held]) - 1]
+    rows, words = bytescan.row_of(lines.first)[held], lines.words[held]
+    is_open = ~np.logical_or.reduce([_stands_at(mark, data, last) for mark in LINE_END])
+
+    entry = is_open & (words <= rules.menu_words) & (last - begin < rules.menu_entry_bytes)
+    new = np.ones(len(held), dtype=bool)
+    new[1:] = (entry[1:] != entry[:-1]) | (rows[1:] != rows[:-1])
+    run = np.cumsum(new) - 1
+    menu = entry & (np.bincount(run)[run] >= rules.menu_lines)
+
+    long = is_open & (words > rules.heading_words)
+    below, goes_on = np.zeros((2, len(held)), dtype=bool)
+    below[:-1] = (rows[1:] == rows[:-1]) & (held[1:] == held[:-1] + 1)
+    goes_on[:-1] = below[:-1] & _goes_on(data, begin[1:])
+    # Wrapped lines can also go on with a name or a number; most others of such a text show that it is wrapped.
+    wrapped = 2 * np.bincount(rows, long & goes_on) > np.bincount(rows, long & below)
+    stops = IS_STOP[data]
+    stops[:-1] &= ~bytescan.IS_WORD_BYTE[data[1:]]
+    fragment = long & ~goes_on & ~(below & wrapped[rows]) & (_counts(stops, lines.starts[held], lines.ends[held]) == 0)
+    unended[held], failed[held] = is_open, menu | fragment
+    return unended, failed
+
+
 def failed_lines(chunk: bytescan.Chunk, lines: Lines, rules: LineRules) -> np.ndarray:
     """Which lines fail one of the rules; lines without words never do."""
     data, size = chunk.data, np.maximum(lines.ends - lines.starts, 1)
     symbols = _counts(IS_SYMBOL[data], lines.starts, lines.ends) > rules.symbol_share * size
     shouted = _counts(data == 0x21, lines.starts, lines.ends) > rules.exclamation_share * np.maximum(lines.words, 1)
-    separators = _counts(IS_SEPARATOR[data], lines.starts, lines.ends)
+    is_separator = IS_SEPARATOR[data]
+    is_separator[1:] |= (data[1:] == 0xBB) & (data[:-1] == 0xC2)
+    separators = _counts(is_separator, lines.starts, lines.ends)
     menu = (separators >= rules.menu_separators) & (separators * rules.menu_words >= lines.words)
-    open_end = ~IS_END[data[np.maximum(lines.ends - 1, 0)]]
-    menu |= open_end & (lines.words <= rules.menu_words) & (separators > 0)
-    failed = symbols | (shouted & (lines.words > rules.menu_words)) | menu
+    unended, unfinished = unfinished_lines(chunk, lines, rules)
+    menu |= unended & (lines.words <= rules.menu_words) & (separators > 0)
+    failed = symbols | (shouted & (lines.words > rules.menu_words)) | menu | unfinished
     lowered = bytescan.LOWER_ASCII[data].tobytes()
     for phrase in BOILERPLATE:
         at = lowered.find(phrase.encode())

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from paperlane.llm import lines
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -48,5 +50,35 @@ def test_navigation_and_notices_are_removed(spark):
     assert out[2]["text"] == "" and not out[2]["kept"]
 
 
+def cleaned(text):
+    return next(lines.clean_column(pa.array(["Home\nNews", text, "Contact"]).slice(1, 1), lines.LineRules())).decode()
+
+
+def test_menus_without_separators_are_removed():
+    body = "Our shop opened in 1990.\nIt sells tea and coffee."
+    menu = "Home\nProducts\nAbout us\n\nContact \r\nТовары и цены"
+    assert cleaned(f"{menu}\n{body}\n{menu}") == "\n".join(["", body, ""])
+    texts = pa.array(["Home\nNews", "Products\nAbout us", "Contact"])
+    assert [x.decode() for x in lines.clean_column(texts, lines.LineRules())] == texts.to_pylist()
+
+
+def test_headings_and_wrapped_prose_stay():
+    for text in (
+        "Tea\nWhere it grows\nTea grows in warm and wet places.\n\nHow to brew a good cup at home\nBoil the water first.",
+        "The old road leads from the harbour up to the market of\nLisbon and from there along the river, past the mills and\n"
+        "the gardens that the town laid out for its visitors, to the\nbridge. Nobody uses it today.",
+        "Où il a dû\nIl est venu.",
+        "这是一个没有标点的长句子它在固定的宽度处换行\n" * 4 + "完。",
+    ):
+        assert cleaned(text) == text
+
+
+def test_fragments_of_prose_are_removed():
+    fragment = "The museum shows more than two hundred paintings from the collection of the"
+    assert cleaned(f"It opens at nine.\n{fragment}\nTickets are sold at the door.\n{fragment}") == "It opens at nine.\nTickets are sold at the door."
+    whole = f"Children pay half. {fragment}"
+    assert cleaned(whole) == whole
+
+
 def test_empty_table(spark):
     assert lines.judge_texts(documents(spark, [])).count() == 0
