@@ -1,18 +1,18 @@
 """Passages that stand in more than one place of a corpus, to the byte.
 
-Every string of WINDOW bytes that starts in two places is found by ordering the
-strings digit by digit, most significant first, and going on only with groups
-that still have two members. Nothing is ordered beyond WINDOW bytes.
-
-1. The first digit of a string is its anchor: of its pieces of ANCHOR bytes, the
-   one with the smallest hash. Neighbouring strings mostly share their anchor,
-   so only one entry per anchor has to be counted. An anchor that stands in one
-   place alone settles all its strings as unique.
-2. The second digit is the whole passage of neighbouring strings with the same
-   anchor. Passages that are equal throughout are settled as repeated.
+Every string of WINDOW bytes that starts in two places is found by grouping the
+strings by hashes, coarse ones first, and going on only with groups that still
+have two members. The strings themselves are never put in order of their bytes.
+
+1. The first hash of a string is that of its anchor: of its pieces of ANCHOR
+   bytes, the one with the smallest hash. Neighbouring strings mostly share
+   their anchor, so only one entry per anchor has to be counted. An anchor that
+   stands in one place alone settles all its strings as unique.
+2. The second hash is that of the whole passage of neighbouring strings with the
+   same anchor. Passages that are equal throughout are settled as repeated.
 3. What is left are passages that are alike in part, at the edges of copies and
    around edits. Only of these are the bytes brought together, one example of
-   each passage, and ordered string by string.
+   each passage, and the hashes of their strings compared.
 
 Equality is that of 64-bit hashes.
 """
