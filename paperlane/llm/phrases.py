@@ -4,15 +4,15 @@ Every word starts a suffix: itself and up to three words after it in the same
 piece of text. Suffixes are sent by their leading words to tasks, which sort
 them by multikey three-way quicksort, one word after the other. Rows equal in a
 word stay together, so the size of such a partition is the count of the phrase
-it shares; partitions too small for any frequent phrase are abandoned. Word
-pairs are counted first, so that only suffixes that begin with a frequent pair
-are sent whole. Words are compared by 64-bit hashes of language and word.
+it shares; partitions too small for any frequent phrase are abandoned. Words are
+counted first, as no frequent phrase holds a rare one. They are compared by
+64-bit hashes of language and word.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +75,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = _language_numbers(batch.column(0))
-            for chunk in bytescan.chunks(batch.column(1), 8 * bytescan.CHUNK_BYTES):
+            for chunk in bytescan.chunks(batch.column(1), 4 * bytescan.CHUNK_BYTES):
                 starts, ends, keys, _ = split_words(chunk, numbers[chunk.first_row :])
                 keys, where, counts = np.unique(keys, return_index=True, return_counts=True)
                 raw = bytescan.LOWER_ASCII[chunk.data].tobytes()
@@ -91,51 +91,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return words.groupBy("key", "lang", "word").agg(F.sum("count").alias("count"))
 
 
-def _combined(docs: DataFrame, suffixes: Callable[[np.ndarray, np.ndarray], np.ndarray], names: list[str]) -> DataFrame:
-    """What `suffixes` makes of the keys and lengths in each chunk, equal rows combined into one with their count."""
-
-    def combine(parts: list[np.ndarray]) -> pa.RecordBatch:
-        rows = np.concatenate(parts, axis=1)
-        mark = np.zeros(rows.shape[1], dtype=np.uint64)
-        for column in rows:
-            mark = bytescan.mix(mark + column)
-        _, where, counts = np.unique(mark, return_index=True, return_counts=True)
-        rows = rows[:, where]
-        order = np.argsort(rows[0])  # rows of equal beginnings side by side take less room in the shuffle
-        return pa.RecordBatch.from_arrays([*map(pa.array, rows[:, order].view(np.int64)), pa.array(counts[order])], names=[*names, "count"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            numbers = _language_numbers(batch.column(0))
-            for chunk in bytescan.chunks(batch.column(1)):
-                _, _, keys, left = split_words(chunk, numbers[chunk.first_row :])
-                parts.append(suffixes(keys, left))
-                size += parts[-1].shape[1]
-                if size >= GROUP_WORDS:
-                    yield combine(parts)
-                    parts, size = [], 0
-        if parts:
-            yield combine(parts)
-
-    return _texts(docs).mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "count"]))
-
-
-def _pair_keys(keys: np.ndarray) -> np.ndarray:
-    """A key for each word with the next one."""
-    return bytescan.mix(keys[:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + keys[1:])
-
-
-def frequent_pairs(docs: DataFrame, words: DataFrame, least: int) -> np.ndarray:
-    """A filter that lets through the keys of all word pairs found `least` times or more."""
-    known = keyfilter.build(words.where(F.col("count") >= least), "key")
-
-    def pairs(keys: np.ndarray, left: np.ndarray) -> np.ndarray:
-        often = keyfilter.passes(known, keys)
-        return _pair_keys(keys)[(left[:-1] > 1) & often[:-1] & often[1:]][None]
-
-    counts = _combined(docs, pairs, ["pair"]).groupBy("pair").agg(F.sum("count").alias("count"))
-    return keyfilter.build(counts.where(F.col("count") >= least), "pair")
+def _combine(suffixes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct suffix once, with its count; those that begin alike come side by side."""
+    words = np.concatenate(suffixes, axis=1)
+    rest = words[-1]
+    for column in words[-2::-1]:
+        rest = bytescan.mix(rest + column)
+    lead = (words[0] >> np.uint64(48) << np.uint64(48)) | (words[1] >> np.uint64(48) << np.uint64(32))
+    words = words[:, np.argsort(lead | rest >> np.uint64(32))]
+    new = np.ones(words.shape[1], dtype=bool)
+    new[1:] = (words[:, 1:] != words[:, :-1]).any(axis=0)
+    starts = np.flatnonzero(new)
+    return words[:, starts], np.diff(np.append(starts, len(new)))
 
 
 def sorted_counts(columns: list[np.ndarray], counts: np.ndarray, least: int, common: set[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,39 +137,58 @@ def sorted_counts(columns: list[np.ndarray], counts: np.ndarray, least: int, com
 def count_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """All phrases of 2 to `longest` words found `least` times or more: keys (of their words, in order) and count."""
     total = words.agg(F.sum("count")).first()[0] or 0
-    pairs = frequent_pairs(docs, words, least)
+    known = keyfilter.build(words.where(F.col("count") >= least), "key")
     # Fewer than COMMON_SHARE rows, whatever the corpus.
     common = words.where(F.col("count") * COMMON_SHARE > total).select("key").toArrow()["key"].to_numpy()
     common = np.append(common.view(np.uint64), np.uint64(0))
     very_common = set(common.tolist())
     groups = total // GROUP_WORDS + 1
     names = [f"w{i}" for i in range(longest)]
+    schema = ", ".join(f"{name} long" for name in [*names, "count"])
 
     def suffixes(keys: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """The group each suffix goes to, and its words."""
-        size = len(keys)
-        often = np.zeros(size + longest, dtype=bool)
-        often[: max(size - 1, 0)] = keyfilter.passes(pairs, _pair_keys(keys)) & (left[:-1] > 1)
-        padded = np.append(keys, np.zeros(longest, dtype=np.uint64))
-        at = np.flatnonzero(often)
-        columns, going = [padded[at], padded[at + 1]], np.ones(len(at), dtype=bool)
-        for place in range(2, longest):
-            going &= often[at + place - 1]
+        """The suffixes of two words or more, each cut before its first rare word."""
+        often = keyfilter.passes(known, keys)
+        joined = np.zeros(len(keys) + longest, dtype=bool)  # whether the next word goes on with this one
+        joined[: max(len(keys) - 1, 0)] = (left[:-1] > 1) & often[:-1] & often[1:]
+        at, padded = np.flatnonzero(joined), np.append(keys, np.zeros(longest, dtype=np.uint64))
+        columns, going = [padded[at]], np.ones(len(at), dtype=bool)
+        for place in range(1, longest):
+            going &= joined[at + place - 1]
             columns.append(np.where(going, padded[at + place], np.uint64(0)))
-        # Suffixes go by their first two words, and by more as long as all of them are very common.
+        return np.stack(columns)
+
+    def routed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        """Suffixes go by their first two words, and by more as long as all of them are very common."""
+        columns, counts = _combine(parts)
         route, all_common = bytescan.mix(columns[0]), np.isin(columns[0], common)
         for place, column in enumerate(columns[1:]):
             route = np.where(all_common | (place == 0), bytescan.mix(route + column), route)
             all_common &= np.isin(column, common)
-        return np.stack([route % np.uint64(groups), *columns])
+        group = (route % np.uint64(groups)).view(np.int64)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (group, *columns.view(np.int64), counts))], names=["group", *names, "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            numbers = _language_numbers(batch.column(0))
+            for chunk in bytescan.chunks(batch.column(1)):
+                _, _, keys, left = split_words(chunk, numbers[chunk.first_row :])
+                parts.append(suffixes(keys, left))
+                size += parts[-1].shape[1]
+                if size >= GROUP_WORDS:
+                    yield routed(parts)
+                    parts, size = [], 0
+        if size:
+            yield routed(parts)
 
     def count(table: pa.Table) -> pa.Table:
         columns = [table[name].to_numpy().view(np.uint64) for name in names]
         found, totals = sorted_counts(columns, table["count"].to_numpy(), least, very_common)
         return pa.table([*map(pa.array, np.ascontiguousarray(found.T).view(np.int64)), pa.array(totals)], names=[*names, "count"])
 
-    schema = ", ".join(f"{name} long" for name in [*names, "count"])
-    counts = _combined(docs, suffixes, ["group", *names]).groupBy("group").applyInArrow(count, schema)
+    sent = _texts(docs).mapInArrow(run, f"group long, {schema}")
+    counts = sent.groupBy("group").applyInArrow(count, schema)
     counts = counts.groupBy(*names).agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return counts.select(F.filter(F.array(*names), lambda key: key != 0).alias("keys"), "count")
 
