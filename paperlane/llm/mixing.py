@@ -21,7 +21,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 REPEATS = 2
 
-GROUP_ROWS = 1 << 16
+GROUP_ROWS = 1 << 12
 """About how many rows of one source are put in order by one task at a time."""
 
 
