@@ -30,7 +30,7 @@ LEAST = 30
 COVERED_PERCENT = 80
 BEST = 2000
 
-GROUP_WORDS = 1 << 20
+GROUP_WORDS = 1 << 18
 """A task sorts the suffixes of about this many words at a time."""
 
 COMMON_SHARE = 1000
@@ -75,7 +75,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = _language_numbers(batch.column(0))
-            for chunk in bytescan.chunks(batch.column(1), 4 * bytescan.CHUNK_BYTES):
+            for chunk in bytescan.chunks(batch.column(1), 2 * bytescan.CHUNK_BYTES):
                 starts, ends, keys, _ = split_words(chunk, numbers[chunk.first_row :])
                 keys, where, counts = np.unique(keys, return_index=True, return_counts=True)
                 raw = bytescan.LOWER_ASCII[chunk.data].tobytes()
