@@ -148,19 +148,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         totals[row["length"]] = row["pieces"]
     recipe = Recipe(totals, capacity)
 
-    numbered = pieces.join(firsts.drop("pieces"), ["length", "part"]).withColumn("number", F.col("number") + F.col("first"))
-    kept = [name for name in pieces.columns if name not in ("part", "number")]
-    numbered = numbered.select(*kept, "number")
-    schema = StructType([*numbered.schema.fields[:-1], *StructType.fromDDL("sequence_id long, offset long").fields])
-    length_at = kept.index("length")
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([*map(pa.array, recipe.place(lengths.to_numpy(), numbers.to_numpy()))], ["sequence_id", "offset"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *columns, numbers = batch.columns
-            placed = recipe.place(columns[length_at].to_numpy(), numbers.to_numpy())
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, placed)], names=schema.names)
-
-    return numbered.mapInArrow(run, schema)
+    # Only the lengths and numbers go to Python; the ids stay where they are.
+    kept = [name for name in pieces.columns if name not in ("part", "number")]
+    numbered = pieces.join(firsts.drop("pieces"), ["length", "part"])
+    placed = numbered.select(*kept, place("length", F.col("number") + F.col("first")).alias("placed"))
+    return placed.select(*kept, "placed.*")
 
 
 def pack_texts(docs: DataFrame, ranks: bpe.Ranks, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
