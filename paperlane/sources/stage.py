@@ -2,7 +2,7 @@
 
 The stage is a table of files (``file_name, path, length,
 modification_time, content``).  ``read_stage_folder`` builds the same table
-from a real folder of files with Spark's ``binaryFile`` source.  Listings
+from a real folder of files.  Listings
 never carry ``content``, so Catalyst prunes the bytes from the scan.
 """
 
@@ -13,55 +13,15 @@ from pyspark.sql import functions as F
 
 from paperlane.functions.sql_fragments import FILE_KIND
 from paperlane.functions.text import decode_utf8, file_kind, is_utf8, split_pages, stage_uri
-
-def _qualified(spark: SparkSession, root: str) -> str:
-    """The fully qualified form of a folder, as Spark writes it in ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    return p.getFileSystem(conf).makeQualified(p).toString().rstrip("/")
-
-
-def relative_names(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
-    """Add ``file_name``: ``path`` relative to ``root``."""
-    prefix = _qualified(spark, root) + "/"
-    alt = prefix.replace("file:/", "file:///", 1) if prefix.startswith("file:/") and not prefix.startswith("file:///") else prefix
-    name = F.when(F.startswith(F.col("path"), F.lit(prefix)), F.substring(F.col("path"), len(prefix) + 1, 1 << 30)) \
-        .when(F.startswith(F.col("path"), F.lit(alt)), F.substring(F.col("path"), len(alt) + 1, 1 << 30))
-    return files.withColumn("file_name", name)
-
-
-def _empty_files(spark: SparkSession, root: str) -> list[tuple]:
-    """Zero-length files under ``root`` (metadata only), which the binary
-    file source leaves out; hidden names ('_' or '.') are skipped like it does."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    it = base.getFileSystem(conf).listFiles(base, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        if st.getLen() == 0 and not st.getPath().getName().startswith(("_", ".")):
-            out.append((st.getPath().toString(), st.getModificationTime(), 0, bytearray()))
-    return out
+from paperlane.sources.folder import list_folder, with_contents
 
 
 def read_stage_folder(spark: SparkSession, root: str) -> DataFrame:
     """The stage table of a folder of files, names relative to ``root``.
 
-    Spark's binary file source skips names starting with '_' or '.' and
-    empty files; empty files are added back from the folder listing, because
-    an empty upload must still be reported.  Names are taken from ``path``,
-    which is not URL-encoded.
+    Every file counts: empty ones, and names starting with '_' or '.'.
     """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select(
-        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length", "content")
-    # Both branches turn the file time into a wall-clock time the same way.
-    empties = spark.createDataFrame(_empty_files(spark, root),
-                                    "path string, mtime_ms bigint, length bigint, content binary").select(
-        "path", F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modification_time"), "length", "content")
-    return relative_names(spark, df.unionByName(empties), root).select(
-        "file_name", "path", "length", "modification_time", "content")
+    return with_contents(list_folder(spark, root), root)
 
 
 def fetch_documents(documents: DataFrame, names: DataFrame) -> DataFrame:

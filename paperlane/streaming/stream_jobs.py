@@ -16,6 +16,7 @@ from paperlane.functions.text import file_kind, hour_start
 from paperlane.plans.process import DEFAULT_ROOT, append_records, conform_records, process_documents
 from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources.changes import normalized_action
+from paperlane.sources.folder import stream_listing, with_contents
 from paperlane.sources.stage import DEFAULT_NAME_BUCKETS, fetch_from_bucketed
 from paperlane.sources.tables import read_table, stream_table
 from paperlane.sources.uploads import UNSUPPORTED, finish_batch_summary
@@ -223,38 +224,25 @@ def process_new_documents(spark, base, now: str = "2027-01-01 00:00:00"):
     return read_event_results(spark, out)
 
 
-def stream_stage_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files added to a stage folder, as a stream of stage rows.
+def stream_stage_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Files added to a stage folder or overwritten there, as a stream of stage rows.
 
-    The file source remembers, in the query's checkpoint, which paths it has
-    seen; a path rewritten in place is not read again, so overwrites must come
-    through the change feed (``process_new_documents_run``).
+    Every trigger lists the folder and passes on the versions of files that the
+    query's state has not seen, with their bytes.
     """
-    from paperlane.sources.stage import relative_names
-
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary").option(
-        "recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(root)
-    return relative_names(spark, files, root).select(
-        "file_name", "path", "length",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "content")
+    return with_contents(stream_listing(spark, root), root)
 
 
 def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_dir: str, checkpoint: str,
-                             now: str, files_per_batch: int | None = None, batch_base: int = 0,
-                             backend=None, uri_root: str = DEFAULT_ROOT, trigger: str = "availableNow"):
+                             now: str, batch_base: int = 0, backend=None, uri_root: str = DEFAULT_ROOT,
+                             trigger: str = "availableNow"):
     """Process files as they land in a stage folder; one drain.
 
-    The file source hands each micro-batch the new files with their bytes, so
-    nothing rescans the stage.  Records are written per micro-batch under
-    ``batch_base`` + epoch with overwrite, so a replay replaces its batch.
-    Files rewritten in place are not seen again; route overwrites through the
-    change feed (``process_new_documents_run``).  Returns the run's summary.
+    Each micro-batch reads the bytes of its new and overwritten files only.
+    Records are written per micro-batch under ``batch_base`` + epoch with
+    overwrite, so a replay replaces its batch.  Returns the run's summary.
     """
-    files = stream_stage_folder(spark, root, files_per_batch)
+    files = stream_stage_folder(spark, root)
     counts: list[int] = []
 
     def handle(batch: DataFrame, epoch_id: int) -> None:

@@ -18,6 +18,9 @@ from tests.test_processing import FILES, registry as small_registry
 
 T0 = datetime(2026, 2, 1)
 
+# Made-up files that Spark's own file sources leave out or rename.
+ODD_NAMES = [("_a.pdf", b"x"), (".b.pdf", b"y"), ("_c/.d/e.PDF", b"z"), ("a%20b#1?.pdf", b"%"), ("zoë/ß.pdf", b""), ("_empty", b"")]
+
 
 def write_files(folder, files):
     for name, content in files:
@@ -29,11 +32,9 @@ def write_files(folder, files):
 
 def test_stage_folder_gives_same_records_as_table(spark, scratch_dir):
     root = os.path.join(scratch_dir, "stage docs")
-    files = [(f"inbox/2026/{n}", c) for n, c in FILES] + [("_hidden.pdf", b"x")]
+    files = [(f"inbox/2026/{n}", c) for n, c in FILES]
     write_files(root, files)
     folder = stage.read_stage_folder(spark, root)
-    names = sorted(r.file_name for r in folder.collect())
-    assert names == sorted(f"inbox/2026/{n}" for n, _ in FILES)  # '_' names are skipped by the source
     doc_types, prompts = small_registry(spark)
     from_folder = process_documents(folder, doc_types, prompts, 1, "2026-05-01 00:00:00")
     table = spark.createDataFrame([(f"inbox/2026/{n}", "x", len(c), T0, bytearray(c)) for n, c in FILES],
@@ -50,11 +51,25 @@ def test_stage_folder_stream(spark, scratch_dir):
         stream_stage_folder(spark, root).select("file_name", "length").writeStream.format("parquet")
         .option("path", out), ckpt)
     q()
-    write_files(root, FILES[3:])
+    write_files(root, FILES[3:] + ODD_NAMES)
+    q()
+    q()
+    write_files(root, [(FILES[0][0], b"another version")])
     q()
-    got = sorted(r.file_name for r in spark.read.parquet(out).collect())
-    # The streaming file source, like the batch one, does not deliver empty files.
-    assert got == sorted(n for n, c in FILES if c)
+    got = sorted((r.file_name, r.length) for r in spark.read.parquet(out).collect())
+    assert got == sorted([(n, len(c)) for n, c in FILES + ODD_NAMES] + [(FILES[0][0], len(b"another version"))])
+
+
+def test_every_file_of_a_folder_is_listed(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "stage docs")
+    many = [(f"{i % 7}/{i % 3}/{i}.pdf", b"%d" % i) for i in range(60)]
+    write_files(root, ODD_NAMES + many)
+    got = {r.file_name: bytes(r.content) for r in stage.read_stage_folder(spark, root).collect()}
+    assert got == dict(ODD_NAMES + many)
+    few = spark.read.format("folder_listing").option("tasks", 4).load(root)
+    assert sorted(r.file_name for r in few.collect()) == sorted(got)
+    os.makedirs(f"{root} empty")
+    assert stage.read_stage_folder(spark, f"{root} empty").count() == 0
 
 
 def test_listing_changes(spark):
