@@ -2,8 +2,7 @@
 
 Each function receives a pandas DataFrame of requests (one Arrow batch of a
 partition) and returns one answer per row.  Calls run inside
-``mapInPandas``: rows stay distributed, batches are bounded by
-``spark.sql.execution.arrow.maxRecordsPerBatch``, and a failure of one
+``mapInPandas``: rows stay distributed, and a failure of one
 batch is retried row by row so that one bad document only marks its own
 row with an error.
 
@@ -52,29 +51,39 @@ def _guarded(fn: Callable[[pd.DataFrame], pd.Series], retries: int,
 
 
 def _map_calls(df: DataFrame, inputs: list[str], fn, out_col: str, retries: int, mask: F.Column,
-               backoff: float = 0.0) -> DataFrame:
+               backoff: float = 0.0, batch_rows: int | None = None, max_calls: int | None = None) -> DataFrame:
     """Run ``fn`` over the ``inputs`` of rows where ``mask`` holds; add
-    ``out_col`` and ``<out_col>_error`` (NULL on rows not sent)."""
+    ``out_col`` and ``<out_col>_error`` (NULL on rows not sent).
+
+    File contents go to the function and no further: they are not among the
+    columns returned.
+    """
     call = _guarded(fn, retries, backoff)
     prepared = df.withColumn("_send", F.coalesce(mask, F.lit(False)))
-    schema = prepared.schema.simpleString()[len("struct<"):-1]
+    if max_calls:
+        prepared = prepared.coalesce(max_calls)  # each task has one call open at a time
+    kept = prepared.drop("content", "_send")
+    schema = kept.schema.simpleString()[len("struct<"):-1]
+    names = kept.columns
     out_schema = f"{schema},{out_col} string,{out_col}_error string"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.copy()
             answers = [None] * len(batch)
             errors = [None] * len(batch)
             send = batch["_send"].to_numpy().nonzero()[0]
-            if len(send):
-                got, errs = call(batch.iloc[send][inputs].reset_index(drop=True))
-                for j, i in enumerate(send):
+            size = batch_rows or max(len(send), 1)
+            for start in range(0, len(send), size):
+                part = send[start:start + size]
+                got, errs = call(batch.iloc[part][inputs].reset_index(drop=True))
+                for j, i in enumerate(part):
                     answers[i], errors[i] = got[j], errs[j]
-            batch[out_col] = answers
-            batch[f"{out_col}_error"] = errors
-            yield batch
+            out = batch[names].copy()
+            out[out_col] = answers
+            out[f"{out_col}_error"] = errors
+            yield out
 
-    return prepared.mapInPandas(run, out_schema).drop("_send")
+    return prepared.mapInPandas(run, out_schema)
 
 
 class CallableBackend:
@@ -89,11 +98,11 @@ class CallableBackend:
     expensive = True  # answers are checkpointed so no call is repeated
 
     def __init__(self, classify=None, extract=None, validate=None, retries: int = 1,
-                 backoff_seconds: float = 0.0, batch_rows: int | None = None):
+                 backoff_seconds: float = 0.0, batch_rows: int | None = None, max_calls: int | None = None):
         """``retries`` re-sends a failed batch after ``backoff_seconds``,
         doubling each time, before falling back to one row at a time.
-        ``batch_rows`` bounds the rows per call (documents are held whole in
-        memory); it sets the session's Arrow batch size when the plan is built.
+        ``batch_rows`` bounds the rows per call, and ``max_calls`` the calls that
+        are open at once across the cluster, for services that limit them.
         A function that needs a client (a connection, a model) should create
         it once per Python worker, for example in a module-level cache.
         """
@@ -101,11 +110,10 @@ class CallableBackend:
         self.retries = retries
         self.backoff = backoff_seconds
         self.batch_rows = batch_rows
+        self.max_calls = max_calls
 
     def _calls(self, df: DataFrame, inputs, fn, out_col, mask) -> DataFrame:
-        if self.batch_rows:
-            df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(self.batch_rows))
-        return _map_calls(df, inputs, fn, out_col, self.retries, mask, self.backoff)
+        return _map_calls(df, inputs, fn, out_col, self.retries, mask, self.backoff, self.batch_rows, self.max_calls)
 
     @staticmethod
     def _merge_error(df: DataFrame, col: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlane.operators import edits, maintenance, registry, reports, review
 from paperlane.plans import intake, process
@@ -326,6 +327,18 @@ def stage_churn(spark, base):
 
 # -- processing ---------------------------------------------------------------
 
+def _records(spark, base, records_dir: str | None) -> DataFrame:
+    return process.read_records(spark, records_dir) if records_dir else _t(spark, base, "raw_records")
+
+
+def _appended(fresh: DataFrame, records_dir: str | None) -> DataFrame:
+    """The new records, after adding them to a records table if one is given."""
+    if records_dir:
+        fresh = intake.written(fresh, "fresh")
+        process.append_records(fresh, records_dir)
+    return fresh
+
+
 def process_documents(spark, base, batch_id: int = DEFAULT_BATCH, now: str = DEFAULT_NOW, backend=None,
                       decoder=None):
     """One record per stage file: type, answers, verdict, locator, run id, error."""
@@ -358,12 +371,17 @@ def validate_extractions(spark, base, backend=None):
 
 
 def process_unprocessed_files(spark, base, file_names: list[str] | None = None, now: str = DEFAULT_NOW,
-                              batch_id: int | None = None, backend=None):
-    """Records for the stage files that have none yet, or for the files of the given names."""
-    records, files = _t(spark, base, "raw_records"), _t(spark, base, "stage_files")
+                              batch_id: int | None = None, backend=None, records_dir: str | None = None):
+    """Records for the stage files that have none yet, or for the files of the given names.
+
+    With ``records_dir``, the records table there decides, and the new records
+    are appended to it.
+    """
+    records, files = _records(spark, base, records_dir), _t(spark, base, "stage_files")
     batch_id = intake.next_batch_id(records) if batch_id is None else batch_id
-    return process.process_documents(intake.files_to_process(files, records, file_names), _t(spark, base, "doc_types"),
-                                     _t(spark, base, "type_prompts"), batch_id, now, backend)
+    fresh = process.process_documents(intake.files_to_process(files, records, file_names), _t(spark, base, "doc_types"),
+                                      _t(spark, base, "type_prompts"), batch_id, now, backend)
+    return _appended(fresh, records_dir)
 
 
 def process_uploads(spark, base, now: str = DEFAULT_NOW, backend=None):
@@ -372,10 +390,39 @@ def process_uploads(spark, base, now: str = DEFAULT_NOW, backend=None):
                                   _t(spark, base, "type_prompts"), now, backend)
 
 
-def reprocess_after_type_changes(spark, base, now: str = DEFAULT_NOW, backend=None):
-    """Fresh records for the unapproved files that changed questions or new types affect."""
-    names = ("type_saves", "doc_types", "type_prompts", "raw_records", "stage_files")
-    return intake.reprocess_after_type_changes(*(_t(spark, base, name) for name in names), now, backend)
+def upload_and_process(spark, base, stage_dir: str | None = None, records_dir: str | None = None, now: str = DEFAULT_NOW,
+                       backend=None):
+    """Store all uploads on the stage, process and append what each click sent, and report each click.
+
+    With ``stage_dir`` and ``records_dir`` the stage and the records table there
+    are carried on; without them the job starts an empty stage and a new table
+    from the stored records.
+    """
+    if records_dir is None:
+        records_dir = fresh_dir(spark, "records")
+        process.append_records(_t(spark, base, "raw_records"), records_dir)
+    names = ("uploads", "doc_types", "type_prompts")
+    return intake.upload_and_process(spark, stage_dir or f"{fresh_dir(spark, 'stage')}/files", records_dir,
+                                     *(_t(spark, base, name) for name in names), now, backend)
+
+
+def load_folder(spark, folder, stage_dir: str | None = None):
+    """Copy all files below a folder to the stage, and list the stage."""
+    stage_dir = stage_dir or f"{fresh_dir(spark, 'stage')}/files"
+    stage.load_folder(spark, folder, stage_dir)
+    return stage.read_bucketed_stage(spark, stage_dir).select(
+        "file_name", "length", F.sha2("content", 256).alias("content_sha256"))
+
+
+def reprocess_after_type_changes(spark, base, now: str = DEFAULT_NOW, backend=None, records_dir: str | None = None):
+    """Fresh records for the unapproved files that changed questions or new types affect.
+
+    With ``records_dir``, the records table there decides, and the new records
+    are appended to it.
+    """
+    tables = [_t(spark, base, name) for name in ("type_saves", "doc_types", "type_prompts")]
+    fresh = intake.reprocess_after_type_changes(*tables, _records(spark, base, records_dir), _t(spark, base, "stage_files"), now, backend)
+    return _appended(fresh, records_dir)
 
 
 def record_question_versions(spark, base):

@@ -8,14 +8,19 @@ so that appending never replaces an earlier run's records.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlane.functions.text import file_kind, stage_uri
 from paperlane.operators import edits, registry
-from paperlane.plans.process import DEFAULT_ROOT, append_records, failed_files, pick_files, process_documents, read_records
+from paperlane.plans.process import (
+    DEFAULT_ROOT, RUN, append_records, failed_files, pick_files, process_documents, read_records, read_runs, write_runs,
+)
 from paperlane.session import fresh_dir
+from paperlane.sources import uploads as sent_files
+from paperlane.sources.stage import put_documents
 from paperlane.sources.tables import RECORD_COLUMNS
 
 
@@ -65,6 +70,37 @@ def process_uploads(uploads: DataFrame, doc_types: DataFrame, prompts: DataFrame
     }).select("upload_id", *RECORD_COLUMNS)
 
 
+def upload_and_process(spark: SparkSession, stage_dir: str, records_dir: str, uploads: DataFrame, doc_types: DataFrame,
+                       prompts: DataFrame, now: str, backend=None, run: str | None = None) -> DataFrame:
+    """Store uploaded files on the stage, process what each click sent, append the records, and report each click.
+
+    The records form a run of their own, whatever clicks they name, so earlier
+    records stay; give ``run`` to repeat a call that broke off.
+
+    Per click: files processed, those with an error, the errors of files that
+    were not stored, files whose newest version the click sent, and how many
+    records the table now has for the click's files.
+    """
+    run = run or f"uploads-{uuid.uuid4().hex}"
+    put_documents(spark, stage_dir, sent_files.winning_documents(uploads))
+    append_records(process_uploads(uploads, doc_types, prompts, now, backend), records_dir, run)
+
+    records = read_runs(spark, records_dir)
+    done = records.where(F.col(RUN) == run).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("processed"), F.count("error").alias("record_errors"))
+    stored = sent_files.upload_outcomes(uploads).where("stored")
+    winners = sent_files.ingest_uploads(uploads).select("upload_id")
+    current = stored.join(winners, "upload_id", "left_semi").groupBy("batch_id").agg(F.count(F.lit(1)).alias("current_files"))
+    per_file = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_records"))
+    held = stored.select("batch_id", "file_name").distinct().join(per_file, "file_name").groupBy("batch_id").agg(
+        F.sum("file_records").alias("file_records"))
+    clicks = sent_files.upload_batch_summary(uploads).select("batch_id", F.col("errors").alias("upload_errors"))
+    for found in (done, current, held):
+        clicks = clicks.join(found, "batch_id", "left")
+    counts = ["processed", "record_errors", "current_files", "file_records"]
+    return clicks.fillna(0, counts).select("batch_id", "processed", "record_errors", "upload_errors", "current_files", "file_records")
+
+
 def affected_files(records: DataFrame, prompts: DataFrame, new_prompts: DataFrame, types_added: bool) -> DataFrame:
     """Unapproved files that a new registry may answer differently: file_name, reason, old_document_type.
 
@@ -99,9 +135,9 @@ def approve_in_table(spark: SparkSession, records_dir: str, approvals: DataFrame
 
     The new rows are complete in the work folder before any run's are replaced.
     """
-    records = read_records(spark, records_dir)
-    touched = records.join(approvals.select("file_name"), "file_name", "left_semi").select("batch_id").distinct()
-    append_records(written(edits.approve_records(records.join(touched, "batch_id", "left_semi"), approvals), "approved"), records_dir)
+    records = read_runs(spark, records_dir)
+    touched = records.join(approvals.select("file_name"), "file_name", "left_semi").select(RUN).distinct()
+    write_runs(written(edits.approve_records(records.join(touched, RUN, "left_semi"), approvals), "approved"), records_dir)
 
 
 def run_intake_cycle(spark: SparkSession, records_dir: str, stage: DataFrame, doc_types: DataFrame, prompts: DataFrame,

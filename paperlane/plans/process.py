@@ -77,6 +77,8 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
     re-reads the stage and no union re-runs classification.
     """
     backend = backend or RuleBackend()
+    if backend.expensive:
+        return conform_records(ask_once_per_content(stage, doc_types, prompts, backend), batch_id, now, root)
     if backend.needs_text and decoder is not None:
         from paperlane.sources.stage import decoded_pages
 
@@ -92,45 +94,70 @@ def process_documents(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame
                                  F.when(F.col("error").isNull(), document_text("content")).alias("text"))
 
     classified = backend.classify(files, doc_types)
-    if backend.expensive:
-        # Model answers are written to the checkpoint folder once, so a lost
-        # executor or a later re-evaluation never pays for the calls again.
-        work_root(stage.sparkSession)  # the shared checkpoint folder must be known
-        answers = classified.select("file_name", "answer", "error").checkpoint()
-        classified = files.drop("error").join(answers, "file_name")
-    classified = classified.withColumn(
-        "document_type", F.when(F.col("error").isNull(), F.upper("answer"))).drop("answer")
+    routed = route_documents(classified.withColumn(
+        "document_type", F.when(F.col("error").isNull(), F.upper("answer"))).drop("answer"), prompts)
+    extracted = backend.extract(routed).drop("text", "spec")
+    return conform_records(judge(extracted, backend), batch_id, now, root)
 
+
+def route_documents(classified: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Add each file's spec and ``route``: failed, no_match, no_prompts or extract."""
     with_spec = attach_specs(classified, prompts)
     is_no_match = F.coalesce(F.col("document_type") == F.lit(NO_MATCH), F.lit(False))
     no_spec = F.col("spec").isNull() | (F.size("spec") == 0)
-    route = (
-        F.when(F.col("error").isNotNull(), "failed")
-        .when(is_no_match, "no_match").when(no_spec, "no_prompts").otherwise("extract")
-    )
-    routed = with_spec.withColumn("route", route)
+    return with_spec.withColumn(
+        "route", F.when(F.col("error").isNotNull(), "failed")
+        .when(is_no_match, "no_match").when(no_spec, "no_prompts").otherwise("extract"))
 
-    extracted = backend.extract(routed).drop("content", "text", "spec")
-    if backend.expensive:
-        extracted = extracted.checkpoint()
+
+def judge(extracted: DataFrame, backend) -> DataFrame:
+    """The answers of routed files as JSON, with the verdict on them."""
     extracted = extracted.withColumn(
         "extract_json",
         F.when(F.col("route") == "no_match", F.lit("{}"))
         .when(F.col("route") == "no_prompts", F.lit(NO_PROMPTS))
         .when(F.col("answers").isNotNull(), F.to_json(F.struct(F.col("answers").alias("response")))),
     )
-    if backend.expensive:
-        descriptions = resolved_descriptions(doc_types).withColumnRenamed("document_type", "desc_type")
-        extracted = extracted.join(descriptions, F.col("document_type") == F.col("desc_type"), "left").drop("desc_type")
-
     validated = backend.validate(extracted)
     validation_json = (
         F.when(F.col("route").isin("no_match", "no_prompts"), F.lit(SKIPPED_VERDICT))
         .when(F.col("route") == "extract", F.col("verdict"))
     )
-    results = validated.select("file_name", "document_type", "extract_json",
-                               validation_json.alias("validation_json"), "error")
-    return conform_records(results, batch_id, now, root)
+    return validated.select("file_name", "document_type", "extract_json", validation_json.alias("validation_json"), "error")
+
+
+def ask_once_per_content(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, backend) -> DataFrame:
+    """Results for every stage file from a model that sees each distinct content once.
+
+    Of files with equal bytes, the first by name stands for all of them.  The
+    bytes go from the scan to the model: what is shuffled, returned or written
+    is names, digests and answers.  Answers are written to the shared folder
+    at once, so that neither a lost executor nor a later step repeats a call.
+    """
+    work_root(stage.sparkSession)  # the shared checkpoint folder must be known
+    digest = F.when(F.col("error").isNull(), F.sha2("content", 256)).otherwise(F.concat(F.lit("name:"), F.col("file_name")))
+    files = stage.select("file_name", "content").withColumn("error", _failure(backend))
+    seen = files.select("file_name", "error", digest.alias("digest")).checkpoint()
+    asked = seen.groupBy("digest").agg(F.min(F.struct("file_name", "error")).alias("_f")).select("digest", "_f.*")
+
+    readable = pick_files(files, asked.where("error is null"))
+    answers = backend.classify(readable, doc_types).select("file_name", "answer", "error").checkpoint()
+    labels = answers.select("file_name", "error", F.when(F.col("error").isNull(), F.upper("answer")).alias("document_type"))
+    labels = labels.unionByName(asked.where("error is not null").select("file_name", "error", F.lit(None).cast("string").alias("document_type")))
+
+    routed = route_documents(labels, prompts)
+    path = fresh_dir(stage.sparkSession, "to-extract")
+    routed.where("route = 'extract'").select("file_name", "document_type").write.parquet(path)
+    typed = stage.sparkSession.read.schema("file_name string, document_type string").parquet(path)
+    to_extract = files.drop("error").join(typed, "file_name").withColumn("error", F.lit(None).cast("string"))
+    extracted = backend.extract(route_documents(to_extract, prompts)).drop("spec").checkpoint()
+    extracted = extracted.unionByName(routed.where("route <> 'extract'").drop("spec"), allowMissingColumns=True)
+
+    descriptions = resolved_descriptions(doc_types).withColumnRenamed("document_type", "desc_type")
+    described = extracted.join(descriptions, F.col("document_type") == F.col("desc_type"), "left").drop("desc_type")
+    results = judge(described, backend).checkpoint()
+    by_digest = results.join(asked.select("file_name", "digest"), "file_name").drop("file_name")
+    return seen.select("file_name", "digest").join(by_digest, "digest").drop("digest")
 
 
 def conform_records(results: DataFrame, batch_id: int, now: str, root: str = DEFAULT_ROOT) -> DataFrame:
@@ -180,35 +207,48 @@ def retry_failed_records(records: DataFrame, stage: DataFrame, doc_types: DataFr
     return process_documents(retry_candidates(records, stage), doc_types, prompts, batch_id, now, backend, root)
 
 
-def append_records(records: DataFrame, path: str, files_per_batch: int | None = None,
+RUN = "run"
+"""Partition column of the records table: the run that wrote a row."""
+
+
+def append_records(records: DataFrame, path: str, run: str | None = None, files_per_run: int | None = None,
                    cluster_by_name: bool = True) -> None:
-    """Add a batch to the records table in one write.
-
-    The table is partitioned by ``batch_id`` and written with dynamic
-    partition overwrite, so rerunning a batch replaces it instead of adding
-    rows, and other batches are untouched.  ``files_per_batch`` spreads a
-    batch over that many files by a hash of the file name (never one task
-    per batch); ``cluster_by_name`` sorts rows by file name inside each file
-    so Parquet statistics let lookups by name skip row groups.
+    """Add a run's records to the records table in one write.
+
+    A run is named by ``run``, or by its rows' ``batch_id`` without one.  The
+    table is partitioned by run and written with dynamic partition overwrite,
+    so repeating a run replaces its records instead of adding rows, and those
+    of other runs are untouched.  Give ``run`` where ``batch_id`` says something
+    else, such as the upload click a file came with.
+    """
+    name = F.lit(run) if run else F.col("batch_id").cast("string")
+    write_runs(records.select(*RECORD_COLUMNS, name.alias(RUN)), path, files_per_run, cluster_by_name)
+
+
+def write_runs(records: DataFrame, path: str, files_per_run: int | None = None, cluster_by_name: bool = True) -> None:
+    """Replace the runs that occur in ``records``, which have a ``run`` column.
+
+    ``files_per_run`` spreads a run over that many files by a hash of the file
+    name (never one task per run); ``cluster_by_name`` sorts rows by file name
+    inside each file so Parquet statistics let lookups by name skip row groups.
     """
-    out = records.select(*RECORD_COLUMNS)
-    if files_per_batch:
-        out = out.repartition(files_per_batch, "batch_id", F.pmod(F.xxhash64("file_name"), F.lit(files_per_batch)))
+    if files_per_run:
+        records = records.repartition(files_per_run, RUN, F.pmod(F.xxhash64("file_name"), F.lit(files_per_run)))
     if cluster_by_name:
-        out = out.sortWithinPartitions("batch_id", "file_name")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+        records = records.sortWithinPartitions(RUN, "file_name")
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records table written by ``append_records``."""
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The records table with the run of each record."""
     from paperlane.sources.tables import SCHEMAS
 
-    return spark.read.schema(SCHEMAS["raw_records"]).parquet(path).select(*RECORD_COLUMNS)
+    return spark.read.schema(f"{SCHEMAS['raw_records']}, {RUN} string").parquet(path)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records table written by ``append_records``."""
+    return read_runs(spark, path).select(*RECORD_COLUMNS)
 
 
 def classify_documents(stage: DataFrame, doc_types: DataFrame, backend=None) -> DataFrame:
@@ -239,6 +279,9 @@ def extract_fields(stage: DataFrame, doc_types: DataFrame, prompts: DataFrame, b
         files = files.where(F.col("error").isNull()).select(
             "file_name", "error", document_text("content").alias("text"))
     classified = backend.classify(files, doc_types).withColumn("document_type", F.upper("answer"))
+    if backend.expensive:
+        work_root(stage.sparkSession)
+        classified = stage.select("file_name", "content").join(classified.checkpoint(), "file_name")
     specs = extraction_specs(prompts).select(F.col("document_type").alias("spec_type"), "spec")
     routed = classified.join(specs, F.col("document_type") == F.col("spec_type")).where(
         F.col("error").isNull() & (F.col("document_type") != F.lit(NO_MATCH)) & (F.size("spec") > 0)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from paperlane.functions.sql_fragments import FILE_KIND
 from paperlane.functions.text import decode_utf8, file_kind, is_utf8, split_pages, stage_uri
+from paperlane.session import fresh_dir
 from paperlane.sources.folder import list_folder, with_contents
+from paperlane.sources.tables import SCHEMAS
 
 
 def read_stage_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -149,10 +151,56 @@ def name_bucket(name: str | F.Column = "file_name", buckets: int = DEFAULT_NAME_
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def _bucketed(stage: DataFrame, buckets: int) -> DataFrame:
+    """Stage rows with their name bucket, each bucket shared by a few tasks."""
+    rows = stage.withColumn(NAME_BUCKET, name_bucket("file_name", buckets))
+    return rows.repartition(NAME_BUCKET, F.pmod(F.hash("file_name"), F.lit(4)))
+
+
 def write_bucketed_stage(stage: DataFrame, path: str, buckets: int = DEFAULT_NAME_BUCKETS) -> None:
     """Write the stage table partitioned by the hash bucket of its file names."""
-    stage.withColumn(NAME_BUCKET, name_bucket("file_name", buckets)).repartition(NAME_BUCKET).write.mode(
-        "errorifexists").partitionBy(NAME_BUCKET).parquet(path)
+    _bucketed(stage, buckets).write.mode("errorifexists").partitionBy(NAME_BUCKET).parquet(path)
+
+
+def read_bucketed_stage(spark: SparkSession, path: str) -> DataFrame:
+    """A bucketed stage; an empty one where nothing has been written yet."""
+    schema = f"{SCHEMAS['stage_files']}, {NAME_BUCKET} int"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def put_documents(spark: SparkSession, path: str, incoming: DataFrame, buckets: int = DEFAULT_NAME_BUCKETS) -> None:
+    """Write files to a bucketed stage: they replace those of the same name, and all others stay.
+
+    ``incoming`` has one row per name.  Only buckets in which a file is replaced
+    are rewritten, each at once; files with new names are added to theirs.  A
+    call that broke off can be repeated.
+    """
+    work = fresh_dir(spark, "incoming")
+    columns = incoming.columns
+    write_bucketed_stage(incoming, f"{work}/new", buckets)
+    new, old = read_bucketed_stage(spark, f"{work}/new"), read_bucketed_stage(spark, path)
+    replaced = old.select("file_name", NAME_BUCKET).join(new.select("file_name"), "file_name", "left_semi")
+    ids = [row[0] for row in replaced.select(NAME_BUCKET).distinct().collect()]  # at most ``buckets`` numbers
+    inside = F.col(NAME_BUCKET).isin(ids)
+    if ids:
+        kept = old.where(inside).join(new.select("file_name"), "file_name", "left_anti").select(*columns)
+        write_bucketed_stage(kept.unionByName(new.where(inside).select(*columns)), f"{work}/merged", buckets)
+        read_bucketed_stage(spark, f"{work}/merged").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(NAME_BUCKET).parquet(path)
+    new.where(~inside).write.mode("append").partitionBy(NAME_BUCKET).parquet(path)
+
+
+def load_folder(spark: SparkSession, folder: str, path: str, buckets: int = DEFAULT_NAME_BUCKETS) -> None:
+    """Copy all files below a folder to a bucketed stage under their relative names.
+
+    Files that the stage has with the same length and time are not read again.
+    """
+    known = ["file_name", "length", "modification_time"]
+    changed = list_folder(spark, folder).join(read_bucketed_stage(spark, path).select(*known), known, "left_anti")
+    put_documents(spark, path, with_contents(changed, folder), buckets)
 
 
 def fetch_from_bucketed(stage: DataFrame, names: DataFrame, buckets: int = DEFAULT_NAME_BUCKETS) -> DataFrame:

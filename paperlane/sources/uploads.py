@@ -47,20 +47,25 @@ def ingest_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def admitted_documents(stored: DataFrame, uploads: DataFrame, root: str = "stage://docs") -> DataFrame:
-    """The document store after an upload round.
-
-    ``stored`` is the current store (stage schema); each winning upload
-    replaces the stored file of the same name, and other files stay.
-    """
+def winning_documents(uploads: DataFrame, root: str = "stage://docs") -> DataFrame:
+    """The winning upload of each file name, as a stage file."""
     winners = ingest_uploads(uploads).select("upload_id")
-    incoming = uploads.join(winners, "upload_id", "left_semi").select(
+    return uploads.join(winners, "upload_id", "left_semi").select(
         "file_name",
         F.concat(F.lit(root.rstrip("/") + "/"), F.col("file_name")).alias("path"),
         F.octet_length("content").cast("bigint").alias("length"),
         F.col("uploaded_at").alias("modification_time"),
         "content",
     )
+
+
+def admitted_documents(stored: DataFrame, uploads: DataFrame, root: str = "stage://docs") -> DataFrame:
+    """The document store after an upload round.
+
+    ``stored`` is the current store (stage schema); each winning upload
+    replaces the stored file of the same name, and other files stay.
+    """
+    incoming = winning_documents(uploads, root)
     kept = stored.join(incoming.select("file_name"), "file_name", "left_anti")
     return kept.select(*incoming.columns).unionByName(incoming)
 

@@ -9,6 +9,8 @@ run one drain into a fresh work folder and return the result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,11 @@ def read_ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- incremental processing -----------------------------------------------------
 
+def run_name(checkpoint: str, epoch_id: int) -> str:
+    """Names a micro-batch in the records table, apart from those of streams with other checkpoints."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{epoch_id}"
+
+
 def process_new_documents_run(spark: SparkSession, source: str, tables: str, out_dir: str, checkpoint: str,
                               now: str, files_per_batch: int | None = None, batch_base: int = 0,
                               root: str = DEFAULT_ROOT, backend=None, bucketed_stage: str | None = None,
@@ -113,9 +120,9 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
 
     Events are de-duplicated by id in streaming state, so a replayed event
     is dropped.  Each micro-batch reloads the registry, processes its files
-    with the batch plan, and writes records and per-event results under its
-    own ``batch_id`` (``batch_base`` + epoch) with overwrite, so a replayed
-    micro-batch replaces its output.  Returns the run's summary text.
+    with the batch plan, and writes records and per-event results as a run of
+    its own with overwrite, so a replayed micro-batch replaces its output.
+    Records carry ``batch_base`` + epoch as their ``batch_id``.  Returns the run's summary text.
 
     The files' bytes come from ``stage_files`` under ``tables``, or, when
     ``bucketed_stage`` names a stage written by ``write_bucketed_stage``,
@@ -156,7 +163,7 @@ def process_new_documents_run(spark: SparkSession, source: str, tables: str, out
                 F.lit("file not found on stage").alias("error"),
             )
             records = records.unionByName(conform_records(missing, batch_id, now, root)).persist()
-            append_records(records, f"{out_dir}/records")
+            append_records(records, f"{out_dir}/records", run_name(checkpoint, epoch_id))
             on_stage = stage.select("file_name").join(names, "file_name", "left_semi").withColumn("found", F.lit(True))
             results = (
                 batch.join(on_stage, "file_name", "left")
@@ -239,8 +246,8 @@ def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_di
     """Process files as they land in a stage folder; one drain.
 
     Each micro-batch reads the bytes of its new and overwritten files only.
-    Records are written per micro-batch under ``batch_base`` + epoch with
-    overwrite, so a replay replaces its batch.  Returns the run's summary.
+    Records are written as a run per micro-batch with overwrite, so a replay
+    replaces its batch.  Returns the run's summary.
     """
     files = stream_stage_folder(spark, root)
     counts: list[int] = []
@@ -252,7 +259,7 @@ def process_stage_folder_run(spark: SparkSession, root: str, tables: str, out_di
             doc_types = read_table(spark, tables, "doc_types")
             prompts = read_table(spark, tables, "type_prompts")
             records = process_documents(batch, doc_types, prompts, batch_base + epoch_id, now, backend, uri_root)
-            append_records(records, f"{out_dir}/records")
+            append_records(records, f"{out_dir}/records", run_name(checkpoint, epoch_id))
         batch.unpersist()
         counts.append(n)
 

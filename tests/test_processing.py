@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
+import time
 import uuid
 from datetime import datetime
 
@@ -199,13 +201,11 @@ def test_rule_plan_is_native_with_broadcast_registry(spark, sf0001):
 
 
 def test_append_spreads_and_clusters_a_batch(spark, scratch_dir):
-    import glob
-
     doc_types, prompts = registry(spark)
     path = os.path.join(scratch_dir, "records")
     append_records(process_documents(stage_df(spark), doc_types, prompts, 9, "2026-05-01 10:00:00"), path,
-                   files_per_batch=3)
-    files = glob.glob(os.path.join(path, "batch_id=9", "*.parquet"))
+                   files_per_run=3)
+    files = glob.glob(os.path.join(path, "run=9", "*.parquet"))
     assert 1 <= len(files) <= 3
     assert read_records(spark, path).count() == len(FILES)
 
@@ -232,3 +232,52 @@ def test_model_backend_retries_a_failed_batch(spark, scratch_dir):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert all(r.error is None for r in out if r.file_name in ("permit_1.pdf", "memo.PDF", "invoice.jpg", "photo.png"))
     assert {r.document_type for r in out if r.error is None} == {"PERMIT"}
+
+
+def test_model_is_called_once_per_distinct_content(spark, scratch_dir):
+    """Ten copies of a form cause one call of each kind and ten records; bytes stay out of shuffles."""
+    log_dir = os.path.join(scratch_dir, "calls")
+    os.makedirs(log_dir)
+
+    def counted(step, answer):
+        def call(batch):
+            with open(os.path.join(log_dir, f"{step}-{uuid.uuid4().hex}"), "w") as out:
+                out.write("\n".join(batch["file_name"]))
+            return [answer] * len(batch)
+        return call
+
+    doc_types, prompts = registry(spark)
+    files = [(f"copy_{i}.pdf", b"made-up permit") for i in range(10)] + [("other.pdf", b"another"), ("bad.docx", b"made-up permit"), ("empty.pdf", b"")]
+    stage = spark.createDataFrame([(n, "x", len(c), T0, bytearray(c)) for n, c in files], SCHEMAS["stage_files"])
+    backend = CallableBackend(counted("classify", "permit"), counted("extract", '{"applicant_name": "Ann"}'),
+                              counted("validate", '{"valid": true, "notes": ""}'))
+    records = {r.file_name: r for r in process_documents(stage, doc_types, prompts, 1, "2026-05-01 10:00:00", backend).collect()}
+    assert set(records) == {name for name, _ in files}
+    for step in ("classify", "extract", "validate"):
+        asked = [name for path in glob.glob(f"{log_dir}/{step}-*") for name in open(path).read().split("\n")]
+        assert sorted(asked) == ["copy_0.pdf", "other.pdf"], step
+    assert len({(r.document_type, r.extract_json, r.validation_json, r.error) for n, r in records.items() if n.startswith("copy_")}) == 1
+    assert records["copy_7.pdf"].file_url.endswith("/copy_7.pdf") and json.loads(records["copy_7.pdf"].validation_json)["valid"]
+    assert records["bad.docx"].error and records["empty.pdf"].error
+
+
+def test_calls_open_at_once_are_bounded(spark, scratch_dir):
+    log_dir = os.path.join(scratch_dir, "open")
+    os.makedirs(log_dir)
+
+    def slow(batch):
+        mark = os.path.join(log_dir, uuid.uuid4().hex)
+        open(mark, "w").close()
+        at_once = len([name for name in os.listdir(log_dir) if not name.endswith(".seen")])
+        open(f"{log_dir}/{uuid.uuid4().hex}-{at_once}.seen", "w").close()
+        time.sleep(0.05)
+        os.remove(mark)
+        return ["memo"] * len(batch)
+
+    files = [(f"{i}.pdf", "x", 1, T0, bytearray(b"%d" % i)) for i in range(24)]
+    stage = spark.createDataFrame(files, SCHEMAS["stage_files"]).repartition(8)
+    backend = CallableBackend(slow, None, None, batch_rows=1, max_calls=2)
+    labels = backend.classify(stage.select("file_name", "content", F.lit(None).cast("string").alias("error")), registry(spark)[0])
+    assert labels.count() == 24
+    seen = [int(name.split("-")[1].split(".")[0]) for name in os.listdir(log_dir)]
+    assert len(seen) == 24 and max(seen) <= 2

@@ -72,6 +72,21 @@ def test_every_file_of_a_folder_is_listed(spark, scratch_dir):
     assert stage.read_stage_folder(spark, f"{root} empty").count() == 0
 
 
+def test_folder_is_copied_to_the_stage(spark, scratch_dir):
+    from paperlane import jobs
+
+    source, target = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "stage")
+    write_files(source, ODD_NAMES + FILES)
+    kept = spark.createDataFrame([("kept.pdf", "x", 1, T0, b"k"), (FILES[0][0], "x", 3, T0, b"old")], SCHEMAS["stage_files"])
+    stage.put_documents(spark, target, kept, buckets=4)
+    want = dict(ODD_NAMES + FILES) | {"kept.pdf": b"k"}
+    for _ in range(2):
+        stage.load_folder(spark, source, target, buckets=4)
+        got = stage.read_bucketed_stage(spark, target).collect()
+        assert len(got) == len(want) and {r.file_name: bytes(r.content) for r in got} == want
+    assert jobs.load_folder(spark, source).count() == len(want) - 1
+
+
 def test_listing_changes(spark):
     cols = "file_name string, length bigint, modification_time timestamp_ntz"
     before = spark.createDataFrame([("a", 1, T0), ("b", 2, T0), ("c", 3, T0)], cols)
