@@ -50,6 +50,7 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(keep(batch.column(at))))
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -63,6 +64,7 @@ def replace_texts(docs: DataFrame, rewrite: Callable[[pa.Array], pa.Array]) -> D
             columns = batch.columns
             columns[at] = rewrite(columns[at])
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return docs.mapInArrow(run, docs.schema)
 
