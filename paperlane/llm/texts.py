@@ -43,13 +43,20 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, object]],
     return rows.mapInArrow(run, schema)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, for functions that return whole texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of `docs` for whose texts `keep` is true, with all their columns."""
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(keep(batch.column(at))))
+        for part in _parts(batches):
+            yield part.filter(pa.array(keep(part.column(at))))
         pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return docs.mapInArrow(run, docs.schema)
@@ -60,10 +67,10 @@ def replace_texts(docs: DataFrame, rewrite: Callable[[pa.Array], pa.Array]) -> D
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch.columns
+        for part in _parts(batches):
+            columns = part.columns
             columns[at] = rewrite(columns[at])
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+            yield pa.RecordBatch.from_arrays(columns, schema=part.schema)
         pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     return docs.mapInArrow(run, docs.schema)
