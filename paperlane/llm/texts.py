@@ -97,4 +97,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .toArrow()
         .sort_by("doc_id")
     )
-    return [text or "" for text in rows["text"].to_pylist()], rows["label"].to_numpy().astype(np.int64)
+    texts, marks = [text or "" for text in rows["text"].to_pylist()], rows["label"].to_numpy().astype(np.int64)
+    del rows
+    pa.default_memory_pool().release_unused()  # training follows
+    return texts, marks
