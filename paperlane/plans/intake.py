@@ -131,12 +131,16 @@ def reprocess_after_type_changes(saves: DataFrame, doc_types: DataFrame, prompts
 
 
 def approve_in_table(spark: SparkSession, records_dir: str, approvals: DataFrame) -> None:
-    """Apply approvals to a records table in place, rewriting only the runs that hold an approved file.
+    """Apply approvals to a records table in place, rewriting only the runs that hold a record they change.
 
     The new rows are complete in the work folder before any run's are replaced.
     """
     records = read_runs(spark, records_dir)
-    touched = records.join(approvals.select("file_name"), "file_name", "left_semi").select(RUN).distinct()
+    given = approvals.select("file_name", F.struct(F.lit(True), "approved_json", "approved_at").alias("_given"))
+    held = F.struct("approved", "extract_json", "approved_at")
+    touched = records.join(given, "file_name").where(~held.eqNullSafe(F.col("_given"))).select(RUN).distinct()
+    if touched.isEmpty():
+        return
     write_runs(written(edits.approve_records(records.join(touched, RUN, "left_semi"), approvals), "approved"), records_dir)
 
 

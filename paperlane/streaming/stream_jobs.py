@@ -87,21 +87,29 @@ def read_review_backlog(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def ingest_summary_run(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        files_per_batch: int | None = None, trigger: str = "availableNow"):
-    """Per upload batch: stored and failed counts and error lines, kept current."""
+    """Per upload batch: stored and failed counts and error lines, kept current.
+
+    Counts and lists of lines add up, so the stream needs no state: each
+    micro-batch writes what its own rows add, and readers add it all up.
+    """
     uploads = stream_table(spark, source, "uploads", files_per_batch)
     stored = (file_kind("file_name") != "unknown") & F.col("error").isNull()
     entry = F.when(~stored, F.concat_ws(": ", F.col("file_name"), F.coalesce(F.col("error"), F.lit(UNSUPPORTED))))
-    agg = uploads.groupBy("batch_id").agg(
-        F.count_if(stored).alias("stored"), F.count_if(~stored).alias("failed"),
-        F.collect_list(entry).alias("_errors"))
-    return run_to_completion(
-        agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir)), checkpoint, trigger)
+    write = changelog_writer(out_dir)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        write(batch.groupBy("batch_id").agg(
+            F.count_if(stored).alias("stored"), F.count_if(~stored).alias("failed"),
+            F.collect_list(entry).alias("_errors")), epoch_id)
+
+    return run_to_completion(uploads.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 def read_ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = latest_by_key(spark, out_dir, ["batch_id"],
-                           "batch_id bigint, stored bigint, failed bigint, _errors array<string>")
-    return finish_batch_summary(latest)
+    added = spark.read.schema("batch_id bigint, stored bigint, failed bigint, _errors array<string>").parquet(out_dir)
+    return finish_batch_summary(added.groupBy("batch_id").agg(
+        F.sum("stored").alias("stored"), F.sum("failed").alias("failed"),
+        F.flatten(F.collect_list("_errors")).alias("_errors")))
 
 
 # -- incremental processing -----------------------------------------------------

@@ -8,7 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from paperlane import jobs
+from paperlane.operators import edits
+from paperlane.plans.process import append_records, read_records
 from paperlane.sources import changes
+from paperlane.streaming import approvals
 from paperlane.streaming import stream_jobs as S
 from tests.helpers import compare, duck
 
@@ -163,3 +166,40 @@ def test_process_new_documents_on_a_schedule(spark, sf001, scratch_dir):
     inserts = events.assign(a=events.action.str.strip().str.upper())
     inserts = inserts[inserts.a == "INSERT"].drop_duplicates("event_id")
     assert sorted(r.event_id for r in S.read_event_results(spark, out).collect()) == sorted(inserts.event_id)
+
+
+def test_approvals_stream_matches_batch(spark, sf0001, scratch_dir):
+    landing, out, ckpt, table = (os.path.join(scratch_dir, d) for d in ("landing", "out", "ckpt", "records"))
+    records = jobs._t(spark, sf0001, "raw_records")
+    append_records(records, table)
+    rows = pq.read_table(os.path.join(sf0001, "field_edits.parquet"))
+    os.makedirs(landing)
+    # Rows of one session lie in several files, the newest rows first, and one file arrives twice.
+    order = rows.sort_by([("row_no", "ascending"), ("edited_at", "descending")])
+    for i in range(2):
+        half = order.slice(i * len(rows) // 2, (i + 1) * len(rows) // 2 - i * len(rows) // 2)
+        pq.write_table(half, os.path.join(landing, f"field_edits-{i}.parquet"))
+        approvals.approvals_run(spark, landing, table, out, ckpt, files_per_batch=1)
+    pq.write_table(order.slice(0, len(rows) // 2), os.path.join(landing, "field_edits-again.parquet"))
+    written = {path: os.stat(path).st_mtime_ns for path in files_below(table)}
+    for _ in range(2):
+        approvals.approvals_run(spark, landing, table, out, ckpt)
+    assert written == {path: os.stat(path).st_mtime_ns for path in files_below(table)}
+
+    want = edits.approve_edited_records(records, jobs._t(spark, sf0001, "field_edits"))
+    got = read_records(spark, table)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
+    grids = edits.edit_sessions_to_approvals(jobs._t(spark, sf0001, "field_edits")).collect()
+    stored = [r.file_name for r in records.select("file_name").collect()]
+    expected = {}
+    for name in {g.file_name for g in grids} & set(stored):
+        own = [g for g in grids if g.file_name == name]
+        last = max(own, key=lambda g: (g.edited_at, g.session_id))
+        expected[name] = (last.session_id, last.edited_at, last.approved_json, len(own), stored.count(name))
+    report = approvals.read_approvals(spark, table, out).collect()
+    assert len(report) == len(expected)
+    assert {r.file_name: (r.session_id, r.approved_at, r.approved_json, r.sessions, r.records) for r in report} == expected
+
+
+def files_below(folder):
+    return [os.path.join(top, name) for top, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
