@@ -5,8 +5,9 @@ of letters, of numbers, of other characters, and white space). Each distinct
 piece is merged once per worker and remembered. To merge a piece, a segment
 tree over its byte positions keeps the leftmost minimum of the ranks of
 adjacent pairs: the root names the next merge, and a merge updates three leaves
-and their ancestors. All new pieces of a batch of texts advance together, one
-merge each per step, as rows of one array.
+and their ancestors. New pieces of similar length advance together, one merge
+each per step, as rows of one array; where only a few share a length, which
+includes all very long ones, each has a tree of its own.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlane.llm import bytescan
@@ -28,11 +29,12 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-LAST_LETTER = 0x33500  # no letters or numbers are assigned beyond
 # What may follow an apostrophe as a piece of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 NO_PAIR = np.int64(1) << 60
+FEW_PIECES = 16
+FAN = 32  # children of a node in the tree of a single piece
 CACHE_BITS = 20
 CACHE_IDS = 1 << 23
 
@@ -57,6 +59,16 @@ def concatenated(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return pool[np.repeat(starts - before + lengths, lengths) + np.arange(total)]
 
 
+def characters_of(category: str) -> np.ndarray:
+    """Code points of a Unicode category, by the tables of the tokenizer library.
+
+    Python's own tables may be of an older Unicode version.
+    """
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    library = tiktoken.Encoding("category", pat_str=rf"\p{{{category}}}+", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    return np.frombuffer(library.decode_bytes(library.encode_ordinary(every)).decode().encode("utf-32-le"), dtype=np.uint32)
+
+
 class _Pool:
     """Byte strings by id, stored end to end."""
 
@@ -114,15 +126,15 @@ class Encoder:
     """Encodes columns of texts to token ids and back; build one per worker."""
 
     def __init__(self, ranks: Ranks) -> None:
+        self.ranks = ranks
+        self.names = {rank: token for token, rank in ranks.items()}
         self.pair_ranks = _PairRanks(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        self.tokens = _Pool({rank: token for token, rank in ranks.items()})
+        self.tokens = _Pool(self.names)
         self.decimals = _Pool({i: b"%d " % i for i in range(len(self.tokens.lengths))})
         self.classes = np.full(0x110000, OTHER, dtype=np.uint8)
-        for code in range(LAST_LETTER):
-            kind = unicodedata.category(chr(code))[0]
-            if kind in "LN":
-                self.classes[code] = LETTER if kind == "L" else NUMBER
+        self.classes[characters_of("L")] = LETTER
+        self.classes[characters_of("N")] = NUMBER
         self.classes[WHITE_SPACE] = SPACE
         self._forget()
 
@@ -204,7 +216,13 @@ class Encoder:
         widths = np.maximum(2, 1 << np.ceil(np.log2(sizes)).astype(np.int64))
         parts = []
         for width in np.unique(widths):
-            for group in np.array_split(own := np.flatnonzero(widths == width), -(-len(own) * int(width) // (1 << 16))):
+            own = np.flatnonzero(widths == width)
+            for group in np.array_split(own, min(len(own), -(-len(own) * int(width) // (1 << 16)))):
+                if len(group) < FEW_PIECES:
+                    alone = [self._merge_alone(data[starts[i] : ends[i]]) for i in group]
+                    lengths[group] = list(map(len, alone))
+                    parts.append((group, np.concatenate(alone)))
+                    continue
                 ids = self._merge_equal(data, starts[group], sizes[group], int(width))
                 lengths[group] = (ids >= 0).sum(axis=1)
                 parts.append((group, ids[ids >= 0]))
@@ -254,6 +272,43 @@ class Encoder:
             live = live[tree[live, 1] < NO_PAIR]
         return ids
 
+    def _merge_alone(self, piece: np.ndarray) -> np.ndarray:
+        """Merge one piece by a tree of plain numbers, which suits single updates."""
+        size, nothing = len(piece), int(NO_PAIR)
+        start = self.byte_ids[piece]
+        ranks = self.pair_ranks(start[:-1], start[1:])
+        leaves = [*np.where(ranks < NO_PAIR, ranks * size + np.arange(size - 1), NO_PAIR).tolist(), nothing]
+        levels = [leaves]
+        while len(levels) == 1 or len(levels[-1]) > 1:
+            levels.append([min(levels[-1][i : i + FAN]) for i in range(0, len(levels[-1]), FAN)])
+        steps, root = list(zip(levels[:-1], levels[1:], strict=True)), levels[-1]
+        ids, following, previous = start.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
+        names, known = self.names, self.ranks
+
+        def update(leaf: int, left: int, right: int) -> None:
+            rank = known.get(names[ids[left]] + names[ids[right]]) if left >= 0 and right < size else None
+            leaves[leaf] = nothing if rank is None else rank * size + leaf
+            for below, above in steps:
+                leaf //= FAN
+                lowest = min(below[leaf * FAN : leaf * FAN + FAN])
+                if above[leaf] == lowest:
+                    return
+                above[leaf] = lowest
+
+        while root[0] < nothing:
+            rank, at = divmod(root[0], size)
+            gone, before = following[at], previous[at]
+            after = following[gone]
+            ids[at], ids[gone], following[at] = rank, -1, after
+            if after < size:
+                previous[after] = at
+            update(gone, -1, size)
+            update(at, at, after)
+            if before >= 0:
+                update(before, before, at)
+        merged = np.array(ids, dtype=np.int64)
+        return merged[merged >= 0]
+
     def decode(self, ids: np.ndarray, first: np.ndarray) -> tuple[memoryview, np.ndarray]:
         """Bytes of all rows' ids, and where each row's part starts."""
         return self.tokens.join(ids, first)
