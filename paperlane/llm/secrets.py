@@ -32,6 +32,7 @@ KINDS = ("assign", "access", "hex", "random")
 """The first three are counted; `random` only adds spans."""
 
 MIN_VALUE = 6
+RUN_MATCHES = 256
 FALSE_DISCOVERIES = 0.05
 LENGTH_CLASSES = (24, 32, 48, 64, 128)
 BINS_PER_UNIT, BINS = 8, 128  # of -ln(p)
@@ -43,9 +44,14 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as (start, end, value), start and end in code points."""
+    """All matches of a pattern as (start, end, value), start and end in code points.
+
+    Positions are running sums. Appending to a list copies it, so matches are
+    walked in runs, of which each has a short list of its own.
+    """
     lit = F.lit(pattern)
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, lit, F.lit(0)).alias("value"))
+    pairs = F.filter(pairs, lambda pair: pair["value"].isNotNull())
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def extend(state: Column, pair: Column) -> Column:
@@ -53,13 +59,17 @@ def matches(text: Column, pattern: str) -> Column:
         end = start + F.length(pair["value"])
         return F.struct(end.alias("at"), F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("found"))
 
-    walked = F.aggregate(
-        F.filter(pairs, lambda pair: pair["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        extend,
-        lambda state: state["found"],
-    )
-    return F.when(text.rlike(pattern), walked).otherwise(empty)
+    def walk(found: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.size(found), F.lit(RUN_MATCHES)), lambda first: F.slice(found, first + 1, F.lit(RUN_MATCHES)))
+        walked = F.aggregate(
+            runs,
+            F.array(F.struct(F.lit(0).alias("at"), empty.alias("found"))),
+            lambda done, run: F.array_append(done, F.aggregate(run, F.struct(F.element_at(done, -1)["at"].alias("at"), empty.alias("found")), extend)),
+        )
+        return F.flatten(F.transform(walked, lambda run: run["found"]))
+
+    # The list of matches is the only element of an array, so that it is found once and used for every run.
+    return F.when(text.rlike(pattern), F.element_at(F.transform(F.array(pairs), walk), 1)).otherwise(empty)
 
 
 def upper_tail(z: Column) -> Column:

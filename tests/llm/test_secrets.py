@@ -43,5 +43,13 @@ def test_random_strings_stand_out(spark):
     assert sum("random" in out[i] for i in range(60, 120)) <= 6
 
 
+def test_many_secrets_in_one_text(spark):
+    text = " ".join(f"é {i:032x}" for i in range(30_000))
+    row = secrets.find_in_texts(documents(spark, [text])).first()
+    spans = plain(text)
+    assert row["n_hex"] == 30_000
+    assert row["base_sha256"] == hashlib.sha256(written(spans).encode()).hexdigest()
+
+
 def test_empty_table(spark):
     assert secrets.find_in_texts(documents(spark, [])).count() == 0
