@@ -254,7 +254,9 @@ def confirmed_edges(docs: DataFrame, rows: DataFrame, families: DataFrame, near:
 
 
 def group_documents(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """Per row: doc_id, row_key, n_shingles, component_id and kept.
+    """Per row: doc_id, row_key, n_shingles, component_id, kept and root.
+
+    root is equal for all rows of a component, also where ids are missing.
 
     component_id is the smallest doc_id that links lead to, and kept tells
     whether it is the row's own. A null, empty or wordless text has no shingles
@@ -269,22 +271,26 @@ def group_documents(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
     firsts = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     rooted = stored(firsts.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key")))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("lowest"))
-    named = stored(rooted.join(lowest, "root").select("set_key", "lowest"))
+    named = stored(rooted.join(lowest, "root").select("set_key", "lowest", "root"))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     joined = rows.drop("signature").join(named, "set_key", "left").withColumn("component_id", component)
-    return joined.select("doc_id", "row_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return joined.select("doc_id", "row_key", "n_shingles", "component_id", kept, F.coalesce("root", "row_key").alias("root"))
 
 
 def drop_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    kept = stored(group_documents(docs, near).where("kept").select("row_key").distinct())
-    marked = docs.withColumn("row_key", _row_key()) if "row_key" not in docs.columns else None
-    if marked is None:
-        raise ValueError("the column name row_key is reserved")
-    return marked.join(kept.hint("merge"), "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+    """One document of each group of near duplicates, with all its columns.
+
+    That is the one with the smallest id. Where rows share that id, or none has
+    one, a hash of id and text decides. Texts without words are their own groups.
+    """
+    grouped = group_documents(docs, near).where("kept")
+    kept = stored(grouped.groupBy("root", F.col("n_shingles") > 0).agg(F.min("row_key").alias("row_key")).select("row_key"))
+    rows = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("own"))
+    return rows.join(kept.hint("merge"), "row_key").dropDuplicates(["row_key"]).select("own.*")
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are at least 85 % alike."""
     grouped = group_documents(read_table(spark, tables_dir, "documents"), Similarity(words=3, percent=85))
-    return grouped.drop("row_key")
+    return grouped.drop("row_key", "root")

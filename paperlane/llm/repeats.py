@@ -196,8 +196,10 @@ def covered(size: int, places: list[dict]) -> np.ndarray:
 
 
 def _with_places(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns and, last, the row's places, under a name that none of the columns has."""
     rows = docs.select(_row_key().alias("row_key"), F.struct(*columns).alias("own"))
-    return rows.join(find_repeats(docs), "row_key", "left").select("own.*", "places")
+    last = "_".join(("places", *columns))
+    return rows.join(find_repeats(docs), "row_key", "left").select("own.*", F.col("places").alias(last))
 
 
 def measure_repeats(docs: DataFrame) -> DataFrame:

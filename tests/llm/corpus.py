@@ -23,11 +23,11 @@ ODD_TEXTS = [
 
 
 def documents(spark: SparkSession, texts: list[str | None], clash: bool = True) -> DataFrame:
-    """Texts with ids from 0, two rows repeated, one row without an id, and columns named like results."""
+    """Texts with ids from 0 and, with `clash`, columns named like results and like the operators' own columns."""
     rows = [(i, text, "en", "made up", len(text or "")) for i, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
     if clash:
-        extra = "cast(null as string) as score, 1 as length, 'x' as kept, 2 as part, 0 as component_id, 'y' as spans"
+        extra = "cast(null as string) as score, 1 as length, 'x' as kept, 2 as part, 0 as component_id, 'y' as spans, 3 as row_key, 4 as places, 5 as own, 6 as root"
         frame = frame.selectExpr("*", *extra.split(", "))
     return frame
 

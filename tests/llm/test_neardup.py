@@ -62,6 +62,16 @@ def test_one_of_each_group_stays(spark):
     assert neardup.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_stays_where_ids_are_missing_or_shared(spark):
+    a, b = prose(5, 200), prose(6, 200)
+    rows = [(None, a), (None, edited(a, 1, 1)), (7, b), (7, edited(b, 1, 2)), (7, edited(b, 1, 3)), (None, b), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = neardup.drop_near_duplicates(docs).collect()
+    assert len(kept) == 4
+    assert sum(r["doc_id"] == 7 for r in kept) == 1
+    assert sum(bool(r["text"]) for r in kept) == 2
+
+
 def test_connected_components(spark):
     rng = np.random.default_rng(2)
     left, right = np.arange(0, 400), np.arange(1, 401)  # one long chain, and a star with some random edges
