@@ -21,6 +21,7 @@ from paperlane.llm.texts import held_out, labelled_sample, map_texts, read_table
 
 TRAINING_ROWS = 8_000
 DICTIONARY_BYTES = 112 * 1024
+SEGMENT_BYTES = 256
 LEVEL = 3
 PIECE_BYTES = 2048
 FRAME_BYTES = 9  # what an empty frame and block take
@@ -76,9 +77,12 @@ def size_features(good: bytes, bad: bytes) -> Callable[[pa.Array], np.ndarray]:
 
 
 def dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """Equal shares of as many texts as fit, one after the other."""
-    share = max(256, size // max(1, len(texts)))
-    return b"\n".join(text.encode()[:share] for text in texts)[:size]
+    """All texts where they fit, else the segments from any part of them that most of the rest resembles."""
+    data = [text.encode() for text in texts]
+    if sum(map(len, data)) + len(data) <= size:
+        return b"\n".join(data)
+    pieces = [raw[k : k + PIECE_BYTES] for raw in data for k in range(0, len(raw), PIECE_BYTES)]
+    return zstandard.train_dictionary(size, pieces, k=SEGMENT_BYTES, d=8, split_point=1.0).as_bytes()
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:

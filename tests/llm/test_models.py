@@ -1,5 +1,7 @@
 """Text classifiers: accuracy on texts they have not seen, and defined results for odd input."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,6 +28,39 @@ def test_quality_on_unseen_texts():
     assert accuracy(model.scorer(), texts[400:], labels[400:]) > 0.95
 
 
+def test_dictionary_draws_on_all_parts_of_all_texts():
+    sign = "Subscribe to the made-up Velmora newsletter for weekly grobnik offers and more"
+    texts = [prose(i, 400) + (sign if i >= 300 else "") for i in range(400)]
+    content = quality.dictionary(texts)
+    assert sign.encode() in content and len(content) <= quality.DICTIONARY_BYTES
+    assert quality.dictionary(["a b", "c"]) == b"a b\nc"
+    assert 0 < len(quality.dictionary([prose(1, 60_000)])) <= quality.DICTIONARY_BYTES
+
+
+def test_scores_of_a_table(spark, tmp_path):
+    """The held-out fold has wrong labels here: a model that learned from it would score its own rows wrongly."""
+    ids = range(600)
+    kept_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i in ids]
+    for module, label, threshold in ((quality, "quality", 0.3), (toxicity, "toxic", 0.5)):
+        marks = [int(i % 2 == 0) for i in ids]
+        texts = [prose(i, 60) + " zlotch grobnik" * 4 if y else " | ".join(prose(i, 60).upper().split()) for i, y in zip(ids, marks, strict=True)]
+        folder = tmp_path / label
+        spark.createDataFrame(list(zip(ids, texts, strict=True)) + [(None, None), (600, ""), (3, texts[3])], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        given = [(i, 1 - y if out else y) for i, y, out in zip(ids, marks, kept_out, strict=True)]
+        spark.createDataFrame(given, f"doc_id long, {label} int").write.parquet(f"{folder}/labels.parquet")
+        rows = module.score_documents(spark, str(folder)).collect()
+        assert len(rows) == 603
+        for row in rows:
+            assert 0 <= row["score"] <= 1 and row["predicted"] == int(row["score"] >= threshold)
+            assert row["held_out"] == (row["doc_id"] is not None and zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
+        right = [row["predicted"] == marks[row["doc_id"]] for row in rows if row["held_out"] and row["doc_id"] < 600]
+        assert sum(right) > 0.95 * len(right)
+        empty = tmp_path / f"{label}-empty"
+        for name in ("documents", "labels"):
+            spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+        assert module.score_documents(spark, str(empty)).count() == 0
+
+
 def test_odd_texts_and_no_labels():
     for module in (toxicity, quality):
         for texts, labels in (([], []), (["a b"], [1]), (["", "x y"], [0, 1])):
