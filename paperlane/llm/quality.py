@@ -17,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlane.llm.texts import held_out, labelled_sample, map_texts, read_table
+from paperlane.llm.texts import fit_sample, held_out, map_texts, read_table
 
 TRAINING_ROWS = 8_000
 DICTIONARY_BYTES = 112 * 1024
@@ -119,7 +119,7 @@ def fit(texts: list[str], labels: np.ndarray) -> QualityModel:
 
 def fit_documents(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on a repeatable sample of at most `max_rows` labelled documents outside the held-out fold."""
-    return fit(*labelled_sample(docs, labels, "quality", max_rows))
+    return fit_sample(docs, labels, "quality", max_rows, fit)
 
 
 def score_texts(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

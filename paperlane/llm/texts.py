@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -76,12 +77,15 @@ def replace_texts(docs: DataFrame, rewrite: Callable[[pa.Array], pa.Array]) -> D
     return docs.mapInArrow(run, docs.schema)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> tuple[list[str], np.ndarray]:
-    """At most `max_rows` labelled texts from the training folds, with their labels.
+def fit_sample[Model](
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, fit: Callable[[list[str], np.ndarray], Model]
+) -> Model:
+    """The model that `fit` makes of at most `max_rows` labelled texts from the training folds.
 
     Rows are chosen by a hash of their id, so the choice is repeatable and does
     not depend on how the tables are laid out. A label row without a label or
-    id is ignored; an id that occurs more than once counts once.
+    id is ignored; an id that occurs more than once counts once. The model is
+    fitted in a task, so only the model itself reaches the driver.
     """
     chosen = (
         labels.select(F.col("doc_id").alias("chosen_id"), F.col(label).cast("int").alias("label"))
@@ -94,10 +98,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
         .groupBy("doc_id")
         .agg(F.min("text").alias("text"), F.min("label").alias("label"))
-        .toArrow()
-        .sort_by("doc_id")
     )
-    texts, marks = [text or "" for text in rows["text"].to_pylist()], rows["label"].to_numpy().astype(np.int64)
-    del rows
-    pa.default_memory_pool().release_unused()  # training follows
-    return texts, marks
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            table = pa.Table.from_batches(held).sort_by("doc_id")
+            del held
+            texts, marks = [text or "" for text in table["text"].to_pylist()], table["label"].to_numpy().astype(np.int64)
+            if texts:
+                yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(texts, marks))], pa.binary())})
+            del table, texts
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
+
+    models = rows.coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(models[0]["model"]) if models else fit([], np.empty(0, np.int64))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlane.llm import bytescan
-from paperlane.llm.texts import filter_texts, held_out, labelled_sample, map_texts, read_table
+from paperlane.llm.texts import filter_texts, fit_sample, held_out, map_texts, read_table
 
 BITS = 24
 TRAINING_ROWS = 16_000
@@ -130,7 +130,7 @@ def fit(
 
 def fit_documents(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Train on a repeatable sample of at most `max_rows` labelled documents outside the held-out fold."""
-    return fit(*labelled_sample(docs, labels, "toxic", max_rows))
+    return fit_sample(docs, labels, "toxic", max_rows, fit)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
