@@ -132,6 +132,33 @@ def value_text(v: Column, raw: Column | None = None) -> Column:
     )
 
 
+def plain_number(text: Column) -> Column:
+    """A JSON number in decimal notation, without exponent and needless zeros (5.0 gives 5)."""
+    short = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    parts = r"^(-?)([0-9]+)\.?([0-9]*?)0*[eE]\+?(-?[0-9]+)$"
+    sign, first, rest = (F.regexp_extract(text, parts, i) for i in (1, 2, 3))
+    power = F.regexp_extract(text, parts, 4).try_cast("int")
+    digits = F.concat(first, rest)
+    places = F.length(rest) - power  # digits after the decimal point
+    zeros = F.repeat(F.lit("0"), F.greatest(places - F.length(digits) + 1, F.lit(0)))
+    padded = F.concat(zeros, digits)
+    whole = F.length(padded) - places
+    moved = F.when(places <= 0, F.concat(digits, F.repeat(F.lit("0"), -places))).otherwise(
+        F.concat(F.substring(padded, F.lit(1), whole), F.lit("."), F.substring(padded, whole + 1, places)))
+    return F.when(text.rlike("[eE]"), F.concat(sign, moved)).otherwise(short)
+
+
+def plain_text(v: Column) -> Column:
+    """An answer for tables: as ``value_text``, but with numbers as ``plain_number``."""
+
+    def one(x: Column) -> Column:
+        j = F.to_json(x)
+        return F.when(F.startswith(j, F.lit('"')), x.cast("string")).when(j.rlike("^-?[0-9]"), plain_number(j)).otherwise(j)
+
+    joined = F.array_join(F.transform(F.try_variant_get(v, "$", VARRAY), one), ", ")
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.when(F.startswith(F.to_json(v), F.lit("[")), joined).otherwise(one(v)))
+
+
 def is_json_number(v: Column) -> Column:
     """True when the VARIANT holds a JSON number."""
     return F.to_json(v).rlike(r"^-?[0-9]")

@@ -14,12 +14,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlane.operators import edits, maintenance, registry, reports, review
+from paperlane.operators import edits, evidence, exports, maintenance, registry, reports, review
 from paperlane.plans import intake, process
 from paperlane.functions.sizing import spread
 from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources import changes, stage, uploads
-from paperlane.sources.tables import read_table
+from paperlane.sources.tables import read_table, table_path
 
 DEFAULT_NOW = "2027-01-01 00:00:00"
 DEFAULT_BATCH = 1_000_000
@@ -240,6 +240,26 @@ def export_approved_contractors(spark, base):
     return reports.export_approved_contractors(_t(spark, base, "raw_records"))
 
 
+def export_approved_types(spark, base, out_dir: str | None = None):
+    """Approved answers of every type with questions; each type's table is written below ``out_dir``."""
+    prompts = _t(spark, base, "type_prompts")
+    answers = exports.approved_answers(_t(spark, base, "raw_records"), prompts)
+    # Rows in order of their type let each type's table be written from its own row groups.
+    answers = intake.written(answers.sortWithinPartitions("document_type"), "approved_answers")
+    exports.write_type_tables(answers, prompts, out_dir or fresh_dir(spark, "type_tables"))
+    return answers
+
+
+def question_version_outcomes(spark, base):
+    """Verdicts and filled answers under each saved version of a type's questions."""
+    return reports.question_version_outcomes(_t(spark, base, "raw_records"), _t(spark, base, "type_saves"))
+
+
+def locate_answers(spark, base):
+    """The pages of the reviewed files on which each extracted answer stands."""
+    return evidence.locate_answers(_t(spark, base, "reviewed_files"), _t(spark, base, "reviewed_records"))
+
+
 def applicant_directory(spark, base):
     """Applicants of approved permits and applications by normalised e-mail."""
     return reports.applicant_directory(_t(spark, base, "raw_records"))
@@ -325,6 +345,22 @@ def stage_churn(spark, base):
     return changes.stage_churn(_t(spark, base, "stage_events"))
 
 
+def refresh_stage_feed(spark, base, feed_dir: str | None = None, now: str = DEFAULT_NOW):
+    """Append to the change feed the events it lacks to tell what is on the stage, and return them.
+
+    ``feed_dir`` is the tables folder of the feed, which the stream that
+    processes new documents reads, too; without it a new feed is started from
+    the stored events.
+    """
+    if feed_dir is None:
+        feed_dir = fresh_dir(spark, "feed")
+        _t(spark, base, "stage_events").write.parquet(table_path(feed_dir, "stage_events"))
+    missing = changes.missing_events(read_table(spark, feed_dir, "stage_events"), _t(spark, base, "stage_files"), now)
+    missing = intake.written(missing, "missing_events")
+    missing.write.mode("append").parquet(table_path(feed_dir, "stage_events"))
+    return missing
+
+
 # -- processing ---------------------------------------------------------------
 
 def _records(spark, base, records_dir: str | None) -> DataFrame:

@@ -217,10 +217,10 @@ def register_doc_types(doc_types: DataFrame, saves: DataFrame) -> DataFrame:
     return doc_types.select("document_type", "description", "created_at").unionByName(added)
 
 
-def record_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
-    """For every record, the save of its type's questions in force when it was processed.
+def with_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
+    """Add to every record the save of its type's questions in force when it was processed.
 
-    ``newer_saves`` counts the type's saves since then.  Saves are summed up per
+    Adds ``save_id``, ``saved_at`` and ``newer_saves``, which counts the type's saves since then.  Saves are summed up per
     type and hour: what held when the hour began, and the few saves made within
     it.  A record needs only the summary of its own hour, so records and saves
     are never paired with each other.
@@ -240,8 +240,13 @@ def record_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
     in_force = F.filter("_made", lambda save: save["saved_at"] <= F.col("created_at"))
     save = F.coalesce(F.array_max(in_force), F.col("_before"))
     newer = F.col("_after") + F.size("_made") - F.size(in_force)
-    return joined.select("file_name", "batch_id", "created_at", "document_type", save["save_id"].alias("save_id"),
-                         save["saved_at"].alias("saved_at"), F.coalesce(newer, F.lit(0)).cast("bigint").alias("newer_saves"))
+    return joined.select(*records.columns, save["save_id"].alias("save_id"), save["saved_at"].alias("saved_at"),
+                         F.coalesce(newer, F.lit(0)).cast("bigint").alias("newer_saves"))
+
+
+def record_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
+    """For every record, the save of its type's questions in force when it was processed, and how many came since."""
+    return with_question_versions(records.select("file_name", "batch_id", "created_at", "document_type"), saves)
 
 
 def labels_not_upper(doc_types: DataFrame, updated: DataFrame) -> DataFrame:

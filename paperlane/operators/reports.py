@@ -15,7 +15,7 @@ from paperlane.functions.ranking import nearest_rank_percentiles, top_k_per_grou
 from paperlane.functions.records import newest_per_file
 from paperlane.functions.sql_fragments import NEWEST_RECORDS, PAYLOAD
 from paperlane.functions.text import file_kind, month_start, trim_ws
-from paperlane.operators.registry import NO_MATCH
+from paperlane.operators.registry import NO_MATCH, with_question_versions
 
 
 def _approved() -> F.Column:
@@ -111,6 +111,16 @@ def type_fields(prompts: DataFrame) -> DataFrame:
     )
 
 
+def is_filled(v: F.Column) -> F.Column:
+    """Whether an answer says anything: not missing, JSON null, a blank text or an empty list."""
+    j = F.to_json(v)
+    return (
+        v.isNotNull() & ~F.is_variant_null(v)
+        & ~(F.startswith(j, F.lit('"')) & (trim_ws(v.cast("string")) == ""))
+        & (j != F.lit("[]"))
+    )
+
+
 def field_fill_rates(records: DataFrame, prompts: DataFrame) -> DataFrame:
     """How often each requested field was filled by a file's newest extraction."""
     fields = type_fields(prompts)
@@ -120,18 +130,35 @@ def field_fill_rates(records: DataFrame, prompts: DataFrame) -> DataFrame:
     newest = newest.withColumn("_xv", J.parse("extract_json"))
     payload = F.coalesce(J.payload_of(F.col("_xv")), F.create_map().cast(J.VMAP))
     cells = newest.select("document_type", payload.alias("_p"), F.explode("current_fields").alias("field_name"))
-    v = F.element_at(F.col("_p"), F.col("field_name"))
-    j = F.to_json(v)
-    filled = (
-        v.isNotNull() & ~F.is_variant_null(v)
-        & ~(F.startswith(j, F.lit('"')) & (trim_ws(v.cast("string")) == ""))
-        & (j != F.lit("[]"))
-    )
+    filled = is_filled(F.element_at(F.col("_p"), F.col("field_name")))
     return cells.groupBy("document_type", "field_name").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(filled).alias("filled")
     ).withColumn("fill_rate", F.col("filled") / F.col("records"))
 
 
+def question_version_outcomes(records: DataFrame, saves: DataFrame) -> DataFrame:
+    """Verdicts and filled answers under each saved version of a type's questions.
+
+    A NULL ``save_id`` stands for the questions before the first save. Only
+    extractions count in ``asked`` and ``filled``, not what reviewers approved.
+    Each record is reduced to its counts before it meets the saves.
+    """
+    parsed = records.select("document_type", "created_at", "validation_json", J.parse("validation_json").alias("_vv"),
+                            J.response_object("extract_json").alias("_answers"))
+    parsed = J.with_verdict(parsed, "validation_json", "_vv")
+    answers = F.map_values(F.coalesce("_answers", F.create_map().cast(J.VMAP)))
+    counted = parsed.select(
+        "document_type", "created_at", validation_outcome(parsed=F.col("_vv"), verdict=F.col("_verdict")).alias("_outcome"),
+        F.size(answers).alias("_asked"), F.size(F.filter(answers, is_filled)).alias("_filled"))
+    return with_question_versions(counted, saves).groupBy("document_type", "save_id", "saved_at").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_outcome") == "valid").alias("valid"),
+        F.count_if(F.col("_outcome") == "review").alias("review"),
+        F.sum("_asked").alias("asked"),
+        F.sum("_filled").alias("filled"),
+    ).withColumn("fill_rate", F.try_divide("filled", "asked"))
+
+
 def payload_cells(df: DataFrame, keep: list[str]) -> DataFrame:
     """Explode each record's payload into (field_name, value variant, raw text) rows."""
     parsed = df.withColumn("_xv", J.parse("extract_json"))
@@ -501,9 +528,9 @@ SELECT month, count(*) AS permits, count(cost) AS with_cost, sum(cost) AS total_
 FROM c GROUP BY month
 """
 
-VALIDATION_OUTCOME_COUNTS_SQL = """
-WITH v AS (
-  SELECT document_type, CAST(created_at AS DATE) AS day, validation_json AS t,
+# The outcome ``o`` of every record's validation.
+_OUTCOMES = """v AS (
+  SELECT document_type, created_at, extract_json, CAST(created_at AS DATE) AS day, validation_json AS t,
          CASE WHEN json_valid(validation_json) THEN CAST(validation_json AS JSON) END AS j
   FROM raw_records),
 r AS (
@@ -515,19 +542,48 @@ r AS (
                  ELSE j END AS verdict
   FROM v),
 o AS (
-  SELECT document_type, day,
+  SELECT document_type, created_at, extract_json, day,
          CASE WHEN t IS NULL THEN 'missing'
               WHEN json_type(j) = 'OBJECT' AND json_extract_string(j, '$.status') = 'skipped' THEN 'skipped'
               WHEN json_type(verdict) = 'OBJECT'
                    AND lower(json_extract_string(verdict, '$.valid')) IN ('true', 'yes', '1') THEN 'valid'
               ELSE 'review' END AS o
-  FROM r)
+  FROM r)"""
+
+VALIDATION_OUTCOME_COUNTS_SQL = f"""
+WITH {_OUTCOMES}
 SELECT document_type, day, count(*) AS records,
        count(*) FILTER (WHERE o = 'valid') AS valid, count(*) FILTER (WHERE o = 'review') AS review,
        count(*) FILTER (WHERE o = 'skipped') AS skipped, count(*) FILTER (WHERE o = 'missing') AS missing
 FROM o GROUP BY ALL
 """
 
+QUESTION_VERSION_OUTCOMES_SQL = f"""
+WITH {_OUTCOMES},
+c AS (
+  SELECT *, CASE WHEN json_valid(extract_json) AND json_type(extract_json, '$.response') = 'OBJECT'
+                 THEN json_extract(extract_json, '$.response.*') ELSE [] END AS answers
+  FROM o),
+n AS (
+  SELECT document_type, created_at, o, len(answers) AS asked,
+         len(list_filter(answers, lambda x: json_type(x) <> 'NULL' AND x <> '[]'
+             AND NOT (json_type(x) = 'VARCHAR' AND regexp_full_match(json_extract_string(x, '$'), '\\s*')))) AS filled
+  FROM c),
+saves AS (
+  SELECT document_type AS saved_type, saved_at, save_id FROM type_saves
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' ELSE false END),
+d AS (SELECT DISTINCT document_type, created_at FROM raw_records),
+m AS (
+  SELECT document_type, created_at, max({{'saved_at': saved_at, 'save_id': save_id}}) AS s
+  FROM d LEFT JOIN saves ON saved_type = document_type AND saved_at <= created_at GROUP BY ALL)
+SELECT n.document_type, m.s.save_id AS save_id, m.s.saved_at AS saved_at, count(*) AS records,
+       count(*) FILTER (WHERE o = 'valid') AS valid, count(*) FILTER (WHERE o = 'review') AS review,
+       CAST(sum(asked) AS BIGINT) AS asked, CAST(sum(filled) AS BIGINT) AS filled,
+       CASE WHEN sum(asked) > 0 THEN sum(filled) / sum(asked) END AS fill_rate
+FROM n JOIN m ON n.created_at = m.created_at AND n.document_type IS NOT DISTINCT FROM m.document_type
+GROUP BY ALL
+"""
+
 _PAYLOAD_OF_EXTRACT = PAYLOAD.format("extract_json")
 
 FIELD_FILL_RATES_SQL = f"""

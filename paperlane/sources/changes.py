@@ -28,15 +28,41 @@ def document_changes(events: DataFrame) -> DataFrame:
                           superseded.alias("superseded"))
 
 
-def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+LISTING_PARTS = 1 << 16
+VERSION = ["file_name", "length", "modification_time"]
+
+
+def _listing_part(parts: int) -> F.Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(parts)).cast("int")
+
+
+def changed_parts(before: DataFrame, after: DataFrame, parts: int = LISTING_PARTS) -> DataFrame:
+    """Which of the ``parts`` that listings are dealt into by name differ between two listings.
+
+    Each part is summed up in a count and 128 bits of hashes within the tasks
+    that read it, so only these digests are shuffled, never the names.
+    """
+    def digests(listing: DataFrame, name: str) -> DataFrame:
+        halves = (F.bit_xor(F.xxhash64(*VERSION)), F.bit_xor(F.xxhash64(F.lit("second half"), *VERSION)))
+        return listing.groupBy(_listing_part(parts).alias("part")).agg(F.struct(F.count(F.lit(1)), *halves).alias(name))
+
+    both = digests(before, "old").join(digests(after, "new"), "part", "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("part")
+
+
+def listing_changes(before: DataFrame, after: DataFrame, parts: int = LISTING_PARTS) -> DataFrame:
     """The change feed between two listings of the stage: ``file_name, action``.
 
     A file is identified by (file_name, length, modification_time); a new or
     rewritten file is an INSERT, a removed or rewritten one a DELETE, so an
-    overwrite shows as DELETE plus INSERT.
+    overwrite shows as DELETE plus INSERT.  Only the parts of the listings
+    whose digests differ are compared file by file.
     """
-    key = ["file_name", "length", "modification_time"]
-    b, a = before.select(*key), after.select(*key)
+    key = VERSION
+    # At most ``parts`` small numbers, so they can go to every task.
+    changed = F.broadcast(changed_parts(before, after, parts))
+    b, a = (listing.select(*key, _listing_part(parts).alias("part")).join(changed, "part", "left_semi").drop("part")
+            for listing in (before, after))
     inserts = a.join(b, key, "left_anti").select("file_name", F.lit("INSERT").alias("action"))
     deletes = b.join(a, key, "left_anti").select("file_name", F.lit("DELETE").alias("action"))
     return deletes.unionByName(inserts)
@@ -69,6 +95,28 @@ def current_listing(events: DataFrame) -> DataFrame:
         "file_name", F.col("_last.length").alias("length"), F.col("_last.modification_time").alias("modification_time"))
 
 
+def missing_events(events: DataFrame, stage: DataFrame, now: str) -> DataFrame:
+    """The events that the feed lacks to tell what is on the stage.
+
+    A file that the feed does not list is inserted, one that is gone deleted,
+    and one of another length or time both.  The events come after all others
+    of the feed by ``seen_at`` and ``event_id``, a file's DELETE before its
+    INSERT.  Ids are given out anew whenever the result is computed: write it
+    once, then use what was written.
+    """
+    last = events.agg(F.coalesce(F.max("event_id"), F.lit(0)).alias("id"), F.max("seen_at").cast("string").alias("seen_at")).first()
+    version = F.struct("length", "modification_time")
+    listed = current_listing(events).select("file_name", version.alias("_listed"))
+    both = listed.join(stage.select("file_name", version.alias("_staged")), "file_name", "full")
+    steps = F.array(F.struct(F.lit("DELETE").alias("action"), F.col("_listed").alias("file")),
+                    F.struct(F.lit("INSERT").alias("action"), F.col("_staged").alias("file")))
+    differ = both.where(~F.col("_listed").eqNullSafe(F.col("_staged"))).select(
+        "file_name", (F.monotonically_increasing_id() * 2 + last.id + 1).alias("_id"), steps.alias("_steps"))
+    seen_at = F.greatest(F.lit(now).cast("timestamp_ntz"), F.lit(last.seen_at).cast("timestamp_ntz"))
+    return differ.select("file_name", "_id", F.posexplode("_steps").alias("_at", "_step")).where(F.col("_step.file").isNotNull()).select(
+        (F.col("_id") + F.col("_at")).alias("event_id"), "file_name", F.col("_step.action").alias("action"),
+        F.col("_step.file.length").alias("length"), F.col("_step.file.modification_time").alias("modification_time"),
+        seen_at.alias("seen_at"))
 
 
 # Expected results stated as DuckDB SQL (tables as views).

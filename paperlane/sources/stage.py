@@ -8,7 +8,10 @@ never carry ``content``, so Catalyst prunes the bytes from the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlane.functions.sql_fragments import FILE_KIND
@@ -214,7 +217,10 @@ def fetch_from_bucketed(stage: DataFrame, names: DataFrame, buckets: int = DEFAU
         names.select("file_name").distinct(), "file_name", "left_semi")
 
 
-def decoded_pages(stage: DataFrame, decoder, batch_rows: int | None = None) -> DataFrame:
+PAGE_BATCH_CHARS = 4 << 20
+
+
+def decoded_pages(stage: DataFrame, decoder) -> DataFrame:
     """Pages of every stage file through a caller-supplied decoder.
 
     ``decoder(content: bytes, kind: str) -> list[str]`` turns a file's bytes
@@ -225,8 +231,6 @@ def decoded_pages(stage: DataFrame, decoder, batch_rows: int | None = None) -> D
     """
     import pandas as pd
 
-    if batch_rows:
-        stage.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     kind = file_kind("file_name")
     rows = stage.select(
         "file_name", kind.alias("kind"),
@@ -253,14 +257,49 @@ def decoded_pages(stage: DataFrame, decoder, batch_rows: int | None = None) -> D
     return rows.mapInPandas(run, "file_name string, pages array<string>, error string")
 
 
-def document_pages_decoded(stage: DataFrame, decoder, batch_rows: int | None = None) -> DataFrame:
-    """``document_pages`` with page texts from ``decoder`` (see ``decoded_pages``)."""
-    pages = decoded_pages(stage, decoder, batch_rows)
-    return pages.select(
-        "file_name", "error", F.size("pages").alias("_n"), F.posexplode_outer("pages").alias("_pos", "text"),
-    ).select(
-        "file_name",
-        F.when(F.col("error").isNull(), F.col("_pos") + 1).cast("int").alias("page_no"),
-        F.when(F.col("error").isNull(), F.col("_n")).cast("int").alias("page_count"),
-        "text", "error",
-    )
+def document_pages_decoded(stage: DataFrame, decoder) -> DataFrame:
+    """``document_pages`` with page texts from ``decoder``, which may yield them one by one.
+
+    Pages are passed on as they come, so that a file of any number of pages
+    never stands in memory as a whole; Spark counts them afterwards.  If the
+    decoder fails on a later page, the file is reported as unreadable and its
+    earlier pages are dropped.
+    """
+    kind = file_kind("file_name")
+    rows = stage.select(
+        "file_name", kind.alias("kind"),
+        F.when(kind == "unknown", "unsupported").when(F.octet_length("content") == 0, "empty").alias("error"), "content")
+    schema = pa.schema([("file_name", pa.string()), ("page_no", pa.int32()), ("text", pa.string()), ("error", pa.string())])
+
+    def pages_of(name: str, kind_: str, error: str | None, content: bytes) -> Iterator[tuple]:
+        number = 0
+        if error is None:
+            try:
+                for number, page in enumerate(decoder(content, kind_), 1):
+                    yield name, number, str(page), None
+            except Exception:  # a file the decoder cannot read is reported, not fatal
+                error = "unreadable"
+        if error or not number:
+            yield name, None, None, error
+
+    def together(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                for page in pages_of(*(value.as_py() for value in row)):
+                    held.append(page)
+                    size += 64 + len(page[2] or "")
+                    if size >= PAGE_BATCH_CHARS:
+                        yield together(held)
+                        held, size = [], 0
+        if held:
+            yield together(held)
+
+    file = Window.partitionBy("file_name")
+    found = rows.mapInArrow(run, "file_name string, page_no int, text string, error string").select(
+        "file_name", "page_no", F.count("page_no").over(file).cast("int").alias("_n"), "text", "error", F.max("error").over(file).alias("_failed"))
+    return found.where(F.col("_failed").isNull() | F.col("error").isNotNull()).select(
+        "file_name", "page_no", F.when(F.col("_failed").isNull(), F.col("_n")).alias("page_count"), "text", "error")

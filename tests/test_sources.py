@@ -95,6 +95,32 @@ def test_listing_changes(spark):
     assert got == [("b", "DELETE"), ("b", "INSERT"), ("c", "DELETE"), ("d", "INSERT")]
 
 
+def test_equal_parts_of_listings_are_skipped(spark):
+    names = "concat('folder ', id % 7, '/', id, '.pdf') as file_name"
+    before = spark.range(20_000).selectExpr(names, "id as length", "timestamp_ntz'2026-01-01 00:00:00' as modification_time")
+    after = before.where("length != 5").withColumn("length", F.expr("if(length = 77, 1, length)"))
+    assert changes.changed_parts(before, after, 512).count() == 2
+    assert changes.changed_parts(before, before, 512).count() == 0
+    got = sorted(tuple(r) for r in changes.listing_changes(before, after, 512).collect())
+    assert got == [("folder 0/77.pdf", "DELETE"), ("folder 0/77.pdf", "INSERT"), ("folder 5/5.pdf", "DELETE")]
+
+
+def test_pages_come_one_by_one(spark):
+    def pages(content, kind):  # a made-up format: the number of pages, and perhaps a page that is broken
+        count, _, broken = content.decode().partition("!")
+        for i in range(int(count)):
+            if broken and i == int(broken):
+                raise ValueError("broken page")
+            yield f"page {i}"
+
+    files = [("long.pdf", b"120000"), ("broken.pdf", b"9!4"), ("none.png", b"0")]
+    rows = spark.createDataFrame([(n, "x", len(c), T0, bytearray(c)) for n, c in files], SCHEMAS["stage_files"])
+    out = stage.document_pages_decoded(rows, pages).cache()
+    assert sorted(tuple(r) for r in out.where("file_name != 'long.pdf'").collect()) == [
+        ("broken.pdf", None, None, None, "unreadable"), ("none.png", None, 0, None, None)]
+    assert out.where("file_name = 'long.pdf' and page_count = 120000 and text = concat('page ', page_no - 1)").count() == 120_000
+
+
 def test_apply_validation_matches_file_and_batch(spark):
     recs = spark.createDataFrame(
         [("f", None, "T", "{}", None, False, None, T0, 1, None), ("f", None, "T", "{}", None, False, None, T0, 2, None)],
