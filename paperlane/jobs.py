@@ -474,7 +474,7 @@ def run_intake_cycle(spark, base, records_dir: str | None = None, now: str = DEF
     """
     if records_dir is None:
         records_dir = fresh_dir(spark, "records")
-        process.append_records(_t(spark, base, "raw_records"), records_dir)
+        process.start_records(_t(spark, base, "raw_records"), records_dir)
     names = ("stage_files", "doc_types", "type_prompts", "field_edits")
     return intake.run_intake_cycle(spark, records_dir, *(_t(spark, base, name) for name in names), now, backend)
 

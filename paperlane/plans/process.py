@@ -225,15 +225,33 @@ def append_records(records: DataFrame, path: str, run: str | None = None, files_
     write_runs(records.select(*RECORD_COLUMNS, name.alias(RUN)), path, files_per_run, cluster_by_name)
 
 
+STORED_PARTS = 32
+
+
+def start_records(records: DataFrame, path: str) -> None:
+    """Start a records table from earlier records, whatever runs they name.
+
+    A long history names thousands of runs of a few rows each. Here they share
+    ``STORED_PARTS`` runs, dealt by file name, so the table has few folders and
+    an approval rewrites only those with its file. Later runs leave them as
+    they are, also one with an earlier record's ``batch_id``.
+    """
+    part = F.concat(F.lit("stored-"), F.pmod(F.xxhash64("file_name"), F.lit(STORED_PARTS)))
+    write_runs(records.select(*RECORD_COLUMNS, part.alias(RUN)), path)
+
+
 def write_runs(records: DataFrame, path: str, files_per_run: int | None = None, cluster_by_name: bool = True) -> None:
     """Replace the runs that occur in ``records``, which have a ``run`` column.
 
-    ``files_per_run`` spreads a run over that many files by a hash of the file
-    name (never one task per run); ``cluster_by_name`` sorts rows by file name
+    Each run's rows are brought together first, so a small run is one file and
+    a large one a few.  ``files_per_run`` spreads a run over that many files by
+    a hash of the file name instead; ``cluster_by_name`` sorts rows by file name
     inside each file so Parquet statistics let lookups by name skip row groups.
     """
     if files_per_run:
         records = records.repartition(files_per_run, RUN, F.pmod(F.xxhash64("file_name"), F.lit(files_per_run)))
+    else:
+        records = records.hint("rebalance", F.col(RUN))
     if cluster_by_name:
         records = records.sortWithinPartitions(RUN, "file_name")
     records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path)
