@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paperlane.operators.edits import edit_sessions_to_approvals
 from paperlane.plans.intake import approve_in_table, written
-from paperlane.plans.process import append_records, read_records
+from paperlane.plans.process import read_records, start_records
 from paperlane.session import apply_job_conf, fresh_dir
 from paperlane.sources.tables import read_table, stream_table
 from paperlane.streaming.sinks import changelog_writer, latest_by_key, run_to_completion
@@ -72,6 +72,6 @@ def stream_approvals(spark: SparkSession, base: str, records_dir: str | None = N
     work = fresh_dir(spark, "stream_approvals")
     if records_dir is None:
         records_dir = f"{work}/records"
-        append_records(read_table(spark, base, "raw_records"), records_dir)
+        start_records(read_table(spark, base, "raw_records"), records_dir)
     approvals_run(spark, base, records_dir, f"{work}/sessions", f"{work}/checkpoint")
     return read_approvals(spark, records_dir, f"{work}/sessions")

@@ -12,6 +12,7 @@ from paperlane import jobs
 from paperlane.plans.process import append_records, read_records, start_records
 from paperlane.session import work_root
 from paperlane.sources.tables import SCHEMAS
+from paperlane.streaming.approvals import stream_approvals
 
 RUNS = 150
 AT = "timestamp_ntz'2026-05-01 10:00:00'"
@@ -40,7 +41,7 @@ def tables_below(root: str) -> set[str]:
     return set(glob.glob(f"{root}/records-*")) | set(glob.glob(f"{root}/*/records"))
 
 
-@pytest.mark.parametrize(("job", "added"), [(jobs.run_intake_cycle, 1)])
+@pytest.mark.parametrize(("job", "added"), [(jobs.run_intake_cycle, 1), (stream_approvals, 0)])
 def test_long_history_takes_few_folders(spark, history, job, added):
     before = tables_below(work_root(spark))
     job(spark, history).collect()
