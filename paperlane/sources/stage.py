@@ -155,14 +155,22 @@ def name_bucket(name: str | F.Column = "file_name", buckets: int = DEFAULT_NAME_
 
 
 def _bucketed(stage: DataFrame, buckets: int) -> DataFrame:
-    """Stage rows with their name bucket, each bucket shared by a few tasks."""
-    rows = stage.withColumn(NAME_BUCKET, name_bucket("file_name", buckets))
-    return rows.repartition(NAME_BUCKET, F.pmod(F.hash("file_name"), F.lit(4)))
+    """Stage rows with their name bucket."""
+    return stage.withColumn(NAME_BUCKET, name_bucket("file_name", buckets))
+
+
+def _write_buckets(rows: DataFrame, path: str, mode: str) -> None:
+    """Write rows into the folders of their buckets: one file each, more only where a bucket is large.
+
+    Overwriting replaces the buckets that occur in ``rows``, and no others.
+    """
+    rows.hint("rebalance", F.col(NAME_BUCKET)).write.mode(mode).option(
+        "partitionOverwriteMode", "dynamic").partitionBy(NAME_BUCKET).parquet(path)
 
 
 def write_bucketed_stage(stage: DataFrame, path: str, buckets: int = DEFAULT_NAME_BUCKETS) -> None:
     """Write the stage table partitioned by the hash bucket of its file names."""
-    _bucketed(stage, buckets).write.mode("errorifexists").partitionBy(NAME_BUCKET).parquet(path)
+    _write_buckets(_bucketed(stage, buckets), path, "errorifexists")
 
 
 def read_bucketed_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -183,17 +191,16 @@ def put_documents(spark: SparkSession, path: str, incoming: DataFrame, buckets:
     """
     work = fresh_dir(spark, "incoming")
     columns = incoming.columns
-    write_bucketed_stage(incoming, f"{work}/new", buckets)
+    _bucketed(incoming, buckets).write.parquet(f"{work}/new")
     new, old = read_bucketed_stage(spark, f"{work}/new"), read_bucketed_stage(spark, path)
     replaced = old.select("file_name", NAME_BUCKET).join(new.select("file_name"), "file_name", "left_semi")
     ids = [row[0] for row in replaced.select(NAME_BUCKET).distinct().collect()]  # at most ``buckets`` numbers
     inside = F.col(NAME_BUCKET).isin(ids)
     if ids:
         kept = old.where(inside).join(new.select("file_name"), "file_name", "left_anti").select(*columns)
-        write_bucketed_stage(kept.unionByName(new.where(inside).select(*columns)), f"{work}/merged", buckets)
-        read_bucketed_stage(spark, f"{work}/merged").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy(NAME_BUCKET).parquet(path)
-    new.where(~inside).write.mode("append").partitionBy(NAME_BUCKET).parquet(path)
+        _bucketed(kept.unionByName(new.where(inside).select(*columns)), buckets).write.parquet(f"{work}/merged")
+        _write_buckets(read_bucketed_stage(spark, f"{work}/merged"), path, "overwrite")
+    _write_buckets(new.where(~inside), path, "append")
 
 
 def load_folder(spark: SparkSession, folder: str, path: str, buckets: int = DEFAULT_NAME_BUCKETS) -> None:

@@ -41,7 +41,7 @@ def tables_below(root: str) -> set[str]:
     return set(glob.glob(f"{root}/records-*")) | set(glob.glob(f"{root}/*/records"))
 
 
-@pytest.mark.parametrize(("job", "added"), [(jobs.run_intake_cycle, 1), (stream_approvals, 0)])
+@pytest.mark.parametrize(("job", "added"), [(jobs.run_intake_cycle, 1), (stream_approvals, 0), (jobs.upload_and_process, 1)])
 def test_long_history_takes_few_folders(spark, history, job, added):
     before = tables_below(work_root(spark))
     job(spark, history).collect()
@@ -60,3 +60,14 @@ def test_later_runs_leave_the_history_alone(spark, history, scratch_dir):
     for _ in range(2):
         append_records(records.where("batch_id = 5"), table)
     assert read_records(spark, table).count() == RUNS + 1
+
+
+def test_stage_buckets_are_single_files(spark, scratch_dir):
+    from paperlane.sources.stage import put_documents, read_bucketed_stage
+
+    stage = os.path.join(scratch_dir, "stage")
+    files = spark.sql(f"select concat('f', id, '.pdf') file_name, 'p' path, 1L length, {AT} modification_time, binary('a') content from range(400)")
+    put_documents(spark, stage, files, buckets=8)
+    assert len(glob.glob(f"{stage}/*/*.parquet")) == 8
+    put_documents(spark, stage, files.where("file_name < 'f2'").withColumn("path", files.path), buckets=8)
+    assert read_bucketed_stage(spark, stage).count() == 400
