@@ -119,7 +119,7 @@ def fit(texts: list[str], labels: np.ndarray) -> QualityModel:
 
 def fit_documents(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on a repeatable sample of at most `max_rows` labelled documents outside the held-out fold."""
-    return fit_sample(docs, labels, "quality", max_rows, fit)
+    return fit_sample(docs, labels, "quality", max_rows, lambda texts, marks: fit(texts.to_pylist(), marks))
 
 
 def score_texts(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,7 +79,7 @@ def replace_texts(docs: DataFrame, rewrite: Callable[[pa.Array], pa.Array]) -> D
 
 
 def fit_sample[Model](
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, fit: Callable[[list[str], np.ndarray], Model]
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, fit: Callable[[pa.Array, np.ndarray], Model]
 ) -> Model:
     """The model that `fit` makes of at most `max_rows` labelled texts from the training folds.
 
@@ -105,11 +106,13 @@ def fit_sample[Model](
         if held:
             table = pa.Table.from_batches(held).sort_by("doc_id")
             del held
-            texts, marks = [text or "" for text in table["text"].to_pylist()], table["label"].to_numpy().astype(np.int64)
-            if texts:
+            marks = table["label"].to_numpy().astype(np.int64)
+            texts = pc.fill_null(table["text"].cast(pa.large_string()), "").combine_chunks()
+            del table
+            if len(texts):
                 yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(texts, marks))], pa.binary())})
-            del table, texts
+            del texts
         pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
     models = rows.coalesce(1).mapInArrow(run, "model binary").collect()
-    return pickle.loads(models[0]["model"]) if models else fit([], np.empty(0, np.int64))
+    return pickle.loads(models[0]["model"]) if models else fit(pa.array([], pa.large_string()), np.empty(0, np.int64))

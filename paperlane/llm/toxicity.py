@@ -66,7 +66,7 @@ def features(chunk: bytescan.Chunk) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def fit(
-    texts: list[str],
+    texts: list[str] | pa.Array,
     labels: np.ndarray,
     alpha: float = 1.0,
     beta: float = 1.0,
@@ -82,7 +82,7 @@ def fit(
     """
     if not len(texts):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0, np.float32), -30.0)
-    column = pa.array(texts, pa.large_string())
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
 
     def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in bytescan.chunks(column):
@@ -90,17 +90,21 @@ def fit(
             for row in range(len(chunk)):
                 yield np.unique(np.concatenate([slots[first[row] : first[row + 1]] for slots, first in parts]), return_counts=True)
 
-    # Two passes, so that only features that are used are held in memory.
+    # Two passes, so that only features that are used are held in memory: all texts' in one array, as
+    # many small ones would leave the worker's memory in pieces that it can't give back.
     number = np.zeros(1 << BITS, dtype=np.int32)
     for slots, _ in counted():
         number[slots] += 1
     used = np.flatnonzero(number >= min_texts)
+    held = np.empty((2, number[used].sum(dtype=np.int64)), dtype=np.int32)
     number[:] = -1
     number[used] = np.arange(len(used))
-    examples = []
+    firsts = [0]
     for slots, counts in counted():
         at = number[slots]
-        examples.append((at[at >= 0], counts[at >= 0].astype(np.int32)))
+        end = firsts[-1] + np.count_nonzero(at >= 0)
+        held[:, firsts[-1] : end] = at[at >= 0], counts[at >= 0]
+        firsts.append(end)
     del number
 
     z, n = np.zeros(len(used)), np.zeros(len(used))
@@ -112,8 +116,8 @@ def fit(
 
     order = np.random.default_rng(7)
     for _ in range(epochs):
-        for i in order.permutation(len(examples)):
-            at, counts = examples[i]
+        for i in order.permutation(len(texts)):
+            at, counts = held[:, firsts[i] : firsts[i + 1]]
             zs, ns = z[at], n[at]
             w = weights(zs, ns)
             error = 1 / (1 + np.exp(-np.clip(bias + w @ counts, -30, 30))) - labels[i]

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from paperlane.llm import quality, toxicity
+from paperlane.llm.texts import fit_sample
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
@@ -66,3 +67,18 @@ def test_odd_texts_and_no_labels():
         for texts, labels in (([], []), (["a b"], [1]), (["", "x y"], [0, 1])):
             scores = module.fit(texts, np.array(labels, dtype=int)).scorer()(pa.array(ODD_TEXTS, pa.string()))
             assert len(scores) == len(ODD_TEXTS) and ((scores >= 0) & (scores <= 1)).all()
+
+
+def test_training_texts_stay_in_one_column(spark):
+    docs = spark.createDataFrame([(i, None if i == 1 else f"text {i}") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int")
+    column, marks = fit_sample(docs, labels, "toxic", 100, lambda texts, marks: (texts, marks))
+    ids = [i for i in range(30) if zlib.crc32(str(i).encode()) % 5]
+    assert isinstance(column, pa.Array) and column.type == pa.large_string()
+    assert column.to_pylist() == ["" if i == 1 else f"text {i}" for i in ids] and list(marks) == [i % 2 for i in ids]
+
+
+def test_training_takes_lists_and_columns_alike():
+    texts, labels = [prose(i % 40, 30) for i in range(200)], np.arange(200) % 2
+    a, b = toxicity.fit(texts, labels), toxicity.fit(pa.array(texts, pa.large_string()), labels)
+    assert (a.slots == b.slots).all() and (a.weights == b.weights).all() and a.bias == b.bias
