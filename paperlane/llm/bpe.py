@@ -64,9 +64,13 @@ def characters_of(category: str) -> np.ndarray:
 
     Python's own tables may be of an older Unicode version.
     """
-    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     library = tiktoken.Encoding("category", pat_str=rf"\p{{{category}}}+", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
-    return np.frombuffer(library.decode_bytes(library.encode_ordinary(every)).decode().encode("utf-32-le"), dtype=np.uint32)
+    found = []
+    for first in range(0, 0x110000, 0x800):  # in parts, as each byte becomes a number of its own
+        if first != 0xD800:  # surrogates are no characters
+            part = "".join(map(chr, range(first, first + 0x800)))
+            found.append(library.decode_bytes(library.encode_ordinary(part)).decode())
+    return np.frombuffer("".join(found).encode("utf-32-le"), dtype=np.uint32)
 
 
 class _Pool:

@@ -65,12 +65,15 @@ def chunks(texts: pa.Array, target: int = CHUNK_BYTES) -> Iterator[Chunk]:
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
+    """At least `size` powers of `base`; those for a usual chunk are kept, longer tables are made anew."""
     table = _powers[base]
     if len(table) < size:
-        table = np.full(max(size, CHUNK_BYTES * 2), base, dtype=np.uint64)
+        usual = CHUNK_BYTES + 1
+        table = np.full(max(size, usual), base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        _powers[base] = table
+        if size <= usual:
+            _powers[base] = table
     return table
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from paperlane.llm import bytescan, keyfilter
 from paperlane.llm.components import connected, local_components
-from paperlane.llm.texts import read_table
+from paperlane.llm.texts import map_batches, read_table
 from paperlane.llm.work import stored
 
 
@@ -97,7 +97,7 @@ def summarise(docs: DataFrame, near: Similarity) -> DataFrame:
                     [*own, pa.array(sizes), pa.array(keys), _binary(signatures(hashes, first, near.tokens))], names=schema.names
                 )
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def alike_in_tree(marks: np.ndarray, near: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +156,8 @@ def family_edges(sets: DataFrame, near: Similarity) -> DataFrame:
                 moved = np.flatnonzero(roots != np.arange(len(roots)))
                 yield pa.RecordBatch.from_arrays([pa.array(keys[own][moved]), pa.array(keys[own][roots[moved]])], names=["a", "b"])
 
-    paths = sets.select("set_key", "signature").mapInArrow(branch, "set_key long, path binary")
-    return paths.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(compare, "a long, b long")
+    paths = map_batches(sets.select("set_key", "signature"), branch, "set_key long, path binary")
+    return map_batches(paths.repartitionByRange("path").sortWithinPartitions("path"), compare, "a long, b long")
 
 
 def _marks(column: pa.Array, size: int) -> np.ndarray:
@@ -226,7 +226,7 @@ def confirmed_edges(docs: DataFrame, rows: DataFrame, families: DataFrame, near:
         for batch in batches:
             yield batch.filter(pa.array(keyfilter.passes(wanted, batch.column(0).to_numpy().view(np.uint64))))
 
-    texts = docs.select(_row_key().alias("row_key"), "text").mapInArrow(pick, "row_key long, text string")
+    texts = map_batches(docs.select(_row_key().alias("row_key"), "text"), pick, "row_key long, text string")
     texts = texts.join(members.hint("merge"), "row_key")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +237,7 @@ def confirmed_edges(docs: DataFrame, rows: DataFrame, families: DataFrame, near:
                 own = [column.slice(chunk.first_row, len(chunk)) for column in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*own, held], names=["set_key", "family", "blocks", "shingles"])
 
-    shingled = texts.select("text", "set_key", "family", "blocks").mapInArrow(shingle, "set_key long, family long, blocks int, shingles binary")
+    shingled = map_batches(texts.select("text", "set_key", "family", "blocks"), shingle, "set_key long, family long, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
     dealt = shingled.withColumn("block", block).withColumn("other", F.explode(others))

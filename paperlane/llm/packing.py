@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlane.llm import bpe, bytescan
-from paperlane.llm.texts import read_table
+from paperlane.llm.texts import map_batches, read_table
 from paperlane.llm.work import stored
 
 CAPACITY = 1024
@@ -96,9 +96,9 @@ def cut_documents(docs: DataFrame, ranks: bpe.Ranks, capacity: int = CAPACITY, w
     rows = docs.select("doc_id", "text")
     added = f"{PIECE_COLUMNS}, {'ids array<int>, ' * with_ids}part int, number long"
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(added).fields])
-    encoder = bpe.encoder_once(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = bpe.encoder_once(ranks)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             for chunk in bytescan.chunks(batch.column(1)):
@@ -135,7 +135,7 @@ def cut_documents(docs: DataFrame, ranks: bpe.Ranks, capacity: int = CAPACITY, w
                     names=schema.names,
                 )
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paperlane.llm import bytescan, keyfilter
-from paperlane.llm.texts import read_table
+from paperlane.llm.texts import map_batches, read_table
 from paperlane.llm.work import stored
 
 WINDOW = 200
@@ -88,7 +88,7 @@ def _scan(docs: DataFrame, columns: str, emit: Callable[..., list[pa.Array]]) ->
                 keys = row_keys[chunk.first_row + rows]
                 yield pa.RecordBatch.from_arrays(emit(chunk.data, starts, starts - chunk.offsets[rows], sizes, anchors, whole, keys), names=schema.names)
 
-    return docs.select(_row_key().alias("row_key"), "text").mapInArrow(run, schema)
+    return map_batches(docs.select(_row_key().alias("row_key"), "text"), run, schema)
 
 
 def _row_key() -> Column:
@@ -173,7 +173,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         return [pa.array(np.concatenate(parts)), _signed(whole[rows]), pa.array(held, pa.binary())]
 
     grouped = _scan(docs, "part long, passage long, bytes binary", brought).repartition("part").sortWithinPartitions("part")
-    partly = grouped.mapInArrow(_order_groups, "passage long, flags binary")
+    partly = map_batches(grouped, _order_groups, "passage long, flags binary")
     settled = known.where("copies > 1").select("passage", F.lit(None).cast("binary").alias("flags"))
     repeated = stored(settled.union(partly.join(known.where("copies = 1").select("passage"), "passage", "left_semi")))
 
@@ -223,7 +223,7 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
             columns = [list(x) for x in zip(*out, strict=True)] or [[]] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in columns[:3]), pa.array(columns[3], pa.string())], names=schema.names)
 
-    return joined.mapInArrow(run, schema)
+    return map_batches(joined, run, schema)
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.mapInArrow(run, docs.schema)
+    return map_batches(joined, run, docs.schema)
 
 
 def measure_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

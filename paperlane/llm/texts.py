@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +27,28 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system: Arrow's, and that of numpy and Python."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)  # the C library would keep it for later; not every one has this function
+
+
+def map_batches(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Like `rows.mapInArrow`, but each task gives its memory back when it ends.
+
+    A Python worker goes on to other tasks, and would keep as much as the largest of them took.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, object]], columns: str) -> DataFrame:
     """Keep doc_id and add what `compute` returns for each batch of texts.
 
@@ -42,7 +66,7 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, object]],
                 names=["doc_id", *added],
             )
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def _parts(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
@@ -59,9 +83,8 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             yield part.filter(pa.array(keep(part.column(at))))
-        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def replace_texts(docs: DataFrame, rewrite: Callable[[pa.Array], pa.Array]) -> DataFrame:
@@ -73,9 +96,8 @@ def replace_texts(docs: DataFrame, rewrite: Callable[[pa.Array], pa.Array]) -> D
             columns = part.columns
             columns[at] = rewrite(columns[at])
             yield pa.RecordBatch.from_arrays(columns, schema=part.schema)
-        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def fit_sample[Model](
@@ -109,10 +131,9 @@ def fit_sample[Model](
             marks = table["label"].to_numpy().astype(np.int64)
             texts = pc.fill_null(table["text"].cast(pa.large_string()), "").combine_chunks()
             del table
+            release_memory()
             if len(texts):
                 yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(texts, marks))], pa.binary())})
-            del texts
-        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
-    models = rows.coalesce(1).mapInArrow(run, "model binary").collect()
+    models = map_batches(rows.coalesce(1), run, "model binary").collect()
     return pickle.loads(models[0]["model"]) if models else fit(pa.array([], pa.large_string()), np.empty(0, np.int64))

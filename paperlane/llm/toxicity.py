@@ -21,6 +21,7 @@ from paperlane.llm.texts import filter_texts, fit_sample, held_out, map_texts, r
 
 BITS = 24
 TRAINING_ROWS = 16_000
+TRAINING_BYTES = 1 << 18  # of texts whose features are made at a time
 THRESHOLD = 0.5
 
 
@@ -84,27 +85,29 @@ def fit(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0, np.float32), -30.0)
     column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
 
-    def counted() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in bytescan.chunks(column):
+    def counted() -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+        for chunk in bytescan.chunks(column, TRAINING_BYTES):
             parts = features(chunk)
-            for row in range(len(chunk)):
-                yield np.unique(np.concatenate([slots[first[row] : first[row + 1]] for slots, first in parts]), return_counts=True)
-
-    # Two passes, so that only features that are used are held in memory: all texts' in one array, as
-    # many small ones would leave the worker's memory in pieces that it can't give back.
-    number = np.zeros(1 << BITS, dtype=np.int32)
-    for slots, _ in counted():
-        number[slots] += 1
+            yield [
+                np.unique(np.concatenate([slots[first[row] : first[row + 1]] for slots, first in parts]), return_counts=True)
+                for row in range(len(chunk))
+            ]
+
+    # Two passes, so that only features that are used are held in memory, in numbers as short as they
+    # can be. The first counts each feature's texts up to `min_texts`.
+    number = np.zeros(1 << BITS, dtype=np.min_scalar_type(min_texts))
+    for rows in counted():
+        for slots, _ in rows:
+            number[slots] += number[slots] < min_texts
     used = np.flatnonzero(number >= min_texts)
-    held = np.empty((2, number[used].sum(dtype=np.int64)), dtype=np.int32)
-    number[:] = -1
-    number[used] = np.arange(len(used))
-    firsts = [0]
-    for slots, counts in counted():
-        at = number[slots]
-        end = firsts[-1] + np.count_nonzero(at >= 0)
-        held[:, firsts[-1] : end] = at[at >= 0], counts[at >= 0]
-        firsts.append(end)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for rows in counted():
+        kept = [number[slots] >= min_texts for slots, _ in rows]
+        ends = np.cumsum([np.count_nonzero(x) for x in kept])[:-1]
+        at = np.searchsorted(used, np.concatenate([slots[x] for (slots, _), x in zip(rows, kept, strict=True)])).astype(np.int32)
+        counts = np.concatenate([counts[x] for (_, counts), x in zip(rows, kept, strict=True)])
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        held += zip(np.split(at, ends), np.split(counts, ends), strict=True)
     del number
 
     z, n = np.zeros(len(used)), np.zeros(len(used))
@@ -117,7 +120,7 @@ def fit(
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for i in order.permutation(len(texts)):
-            at, counts = held[:, firsts[i] : firsts[i + 1]]
+            at, counts = held[i]
             zs, ns = z[at], n[at]
             w = weights(zs, ns)
             error = 1 / (1 + np.exp(-np.clip(bias + w @ counts, -30, 30))) - labels[i]

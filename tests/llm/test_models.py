@@ -1,12 +1,15 @@
 """Text classifiers: accuracy on texts they have not seen, and defined results for odd input."""
 
+import re
+import tracemalloc
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from paperlane.llm import quality, toxicity
-from paperlane.llm.texts import fit_sample
+from paperlane.llm.texts import fit_sample, release_memory
 from tests.llm.corpus import ODD_TEXTS, prose
 
 
@@ -82,3 +85,24 @@ def test_training_takes_lists_and_columns_alike():
     texts, labels = [prose(i % 40, 30) for i in range(200)], np.arange(200) % 2
     a, b = toxicity.fit(texts, labels), toxicity.fit(pa.array(texts, pa.large_string()), labels)
     assert (a.slots == b.slots).all() and (a.weights == b.weights).all() and a.bias == b.bias
+
+
+def test_training_takes_little_memory_besides_its_texts():
+    texts, labels = [prose(i % 40, 30) for i in range(200)], np.arange(200) % 2
+    tracemalloc.start()
+    try:
+        toxicity.fit(texts, labels)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_free_memory_between_used_pieces_goes_back():
+    def resident() -> int:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+    pieces = [np.ones(12_000) for _ in range(2_000)]  # 183 MB in all
+    last, before = pieces[-1], resident()
+    del pieces
+    release_memory()
+    assert before - resident() > 120 and last.all()
