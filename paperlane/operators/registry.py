record_question_versions: sum up each type's saves in linear time

Symptom: One task, which held the busiest document types, ran for 12 of the query's 15 seconds.
Evidence: That task's window counted later saves with a frame from the next hour to the end, which Spark sums up again for every hour of a type, so its time grew with the square of the hours.
Fix: Later saves are now counted as all saves of the type less those so far; both are summed up in one pass over the same sorted rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 166 -> 132 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 18 -> 3 s, peak JVM execution memory of a task 42 -> 34 MB; at 6 GB of input CPU 369 -> 303 s, shuffle 1.05 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 269 -> 34 MB; with hot keys, at 1 GB of input CPU 153 -> 145 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -231,11 +231,13 @@ def with_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
         "document_type", F.date_trunc("hour", "created_at").alias("_hour")).distinct()
     by_hour = made.unionByName(hours, allowMissingColumns=True).groupBy("document_type", "_hour").agg(
         F.collect_list("_save").alias("_made"), F.max("_save").alias("_last"))
-    earlier = Window.partitionBy("document_type").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("document_type").orderBy("_hour").rowsBetween(1, Window.unboundedFollowing)
+    hourly, start = Window.partitionBy("document_type").orderBy("_hour"), Window.unboundedPreceding
+    # Later saves are all but those so far. Spark would sum up a frame from here to the end anew for every hour.
+    count = F.sum(F.size("_made"))
+    later = count.over(hourly.rowsBetween(start, Window.unboundedFollowing)) - count.over(hourly.rowsBetween(start, 0))
     summary = by_hour.select(
-        "document_type", "_hour", "_made", F.max("_last").over(earlier).alias("_before"),
-        F.coalesce(F.sum(F.size("_made")).over(later), F.lit(0)).alias("_after"))
+        "document_type", "_hour", "_made", F.max("_last").over(hourly.rowsBetween(start, -1)).alias("_before"),
+        later.alias("_after"))
     joined = records.withColumn("_hour", F.date_trunc("hour", "created_at")).join(summary, ["document_type", "_hour"], "left")
     in_force = F.filter("_made", lambda save: save["saved_at"] <= F.col("created_at"))
     save = F.coalesce(F.array_max(in_force), F.col("_before"))
