op10_nearest_neighbours: send each row once per block of queries

Symptom: The search took 1173 CPU seconds per GB on 51,282 vectors, 944 of them in Python, and shuffled 90 MB for 20 MB of input.
Evidence: Queries were dealt into as many blocks as the rows, though only every twentieth row is a query. Every row was copied to each of these blocks, and each copy of a block grew its 72 trees again, which took half of the block's time.
Fix: The number of query blocks now follows from the number of queries, at most about 4,096 in each, counted in the pass that already counts the rows. Candidates are passed on query by query, so a larger block of queries doesn't hold them all at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 157 -> 107 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4454 -> 3020 s, shuffle 13.75 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 64 -> 66 s, peak JVM execution memory of a task 286 -> 190 MB; with hot keys, at 0.6 GB of input CPU 156 -> 145 s, shuffle 0.11 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,14 +8,17 @@ prefix in all trees and moves up one symbol at a time in all of them together,
 until enough candidates are found; those are scored exactly.
 
 The rows are dealt at random into blocks of bounded size, each with a forest of
-its own, and the queries meet every block. A vector that occurs many times is
-thereby spread over the blocks like any other rows. A forest holds each vector
-of its block once, so copies do not crowd out other candidates; the rows of the
-chosen vectors are looked up afterwards.
+its own. A vector that occurs many times is thereby spread over the blocks like
+any other rows. The queries are dealt into blocks of their own and meet every
+block of rows. Each block of queries has the forests grown anew, so its size
+depends on the number of queries, not on that of rows. A forest holds each
+vector of its block once, so copies do not crowd out other candidates; the rows
+of the chosen vectors are looked up afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +39,7 @@ class Forest:
     symbols: int = 3
     enough: int = 3_000
     block_rows: int = 16_384
+    block_queries: int = 4_096
     seed: int = 11
 
 
@@ -51,7 +55,7 @@ def hash_strings(vectors: np.ndarray, rotation: np.ndarray, symbols: int) -> np.
     return codes
 
 
-def search(queries: np.ndarray, vectors: np.ndarray, forest: Forest) -> list[np.ndarray]:
+def search(queries: np.ndarray, vectors: np.ndarray, forest: Forest) -> Iterator[np.ndarray]:
     """Candidate rows of `vectors` for each query."""
     dimensions = vectors.shape[1]
     symbols = min(forest.symbols, dimensions)
@@ -69,18 +73,16 @@ def search(queries: np.ndarray, vectors: np.ndarray, forest: Forest) -> list[np.
             prefix = wanted // unit * unit
             ranges[up, tree] = np.searchsorted(codes, prefix), np.searchsorted(codes, prefix + unit)
     found = (ranges[:, :, 1] - ranges[:, :, 0]).sum(axis=1) >= forest.enough
-    candidates = []
     marked = np.zeros(len(vectors), dtype=bool)
     for query in range(len(queries)):
         levels = np.flatnonzero(found[:, query])
         if not len(levels):  # the root of every tree holds all rows
-            candidates.append(np.arange(len(vectors)))
+            yield np.arange(len(vectors))
             continue
         marked[:] = False
         for tree, (low, high) in enumerate(ranges[levels[0], :, :, query]):
             marked[orders[tree, low:high]] = True
-        candidates.append(np.flatnonzero(marked))
-    return candidates
+        yield np.flatnonzero(marked)
 
 
 @dataclass(frozen=True)
@@ -137,15 +139,14 @@ def nearest(vectors: DataFrame, queries: Column, count: int = NEIGHBOURS, forest
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable("vector"))
-    sizes = rows.groupBy(F.size("vector").alias("dimensions")).count()
-    largest = sizes.orderBy(F.desc("count"), "dimensions").first()
-    dimensions, total = (largest["dimensions"], largest["count"]) if largest else (1, 0)
+    sizes = rows.groupBy(F.size("vector").alias("dimensions")).agg(F.count(F.lit(1)).alias("total"), F.count_if(queries).alias("asked"))
+    dimensions, total, asked_rows = sizes.orderBy(F.desc("total"), "dimensions").first() or (1, 0, 0)
     rows = rows.where(F.size("vector") == dimensions)
-    blocks = max(1, -(-total // forest.block_rows))
+    blocks = {"row_block": max(1, -(-total // forest.block_rows)), "query_block": max(1, -(-asked_rows // forest.block_queries))}
 
     def dealt(frame: DataFrame, own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks[own])).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         return frame.withColumn(own, block).withColumn(other, every).groupBy("row_block", "query_block")
 
     def best_of_block(asked: pa.Table, held: pa.Table) -> pa.Table:

@@ -1,5 +1,7 @@
 """Recall and exact scores against brute force."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -64,3 +66,21 @@ def test_few_rows_and_none(spark):
     out = neighbours.nearest(table, F.col("vec_id") == 0, 20).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in out] == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 0.5)]
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0, 20).count() == 0
+
+
+def test_rows_are_sent_once_for_each_block_of_queries(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))]
+    rows += [*rows[:40], (None, [1.0] * 8), (700, None), (720, []), (740, [0.0] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def found(block_queries):
+        """The rows, and how many blocks each row and each query goes to."""
+        forest = neighbours.Forest(enough=100, block_rows=200, block_queries=block_queries)
+        out = neighbours.nearest(table, F.col("vec_id") % 20 == 0, 5, forest)
+        copies = re.findall(r"explode\(sequence\(0, (\d+)", out._jdf.queryExecution().analyzed().toString())
+        return sorted(map(tuple, out.collect())), sorted(int(last) + 1 for last in copies)
+
+    together, copies = found(100)
+    assert len(together) == 30 * 5 and copies == [1, 4]
+    assert found(8) == (together, [4, 4])
