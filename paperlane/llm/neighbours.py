op10_nearest_neighbours: mark a query's candidates in one step

Symptom: With the forests grown less often, collecting and scoring each query's candidates was the larger part of the search: 865 CPU seconds per GB on 51,282 vectors, 691 of them in Python.
Evidence: For every query, the search marked the rows found in each of the 72 trees one tree at a time, mostly a few dozen rows each, so the calls cost more than the marking.
Fix: The rows that the trees hold for a query are put together and marked at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 157 -> 107 s, shuffle 0.16 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4454 -> 3020 s, shuffle 13.75 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 64 -> 66 s, peak JVM execution memory of a task 286 -> 190 MB; with hot keys, at 0.6 GB of input CPU 156 -> 145 s, shuffle 0.11 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -80,8 +80,8 @@ def search(queries: np.ndarray, vectors: np.ndarray, forest: Forest) -> Iterator
             yield np.arange(len(vectors))
             continue
         marked[:] = False
-        for tree, (low, high) in enumerate(ranges[levels[0], :, :, query]):
-            marked[orders[tree, low:high]] = True
+        spans = zip(orders, ranges[levels[0], :, :, query].tolist(), strict=True)
+        marked[np.concatenate([order[low:high] for order, (low, high) in spans])] = True
         yield np.flatnonzero(marked)
 
 
