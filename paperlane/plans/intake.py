@@ -139,9 +139,11 @@ def approve_in_table(spark: SparkSession, records_dir: str, approvals: DataFrame
     given = approvals.select("file_name", F.struct(F.lit(True), "approved_json", "approved_at").alias("_given"))
     held = F.struct("approved", "extract_json", "approved_at")
     touched = records.join(given, "file_name").where(~held.eqNullSafe(F.col("_given"))).select(RUN).distinct()
-    if touched.isEmpty():
+    runs = [row[RUN] for row in touched.collect()]  # names of folders, which Spark has listed for the table already
+    if not runs:
         return
-    write_runs(written(edits.approve_records(records.join(touched, RUN, "left_semi"), approvals), "approved"), records_dir)
+    # Picked by name, the other runs are not read, and no record is shuffled to find out whether its run is touched.
+    write_runs(written(edits.approve_records(records.where(F.col(RUN).isin(runs)), approvals), "approved"), records_dir)
 
 
 def run_intake_cycle(spark: SparkSession, records_dir: str, stage: DataFrame, doc_types: DataFrame, prompts: DataFrame,

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperlane import jobs
+from paperlane.plans import intake
 from paperlane.plans.process import append_records, read_records, start_records
 from paperlane.session import work_root
 from paperlane.sources.tables import SCHEMAS
@@ -71,3 +74,32 @@ def test_stage_buckets_are_single_files(spark, scratch_dir):
     assert len(glob.glob(f"{stage}/*/*.parquet")) == 8
     put_documents(spark, stage, files.where("file_name < 'f2'").withColumn("path", files.path), buckets=8)
     assert read_bucketed_stage(spark, stage).count() == 400
+
+
+def test_approvals_read_and_rewrite_only_their_runs(spark, history, scratch_dir, monkeypatch):
+    table = os.path.join(scratch_dir, "table")
+    records = jobs._t(spark, history, "raw_records")
+    nameless = records.where("batch_id = 1").withColumn("batch_id", F.lit(None).cast("bigint"))
+    append_records(records.unionByName(nameless), table)
+    approvals = spark.sql(f"select 'f1.pdf' file_name, '{{\"a\":1}}' approved_json, {AT} approved_at union all select 'none.pdf', '{{}}', {AT}")
+    plans, written = [], intake.written
+
+    def watched(frame, name):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return written(frame, name)
+
+    monkeypatch.setattr(intake, "written", watched)
+    files = set(glob.glob(f"{table}/run=*/*.parquet"))
+    intake.approve_in_table(spark, table, approvals)
+    kept = files & set(glob.glob(f"{table}/run=*/*.parquet"))
+    runs = {str(i) for i in range(RUNS) if i % 40 == 1}
+    assert {f.split("run=")[1].split("/")[0] for f in files - kept} == runs
+    picked = re.search(r"Filter run#\d+ IN \(([\w,]+)\)", plans[0])
+    assert picked and set(picked[1].split(",")) - {"null"} == runs
+    after = read_records(spark, table).collect()
+    assert len(after) == RUNS + 1
+    assert {str(r.batch_id) for r in after if r.approved} == runs and {r.extract_json for r in after if r.approved} == {'{"a":1}'}
+
+    files = set(glob.glob(f"{table}/run=*/*.parquet"))
+    intake.approve_in_table(spark, table, approvals)  # what is approved already is left as it is
+    assert set(glob.glob(f"{table}/run=*/*.parquet")) == files
