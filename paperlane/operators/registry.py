@@ -221,24 +221,24 @@ def with_question_versions(records: DataFrame, saves: DataFrame) -> DataFrame:
     """Add to every record the save of its type's questions in force when it was processed.
 
     Adds ``save_id``, ``saved_at`` and ``newer_saves``, which counts the type's saves since then.  Saves are summed up per
-    type and hour: what held when the hour began, and the few saves made within
-    it.  A record needs only the summary of its own hour, so records and saves
+    type and day: what held when the day began, and the few saves made within
+    it.  A record needs only the summary of its own day, so records and saves
     are never paired with each other.
     """
     made = valid_saves(saves).select(
-        "document_type", F.date_trunc("hour", "saved_at").alias("_hour"), F.struct("saved_at", "save_id").alias("_save"))
-    hours = records.where(F.col("document_type").isNotNull()).select(
-        "document_type", F.date_trunc("hour", "created_at").alias("_hour")).distinct()
-    by_hour = made.unionByName(hours, allowMissingColumns=True).groupBy("document_type", "_hour").agg(
+        "document_type", F.date_trunc("day", "saved_at").alias("_day"), F.struct("saved_at", "save_id").alias("_save"))
+    days = records.where(F.col("document_type").isNotNull()).select(
+        "document_type", F.date_trunc("day", "created_at").alias("_day")).distinct()
+    by_day = made.unionByName(days, allowMissingColumns=True).groupBy("document_type", "_day").agg(
         F.collect_list("_save").alias("_made"), F.max("_save").alias("_last"))
-    hourly, start = Window.partitionBy("document_type").orderBy("_hour"), Window.unboundedPreceding
-    # Later saves are all but those so far. Spark would sum up a frame from here to the end anew for every hour.
+    daily, start = Window.partitionBy("document_type").orderBy("_day"), Window.unboundedPreceding
+    # Later saves are all but those so far. Spark would sum up a frame from here to the end anew for every day.
     count = F.sum(F.size("_made"))
-    later = count.over(hourly.rowsBetween(start, Window.unboundedFollowing)) - count.over(hourly.rowsBetween(start, 0))
-    summary = by_hour.select(
-        "document_type", "_hour", "_made", F.max("_last").over(hourly.rowsBetween(start, -1)).alias("_before"),
+    later = count.over(daily.rowsBetween(start, Window.unboundedFollowing)) - count.over(daily.rowsBetween(start, 0))
+    summary = by_day.select(
+        "document_type", "_day", "_made", F.max("_last").over(daily.rowsBetween(start, -1)).alias("_before"),
         later.alias("_after"))
-    joined = records.withColumn("_hour", F.date_trunc("hour", "created_at")).join(summary, ["document_type", "_hour"], "left")
+    joined = records.withColumn("_day", F.date_trunc("day", "created_at")).join(summary, ["document_type", "_day"], "left")
     in_force = F.filter("_made", lambda save: save["saved_at"] <= F.col("created_at"))
     save = F.coalesce(F.array_max(in_force), F.col("_before"))
     newer = F.col("_after") + F.size("_made") - F.size(in_force)
