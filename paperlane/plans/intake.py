run_intake_cycle: write approved runs straight back to the table

Symptom: Applying approvals wrote the changed runs twice and read them twice; the query read 3,146,283 rows for 420,000 records.
Evidence: The new rows went to the work folder first and were read back from there to replace the runs. Spark's dynamic partition overwrite already keeps new rows in a staging folder until all are written.
Fix: The runs are rewritten from the table itself, without the copy in the work folder. A write that fails leaves the table as it was; if replacing folders itself breaks off midway, there is no second copy of the new rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 770 -> 623 s, shuffle 5.51 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 2376 -> 2195 s, shuffle 33.62 -> 20.89 GB, spill 0.10 -> 0.00 GB, read 21.74 -> 14.51 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 670 -> 573 s, shuffle 3.16 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -133,7 +133,8 @@ def reprocess_after_type_changes(saves: DataFrame, doc_types: DataFrame, prompts
 def approve_in_table(spark: SparkSession, records_dir: str, approvals: DataFrame) -> None:
     """Apply approvals to a records table in place, rewriting only the runs that hold a record they change.
 
-    The new rows are complete in the work folder before any run's are replaced.
+    Spark puts the new rows into a staging folder of the table and replaces runs only
+    when all are written, so they can be made from the very rows they replace.
     """
     records = read_runs(spark, records_dir)
     given = approvals.select("file_name", F.struct(F.lit(True), "approved_json", "approved_at").alias("_given"))
@@ -143,7 +144,7 @@ def approve_in_table(spark: SparkSession, records_dir: str, approvals: DataFrame
     if not runs:
         return
     # Picked by name, the other runs are not read, and no record is shuffled to find out whether its run is touched.
-    write_runs(written(edits.approve_records(records.where(F.col(RUN).isin(runs)), approvals), "approved"), records_dir)
+    write_runs(edits.approve_records(records.where(F.col(RUN).isin(runs)), approvals), records_dir)
 
 
 def run_intake_cycle(spark: SparkSession, records_dir: str, stage: DataFrame, doc_types: DataFrame, prompts: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paperlane import jobs
 from paperlane.plans import intake
-from paperlane.plans.process import append_records, read_records, start_records
+from paperlane.plans.process import append_records, read_records, read_runs, start_records, write_runs
 from paperlane.session import work_root
 from paperlane.sources.tables import SCHEMAS
 from paperlane.streaming.approvals import stream_approvals
@@ -82,15 +82,16 @@ def test_approvals_read_and_rewrite_only_their_runs(spark, history, scratch_dir,
     nameless = records.where("batch_id = 1").withColumn("batch_id", F.lit(None).cast("bigint"))
     append_records(records.unionByName(nameless), table)
     approvals = spark.sql(f"select 'f1.pdf' file_name, '{{\"a\":1}}' approved_json, {AT} approved_at union all select 'none.pdf', '{{}}', {AT}")
-    plans, written = [], intake.written
+    plans, write_runs = [], intake.write_runs
 
-    def watched(frame, name):
+    def watched(frame, path):
         plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
-        return written(frame, name)
+        write_runs(frame, path)
 
-    monkeypatch.setattr(intake, "written", watched)
-    files = set(glob.glob(f"{table}/run=*/*.parquet"))
+    monkeypatch.setattr(intake, "write_runs", watched)
+    files, copies = set(glob.glob(f"{table}/run=*/*.parquet")), set(os.listdir(work_root(spark)))
     intake.approve_in_table(spark, table, approvals)
+    assert set(os.listdir(work_root(spark))) == copies  # the records go straight from the table to the table
     kept = files & set(glob.glob(f"{table}/run=*/*.parquet"))
     runs = {str(i) for i in range(RUNS) if i % 40 == 1}
     assert {f.split("run=")[1].split("/")[0] for f in files - kept} == runs
@@ -103,3 +104,13 @@ def test_approvals_read_and_rewrite_only_their_runs(spark, history, scratch_dir,
     files = set(glob.glob(f"{table}/run=*/*.parquet"))
     intake.approve_in_table(spark, table, approvals)  # what is approved already is left as it is
     assert set(glob.glob(f"{table}/run=*/*.parquet")) == files
+
+
+def test_failed_rewrite_leaves_the_table_alone(spark, history, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    append_records(jobs._t(spark, history, "raw_records"), table)
+    before = Counter(map(str, read_records(spark, table).collect()))
+    broken = F.when(F.col("batch_id") == RUNS - 1, F.raise_error(F.lit("broken"))).otherwise(F.lit("{}"))
+    with pytest.raises(Exception, match="broken"):
+        write_runs(read_runs(spark, table).withColumn("extract_json", broken), table)
+    assert Counter(map(str, read_records(spark, table).collect())) == before
