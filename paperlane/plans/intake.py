run_intake_cycle: compare answers only of records approved before

Symptom: Finding the runs that approvals change shuffled every record's answers; the query shuffled 390 MB for 420,000 records.
Evidence: Each record's answers were sent to its file's approval to be compared, though a record that is not approved yet changes whatever they are. That was the case for 70 % of the stored records.
Fix: Only records approved before bring their answers to the comparison.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 770 -> 623 s, shuffle 5.51 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 2376 -> 2195 s, shuffle 33.62 -> 20.89 GB, spill 0.10 -> 0.00 GB, read 21.74 -> 14.51 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 670 -> 573 s, shuffle 3.16 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -138,8 +138,10 @@ def approve_in_table(spark: SparkSession, records_dir: str, approvals: DataFrame
     """
     records = read_runs(spark, records_dir)
     given = approvals.select("file_name", F.struct(F.lit(True), "approved_json", "approved_at").alias("_given"))
-    held = F.struct("approved", "extract_json", "approved_at")
-    touched = records.join(given, "file_name").where(~held.eqNullSafe(F.col("_given"))).select(RUN).distinct()
+    # A record that is not approved yet changes whatever its answers are, so those need not be compared or shuffled.
+    held = F.struct("approved", F.when(F.col("approved"), F.col("extract_json")), "approved_at").alias("_held")
+    touched = records.select(RUN, "file_name", held).join(given, "file_name").where(
+        ~F.col("_held").eqNullSafe(F.col("_given"))).select(RUN).distinct()
     runs = [row[RUN] for row in touched.collect()]  # names of folders, which Spark has listed for the table already
     if not runs:
         return

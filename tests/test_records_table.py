@@ -114,3 +114,19 @@ def test_failed_rewrite_leaves_the_table_alone(spark, history, scratch_dir):
     with pytest.raises(Exception, match="broken"):
         write_runs(read_runs(spark, table).withColumn("extract_json", broken), table)
     assert Counter(map(str, read_records(spark, table).collect())) == before
+
+
+def test_only_runs_with_another_state_are_rewritten(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    states = [  # run, approved, answers, time of approval, whether approving changes the record
+        (0, "true", "'{}'", AT, False), (1, "false", "'{}'", AT, True), (2, "null", "'{}'", AT, True), (3, "true", "null", AT, True),
+        (4, "true", "'{\"a\":1}'", AT, True), (5, "true", "'{}'", "null", True), (6, "false", "null", "null", True),
+    ]
+    rows = " union all ".join(f"select 'f.pdf' file_name, {run}L batch_id, boolean({approved}) approved, string({answers}) extract_json, "
+                              f"cast({at} as timestamp_ntz) approved_at" for run, approved, answers, at, _ in states)
+    append_records(spark.createDataFrame([], SCHEMAS["raw_records"]).unionByName(spark.sql(rows), allowMissingColumns=True), table)
+    files = set(glob.glob(f"{table}/run=*/*.parquet"))
+    intake.approve_in_table(spark, table, spark.sql(f"select 'f.pdf' file_name, '{{}}' approved_json, {AT} approved_at"))
+    rewritten = {int(f.split("run=")[1].split("/")[0]) for f in files - set(glob.glob(f"{table}/run=*/*.parquet"))}
+    assert rewritten == {run for run, *_, changes in states if changes}
+    assert {(r.approved, r.extract_json) for r in read_records(spark, table).collect()} == {(True, "{}")}
